@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewake.operators.legs import split_legs
 from candlewake.operators.means import with_trailing_sums
 from candlewake.operators.medians import exact_medians
 from candlewake.operators.series import by_day, daily_series
-from candlewake.operators.signals import DEFAULT_RULE, Crossover, daily_signals, split_clean_signals
+from candlewake.operators.signals import BUY, DEFAULT_RULE, SELL, Crossover, daily_signals
 from candlewake.session import materialize
 
 SWEEP_GRID = tuple(Crossover(short, long) for short in (5, 10, 20, 50) for long in (20, 50, 100, 200) if short < long)
@@ -21,22 +22,26 @@ WALK_FORWARD_CHOICES = (Crossover(5, 20), Crossover(10, 50), Crossover(20, 50),
 
 def round_trips(bars: DataFrame, rule: Crossover = DEFAULT_RULE) -> DataFrame:
     """One row per position. One that is still open has no exit and is valued at the last close."""
-    series, signals = split_clean_signals(bars, rule)
-    bought_at, sold_at = (F.when(F.col(flag), F.col("ts")) for flag in ("buy_signal", "sell_signal"))
+    series, legs = split_legs(bars, rule)
+    buys, sells = F.col("direction") == BUY, F.col("direction") == SELL
+    bought_at, sold_at = F.when(buys, F.col("ts")), F.when(sells, F.col("ts"))
     is_held = F.coalesce(F.col("last_buy") > F.col("last_sell"), F.col("last_buy").isNotNull())
+    # Of the leg that a Sell opens, only that first row belongs to the position.
+    up_to_exit = {"rows": F.lit(1), "end_close": F.col("c"), "lowest_close": F.col("c")}
     entry_close = F.min_by("c", "ts")
     return (
-        series.with_earlier_max(signals, last_buy=bought_at, last_sell=sold_at)
-        .where(is_held | F.col("buy_signal"))
+        series.with_earlier_max(legs, last_buy=bought_at, last_sell=sold_at)
+        .where(is_held | buys)
+        .withColumns({name: F.when(sells, value).otherwise(F.col(name)) for name, value in up_to_exit.items()})
         .groupBy("symbol", "last_sell")
         .agg(
             F.min("ts").alias("entry_ts"),
             entry_close.alias("entry_close"),
             F.max(sold_at).alias("exit_ts"),
             F.max_by("c", sold_at).alias("exit_close"),
-            (F.count("*") - 1).alias("bars_held"),
-            (F.max_by("c", "ts") / entry_close).alias("growth"),
-            (F.min("c") / entry_close).alias("worst_ratio"),
+            (F.sum("rows") - 1).alias("bars_held"),
+            (F.max_by("end_close", "ts") / entry_close).alias("growth"),
+            (F.min("lowest_close") / entry_close).alias("worst_ratio"),
         )
         .drop("last_sell")
     )

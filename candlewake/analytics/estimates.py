@@ -57,11 +57,16 @@ def store_cardinality(bars: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("symbol", "ts"), HLL_PRECISION).alias("distinct_bars"),
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("symbols", "distinct_bars")]
+    estimates = [_distinct_count(F.hll_union_agg(name)).alias(name) for name in ("symbols", "distinct_bars")]
     by_period = months.withColumn("period", F.explode(periods)).groupBy("period")
     return by_period.agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its updates. Merging it with itself ends that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def busiest_symbols(ticks: DataFrame, one_in: int = 200) -> DataFrame:
     """The symbols that make at least one in `one_in` of a day's trades.
 

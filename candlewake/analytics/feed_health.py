@@ -57,7 +57,7 @@ def bar_revision_history(payloads: DataFrame) -> DataFrame:
     sendings = SplitSeries(materialize(candles), _BAR, ["payload_id"], reach=1)
     values = F.struct(*OHLCV)
     compared = sendings.rows.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(sendings.window)))
-    opening = sendings.with_earlier_count(compared, earlier=F.col("opens")).where("opens")
+    opening = sendings.with_earlier_sum(compared, earlier=F.col("opens").cast("int")).where("opens")
     version = (F.col("earlier") + 1).cast("int").alias("version")
     versions = materialize(opening.select(*_BAR, version, *OHLCV, F.col("fetched_at").alias("valid_from")))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewake.functions.times import time_literal, week_start
+from candlewake.operators.legs import split_legs
 from candlewake.operators.means import TrailingSum, with_trailing_sums
 from candlewake.operators.segments import SplitSeries
 from candlewake.operators.selection import latest_rows
@@ -35,35 +36,36 @@ def crossovers_between(
     bars: DataFrame, start: datetime, end: datetime, rule: Crossover = DEFAULT_RULE
 ) -> DataFrame:
     """The Buys and Sells with `start <= ts < end`, each with the symbol's signal before it, however old."""
-    series, signals = split_clean_signals(bars.where(F.col("ts") < time_literal(end)), rule)
+    series, legs = split_legs(bars.where(F.col("ts") < time_literal(end)), rule)
     is_signal = F.col("direction") != HOLD
-    signal = F.when(is_signal, F.struct("ts", "direction", "c", "sma_s", "sma_l"))
-    # The rows that follow one signal, up to and including the next, are the bars between the two.
+    placed = series.with_earlier_sum(legs, position=F.col("rows"))
     return (
-        series.with_earlier_max(signals, previous=F.when(is_signal, F.struct("ts", "direction")))
-        .groupBy("symbol", F.col("previous.ts").alias("prev_ts"), F.col("previous.direction").alias("prev_direction"))
-        .agg(F.max(signal).alias("signal"), F.count("previous").alias("rows"))
-        .where(F.col("signal.ts") >= time_literal(start))
-        .select("symbol", "signal.*", "prev_ts", "prev_direction", F.nullifzero("rows").alias("bars_since"))
+        series.with_earlier_max(placed, previous=F.when(is_signal, F.struct("position", "ts", "direction")))
+        .where(is_signal & (F.col("ts") >= time_literal(start)))
+        .select(
+            *("symbol", "ts", "direction", "c", "sma_s", "sma_l"),
+            F.col("previous.ts").alias("prev_ts"),
+            F.col("previous.direction").alias("prev_direction"),
+            (F.col("position") - F.col("previous.position")).alias("bars_since"),
+        )
     )
 
 
 def trend_spells(bars: DataFrame, rule: Crossover = DEFAULT_RULE, whipsaw_bars: int = 5) -> DataFrame:
     """Unbroken runs with the short mean above (`up`), below (`down`) or at (`level`) the long one."""
-    series, signals = split_clean_signals(bars, rule)
-    side = F.col("side")
-    turned_at = F.when(~side.eqNullSafe(F.col("previous_side")), F.col("ts"))
+    series, legs = split_legs(bars, rule)
+    side, turned_at = F.col("side"), F.when(F.col("turns"), F.col("ts"))
     spells = (
-        series.with_earlier_max(signals, last_turn=turned_at)
+        series.with_earlier_max(legs, last_turn=turned_at)
         .withColumn("is_last", series.is_last_row())
         .where(side.isNotNull())
         .groupBy("symbol", F.coalesce(turned_at, "last_turn").alias("start_ts"), side)
         .agg(
-            F.max("ts").alias("end_ts"),
+            F.max("end_ts").alias("end_ts"),
             F.when(side > 0, "up").when(side < 0, "down").otherwise("level").alias("trend"),
-            F.count("*").alias("bar_count"),
+            F.sum("rows").alias("bar_count"),
             F.min_by("c", "ts").alias("start_close"),
-            F.max_by("c", "ts").alias("end_close"),
+            F.max_by("end_close", "ts").alias("end_close"),
             F.bool_or("is_last").alias("ongoing"),
         )
     )

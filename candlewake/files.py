@@ -10,23 +10,31 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
     def __str__(self) -> str:
         """The absolute path with its scheme, so that it means the same on every node."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def uri(self) -> str:
         """The absolute path as a percent-encoded URI."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        return self._path.toUri().toASCIIString()
+
+    def list_names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -28,7 +28,8 @@ def is_price(value: Column | str) -> Column:
 
 
 def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), as_column(value))
+    """Modulo infinity keeps a finite number and makes NaN of any other, computing `value` only once."""
+    return nan_to_null(as_column(value) % math.inf)
 
 
 def nan_to_null(value: Column | str) -> Column:

@@ -36,10 +36,10 @@ def unescape_name_sql(name: str) -> str:
     return f"coalesce(if(startswith({name}, '%'), try_url_decode(substr({name}, 2)), NULL), {name})"
 
 
-def relative_path_sql(folder: str) -> str:
+def relative_path_sql(folder: str, uri: str = "_metadata.file_path") -> str:
     """SQL for the path of a scanned file below `folder`, which is given with its scheme."""
     depth = len([part for part in folder.split("/") if part])
-    encoded = f"regexp_extract(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}(.*)', 1)"
+    encoded = f"regexp_extract({uri}, '^(?:[^/]+/+){{{depth}}}(.*)', 1)"
     # Scanned paths are URIs, in which "+" is a plus sign and not a space.
     return f"url_decode(replace({encoded}, '+', '%2B'))"
 

@@ -54,7 +54,7 @@ class UpdateBacklog:
         stored = self._store.read(base)
 
         self._reports.replace(self._reports.snapshot(), _run_reports(runs, stored, new_bars))
-        merged = upsert_bars(stored, new_bars, precedence=("batch_id", "payload_id", "seq"))
+        merged = upsert_bars(stored, new_bars, order=("batch_id", "payload_id", "seq"))
         self._store.replace(base, merged, new_bars, progress={_JOB: last_run})
 
 

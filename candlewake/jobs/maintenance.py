@@ -24,11 +24,9 @@ def compact_store(store: BarStore) -> DataFrame:
     is committed, so a stop loses nothing.
     """
     base = store.snapshot()
-    complete = without_nan(complete_bars(store.read(base)))
+    complete = without_nan(complete_bars(store.read(base))).drop("versions")
     compacted = keep_last(complete, ["symbol", "ts"], ["seq"], F.count("*").alias("versions"))
-    compacted = materialize(compacted)
-    store.overwrite(base, compacted)
-    return compacted.select(*BAR_COLUMNS, "seq", "versions")
+    return store.read(store.overwrite(base, compacted)).select(*BAR_COLUMNS, "seq", "versions")
 
 
 def migrate_csv_store(folder: str, store: BarStore, reject_location: str) -> DataFrame:

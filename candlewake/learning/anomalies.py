@@ -2,8 +2,7 @@
 
 The model is a histogram-based outlier score (Goldstein and Dengel, 2012). Each bar is described by a
 few traits that do not depend on its price level, one histogram per trait is learned over all symbols,
-and a bar's score is the total surprise of its traits. Fitting is a single aggregation, and a missing
-value is simply a rare bin.
+and a bar's score combines the surprise of its traits. Fitting is a single aggregation.
 """
 
 import math
@@ -19,7 +18,7 @@ from candlewake.session import materialize
 
 TRAITS = ("close_move", "open_gap", "range", "outside_range", "volume")
 
-# For each trait, the surprise in nats of each bin; the last bin is for a missing or impossible value.
+# For each trait, how much rarer each bin is than the fullest, in nats. The last is for missing values.
 Histograms = dict[str, list[float]]
 
 _CONTEXT_BARS = 20
@@ -65,17 +64,25 @@ def _traits(window: WindowSpec) -> dict[str, Column]:
 
 
 def fit_histograms(binned: DataFrame) -> Histograms:
-    """Learn each bin's surprise. The model has a fixed size, whatever the number of bars."""
-    counted = binned.unpivot([], list(TRAITS), "trait", "bin").groupBy("trait", "bin").count()
+    """Learn each bin's surprise. The model has a fixed size, whatever the number of bars.
+
+    Missing and impossible values are not learned from, so they never come to count as normal.
+    """
+    observed = binned.unpivot([], list(TRAITS), "trait", "bin").where(F.col("bin") != _MISSING_BIN)
+    counted = observed.groupBy("trait", "bin").count()
     counts = defaultdict(lambda: [1] * (_MISSING_BIN + 1))
     for trait, position, bars in counted.collect():
         counts[trait][position] += bars
-    return {trait: [math.log(sum(counts[trait]) / bars) for bars in counts[trait]] for trait in TRAITS}
+    return {trait: [math.log(max(counts[trait]) / bars) for bars in counts[trait]] for trait in TRAITS}
 
 
 def score_bars(binned: DataFrame, histograms: Histograms) -> DataFrame:
-    """Replace the bins by `score` and `reason`."""
+    """Replace the bins by `score` and `reason`.
+
+    Surprises add as squares. One impossible trait then outweighs a real move that stretches several.
+    """
     surprises = {trait: F.lit(histograms[trait])[F.col(trait)] for trait in TRAITS}
     ranked = [F.struct(F.col(trait).alias("surprise"), F.lit(trait).alias("trait")) for trait in TRAITS]
-    verdict = {"score": sum(F.col(trait) for trait in TRAITS), "reason": F.greatest(*ranked)["trait"]}
+    score = F.sqrt(sum(F.col(trait) * F.col(trait) for trait in TRAITS))
+    verdict = {"score": score, "reason": F.greatest(*ranked)["trait"]}
     return binned.withColumns(surprises).withColumns(verdict).drop(*TRAITS)

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewake.operators.medians import exact_medians
@@ -56,9 +56,13 @@ def symbol_traits(bars: DataFrame, min_days: int = 100, rule: Crossover = DEFAUL
 def cluster_symbols(bars: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """`symbol_traits` with a `cluster` from k-means on the standardized traits."""
     traits = materialize(symbol_traits(bars))
-    if traits.isEmpty():
-        return traits.withColumn("cluster", F.lit(0))
-    assembled = VectorAssembler(inputCols=traits.drop("symbol").columns, outputCol="traits").transform(traits)
+    names = traits.drop("symbol").columns
+    kinds = traits.select(*names).distinct().limit(clusters + 1)
+    if kinds.count() <= clusters:
+        numbered = kinds.withColumn("cluster", F.row_number().over(Window.orderBy(*names)) - 1)
+        return traits.join(numbered, names).select(*traits.columns, "cluster")
+
+    assembled = VectorAssembler(inputCols=names, outputCol="traits").transform(traits)
     scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(assembled).transform(assembled)
     model = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(*traits.columns, "cluster")

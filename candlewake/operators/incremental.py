@@ -13,9 +13,7 @@ from candlewake.operators.universe import distinct_symbols, resolve_aliases, res
 # How far back a symbol without stored bars is loaded.
 COLD_START = timedelta(days=365)
 
-# Two ways to rank the versions of a bar. Rows that did not come from the feed have no payload_id.
-INCOMING_WINS = ("incoming", "payload_id", "seq")
-LATEST_PAYLOAD_WINS = ("payload_id", "seq")
+_BAR = ["symbol", "ts"]
 
 
 def high_water_marks(bars: DataFrame) -> DataFrame:
@@ -55,15 +53,23 @@ def union_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def upsert_bars(
-    stored: DataFrame, incoming: DataFrame, precedence: Sequence[str] = INCOMING_WINS
-) -> DataFrame:
+def upsert_bars(stored: DataFrame, incoming: DataFrame, order: Sequence[str] = ("payload_id", "seq")) -> DataFrame:
     """The merged series of the symbols that have incoming bars: one whole row per time.
 
-    Rows without a time count as one time. Other symbols are not returned, as they need no rewrite.
+    An incoming bar beats a stored one. Among incoming bars the last by `order` wins, and among stored
+    ones the highest `seq`. Stored rows without a time count as one time. Other symbols are not
+    returned, as they need no rewrite.
     """
-    candidates = union_bars(restrict_to(stored, distinct_symbols(incoming)), incoming)
-    return keep_last(candidates, ["symbol", "ts"], precedence).drop("incoming")
+    kept = keep_last(restrict_to(stored, distinct_symbols(incoming)), _BAR, ["seq"])
+    newest = keep_last(incoming, _BAR, order)
+    return union_bars(kept.join(newest, _BAR, "left_anti"), newest).drop("incoming")
+
+
+def without_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming bars, less those of which the store holds a version from the same or a later payload."""
+    from_feed = stored.where(F.col("payload_id").isNotNull()).select(*_BAR, F.col("payload_id").alias("stored_id"))
+    is_outdated = F.col("payload_id") <= F.col("stored_id")
+    return incoming.join(from_feed, _BAR, "left").where(~is_outdated.eqNullSafe(True)).drop("stored_id")
 
 
 def row_counts(bars: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ plain window.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENT_ROWS_SETTING = "spark.candlewake.segmentRows"
@@ -69,9 +69,13 @@ class SplitSeries:
         """Add the greatest of each value over all earlier rows of the series; null if there is none."""
         return self._with_earlier(rows, values, F.max, F.greatest)
 
-    def with_earlier_count(self, rows: DataFrame, **conditions: Column) -> DataFrame:
-        """Add the number of earlier rows of the series on which each condition holds."""
-        return self._with_earlier(rows, conditions, F.count_if, lambda a, b: a + F.zeroifnull(b), F.sum)
+    def with_earlier_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the sum of each value over all earlier rows of the series; 0 if there is none."""
+        return self._with_earlier(rows, values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+    def group_within_segments(self, rows: DataFrame, *columns: str) -> GroupedData:
+        """Group each segment's own rows, without a shuffle. The groups stay rows of this series."""
+        return self.own_rows(rows).groupBy(*self.key, SEGMENT, "_copy", *columns)
 
     def join_per_segment(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
         """Attach `facts`, which has at most one row for each segment that follows a cut."""
@@ -83,25 +87,25 @@ class SplitSeries:
         values: dict[str, Column],
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-        merge: Callable[[Column], Column] | None = None,
     ) -> DataFrame:
         rows = self.own_rows(rows)
+        carried = {name: f"_carried_{name}" for name in values}
         earlier_rows = self.window.rowsBetween(Window.unboundedPreceding, -1)
         within = rows.withColumns({name: aggregate(value).over(earlier_rows) for name, value in values.items()})
-        if not self.is_cut:
-            return within
-
-        carried = {name: f"_carried_{name}" for name in values}
-        so_far = Window.partitionBy(*self.key).orderBy(F.desc(SEGMENT))
-        carries = (
-            rows.where(F.col(SEGMENT) > 0)
-            .groupBy(*self.key, SEGMENT)
-            .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
-            .withColumns({name: (merge or aggregate)(F.col(name)).over(so_far) for name in carried.values()})
-            .withColumn(SEGMENT, F.col(SEGMENT) - 1)
-        )
+        if self.is_cut:
+            so_far = Window.partitionBy(*self.key).orderBy(F.desc(SEGMENT))
+            carries = (
+                rows.where(F.col(SEGMENT) > 0)
+                .groupBy(*self.key, SEGMENT)
+                .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
+                .withColumns({name: aggregate(F.col(name)).over(so_far) for name in carried.values()})
+                .withColumn(SEGMENT, F.col(SEGMENT) - 1)
+            )
+            within = self.join_per_segment(within, carries)
+        else:
+            within = within.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
         totals = {name: combine(F.col(name), F.col(carried[name])) for name in values}
-        return self.join_per_segment(within, carries).withColumns(totals).drop(*carried.values())
+        return within.withColumns(totals).drop(*carried.values())
 
     def _choose_cuts(self, rows: DataFrame, reach: int) -> tuple[DataFrame | None, int]:
         """The cuts of each long series, latest first, and the most that one series has."""
@@ -159,5 +163,5 @@ def _lookup(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its series, from 1."""
     series = SplitSeries(rows, key, order)
-    counted = series.with_earlier_count(series.rows, **{name: F.lit(True)})
+    counted = series.with_earlier_sum(series.rows, **{name: F.lit(1)})
     return series.finish(counted).withColumn(name, F.col(name) + 1)

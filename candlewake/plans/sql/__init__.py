@@ -5,21 +5,17 @@ The statements share no code with the plans and ignore scale, which makes them a
 """
 
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 from string import Template
 
 
 def expected_results() -> dict[str, str]:
     """The statement for each plan that has an exact result, by the plan's name."""
-    shared = _statements(files(__package__) / "shared")
+    statements = {file.name: file for file in files(__package__).iterdir() if file.name.endswith(".sql")}
+    return {name.removesuffix(".sql"): expand(statements[name].read_text("utf-8")) for name in sorted(statements)}
 
-    def expand(text: str) -> str:
-        template = Template(text)
-        return template.safe_substitute({name: expand(shared[name]) for name in template.get_identifiers()})
 
-    return {name: expand(text) for name, text in _statements(files(__package__)).items()}
-
-
-def _statements(folder: Traversable) -> dict[str, str]:
-    found = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
+def expand(statement: str) -> str:
+    """The statement with its shared parts filled in."""
+    template, shared = Template(statement), files(__package__) / "shared"
+    parts = {name: expand((shared / f"{name}.sql").read_text("utf-8")) for name in template.get_identifiers()}
+    return template.safe_substitute(parts)

@@ -13,11 +13,11 @@ class BarStore(VersionedTable):
 
     Beside its values a bar keeps its origin, which ranks it against other versions of the same bar.
     A bar from the feed has its `payload_id`, and as `seq` its position in that payload. Any other
-    has no `payload_id`, and as `seq` its order of arrival.
+    has no `payload_id`, and as `seq` its order of arrival. Compaction fills in `versions`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, f"{schemas.BARS}, payload_id bigint", ["symbol"])
+        super().__init__(spark, location, f"{schemas.BARS}, payload_id bigint, versions bigint", ["symbol"])
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, bars: DataFrame) -> "BarStore":

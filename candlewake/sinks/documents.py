@@ -62,6 +62,6 @@ def _replace_files(root_uri: str, files: Iterator[dict]) -> None:
         parent = target.rpartition("/")[0]
         draft = f"{parent}/_draft-{uuid.uuid4().hex}"
         file_system.create_dir(parent)
-        with file_system.open_output_stream(draft) as stream:
+        with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(file["text"].encode())
         file_system.move(draft, target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewake.catalog import ensure_namespace, sql_string
 from candlewake.files import SharedPath
 from candlewake.schemas import SIGNAL_RECORDS
-from candlewake.session import materialized
+from candlewake.session import empty_frame, materialized
 
 
 class SignalTable:
@@ -50,7 +50,7 @@ class SignalTable:
             writer.partitionBy("ts_date").mode("overwrite").parquet(self._location())
         self.spark.catalog.recoverPartitions(self.name)
         for day in emptied_days:
-            nothing = self.read().limit(0)
+            nothing = empty_frame(self.spark, SIGNAL_RECORDS)
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (ts_date = '{day}') TABLE {{rows}}", rows=nothing)
 
     def _by_day(self, records: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ lists the live folders makes it visible. Nothing written is ever changed, so a j
 the state that it is replacing, and a failed job leaves no trace in the table.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,45 +17,48 @@ from pyspark.sql import functions as F
 from candlewake.files import OwnedFolder, SharedPath
 from candlewake.session import empty_frame
 
+# The last batch that each named job has finished.
+Progress = Mapping[str, int]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed after the snapshot that this write was based on."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Snapshot:
     """One committed state of a table.
 
-    `progress` holds the last batch that each named job finished. It is committed with the rows, so
-    a restarted job knows exactly what it has applied.
+    A row in `row_folders` is live unless a later version lists its key in `key_folders`. `progress`
+    is committed with the rows, so a restarted job knows exactly what it has applied.
     """
 
     version: int = 0
-    row_folders: list[str] = field(default_factory=list)
-    replaced_key_folders: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
+    row_folders: Sequence[str] = ()
+    key_folders: Sequence[str] = ()
+    progress: Progress = dataclasses.field(default_factory=dict)
 
-    def has_applied(self, progress: Mapping[str, int]) -> bool:
+    def has_applied(self, progress: Progress) -> bool:
         return all(job in self.progress and batch <= self.progress[job] for job, batch in progress.items())
 
 
 class VersionedTable:
     """Every write names the snapshot it was computed from, and fails if that is no longer the latest.
 
-    Readers scan superseded rows until the table is next written whole. That happens by itself when
-    more than `max_replacements` have piled up.
+    Rows are written by column name. Columns outside `schema` are dropped, and absent ones are null.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], max_replacements: int = 8
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], max_folders: int = 8
     ) -> None:
         if not location:
             raise ValueError("a store location is required")
         self.spark = spark
         self.key = list(key)
         self._root = SharedPath(spark, location)
-        self._template = empty_frame(spark, f"{schema}, _version int")
-        self._max_replacements = max_replacements
+        self._no_rows = empty_frame(spark, f"{schema}, _version int")
+        self._no_keys = self._no_rows.select(*key, "_version")
+        self._max_folders = max_folders
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; version 0 if nothing has been written."""
@@ -71,35 +74,31 @@ class VersionedTable:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest. Later writes do not affect the frame."""
         snapshot = snapshot or self.snapshot()
-        rows = self._scan(snapshot.row_folders, self._template)
-        if snapshot.replaced_key_folders:
-            replaced = self._replaced_keys(snapshot)
-            same_key = [rows[name] == replaced[name] for name in self.key]
-            rows = rows.join(replaced, [*same_key, rows["_version"] < replaced["_version"]], "left_anti")
-        return rows.drop("_version")
+        return self._live_rows(snapshot.row_folders, snapshot.key_folders).drop("_version")
 
     def keys_changed(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
-        """The keys written between two snapshots. Writing the table whole counts as writing them all."""
-        row_folders = set(earlier.row_folders) ^ set(later.row_folders)
-        key_folders = set(later.replaced_key_folders) - set(earlier.replaced_key_folders)
-        return self._scan(sorted(row_folders | key_folders), self._template.select(*self.key)).distinct()
-
-    def overwrite(self, base: Snapshot, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Snapshot:
+        """The keys written between two snapshots, including any that were only rewritten as they were."""
+        folders = set(earlier.row_folders) ^ set(later.row_folders) | set(later.key_folders) - set(earlier.key_folders)
+        return self._scan(sorted(folders), self._no_keys).select(*self.key).distinct()
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier states and failed writes. They may be deleted once no job reads them."""
+        snapshot = self.snapshot()
+        live, next_version = {*snapshot.row_folders, *snapshot.key_folders}, f"{snapshot.version + 1:08d}"
+        names = (self._root / "data").list_names() if snapshot.version else []
+        return [self._data_path(name) for name in sorted(names) if name not in live and name < next_version]
+
+    def overwrite(self, base: Snapshot, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Make `rows` the whole table."""
-        folders = [self._write(rows, self._template, base)]
-        return self._commit(replace(base, row_folders=folders, replaced_key_folders=[]), progress)
+        return self._commit(base, [self._write_new(base, rows, self._no_rows)], [], progress)
 
-    def append(self, base: Snapshot, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Snapshot:
+    def append(self, base: Snapshot, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Add `rows` and leave the stored ones as they are."""
-        folders = [*base.row_folders, self._write(rows, self._template, base)]
-        return self._commit(replace(base, row_folders=folders), progress)
+        row_folder = self._write_new(base, rows, self._no_rows)
+        return self._commit(base, [*base.row_folders, row_folder], base.key_folders, progress)
 
     def replace(
-        self,
-        base: Snapshot,
-        rows: DataFrame,
-        keys: DataFrame | None = None,
-        progress: Mapping[str, int] | None = None,
+        self, base: Snapshot, rows: DataFrame, keys: DataFrame | None = None, progress: Progress | None = None
     ) -> Snapshot:
         """Replace all stored rows of `keys` with `rows`, without rewriting any other key.
 
@@ -107,47 +106,65 @@ class VersionedTable:
         """
         if not base.row_folders:
             return self.overwrite(base, rows, progress)
-        row_folder = self._write(rows, self._template, base)
-        written = self._scan([row_folder], self._template).drop("_version")
-        keys = (written if keys is None else keys).select(*self.key).distinct()
-        if len(base.replaced_key_folders) >= self._max_replacements:
-            untouched = self.read(base).join(keys, self.key, "left_anti")
-            return self.overwrite(base, untouched.unionByName(written), progress)
-
-        key_folder = self._write(keys, self._template.select(*self.key, "_version"), base)
-        content = replace(
-            base,
-            row_folders=[*base.row_folders, row_folder],
-            replaced_key_folders=[*base.replaced_key_folders, key_folder],
-        )
-        return self._commit(content, progress)
-
-    def _replaced_keys(self, snapshot: Snapshot) -> DataFrame:
-        return self._scan(snapshot.replaced_key_folders, self._template.select(*self.key, "_version"))
-
-    def _scan(self, folders: Sequence[str], template: DataFrame) -> DataFrame:
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return self.spark.read.schema(template.schema).parquet(*paths) if paths else template
-
-    def _write(self, rows: DataFrame, template: DataFrame, base: Snapshot) -> str:
-        folder = f"data/{base.version + 1:08d}-{uuid.uuid4().hex}"
-        stamped = rows.withColumn("_version", F.lit(base.version + 1))
-        stamped.to(template.schema).write.parquet(f"{self._root}/{folder}")
-        return folder
-
-    def _commit(self, content: Snapshot, progress: Mapping[str, int] | None) -> Snapshot:
+        row_folder = self._write_new(base, rows, self._no_rows)
+        if keys is None:
+            keys = self._scan([row_folder], self._no_keys)
+        key_folder = self._write_new(base, keys.select(*self.key).distinct(), self._no_keys)
+        return self._commit(base, [*base.row_folders, row_folder], [*base.key_folders, key_folder], progress)
+
+    def _commit(
+        self, base: Snapshot, row_folders: Sequence[str], key_folders: Sequence[str], progress: Progress | None
+    ) -> Snapshot:
         """Claim the next version number by a folder rename, which only one writer can win."""
-        snapshot = replace(content, version=content.version + 1, progress={**content.progress, **(progress or {})})
-        manifest = json.dumps(asdict(snapshot))
+        if len(row_folders) > self._max_folders:
+            row_folders, key_folders = self._merge_newest(base, row_folders, key_folders)
+        snapshot = Snapshot(base.version + 1, row_folders, key_folders, {**base.progress, **(progress or {})})
+        manifest = json.dumps(dataclasses.asdict(snapshot))
         draft = OwnedFolder(self.spark, f"{self._root}/versions", "_draft")
         (draft / "manifest.json").write_text(manifest)
-        draft.rename(self._version_folder(snapshot.version))
+        draft.rename(self._root / f"versions/{snapshot.version:08d}")
         if self._manifest(snapshot.version).read_text() != manifest:
             raise ConcurrentWriteError(f"version {snapshot.version} of {self._root} was written by another job")
         return snapshot
 
-    def _version_folder(self, version: int) -> SharedPath:
-        return self._root / f"versions/{version:08d}"
+    def _merge_newest(
+        self, base: Snapshot, row_folders: Sequence[str], key_folders: Sequence[str]
+    ) -> tuple[list[str], list[str]]:
+        """Fewer folders with the same live rows.
+
+        An old folder that outweighs all after it stays, so small commits never rewrite a large table.
+        """
+        sizes = [SharedPath(self.spark, self._data_path(name)).size() for name in row_folders]
+        kept = 0
+        while kept < self._max_folders - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged_rows = [*row_folders[:kept], self._write(base, self._live_rows(row_folders[kept:], key_folders))]
+        if not (kept and key_folders):
+            return merged_rows, []
+        keys = self._scan(key_folders, self._no_keys).groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return merged_rows, [self._write(base, keys)]
+
+    def _live_rows(self, row_folders: Sequence[str], key_folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(row_folders, self._no_rows)
+        if not key_folders:
+            return rows
+        replaced = self._scan(key_folders, self._no_keys)
+        same_key = [rows[name] == replaced[name] for name in self.key]
+        return rows.join(replaced, [*same_key, rows["_version"] < replaced["_version"]], "left_anti")
+
+    def _scan(self, folders: Sequence[str], like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(*map(self._data_path, folders)) if folders else like
+
+    def _write_new(self, base: Snapshot, rows: DataFrame, like: DataFrame) -> str:
+        return self._write(base, rows.withColumn("_version", F.lit(base.version + 1)).to(like.schema))
+
+    def _write(self, base: Snapshot, rows: DataFrame) -> str:
+        name = f"{base.version + 1:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._data_path(name))
+        return name
+
+    def _data_path(self, name: str) -> str:
+        return f"{self._root}/data/{name}"
 
     def _manifest(self, version: int) -> SharedPath:
         return self._root / f"versions/{version:08d}/manifest.json"

@@ -33,7 +33,7 @@ LISTING_OPTIONS = {
 }
 POSITIONAL_OPTIONS = LISTING_OPTIONS | {"header": "true", "escape": '"'}
 
-_LINES_SCHEMA = "symbol string, file string, block bigint, line_id bigint, text string"
+_LINES_SCHEMA = "uri string, block bigint, line_id bigint, text string"
 
 
 def positional_bars(scan: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +58,8 @@ class CsvScan:
         self._spark = spark
         self._folder = SharedPath(spark, folder)
         self._symbols = symbols
-        self._lines = materialize(self._requested(self._read_lines()))
-        self._blocks = materialize(_describe_blocks(self._lines))
+        self._lines = materialize(self._read_lines())
+        self._blocks = materialize(self._describe_blocks())
 
     def files(self) -> DataFrame:
         """`symbol, header` for every series; the header of an empty file has no cells."""
@@ -78,10 +78,10 @@ class CsvScan:
             return F.get("cells", F.col("layout")[name])
 
         layout = F.struct(*[first_index(F.col("header"), name).alias(name) for name in HEADER])
-        blocks = self._blocks.withColumn("layout", layout).drop("symbol", "header")
+        blocks = self._blocks.withColumn("layout", layout).drop("header")
         in_block = Window.partitionBy("first_line_id").orderBy("line_id")
         lines = (
-            self._lines.join(blocks, ["file", "block"])
+            self._lines.join(blocks, ["uri", "block"])
             .where(_is_filled("text") & ((F.col("block") > 0) | (F.col("line_id") > F.col("first_line_id"))))
             .withColumn("row_no", F.col("rows_before") + F.row_number().over(in_block))
             .withColumn("line_no", F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1)
@@ -101,11 +101,37 @@ class CsvScan:
         scan = self._spark.read.options(**LISTING_OPTIONS, lineSep="\n").text(str(self._folder))
         line = F.col("value")
         return scan.select(
-            F.expr(relative_path_sql(str(self._folder))).alias("file"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line_id"),
             F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
-        ).withColumn("symbol", F.expr(symbol_from_path_sql("file")))
+        )
+
+    def _describe_blocks(self) -> DataFrame:
+        """For each block that a task read: its series, that series' header, and how much of it came before."""
+        blocks = (
+            self._lines.groupBy("uri", "block")
+            .agg(
+                F.min("line_id").alias("first_line_id"),
+                F.min_by("text", "line_id").alias("first_text"),
+                F.count("*").alias("lines"),
+                F.count_if(_is_filled("text")).alias("filled_lines"),
+            )
+            .withColumn("file", F.expr(relative_path_sql(str(self._folder), "uri")))
+        )
+        named = self._requested(with_column_once(blocks, "symbol", F.expr(symbol_from_path_sql("file"))))
+
+        in_order = Window.partitionBy("symbol").orderBy("file", "block")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        header = split_csv_line(F.first("first_text").over(in_order))
+        header_lines = ((F.col("block") == 0) & _is_filled("first_text")).cast("int")
+        return named.withColumns(
+            {
+                "header": F.transform(header, lambda name: F.trim(name)),
+                "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
+                "rows_before": F.zeroifnull(F.sum(F.col("filled_lines") - header_lines).over(earlier)),
+            }
+        ).drop("first_text", "lines", "filled_lines")
 
     def _empty_files(self) -> DataFrame:
         """The symbols whose file has no bytes. Only a listing shows them, since scans skip such files."""
@@ -118,26 +144,3 @@ class CsvScan:
 
 def _is_filled(text: str) -> Column:
     return F.trim(text) != ""
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """For each block that a task read: the header of its series, and how much of the series precedes it."""
-    in_order = Window.partitionBy("symbol").orderBy("file", "block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    header_lines = ((F.col("block") == 0) & _is_filled("first_text")).cast("int")
-    header = split_csv_line(F.ltrim(F.first("first_text").over(in_order), F.lit("\N{BYTE ORDER MARK}")))
-    blocks = lines.groupBy("symbol", "file", "block").agg(
-        F.min("line_id").alias("first_line_id"),
-        F.min_by("text", "line_id").alias("first_text"),
-        F.count("*").alias("lines"),
-        F.count_if(_is_filled("text")).alias("filled_lines"),
-    )
-    return blocks.select(
-        "symbol",
-        "file",
-        "block",
-        "first_line_id",
-        F.transform(header, lambda name: F.trim(name)).alias("header"),
-        F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
-        F.zeroifnull(F.sum(F.col("filled_lines") - header_lines).over(earlier)).alias("rows_before"),
-    )

@@ -1,5 +1,7 @@
 """Responses of the candle feed: a JSON object with a status `s` and parallel arrays `t, o, h, l, c, v`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,11 @@ from candlewake.operators.selection import keep_last, with_column_once
 from candlewake.schemas import OHLCV
 
 _ARRAYS = ("t", *OHLCV)
-
-# The arrays are read as variants: a typed read would pass "NaN" as a number and hide why it failed.
-_BODY = "struct<s string, " + ", ".join(f"{name} variant" for name in _ARRAYS) + ">"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ARRAY_OF_NUMBERS = r"^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 _EMPTY_JSON_VALUES = ("null", "[]", "{}", '""')
 
 
@@ -26,40 +24,67 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     A response with another status than "ok", or without times, has no candles but is not bad.
     No content makes this fail. Also works on a stream.
     """
-    body = F.col("body")
-    arrays = [F.try_variant_get(body[name], "$", "array<double>").alias(name) for name in _ARRAYS]
-    types = [F.schema_of_variant(body[name]).rlike(_ARRAY_OF_NUMBERS) for name in _ARRAYS]
-    sizes = [F.array_size(name) for name in _ARRAYS]
-    offers_bars = (body["s"] == "ok") & ~F.to_json(body["t"]).isin(*_EMPTY_JSON_VALUES)
+    text = F.col("payload")
+    parsed = with_column_once(payloads, "body", F.coalesce(_well_typed_body(text), _ill_typed_body(text)))
+    arrays = [F.col(f"body.{name}").alias(name) for name in _ARRAYS]
+    sizes = [F.array_size(array) for array in arrays]
+    offers_bars = ((F.col("body.s") == "ok") & F.col("body.has_times")).eqNullSafe(True)
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(body.isNull(), "not_json")
-        .when(~F.col("offers_bars"), None)
-        .when(F.arrays_zip(*_ARRAYS).isNull(), "missing_array")
+        .when(F.col("body").isNull(), "not_json")
+        .when(~offers_bars, None)
+        .when(F.arrays_zip(*arrays).isNull(), "missing_array")
         .when(F.least(*sizes) != F.greatest(*sizes), "ragged_arrays")
-        .when(~F.least(*types), "bad_value")
+        .when(~F.col("body.is_well_typed"), "bad_value")
+    )
+    candles = F.when(offers_bars & reason.isNull(), F.arrays_zip(*arrays))
+    return parsed.select(*payloads.columns, reason.alias("reason"), candles.alias("candles"))
+
+
+def _well_typed_body(text: Column) -> Column:
+    """The usual and fast case: the arrays, where present, hold only numbers and nulls."""
+
+    def describe(body: Column) -> Column:
+        return _body(body["s"], [body[name] for name in _ARRAYS], F.array_size(body["t"]) > 0, True)
+
+    return _whole_json_object(text, "array<double>", describe)
+
+
+def _ill_typed_body(text: Column) -> Column:
+    """A second, untyped look that tells a broken array from a broken document."""
+
+    def describe(body: Column) -> Column:
+        arrays = [F.try_variant_get(body[name], "$", "array<double>") for name in _ARRAYS]
+        return _body(body["s"], arrays, ~F.to_json(body["t"]).isin(*_EMPTY_JSON_VALUES), False)
+
+    return _whole_json_object(text, "variant", describe)
+
+
+def _body(status: Column, arrays: list[Column], has_times: Column, is_well_typed: bool) -> Column:
+    return F.struct(
+        status.alias("s"),
+        *[array.alias(name) for array, name in zip(arrays, _ARRAYS, strict=True)],
+        has_times.alias("has_times"),
+        F.lit(is_well_typed).alias("is_well_typed"),
     )
-    parsed = with_column_once(payloads, "body", _whole_json_object(F.col("payload")))
-    unpacked = parsed.select("*", *arrays, offers_bars.eqNullSafe(True).alias("offers_bars"))
-    candles = F.when(F.col("reason").isNull() & F.col("offers_bars"), F.arrays_zip(*_ARRAYS))
-    judged = with_column_once(unpacked, "reason", reason)
-    return judged.select(*payloads.columns, "reason", candles.alias("candles"))
 
 
-def _whole_json_object(text: Column) -> Column:
-    """The parsed text if it is exactly one JSON object, otherwise null.
+def _whole_json_object(text: Column, array_type: str, describe: Callable[[Column], Column]) -> Column:
+    """`describe` of the parsed text if that is exactly one JSON object with such arrays, otherwise null.
 
     Spark stops reading after the first value. So the text is parsed as the first item of a list whose
     second is an end mark, and anything that trails the object keeps that mark from being reached.
     """
+    fields = ", ".join(f"{name} {array_type}" for name in _ARRAYS)
     end_mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"s":"'), end_mark, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"items array<{_BODY}>, corrupt string", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"items array<struct<s string, {fields}>>, corrupt string", _STRICT_JSON)
 
     def first_item(document: Column) -> Column:
-        is_whole = document["corrupt"].isNull() & (F.get(document["items"], 1)["s"] == end_mark)
-        return F.when(is_whole, F.get(document["items"], 0))
+        item, mark = F.get(document["items"], 0), F.get(document["items"], 1)["s"]
+        return F.when(document["corrupt"].isNull() & (mark == end_mark) & item.isNotNull(), describe(item))
 
+    # A lambda's argument is computed once, however often it is used.
     return F.transform(F.array(parsed), first_item)[0]
 
 

@@ -5,8 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewake import schemas
+from candlewake.files import SharedPath
 from candlewake.operators.universe import restrict_to
 
+# About the least compressed text that is worth a task of its own.
+_TEXT_BYTES_PER_TASK = 256 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class MarketTables:
@@ -38,7 +43,7 @@ class MarketTables:
     @property
     def payloads(self) -> DataFrame:
         """Responses of the candle feed as they landed, redeliveries and errors included."""
-        return self._read("candle_payloads", schemas.PAYLOADS)
+        return self._read_text("candle_payloads", schemas.PAYLOADS)
 
     @property
     def file_archive(self) -> DataFrame:
@@ -48,12 +53,12 @@ class MarketTables:
     @property
     def history_frames(self) -> DataFrame:
         """Downloads of daily history, each with the headers it came with."""
-        return self._read("history_frames", schemas.HISTORY_FRAMES)
+        return self._read_text("history_frames", schemas.HISTORY_FRAMES)
 
     @property
     def history_rows(self) -> DataFrame:
         """A flat text export of daily history."""
-        return self._read("history_rows", schemas.HISTORY_ROWS)
+        return self._read_text("history_rows", schemas.HISTORY_ROWS)
 
     @property
     def ticks(self) -> DataFrame:
@@ -62,3 +67,13 @@ class MarketTables:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+
+    def _read_text(self, table: str, schema: str) -> DataFrame:
+        """Read a table whose text costs far more to parse than to move.
+
+        One that is no larger than a single split may be a single row group, which one core would
+        parse alone, so it is spread first. Larger tables are read in parallel as they are.
+        """
+        rows, size = self._read(table, schema), SharedPath(self.spark, f"{self.folder}/{table}.parquet").size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 1 and size <= _SPLIT_BYTES else rows

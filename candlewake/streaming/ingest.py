@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake.files import SharedPath
-from candlewake.operators.incremental import LATEST_PAYLOAD_WINS, upsert_bars
+from candlewake.operators.incremental import upsert_bars, without_outdated
 from candlewake.operators.universe import restrict_to
+from candlewake.session import materialized
 from candlewake.sinks.bar_store import BarStore, as_stored_bars
 from candlewake.sinks.quarantine import Quarantine
-from candlewake.sinks.versioned_table import Snapshot
+from candlewake.sinks.versioned_table import Progress, Snapshot
 from candlewake.sources.csv_files import POSITIONAL_OPTIONS, TEXT_SCHEMA, positional_bars
 from candlewake.sources.payloads import check_payloads, decode_candles
 from candlewake.streaming.micro_batches import once_per_batch
@@ -21,10 +22,11 @@ def update_store(payloads: DataFrame, store: BarStore, symbols: DataFrame, quara
     Each stored bar remembers its payload, so an older payload that arrives late never undoes a newer.
     """
 
-    def merge(checked: DataFrame, base: Snapshot, progress: dict[str, int]) -> None:
+    def merge(checked: DataFrame, base: Snapshot, progress: Progress) -> None:
         quarantine.add(checked)
-        new_bars = as_stored_bars(decode_candles(restrict_to(checked, symbols)))
-        store.replace(base, upsert_bars(store.read(base), new_bars, LATEST_PAYLOAD_WINS), new_bars, progress)
+        stored, arrived = store.read(base), as_stored_bars(decode_candles(restrict_to(checked, symbols)))
+        with materialized(store.spark, without_outdated(arrived, stored)) as new_bars:
+            store.replace(base, upsert_bars(stored, new_bars), new_bars, progress)
 
     return once_per_batch(check_payloads(payloads), store, merge)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake.session import materialized
-from candlewake.sinks.versioned_table import Snapshot, VersionedTable
+from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
 
 # Called with a micro-batch, the table's state before it, and the progress to commit with the result.
-BatchHandler = Callable[[DataFrame, Snapshot, dict[str, int]], None]
+BatchHandler = Callable[[DataFrame, Snapshot, Progress], None]
 
 
 def read_landed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def once_per_batch(stream: DataFrame, table: VersionedTable, handle: BatchHandle
     return stream.writeStream.foreachBatch(apply)
 
 
-def append_once(table: VersionedTable, rows: DataFrame, progress: dict[str, int]) -> None:
+def append_once(table: VersionedTable, rows: DataFrame, progress: Progress) -> None:
     """Append a micro-batch's rows to a side output, unless an interrupted attempt already did."""
     base = table.snapshot()
     if not base.has_applied(progress):

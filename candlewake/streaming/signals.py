@@ -13,7 +13,7 @@ from candlewake.operators.series import by_day, complete_bars, daily_series, tim
 from candlewake.operators.signals import DEFAULT_RULE, Crossover, crossover_signals, latest_signals, with_signals
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
 from candlewake.session import materialize, materialized
-from candlewake.sinks.versioned_table import Snapshot, VersionedTable
+from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
 from candlewake.streaming.micro_batches import append_once, once_per_batch
 
 _CLOSE_COLUMNS = ("symbol", "ts", "seq", "c")
@@ -40,7 +40,7 @@ class SignalLog:
     def follow(self, bars: DataFrame) -> DataStreamWriter:
         return once_per_batch(complete_bars(bars).select(*_CLOSE_COLUMNS), self._recent, self._extend)
 
-    def _extend(self, arrived: DataFrame, base: Snapshot, progress: dict[str, int]) -> None:
+    def _extend(self, arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
         remembered = restrict_to(self._recent.read(base), distinct_symbols(arrived))
         arrivals = SplitSeries(arrived, ["symbol"], ["seq"])
         marked = arrivals.with_earlier_max(arrivals.rows, batch_mark=F.col("ts"))
@@ -69,7 +69,7 @@ class CurrentSignals:
         return self._signals.read()
 
     def follow(self, bars: DataFrame, symbols: DataFrame) -> DataStreamWriter:
-        def refresh(arrived: DataFrame, base: Snapshot, progress: dict[str, int]) -> None:
+        def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             arrived = restrict_to(arrived, symbols)
             versions = restrict_to(self._recent.read(base), distinct_symbols(arrived)).unionByName(arrived)
             recent = latest_rows(keep_last(versions, ["symbol", "ts"], ["seq"]), self._rule.reach + 1)
@@ -107,7 +107,7 @@ class ProvisionalSignals:
             )
         )
 
-        def refresh(arrived: DataFrame, base: Snapshot, progress: dict[str, int]) -> None:
+        def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             columns = [*self._KEY, "price", "ts", "tick_id"]
             newest = keep_last(arrived, ["feed_symbol", "bar_date"], ["ts", "tick_id"])
             newest = newest.join(names, "feed_symbol").select(*columns)

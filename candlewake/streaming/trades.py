@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlewake import schemas
 from candlewake.functions.times import period_start, to_epoch_seconds
 from candlewake.operators.resample import as_partial_bars, merge_partial_bars, priced_ticks
-from candlewake.sinks.versioned_table import Snapshot, VersionedTable
+from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
 from candlewake.streaming.micro_batches import append_once, once_per_batch
 
 
@@ -57,7 +57,7 @@ class LiveBars:
         )
         return once_per_batch(first_deliveries.drop("arrival"), self._bars, self._add_ticks)
 
-    def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: dict[str, int]) -> None:
+    def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: Progress) -> None:
         is_late = F.col("received_at") > F.col("ts") + F.lit(self._max_delay)
         append_once(self._late, ticks.where(is_late), progress)
         arrived = as_partial_bars(ticks.where(~is_late), self._resolution)
@@ -85,7 +85,7 @@ class FeedSessions:
         first_deliveries = priced_ticks(ticks).dropDuplicates(["tick_id"])
         return once_per_batch(first_deliveries.select("feed_symbol", "ts"), self._sessions, self._add_ticks)
 
-    def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: dict[str, int]) -> None:
+    def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: Progress) -> None:
         # A slot as long as the gap cannot hold a break, which leaves a symbol a few dozen rows a day.
         slots = ticks.groupBy("feed_symbol", period_start("ts", str(self._gap_minutes)).alias("slot"))
         stretches = slots.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("trades"))
