@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewake.files import SharedPath
-from candlewake.functions.times import time_literal
+from candlewake.functions.times import from_epoch_seconds, time_literal, to_epoch_seconds
 from candlewake.operators.incremental import fetch_windows, row_counts, upsert_bars, within_windows
 from candlewake.operators.resample import bars_from_ticks
 from candlewake.operators.series import timed_bars
@@ -107,7 +107,7 @@ def _accepted_bars(checked: DataFrame, errors: DataFrame) -> DataFrame:
 def update_csv_store(spark: SparkSession, folder: str, symbols: DataFrame, payloads: DataFrame) -> DataFrame:
     """Update a CSV store in place, and return `symbol, written, error` for every tracked symbol.
 
-    A rewritten series has one line per time. Lines without a readable time are not carried over.
+    A rewritten series has one line per time, in whole seconds. Lines without a readable time are dropped.
     """
     finish_pending_swaps(SharedPath(spark, folder))
     checked = check_tracked_payloads(symbols, payloads)
@@ -116,7 +116,7 @@ def update_csv_store(spark: SparkSession, folder: str, symbols: DataFrame, paylo
     all_errors = payload_errors(checked).unionByName(unreadable.select("symbol", F.lit(NO_TIME_HEADER).alias("error")))
     errors = all_errors.groupBy("symbol").agg(F.min("error").alias("error"))
 
-    new_bars = _accepted_bars(checked, errors)
+    new_bars = _accepted_bars(checked, errors).withColumn("ts", from_epoch_seconds(to_epoch_seconds("ts")))
     stored = timed_bars(scan.rows()).select(F.col("line_no").alias("seq"), *BAR_COLUMNS)
     write_csv_series(materialize(upsert_bars(stored, new_bars)), folder)
 

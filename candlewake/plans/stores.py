@@ -1,6 +1,7 @@
 """Reading, exporting and maintaining whole stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewake.jobs import maintenance, views
 from candlewake.plans.workspace import Workspace
@@ -42,7 +43,9 @@ def export_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all stored bars as one CSV series per symbol, and return the lines that the files hold."""
     run = Workspace(spark, data_dir)
     write_csv_series(run.tables.bars, run.csv_folder)
-    return CsvScan(spark, run.csv_folder).rows().select("symbol", "row_no", "ts", *OHLCV)
+    # These cells were written from doubles, so each is read back as it is, even an infinity.
+    rows = CsvScan(spark, run.csv_folder).rows(number=lambda cell: F.nullif(cell, F.lit("")).cast("double"))
+    return rows.select("symbol", "row_no", "ts", *OHLCV)
 
 
 def write_symbol_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

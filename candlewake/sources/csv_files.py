@@ -4,6 +4,8 @@ There are two readers, because consumers differ in what they trust. Jobs bind ce
 own header. The SQL views and the file stream bind them by position, against one declared schema.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -67,11 +69,11 @@ class CsvScan:
         empty = self._requested(self._empty_files()).withColumn("header", F.array().cast("array<string>"))
         return with_lines.unionByName(empty)
 
-    def rows(self) -> DataFrame:
+    def rows(self, number: Callable[[Column], Column] = parse_number) -> DataFrame:
         """Each non-blank line below a header as a bar, null where a cell is absent or junk.
 
         `line_no` is the line's number in its series, `row_no` its number among these rows, and
-        `file` and `text` say where it came from.
+        `file` and `text` say where it came from. `number` turns a cell into a double.
         """
 
         def cell(name: str) -> Column:
@@ -87,7 +89,7 @@ class CsvScan:
             .withColumn("line_no", F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1)
             .withColumn("cells", split_csv_line(F.col("text")))
         )
-        numbers = [parse_number(cell(name)).alias(name) for name in OHLCV]
+        numbers = [number(cell(name)).alias(name) for name in OHLCV]
         typed = with_column_once(lines, "bar", F.struct(parse_utc_time(cell("time")).alias("ts"), *numbers))
         return typed.select("symbol", "file", "line_no", "row_no", "text", "bar.*")
 
