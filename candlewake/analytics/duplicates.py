@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import is_finite
 from candlewake.operators.components import connect
+from candlewake.operators.joins import join_facts
 from candlewake.operators.series import timed_bars
 from candlewake.operators.universe import restrict_to
 from candlewake.schemas import OHLCV
@@ -38,16 +39,16 @@ def same_series_groups(bars: DataFrame, min_shared_times: int = 10) -> DataFrame
         pivots *= _PIVOT_GROWTH
 
     sizes = groups.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
-    members = groups.join(sizes, "parent").unionByName(sizes.withColumn("child", F.col("parent")))
+    members = join_facts(groups, sizes, ["parent"]).unionByName(sizes.withColumn("child", F.col("parent")))
     return members.select(F.col("child").alias("symbol"), F.col("parent").alias("group_symbol"), "group_size")
 
 
 def _undecided(holdings: DataFrame, groups: DataFrame, min_shared_times: int) -> DataFrame:
     """The holdings of bars that span several groups, for the symbols with enough of those to link."""
-    labelled = holdings.join(groups.withColumnRenamed("child", "symbol"), "symbol", "left")
+    labelled = join_facts(holdings, groups.withColumnRenamed("child", "symbol"), ["symbol"], "left")
     labelled = labelled.select(*holdings.columns, F.coalesce("parent", "symbol").alias("group"))
     spanning = labelled.groupBy(*_BAR).agg((F.min("group") != F.max("group")).alias("spans")).where("spans")
-    contested = materialize(labelled.join(materialize(spanning), _BAR, "left_semi").distinct())
+    contested = materialize(join_facts(labelled, materialize(spanning), _BAR, "left_semi").distinct())
     times = contested.groupBy("symbol").agg(F.count_distinct("ts").alias("times"))
     return materialize(restrict_to(contested, times.where(F.col("times") >= min_shared_times)))
 
@@ -58,7 +59,7 @@ def _links(holdings: DataFrame, pivots: int, min_shared_times: int) -> DataFrame
     first_holders = holdings.withColumn("place", place).where(F.col("place") <= pivots)
     first_holders = first_holders.select(*_BAR, F.col("symbol").alias("parent"), F.col("group").alias("parent_group"))
     return (
-        holdings.join(first_holders, _BAR)
+        join_facts(holdings, first_holders, _BAR)
         .where((F.col("parent") < F.col("symbol")) & (F.col("parent_group") != F.col("group")))
         .groupBy(F.col("symbol").alias("child"), "parent")
         .agg(F.count_distinct("ts").alias("times"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.functions.times import period_start, seconds_between
+from candlewake.operators.joins import join_facts
 from candlewake.operators.resample import priced_ticks
 from candlewake.operators.segments import SplitSeries
 from candlewake.operators.series import clean_series, timed_bars
@@ -75,4 +76,4 @@ def busiest_symbols(ticks: DataFrame, one_in: int = 200) -> DataFrame:
     trades = priced_ticks(ticks).select("tick_id", F.col("ts").cast("date").alias("bar_date"), "feed_symbol")
     by_symbol = trades.distinct().groupBy("bar_date", "feed_symbol").agg(F.count("*").alias("trades"))
     by_day = by_symbol.groupBy("bar_date").agg(F.sum("trades").alias("day_trades"))
-    return by_symbol.join(by_day, "bar_date").where(F.col("trades") * one_in >= F.col("day_trades"))
+    return join_facts(by_symbol, by_day, ["bar_date"]).where(F.col("trades") * one_in >= F.col("day_trades"))

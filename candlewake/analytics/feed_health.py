@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import finite_or_null, same_price
 from candlewake.operators.incremental import high_water_marks
+from candlewake.operators.joins import join_facts
 from candlewake.operators.segments import SplitSeries
 from candlewake.operators.selection import keep_last, latest_rows
 from candlewake.operators.series import clean_series, priced_bars
@@ -38,10 +39,10 @@ def feed_health_by_run(payloads: DataFrame, aliases: DataFrame) -> DataFrame:
 def bars_behind_mark(bars: DataFrame, payloads: DataFrame) -> DataFrame:
     """The `late` and `revised` candles that a request starting after the last stored bar never asks for."""
     candles = newest_candles(decode_candles(check_payloads(payloads)).select(*_BAR, "payload_id", "pos", "c"))
-    behind = candles.join(high_water_marks(bars), "symbol").where(F.col("ts") <= F.col("last_ts"))
+    behind = join_facts(candles, high_water_marks(bars), ["symbol"]).where(F.col("ts") <= F.col("last_ts"))
     behind = materialize(behind.select(*_BAR, F.col("c").alias("feed_close"), "payload_id"))
 
-    matches = keep_last(bars.select(*_BAR, "seq", "c").join(behind, _BAR, "left_semi"), _BAR, ["seq"])
+    matches = keep_last(join_facts(bars.select(*_BAR, "seq", "c"), behind, _BAR, "left_semi"), _BAR, ["seq"])
     kind = F.when(F.col("seq").isNull(), "late").otherwise("revised")
     return (
         behind.join(matches.withColumn("stored_close", finite_or_null("c")), _BAR, "left")
@@ -74,7 +75,7 @@ def signals_changed_by_update(bars: DataFrame, payloads: DataFrame, rule: Crosso
 
     # Nothing changes before a symbol's first candle, and only `reach` earlier rows affect what follows.
     first_changes = candles.groupBy("symbol").agg(F.min("ts").alias("first_change"))
-    stored = clean_series(bars).join(first_changes, "symbol")
+    stored = join_facts(clean_series(bars), first_changes, ["symbol"])
     is_settled = F.col("ts") < F.col("first_change")
     run_up = latest_rows(stored.where(is_settled), rule.reach, order=["ts"]).drop("recency")
     old = materialize(run_up.unionByName(stored.where(~is_settled)).drop("first_change"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewake.functions.times import time_literal, week_start
+from candlewake.operators.joins import join_facts
 from candlewake.operators.legs import split_legs
 from candlewake.operators.means import TrailingSum, with_trailing_sums
 from candlewake.operators.segments import SplitSeries
@@ -173,10 +174,6 @@ def crossovers_missed_by_publish(bars: DataFrame, rule: Crossover = DEFAULT_RULE
         .where(F.col("first_ts") < F.col("published_ts"))
     )
     _, signals = split_clean_signals(bars, rule)
-    return (
-        signals.where(F.col("direction") != HOLD)
-        .select("symbol", "ts", "direction", next_run)
-        .join(crowded_runs, ["symbol", "next_run"])
-        .where(F.col("ts") < F.col("published_ts"))
-        .select("symbol", "ts", "direction", "next_run", "published_ts")
-    )
+    crossings = signals.where(F.col("direction") != HOLD).select("symbol", "ts", "direction", next_run)
+    in_crowded_runs = join_facts(crossings, crowded_runs.drop("first_ts"), ["symbol", "next_run"])
+    return in_crowded_runs.where(F.col("ts") < F.col("published_ts"))

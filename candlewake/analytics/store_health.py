@@ -122,7 +122,7 @@ def double_stamped_days(bars: DataFrame) -> DataFrame:
 def reconcile_with_history(bars: DataFrame, history_rows: DataFrame) -> DataFrame:
     """The days on which the history export and the store disagree, for the exported symbols."""
     exported = export_daily_closes(history_rows, {"history_close": "close_text"})
-    stored = daily_series(restrict_to(bars, distinct_symbols(history_rows))).withColumnRenamed("c", "stored_close")
+    stored = daily_series(restrict_to(bars, history_rows)).withColumnRenamed("c", "stored_close")
     status = (
         F.when(F.col("stored_close").isNull(), "history_only")
         .when(F.col("history_close").isNull(), "store_only")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewake.operators.incremental import upsert_bars
-from candlewake.operators.universe import distinct_symbols, restrict_to
 from candlewake.jobs.update import check_tracked_payloads
+from candlewake.operators.incremental import upsert_bars
+from candlewake.operators.joins import join_facts
+from candlewake.operators.universe import restrict_to
 from candlewake.session import materialize
 from candlewake.sinks.bar_store import BarStore, as_stored_bars
 from candlewake.sinks.versioned_table import VersionedTable
@@ -49,7 +50,7 @@ class UpdateBacklog:
 
         checked = check_tracked_payloads(symbols, payloads.where(F.col("batch_id") <= last_run))
         runs = checked.groupBy(*_RUN_KEY).agg(F.bool_or(F.col("reason").isNotNull()).alias("failed"))
-        accepted = checked.join(runs.where("failed"), _RUN_KEY, "left_anti")
+        accepted = join_facts(checked, materialize(runs.where("failed")), _RUN_KEY, "left_anti")
         new_bars = materialize(as_stored_bars(decode_candles(accepted)))
         stored = self._store.read(base)
 
@@ -64,7 +65,7 @@ def _run_reports(runs: DataFrame, stored: DataFrame, new_bars: DataFrame) -> Dat
     A run adds the times that it is the first to bring. A symbol's first run with any bars also drops
     the repeats that were stored. `batch_id` is null for what the store held already.
     """
-    times = restrict_to(stored, distinct_symbols(runs)).select("symbol", "ts")
+    times = restrict_to(stored, runs).select("symbol", "ts")
     times = times.unionByName(new_bars.select("symbol", "ts", "batch_id"), allowMissingColumns=True)
     appearances = times.groupBy("symbol", "ts").agg(
         F.count_if(F.col("batch_id").isNull()).alias("stored_copies"), F.min("batch_id").alias("first_sent")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import is_finite
+from candlewake.operators.joins import join_facts
 from candlewake.operators.selection import keep_last
 from candlewake.operators.series import complete_bars, without_nan
 from candlewake.operators.universe import distinct_symbols, restrict_to
@@ -66,7 +67,8 @@ def _judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("line_no") < F.col("last_line"), "superseded")
         .otherwise("loaded")
     )
-    return lines.join(repeated_times, ["symbol", "ts"], "left").select(*lines.columns, reason.alias("reason"))
+    matched = join_facts(lines, materialize(repeated_times), ["symbol", "ts"], "left")
+    return matched.select(*lines.columns, reason.alias("reason"))
 
 
 def summarize_symbols(symbols: DataFrame, bars: DataFrame) -> DataFrame:

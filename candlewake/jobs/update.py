@@ -61,7 +61,7 @@ class PreparedUpdate:
         while True:
             latest = self.store.snapshot()
             if latest.version != base.version:
-                refused = materialize(restrict_to(self.store.keys_changed(base, latest), distinct_symbols(new_bars)))
+                refused = materialize(restrict_to(self.store.keys_changed(base, latest), new_bars))
                 errors = errors.unionByName(refused.withColumn("error", F.lit(CONFLICT)))
                 new_bars, base = excluding(new_bars, refused), latest
             try:
@@ -91,7 +91,7 @@ def prepare_update(store: BarStore, symbols: DataFrame, payloads: DataFrame) ->
     """Validate the tracked symbols' payloads against the current state of the store, writing nothing."""
     base = store.snapshot()
     checked = check_tracked_payloads(symbols, payloads)
-    errors = payload_errors(checked)
+    errors = materialize(payload_errors(checked))
     return PreparedUpdate(store, base, symbols, _accepted_bars(checked, errors), errors)
 
 
@@ -112,9 +112,9 @@ def update_csv_store(spark: SparkSession, folder: str, symbols: DataFrame, paylo
     finish_pending_swaps(SharedPath(spark, folder))
     checked = check_tracked_payloads(symbols, payloads)
     scan = CsvScan(spark, folder, symbols)
-    unreadable = scan.files().where(~F.array_contains("header", "time"))
-    all_errors = payload_errors(checked).unionByName(unreadable.select("symbol", F.lit(NO_TIME_HEADER).alias("error")))
-    errors = all_errors.groupBy("symbol").agg(F.min("error").alias("error"))
+    unreadable = scan.lacking("time").withColumn("error", F.lit(NO_TIME_HEADER))
+    errors = payload_errors(checked).unionByName(unreadable)
+    errors = materialize(errors.groupBy("symbol").agg(F.min("error").alias("error")))
 
     new_bars = _accepted_bars(checked, errors).withColumn("ts", from_epoch_seconds(to_epoch_seconds("ts")))
     stored = timed_bars(scan.rows()).select(F.col("line_no").alias("seq"), *BAR_COLUMNS)

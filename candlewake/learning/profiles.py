@@ -5,6 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewake.operators.joins import join_facts
 from candlewake.operators.medians import exact_medians
 from candlewake.operators.series import by_day, daily_returns
 from candlewake.operators.signals import DEFAULT_RULE, HOLD, Crossover, daily_signals
@@ -21,7 +22,7 @@ def market_betas(bars: DataFrame, fault_limit: float = 0.5, min_returns: int = 6
     market = exact_medians(returns, ["bar_date"], "log_return")
     own, common = F.col("log_return"), F.col("median")
     return (
-        returns.join(materialize(market), "bar_date")
+        join_facts(returns, materialize(market), ["bar_date"])
         .groupBy("symbol")
         .agg(
             F.count("*").alias("cases"),

@@ -7,6 +7,7 @@ adds edges, takes few passes even on long chains, and gathers no node's neighbou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewake.operators.joins import join_facts
 from candlewake.session import materialize
 
 
@@ -21,7 +22,7 @@ def connect(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each child at the least neighbour of its parent."""
     least = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("least"))
-    rewired = edges.join(least, "parent", "left")
+    rewired = join_facts(edges, least, ["parent"], "left")
     return rewired.select("child", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
@@ -29,7 +30,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each child's least parent, and point its other parents at that one."""
     least = edges.groupBy("child").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-    return edges.join(least, "child").select(moved.alias("child"), F.col("least").alias("parent")).distinct()
+    rewired = join_facts(edges, least, ["child"])
+    return rewired.select(moved.alias("child"), F.col("least").alias("parent")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.functions.times import from_epoch_seconds, time_literal, to_epoch_seconds
+from candlewake.operators.joins import join_facts
 from candlewake.operators.selection import keep_last
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
 
@@ -43,7 +44,7 @@ def plan_fetch_requests(
 def within_windows(bars: DataFrame, windows: DataFrame) -> DataFrame:
     """The bars that lie inside their own symbol's fetch window."""
     inside = F.col("ts").between(from_epoch_seconds("from_epoch"), from_epoch_seconds("to_epoch"))
-    return bars.join(windows, "symbol").where(inside).select(*bars.columns)
+    return join_facts(bars, windows, ["symbol"]).where(inside).select(*bars.columns)
 
 
 def union_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -60,16 +61,17 @@ def upsert_bars(stored: DataFrame, incoming: DataFrame, order: Sequence[str] = (
     ones the highest `seq`. Stored rows without a time count as one time. Other symbols are not
     returned, as they need no rewrite.
     """
-    kept = keep_last(restrict_to(stored, distinct_symbols(incoming)), _BAR, ["seq"])
+    kept = keep_last(restrict_to(stored, incoming), _BAR, ["seq"])
     newest = keep_last(incoming, _BAR, order)
     return union_bars(kept.join(newest, _BAR, "left_anti"), newest).drop("incoming")
 
 
 def without_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming bars, less those of which the store holds a version from the same or a later payload."""
+    """The newest version of each incoming bar, unless the store holds one from the same or a later payload."""
     from_feed = stored.where(F.col("payload_id").isNotNull()).select(*_BAR, F.col("payload_id").alias("stored_id"))
     is_outdated = F.col("payload_id") <= F.col("stored_id")
-    return incoming.join(from_feed, _BAR, "left").where(~is_outdated.eqNullSafe(True)).drop("stored_id")
+    newest = keep_last(incoming, _BAR, ["payload_id", "seq"])
+    return newest.join(from_feed, _BAR, "left").where(~is_outdated.eqNullSafe(True)).drop("stored_id")
 
 
 def row_counts(bars: DataFrame, name: str) -> DataFrame:

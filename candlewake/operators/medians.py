@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewake.operators.joins import join_facts
 from candlewake.session import materialize
 
 
@@ -34,14 +35,14 @@ def exact_medians(
     while not ranges.where(F.col("inside") * 6 / accuracy > sortable_rows).isEmpty():
         # Ties at either end are only counted, so a value that fills half the group cannot stall this.
         is_inside = (x > low) & (x < high)
-        sketches = rows.join(ranges, list(key)).groupBy(*key, "total", "low", "high")
+        sketches = join_facts(rows, ranges, key).groupBy(*key, "total", "low", "high")
         sketches = sketches.agg(
             F.count_if(x <= low).alias("skipped"),
             F.count_if(is_inside).alias("inside"),
             F.percentile_approx(F.when(is_inside, x), quantiles, accuracy).alias("ladder"),
         )
         ranges = _narrow(sketches, key, accuracy)
-    return _pick_middle(rows.join(ranges, list(key)), key)
+    return _pick_middle(join_facts(rows, ranges, key), key)
 
 
 def _narrow(sketches: DataFrame, key: Sequence[str], accuracy: int) -> DataFrame:

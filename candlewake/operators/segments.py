@@ -18,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewake.operators.joins import join_facts
+
 SEGMENT_ROWS_SETTING = "spark.candlewake.segmentRows"
 DEFAULT_SEGMENT_ROWS = 50_000
 
@@ -79,7 +81,7 @@ class SplitSeries:
 
     def join_per_segment(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
         """Attach `facts`, which has at most one row for each segment that follows a cut."""
-        return _lookup(rows, facts, [*self.key, SEGMENT])
+        return join_facts(rows, F.broadcast(facts), [*self.key, SEGMENT], "left")
 
     def _with_earlier(
         self,
@@ -142,7 +144,7 @@ class SplitSeries:
 
     def _assign_segments(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
         position, later_cuts = F.struct(*self.order), F.col("_later_cuts")
-        located = _lookup(rows, cuts, self.key).withColumn("_later_cuts", F.lit(0))
+        located = join_facts(rows, F.broadcast(cuts), self.key, "left").withColumn("_later_cuts", F.lit(0))
         # A binary search for the number of cuts after the row, one projection per bit.
         for bit in reversed(range(most_cuts.bit_length())):
             is_later = F.get("_cuts", later_cuts + (2**bit - 1))["at"] > position
@@ -153,13 +155,6 @@ class SplitSeries:
         return located.select(*rows.columns, F.posexplode_outer(segments).alias("_copy", SEGMENT))
 
 
-def _lookup(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join to a frame of at most `MAX_CUTS` entries, in which null is a key like any other."""
-    renamed = {name: f"_lookup_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
-
-
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its series, from 1."""
     series = SplitSeries(rows, key, order)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.functions.symbols import asset_class
+from candlewake.operators.joins import join_facts
 
 
 def distinct_symbols(rows: DataFrame) -> DataFrame:
@@ -17,18 +18,18 @@ def distinct_symbols(rows: DataFrame) -> DataFrame:
 
 def restrict_to(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol occurs in `symbols`."""
-    return rows.join(symbols.select("symbol"), "symbol", "left_semi")
+    return join_facts(rows, distinct_symbols(symbols), ["symbol"], "left_semi")
 
 
 def excluding(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol does not occur in `symbols`."""
-    return rows.join(symbols.select("symbol"), "symbol", "left_anti")
+    return join_facts(rows, distinct_symbols(symbols), ["symbol"], "left_anti")
 
 
 def resolve_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `feed_symbol`, by one lookup that is never chained, and its `asset_class`."""
     return (
-        rows.join(aliases.select("symbol", "feed_symbol"), "symbol", "left")
+        join_facts(rows, aliases.select("symbol", "feed_symbol"), ["symbol"], "left")
         .withColumn("feed_symbol", F.coalesce("feed_symbol", "symbol"))
         .withColumn("asset_class", asset_class("feed_symbol"))
     )

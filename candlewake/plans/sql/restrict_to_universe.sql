@@ -1 +1 @@
-SELECT symbol, seq, ts, o, h, l, c, v FROM ($stored) SEMI JOIN watchlist USING (symbol)
+SELECT * FROM ($stored) SEMI JOIN watchlist USING (symbol)

@@ -9,14 +9,13 @@ from candlewake.schemas import BAR_COLUMNS, OHLCV
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.csv_store import write_csv_series
 from candlewake.sinks.documents import read_summaries, write_summaries
-from candlewake.sources.csv_files import CsvScan
+from candlewake.sources.csv_files import CsvScan, read_series
 
 
 def scan_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the tracked symbols' CSV files, bound by header and with times in UTC."""
     run = Workspace(spark, data_dir)
-    scan = CsvScan(spark, run.restore_csv_store(), run.tables.watchlist)
-    return scan.rows().select("symbol", "row_no", "ts", *OHLCV)
+    return read_series(spark, run.restore_csv_store(), run.tables.watchlist)
 
 
 def raw_prices_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewake.files import OwnedFolder, SharedPath
+from candlewake.operators.joins import join_facts
 from candlewake.session import empty_frame
 
 # The last batch that each named job has finished.
@@ -141,16 +142,19 @@ class VersionedTable:
         merged_rows = [*row_folders[:kept], self._write(base, self._live_rows(row_folders[kept:], key_folders))]
         if not (kept and key_folders):
             return merged_rows, []
-        keys = self._scan(key_folders, self._no_keys).groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        return merged_rows, [self._write(base, keys)]
+        return merged_rows, [self._write(base, self._last_replacements(key_folders))]
 
     def _live_rows(self, row_folders: Sequence[str], key_folders: Sequence[str]) -> DataFrame:
         rows = self._scan(row_folders, self._no_rows)
         if not key_folders:
             return rows
-        replaced = self._scan(key_folders, self._no_keys)
-        same_key = [rows[name] == replaced[name] for name in self.key]
-        return rows.join(replaced, [*same_key, rows["_version"] < replaced["_version"]], "left_anti")
+        replacements = self._last_replacements(key_folders).withColumnRenamed("_version", "_live_from")
+        joined = join_facts(rows, replacements, self.key, "left")
+        return joined.where(F.col("_version") >= F.zeroifnull("_live_from")).drop("_live_from")
+
+    def _last_replacements(self, key_folders: Sequence[str]) -> DataFrame:
+        keys = self._scan(key_folders, self._no_keys)
+        return keys if len(key_folders) == 1 else keys.groupBy(*self.key).agg(F.max("_version").alias("_version"))
 
     def _scan(self, folders: Sequence[str], like: DataFrame) -> DataFrame:
         return self.spark.read.schema(like.schema).parquet(*map(self._data_path, folders)) if folders else like

@@ -49,6 +49,13 @@ def positional_bars(scan: DataFrame, folder: str) -> DataFrame:
     return timed.where(F.col("ts").isNotNull()).select("symbol", "ts", *numbers)
 
 
+def read_series(spark: SparkSession, folder: str, symbols: DataFrame) -> DataFrame:
+    """`symbol, row_no` and the bar of each line. A missing file, or one without a time header, has no rows."""
+    scan = CsvScan(spark, folder, symbols)
+    timed_files = scan.files().where(F.array_contains("header", "time"))
+    return restrict_to(scan.rows(), timed_files).select("symbol", "row_no", "ts", *OHLCV)
+
+
 class CsvScan:
     """The series of a CSV store at one moment, bound by header name, with times converted to UTC.
 
@@ -69,6 +76,10 @@ class CsvScan:
         empty = self._requested(self._empty_files()).withColumn("header", F.array().cast("array<string>"))
         return with_lines.unionByName(empty)
 
+    def lacking(self, *headers: str) -> DataFrame:
+        """The symbols whose file is empty or lacks one of `headers`."""
+        return self.files().where(F.array_size(F.array_except(F.lit(list(headers)), "header")) > 0).select("symbol")
+
     def rows(self, number: Callable[[Column], Column] = parse_number) -> DataFrame:
         """Each non-blank line below a header as a bar, null where a cell is absent or junk.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake import schemas
-from candlewake.operators.incremental import high_water_marks
+from candlewake.operators.incremental import union_bars
 from candlewake.operators.resample import priced_ticks
 from candlewake.operators.segments import SplitSeries
 from candlewake.operators.selection import keep_last, latest_rows
@@ -41,15 +41,12 @@ class SignalLog:
         return once_per_batch(complete_bars(bars).select(*_CLOSE_COLUMNS), self._recent, self._extend)
 
     def _extend(self, arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
-        remembered = restrict_to(self._recent.read(base), distinct_symbols(arrived))
-        arrivals = SplitSeries(arrived, ["symbol"], ["seq"])
-        marked = arrivals.with_earlier_max(arrivals.rows, batch_mark=F.col("ts"))
-        mark = F.greatest("batch_mark", "last_ts")
-        accepted = marked.join(high_water_marks(remembered), "symbol", "left").where(mark.isNull() | (F.col("ts") > mark))
-
-        both = accepted.select(*_CLOSE_COLUMNS, F.lit(True).alias("is_new")).unionByName(remembered, True)
-        with materialized(self._log.spark, both) as closes:
-            append_once(self._log, crossover_signals(closes, self._rule, ["ts"]).where("is_new"), progress)
+        remembered = restrict_to(self._recent.read(base), arrived)
+        arrivals = SplitSeries(union_bars(remembered, arrived), ["symbol"], ["incoming", "seq"])
+        marked = arrivals.finish(arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts")))
+        accepted = marked.where(F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
+        with materialized(self._log.spark, accepted) as closes:
+            append_once(self._log, crossover_signals(closes, self._rule, ["ts"]).where("incoming"), progress)
             self._recent.replace(base, latest_rows(closes, self._rule.reach), progress=progress)
 
 
@@ -71,7 +68,7 @@ class CurrentSignals:
     def follow(self, bars: DataFrame, symbols: DataFrame) -> DataStreamWriter:
         def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             arrived = restrict_to(arrived, symbols)
-            versions = restrict_to(self._recent.read(base), distinct_symbols(arrived)).unionByName(arrived)
+            versions = restrict_to(self._recent.read(base), arrived).unionByName(arrived)
             recent = latest_rows(keep_last(versions, ["symbol", "ts"], ["seq"]), self._rule.reach + 1)
             with materialized(self._signals.spark, recent.drop("recency")) as closes:
                 self._signals.replace(self._signals.snapshot(), latest_signals(closes, self._rule))
