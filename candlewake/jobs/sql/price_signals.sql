@@ -4,6 +4,8 @@
 WITH hours AS (
     SELECT symbol, CAST(ts AS date) AS day, hour(ts) AS hour, count(*) AS row_count
     FROM $namespace.prices
+    -- A line takes at least nine bytes, so a series in one small file is not even opened here.
+    WHERE file_size > 9L * $segment_rows OR symbol IS NULL OR contains(file_path, '.csv/')
     GROUP BY ALL
 ),
 counted_hours AS (
@@ -33,7 +35,7 @@ segments AS (
 running AS (
     SELECT *, coalesce(sum(price) OVER so_far, 0) AS total, count(price) OVER so_far AS closes
     FROM segments
-    WINDOW so_far AS (PARTITION BY symbol, segment ORDER BY ts, source_line ROWS UNBOUNDED PRECEDING)
+    WINDOW so_far AS (PARTITION BY symbol, segment ORDER BY ts, file_path, line_order ROWS UNBOUNDED PRECEDING)
 ),
 sums AS (
     SELECT
@@ -43,14 +45,14 @@ sums AS (
         CAST(nullif(closes - lag(closes, $short, 0) OVER series, 0) AS decimal(7, 0)) AS short_closes,
         CAST(nullif(closes - lag(closes, $long, 0) OVER series, 0) AS decimal(7, 0)) AS long_closes
     FROM running
-    WINDOW series AS (PARTITION BY symbol, segment ORDER BY ts, source_line)
+    WINDOW series AS (PARTITION BY symbol, segment ORDER BY ts, file_path, line_order)
 ),
 sides AS (
     SELECT *, sign(short_total * long_closes - long_total * short_closes) AS side
     FROM sums
 ),
 turns AS (
-    SELECT *, lag(side) OVER (PARTITION BY symbol, segment ORDER BY ts, source_line) AS previous_side
+    SELECT *, lag(side) OVER (PARTITION BY symbol, segment ORDER BY ts, file_path, line_order) AS previous_side
     FROM sides
 )
 SELECT

@@ -1,11 +1,13 @@
 WITH lines AS (
-    SELECT *, $relative_path AS file, _metadata.file_block_start AS block
+    SELECT *, $relative_path AS file, _metadata.file_size, _metadata.file_block_start
     FROM $namespace.price_files
 )
 SELECT
     $prefix || array_join(transform(split(file, '/'), name -> $unescaped_name), '/') AS file_path,
     `time` AS time_text,
     $numbers,
-    -- Sorts the rows as they lie in the store. It costs nothing unless it is selected.
-    struct(file, block, monotonically_increasing_id() AS line) AS source_line
+    $symbol AS symbol,
+    file_size,
+    -- Sorts the rows as they lie in their file. It costs nothing unless it is selected.
+    struct(file_block_start, monotonically_increasing_id() AS line) AS line_order
 FROM lines

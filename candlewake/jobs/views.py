@@ -5,7 +5,7 @@
     prices        the rows with a readable time, and with their symbol
     price_signals every row of prices with its moving averages and crossover flags
 
-All four are definitions only. They read the files as they are when queried.
+All four are definitions only. A session caches the list of files until `REFRESH TABLE price_files`.
 """
 
 from importlib.resources import files
@@ -38,11 +38,12 @@ def define_raw_prices(
     folder = SharedPath(spark, f"{store_root}/{prefix}")
     folder.make_folder()
     options = ", ".join(f"{sql_string(name)} {sql_string(value)}" for name, value in POSITIONAL_OPTIONS.items())
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.price_files")
-    spark.sql(
-        f"CREATE TABLE {namespace}.price_files ({TEXT_SCHEMA}) USING csv "
-        f"OPTIONS ({options}) LOCATION {sql_string(str(folder))}"
-    )
+    table = f"{namespace}.price_files"
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} owns its data, which replacing its definition would delete")
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({TEXT_SCHEMA}) USING csv OPTIONS ({options}) LOCATION {sql_string(str(folder))}")
     return _define_view(
         spark,
         namespace,
@@ -50,14 +51,14 @@ def define_raw_prices(
         prefix=sql_string(f"{prefix}/"),
         relative_path=relative_path_sql(str(folder)),
         unescaped_name=unescape_name_sql("name"),
+        symbol=symbol_from_path_sql("file"),
         numbers=", ".join(f"{_number_sql(name)} AS {name}" for name in OHLCV),
     )
 
 
 def define_prices(spark: SparkSession, namespace: str) -> str:
     """Define `prices` over `raw_prices`, and return its name."""
-    symbol = symbol_from_path_sql("source_line.file")
-    return _define_view(spark, namespace, "prices", symbol=symbol, time_pattern=sql_string(PLAIN_TIME_PATTERN))
+    return _define_view(spark, namespace, "prices", time_pattern=sql_string(PLAIN_TIME_PATTERN))
 
 
 def define_price_signals(spark: SparkSession, namespace: str, short: int = 20, long: int = 50) -> str:

@@ -20,55 +20,62 @@ _BULK = float(2**30)
 
 @dataclass(frozen=True)
 class TrailingSum:
-    """The finite closes among the latest `length` rows; reads what `with_trailing_sums` added."""
+    """The finite closes among the latest `length` rows; reads what `with_trailing_sums` added.
+
+    A mean is null unless every row has a close, or with `partial` only if none has.
+    """
 
     length: int
+    partial: bool = False
+
+    def total(self) -> Column:
+        return self._part("units") + self._part("ticks") / TICKS_PER_UNIT
 
-    @property
-    def closes(self) -> Column:
-        return F.col(f"_closes_{self.length}")
+    def mean(self) -> Column:
+        ticks = self._part("units") * TICKS_PER_UNIT + self._part("ticks")
+        return F.when(self._has_mean(), ticks / (self._closes() * TICKS_PER_UNIT))
 
-    @property
-    def units(self) -> Column:
-        return F.col(f"_units_{self.length}")
+    def side_of(self, other: "TrailingSum") -> Column:
+        """1, 0 or -1 as this mean is above, at or below the other."""
+        return F.when(self._has_mean() & other._has_mean(), F.signum(self._scaled_lead(other)))
 
-    @property
-    def ticks(self) -> Column:
-        return F.col(f"_ticks_{self.length}")
+    def lead_over(self, other: "TrailingSum") -> Column:
+        """This mean minus the other, without the cancellation of subtracting the two."""
+        scale = self._closes() * other._closes() * TICKS_PER_UNIT
+        return F.when(self._has_mean() & other._has_mean(), self._scaled_lead(other) / scale)
 
-    def is_full(self) -> Column:
-        return self.closes == self.length
+    def _scaled_lead(self, other: "TrailingSum") -> Column:
+        """The means cross-multiplied, part by part, so that the sign is exact and a tie gives 0."""
+        units, ticks = (
+            self._part(part) * other._closes() - other._part(part) * self._closes() for part in ("units", "ticks")
+        )
+        return units * TICKS_PER_UNIT + ticks
 
-    def total(self) -> Column:
-        return self.units + self.ticks / TICKS_PER_UNIT
+    def _has_mean(self) -> Column:
+        return self._part("closes") >= (1 if self.partial else self.length)
 
-    def mean(self) -> Column:
-        """The mean of however many closes there are; null if there is none."""
-        return F.try_divide(self.units * TICKS_PER_UNIT + self.ticks, self.closes * TICKS_PER_UNIT)
+    def _closes(self) -> Column | int:
+        return self._part("closes") if self.partial else self.length
 
-    def lead_over(self, other: "TrailingSum") -> Column:
-        """This mean minus the other. It is cross-multiplied, so its sign is exact and a tie gives 0."""
-        units = self.units * other.closes - other.units * self.closes
-        ticks = self.ticks * other.closes - other.ticks * self.closes
-        return F.try_divide(units * TICKS_PER_UNIT + ticks, self.closes * other.closes * TICKS_PER_UNIT)
+    def _part(self, name: str) -> Column:
+        return F.col(f"_{name}_{self.length}")
 
 
-def with_trailing_sums(
-    rows: DataFrame, window: WindowSpec, lengths: Iterable[int], close: str = "c"
-) -> DataFrame:
+def with_trailing_sums(rows: DataFrame, window: WindowSpec, lengths: Iterable[int], close: str = "c") -> DataFrame:
     """Add the hidden columns behind `TrailingSum(length)` for each of `lengths`."""
-    price = finite_or_null(close)
+    finite = finite_or_null(close)
+    price = F.zeroifnull(finite)
     bulk = F.rint(price / _BULK)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
-        "_closes": F.count(price),
+        "_closes": F.count(finite),
         "_bulk": F.sum(bulk),
         "_units": F.sum((F.rint(price) - bulk * _BULK).cast("bigint")),
         "_ticks": F.sum(F.rint((price - F.rint(price)) * TICKS_PER_UNIT).cast("bigint")),
     }
 
     def latest(total: str, length: int) -> Column:
-        return F.zeroifnull(total) - F.zeroifnull(F.lag(total, length).over(window))
+        return F.col(total) - F.lag(total, length, 0).over(window)
 
     sums = {}
     for length in sorted(set(lengths)):
@@ -76,4 +83,7 @@ def with_trailing_sums(
         sums[f"_units_{length}"] = latest("_bulk", length) * _BULK + latest("_units", length)
         sums[f"_ticks_{length}"] = latest("_ticks", length)
     running = rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
-    return running.withColumns(sums).drop(*totals)
+    # The sums are never null. Saying so, and making them doubles, keeps null and overflow checks out of
+    # the code that compares them, which for many windows would grow too long for the JIT compiler.
+    zero = F.lit(0.0)
+    return running.withColumns({name: F.coalesce(total, zero) for name, total in sums.items()}).drop(*totals)

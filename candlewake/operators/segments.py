@@ -117,30 +117,30 @@ class SplitSeries:
         per_segment = max(reach, min(size, max(_LANDMARKS_PER_SEGMENT, 10 * reach)))
         spacing = max(1, size // per_segment)
 
-        sizes = self._landmarks(rows, spacing).groupBy(*self.key).count()
-        total, longest = sizes.agg(F.sum("count"), F.max("count")).first()
-        if not total or longest <= per_segment:
-            return None, 0
-
-        spacing *= math.ceil(total / (per_segment * MAX_CUTS))
+        hashed = rows.select(*self.key, F.struct(*self.order).alias("at"), F.xxhash64(*self.key, *self.order).alias("hash"))
+        landmarks = hashed.where(F.col("hash") % spacing == 0).persist()
+        try:
+            total, longest = landmarks.groupBy(*self.key).count().agg(F.sum("count"), F.max("count")).first()
+            if not total or longest <= per_segment:
+                return None, 0
+            spacing *= math.ceil(total / (per_segment * MAX_CUTS))
+            cuts = self._cuts_at(landmarks.where(F.col("hash") % spacing == 0), per_segment, reach)
+            # Fetched once, so that plans which use the segments twice do not look for landmarks twice.
+            fetched = cuts.toArrow()
+        finally:
+            landmarks.unpersist()
+        return spark.createDataFrame(fetched, cuts.schema), max(map(len, fetched["_cuts"]), default=0)
+
+    def _cuts_at(self, landmarks: DataFrame, per_segment: int, reach: int) -> DataFrame:
+        """Every landmark is a row, so going back `reach` of them from a cut goes back at least as many rows."""
         in_order = Window.partitionBy(*self.key).orderBy("at")
-        cuts = (
-            self._landmarks(rows, spacing)
-            .withColumns(
-                {"passed": F.row_number().over(in_order) - 1, "copy_from": F.lag("at", reach).over(in_order)}
-            )
+        passed, copy_from = F.row_number().over(in_order) - 1, F.lag("at", reach).over(in_order)
+        return (
+            landmarks.withColumns({"passed": passed, "copy_from": copy_from})
             .where((F.col("passed") > 0) & (F.col("passed") % per_segment == 0))
             .groupBy(*self.key)
             .agg(F.sort_array(F.collect_list(F.struct("at", "copy_from")), asc=False).alias("_cuts"))
         )
-        # Fetched once, so that plans which use the segments twice do not look for landmarks twice.
-        fetched = cuts.toArrow()
-        most_cuts = max(map(len, fetched["_cuts"]), default=0)
-        return spark.createDataFrame(fetched, cuts.schema), most_cuts
-
-    def _landmarks(self, rows: DataFrame, spacing: int) -> DataFrame:
-        picked = F.pmod(F.xxhash64(*self.key, *self.order), F.lit(spacing)) == 0
-        return rows.where(picked).select(*self.key, F.struct(*self.order).alias("at"))
 
     def _assign_segments(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
         position, later_cuts = F.struct(*self.order), F.col("_later_cuts")

@@ -43,13 +43,11 @@ class Crossover:
         return max(self.lengths)
 
     def mean(self, length: int) -> Column:
-        closes = TrailingSum(length)
-        return closes.mean() if self.partial else F.when(closes.is_full(), closes.mean())
+        return TrailingSum(length, self.partial).mean()
 
     def side(self) -> Column:
         """1, 0 or -1 as the short mean is above, at or below the long one; null without both."""
-        side = F.signum(TrailingSum(self.short).lead_over(TrailingSum(self.long))).cast("int")
-        return side if self.partial else F.when(TrailingSum(self.reach).is_full(), side)
+        return TrailingSum(self.short, self.partial).side_of(TrailingSum(self.long, self.partial))
 
 
 DEFAULT_RULE = Crossover()
