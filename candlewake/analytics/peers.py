@@ -144,10 +144,9 @@ def _top_pairs(queries: pa.Table, candidates: pa.Table, peers: int) -> Iterator[
         rows = np.repeat(np.arange(tile.num_rows), kept)
         # Summed again pair by pair, so that equal vectors tie exactly whichever block they were in.
         correlations = (tile_matrix[rows] * matrix[columns]).sum(axis=1).clip(-1, 1)
-        pairs = pa.table(
-            {"symbol": tile["symbol"].take(rows), "peer": candidates["symbol"].take(columns), "correlation": correlations}
-        )
-        yield from pairs.filter(pc.not_equal(pairs["symbol"], pairs["peer"])).to_batches()
+        symbol, peer = tile["symbol"].take(rows), candidates["symbol"].take(columns)
+        pairs = pa.table({"symbol": symbol, "peer": peer, "correlation": correlations})
+        yield from pairs.filter(pc.not_equal(symbol, peer)).to_batches()
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

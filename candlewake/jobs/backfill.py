@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.operators.selection import keep_first
-from candlewake.operators.series import complete_bars
+from candlewake.operators.series import timed_bars
 from candlewake.operators.universe import distinct_symbols, restrict_to
+from candlewake.schemas import BAR_COLUMNS
 from candlewake.session import materialize
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.csv_store import write_csv_series
-from candlewake.sources.history import HistoryRange, download_bars, latest_downloads, resolve_headers
+from candlewake.sources.history import HistoryRange, download_rows, latest_downloads, resolve_headers
 
 WRITTEN, UNTRACKED = "written", "untracked"
 
@@ -25,17 +26,19 @@ def clean_history(symbols: DataFrame, frames: DataFrame, period: HistoryRange) -
     The status is `written`, `no_data` or `missing_column`. Incomplete rows are dropped before the
     first of each time is chosen, so that one of them never hides a complete repeat.
     """
-    downloads = resolve_headers(latest_downloads(restrict_to(frames, symbols)))
-    in_period = complete_bars(download_bars(downloads)).where(period.contains(F.col("ts")))
-    bars = keep_first(in_period.drop("frame_id"), ["symbol", "ts"], ["seq"])
-    statuses = downloads.select("symbol", F.coalesce("problem", F.lit(WRITTEN)).alias("status"))
-    return bars, materialize(distinct_symbols(symbols).join(statuses, "symbol", "left").fillna({"status": "no_data"}))
+    rows = download_rows(resolve_headers(latest_downloads(restrict_to(frames, symbols))))
+    # Unwanted rows shrink to one without a time, so that a single parse gives both bars and statuses.
+    wanted_ts = F.when(F.col("c").isNotNull() & period.contains(F.col("ts")), F.col("ts"))
+    kept = materialize(keep_first(rows.withColumn("ts", wanted_ts), ["symbol", "problem", "ts"], ["seq"]))
+    statuses = kept.select("symbol", F.coalesce("problem", F.lit(WRITTEN)).alias("status")).distinct()
+    report = distinct_symbols(symbols).join(statuses, "symbol", "left").fillna({"status": "no_data"})
+    return timed_bars(kept).select("seq", *BAR_COLUMNS), materialize(report)
 
 
 def backfill_csv_store(folder: str, symbols: DataFrame, frames: DataFrame, period: HistoryRange) -> DataFrame:
     """Backfill a CSV store and return `symbol, status`. A symbol that fails keeps its file."""
     bars, report = clean_history(symbols, frames, period)
-    write_csv_series(materialize(bars), folder, report.where(F.col("status") == WRITTEN))
+    write_csv_series(bars, folder, report.where(F.col("status") == WRITTEN))
     return report
 
 

@@ -1,36 +1,30 @@
-"""Forecasts from daily series, fitted on the past and scored on later cases.
+"""Forecasts from daily series, fitted on what was known before a cut-off and scored from it on.
 
-A case is one symbol and day. Its features use nothing dated after it. `known_on` is the day on which
-its outcome is settled, and training takes only cases known before the cut-off, so that no outcome
-from the scored period leaks into the model.
+Each result holds the real outcome beside the forecast, or null where it is too early to know it.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import clip
+from candlewake.learning.cases import Cases
 from candlewake.operators.means import TrailingSum, with_trailing_sums
-from candlewake.operators.series import by_day, daily_series
+from candlewake.operators.series import by_day, daily_series, log_return
 from candlewake.operators.signals import DEFAULT_RULE, HOLD, Crossover, daily_signals
-from candlewake.session import materialize
 
 # Features see daily moves clipped to this, so that one bad print or split does not dominate them.
 _MOVE_LIMIT = 0.15
 
-# Keeps ratios to the typical move finite on flat stretches.
+# Keeps ratios to the usual move finite on flat stretches.
 _SMALLEST_MOVE = 1e-4
 
 
 def forecast_upcoming_cross(
     bars: DataFrame, cutoff: date, horizon: int = 5, rule: Crossover = DEFAULT_RULE
 ) -> DataFrame:
-    """For each day from `cutoff` on, the probability of a Buy or Sell within the next `horizon` bars.
+    """For each day, the `probability` of a Buy or Sell within the next `horizon` bars, and `crossed`.
 
     The closes about to leave each window are known. So the features are the lead that the trend would
     keep if the price stayed put, measured in the moves that the symbol usually makes.
@@ -39,10 +33,12 @@ def forecast_upcoming_cross(
 
     def margin(step: int) -> Column:
         short, long = ((TrailingSum(n - step).total() / F.col("c") + step) / n for n in rule.lengths)
-        usual_shift = (F.col("usual_move") + _SMALLEST_MOVE) * step**1.5 / min(rule.lengths)
+        usual_shift = F.col("usual_move") * step**1.5 / min(rule.lengths)
         return F.col("side") * (short - long) / usual_shift
 
-    days = _with_moves(daily_signals(bars, rule)).withColumn("usual_move", _mean_move(rule.reach))
+    crossed = F.bool_or(F.col("direction") != HOLD).over(by_day().rowsBetween(1, horizon))
+    days = _with_moves(daily_signals(bars, rule))
+    days = days.withColumns({"usual_move": _mean_move(rule.reach) + _SMALLEST_MOVE, "crossed": crossed})
     days = with_trailing_sums(days, by_day(), [length - step for length in rule.lengths for step in steps])
     margins = [margin(step) for step in steps]
     features = [
@@ -51,54 +47,41 @@ def forecast_upcoming_cross(
         (F.col("side") == 0).cast("double"),
         (F.col("move") == 0).cast("double"),
     ]
-    crossed = F.bool_or(F.col("direction") != HOLD).over(by_day().rowsBetween(1, horizon))
-    cases = _cases(days, F.col("previous_side").isNotNull(), horizon, features, crossed.alias("crossed"))
-    return _score_probability(cases, "crossed", cutoff, shrinkage=1e-3)
+    cases = Cases(days, F.col("previous_side").isNotNull(), features, "crossed", horizon)
+    return cases.classify(cutoff, shrinkage=1e-3)
 
 
 def forecast_signal_success(
     bars: DataFrame, cutoff: date, horizon: int = 20, rule: Crossover = DEFAULT_RULE
 ) -> DataFrame:
-    """For each Buy or Sell from `cutoff` on, the probability that the price moves its way over `horizon` bars.
+    """For each Buy or Sell, the `probability` that the price moves its way over `horizon` bars, and `succeeded`.
 
     Such moves are close to coin tosses, so the model is shrunk hard towards the overall success rate.
     """
-    days = _with_moves(daily_signals(bars, rule))
     side, usual_move = F.col("side"), _mean_move(rule.reach) + _SMALLEST_MOVE
-    features = [
-        F.tanh(side * F.log(F.col("c") / F.lag("c", rule.short).over(by_day())) / usual_move / rule.short),
-        F.tanh(side * F.log(F.col("c") / F.lag("c", rule.long).over(by_day())) / usual_move / rule.long),
-        F.tanh(side * F.col("log_return") / usual_move),
-        F.log(usual_move),
-    ]
+    momentum = [F.tanh(side * log_return(length) / usual_move / length) for length in (1, *rule.lengths)]
     succeeded = side * (F.lead("c", horizon).over(by_day()) - F.col("c")) > 0
-    cases = _cases(days, F.col("direction") != HOLD, horizon, features, F.col("direction"), succeeded.alias("succeeded"))
-    return _score_probability(cases, "succeeded", cutoff, shrinkage=0.5)
+    days = _with_moves(daily_signals(bars, rule)).withColumn("succeeded", succeeded)
+    is_signal = F.col("direction") != HOLD
+    cases = Cases(days, is_signal, [*momentum, F.log(usual_move)], "succeeded", horizon, shown=["direction"])
+    return cases.classify(cutoff, shrinkage=0.5)
 
 
 def forecast_volatility(bars: DataFrame, cutoff: date, horizon: int = 20, history: int = 50) -> DataFrame:
-    """For each day from `cutoff` on, the `predicted` and `actual` median size of the next `horizon` moves."""
-    days = _with_moves(daily_series(bars))
+    """For each day after `history` moves, the `actual` and `predicted` median size of the next `horizon`."""
     coming = F.sort_array(F.collect_list(F.abs("log_return")).over(by_day().rowsBetween(1, horizon)))
-    actual = (F.get("coming", (horizon - 1) // 2) + F.get("coming", horizon // 2)) / 2
-    features = [
-        *[_mean_move(length) for length in sorted({min(length, history) for length in (5, 20, history)})],
-        F.try_divide("moved", "moves"),
-    ]
-    cases = _cases(days.withColumn("coming", coming), F.col("moves") >= history, horizon, features, actual.alias("actual"))
-    training = _training_set(cases, "actual", cutoff)
-    predicted = _constant_outcome(training)
-    if predicted is None:
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(training)
-        predicted = F.greatest(_linear_score(model.intercept, model.coefficients), F.lit(0.0))
-    return _scored(cases, cutoff, predicted.alias("predicted"))
+    median = (F.get("coming", (horizon - 1) // 2) + F.get("coming", horizon // 2)) / 2
+    days = _with_moves(daily_series(bars)).withColumn("coming", coming).withColumn("actual", median)
+    recent_moves = [_mean_move(length) for length in sorted({min(length, history) for length in (5, 20, history)})]
+    cases = Cases(days, F.col("moves") >= history, [*recent_moves, F.try_divide("moved", "moves")], "actual", horizon)
+    return cases.regress(cutoff).withColumn("predicted", F.greatest("predicted", F.lit(0.0)))
 
 
 def _with_moves(days: DataFrame) -> DataFrame:
     """Add `log_return`, its clipped size `move`, and the total `moved` over the `moves` so far."""
     so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        days.withColumn("log_return", F.log(F.col("c") / F.lag("c").over(by_day())))
+        days.withColumn("log_return", log_return())
         .withColumn("move", F.abs(clip("log_return", _MOVE_LIMIT)))
         .withColumns({"moved": F.zeroifnull(F.sum("move").over(so_far)), "moves": F.count("move").over(so_far)})
     )
@@ -106,41 +89,3 @@ def _with_moves(days: DataFrame) -> DataFrame:
 
 def _mean_move(length: int) -> Column:
     return (F.col("moved") - F.lag("moved", length).over(by_day())) / length
-
-
-def _cases(days: DataFrame, is_case: Column, horizon: int, features: Sequence[Column], *outcome: Column) -> DataFrame:
-    """The cases that have `horizon` later bars, written once for fitting and scoring to share."""
-    known_on = F.lead("bar_date", horizon).over(by_day())
-    described = days.select(
-        "symbol", "bar_date", *outcome, F.when(is_case, known_on).alias("known_on"), F.array(*features).alias("features")
-    )
-    return materialize(described.where(F.col("known_on").isNotNull()))
-
-
-def _training_set(cases: DataFrame, label: str, cutoff: date) -> DataFrame:
-    settled = cases.where(F.col("known_on") < cutoff)
-    return settled.select(F.col(label).cast("double").alias("label"), array_to_vector(F.col("features")).alias("features"))
-
-
-def _constant_outcome(training: DataFrame) -> Column | None:
-    """The prediction to make when there is nothing to learn: no training cases, or one outcome only."""
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    return F.lit(lowest or 0.0) if lowest == highest else None
-
-
-def _score_probability(cases: DataFrame, label: str, cutoff: date, shrinkage: float) -> DataFrame:
-    training = _training_set(cases, label, cutoff)
-    probability = _constant_outcome(training)
-    if probability is None:
-        model = LogisticRegression(regParam=shrinkage, maxIter=30, tol=1e-4).fit(training)
-        probability = 1 / (1 + F.exp(-_linear_score(model.intercept, model.coefficients)))
-    return _scored(cases, cutoff, probability.alias("probability"))
-
-
-def _linear_score(intercept: float, weights: Sequence[float]) -> Column:
-    """A fitted linear model as a plain expression, which scores inside generated code."""
-    return sum((F.col("features")[index] * float(weight) for index, weight in enumerate(weights)), F.lit(intercept))
-
-
-def _scored(cases: DataFrame, cutoff: date, prediction: Column) -> DataFrame:
-    return cases.where(F.col("bar_date") >= cutoff).select("*", prediction).drop("known_on", "features")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewake.operators.joins import join_facts
 from candlewake.operators.medians import exact_medians
-from candlewake.operators.series import by_day, daily_returns
+from candlewake.operators.series import daily_returns, log_return
 from candlewake.operators.signals import DEFAULT_RULE, HOLD, Crossover, daily_signals
 from candlewake.session import materialize
 
@@ -40,7 +40,7 @@ def symbol_traits(bars: DataFrame, min_days: int = 100, rule: Crossover = DEFAUL
     """Each symbol's median daily move, share of days in an uptrend and share of days that signal."""
     return (
         daily_signals(bars, rule)
-        .withColumn("move", F.abs(F.log(F.col("c") / F.lag("c").over(by_day()))))
+        .withColumn("move", F.abs(log_return()))
         .where(F.col("previous_side").isNotNull())
         .groupBy("symbol")
         .agg(
@@ -54,8 +54,11 @@ def symbol_traits(bars: DataFrame, min_days: int = 100, rule: Crossover = DEFAUL
     )
 
 
-def cluster_symbols(bars: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
-    """`symbol_traits` with a `cluster` from k-means on the standardized traits."""
+def cluster_symbols(bars: DataFrame, clusters: int = 5, starts: int = 5) -> DataFrame:
+    """`symbol_traits` with a `cluster` from k-means on the standardized traits.
+
+    A fit that explains less than half of the variance is likely stuck, and is started afresh.
+    """
     traits = materialize(symbol_traits(bars))
     names = traits.drop("symbol").columns
     kinds = traits.select(*names).distinct().limit(clusters + 1)
@@ -65,5 +68,11 @@ def cluster_symbols(bars: DataFrame, clusters: int = 5, seed: int = 7) -> DataFr
 
     assembled = VectorAssembler(inputCols=names, outputCol="traits").transform(traits)
     scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(assembled).transform(assembled)
-    model = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(scaled)
-    return model.transform(scaled).select(*traits.columns, "cluster")
+    total_squares = (traits.count() - 1) * len(names)
+    fits = []
+    for seed in range(starts):
+        fits.append(KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(scaled))
+        if fits[-1].summary.trainingCost <= total_squares / 2:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(scaled).select(*traits.columns, "cluster")

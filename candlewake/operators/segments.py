@@ -117,7 +117,8 @@ class SplitSeries:
         per_segment = max(reach, min(size, max(_LANDMARKS_PER_SEGMENT, 10 * reach)))
         spacing = max(1, size // per_segment)
 
-        hashed = rows.select(*self.key, F.struct(*self.order).alias("at"), F.xxhash64(*self.key, *self.order).alias("hash"))
+        row_hash = F.xxhash64(*self.key, *self.order)
+        hashed = rows.select(*self.key, F.struct(*self.order).alias("at"), row_hash.alias("hash"))
         landmarks = hashed.where(F.col("hash") % spacing == 0).persist()
         try:
             total, longest = landmarks.groupBy(*self.key).count().agg(F.sum("count"), F.max("count")).first()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import is_finite, is_price, nan_to_null
@@ -54,10 +54,14 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("bar_date")
 
 
+def log_return(rows: int = 1) -> Column:
+    """On a daily series, the natural log of the close over the close that many rows earlier."""
+    return F.log(F.col("c") / F.lag("c", rows).over(by_day()))
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
     """`symbol, bar_date, log_return` for every day of a daily series but its first."""
-    log_return = F.log(F.col("c") / F.lag("c").over(by_day()))
-    return daily_series(bars).select("symbol", "bar_date", log_return.alias("log_return")).dropna()
+    return daily_series(bars).select("symbol", "bar_date", log_return().alias("log_return")).dropna()
 
 
 def fill_calendar_days(bars: DataFrame) -> DataFrame:

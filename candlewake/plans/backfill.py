@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewake.jobs.backfill import backfill_csv_store, backfill_failed, backfill_store
 from candlewake.jobs.bootstrap import bootstrap

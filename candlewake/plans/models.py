@@ -8,23 +8,26 @@ from candlewake.analytics.peers import correlated_peers
 from candlewake.learning import anomalies, forecasts, profiles
 from candlewake.sources.tables import MarketTables
 
-# Forecasts are trained on what was known before this day, and scored from it on.
+# Forecasts are trained on what was known before this day. The plans return the later cases that are settled.
 TRAINING_CUTOFF = date(2025, 1, 1)
 
 
 def learn_upcoming_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a symbol crosses within its next five bars, and whether it did."""
-    return forecasts.forecast_upcoming_cross(MarketTables(spark, data_dir).bars, TRAINING_CUTOFF)
+    scored = forecasts.forecast_upcoming_cross(MarketTables(spark, data_dir).bars, TRAINING_CUTOFF)
+    return scored.dropna(subset="crossed")
 
 
 def learn_signal_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that the price follows a Buy or Sell over twenty bars, and whether it did."""
-    return forecasts.forecast_signal_success(MarketTables(spark, data_dir).bars, TRAINING_CUTOFF)
+    scored = forecasts.forecast_signal_success(MarketTables(spark, data_dir).bars, TRAINING_CUTOFF)
+    return scored.dropna(subset="succeeded")
 
 
 def learn_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual typical size of a symbol's next twenty daily moves."""
-    return forecasts.forecast_volatility(MarketTables(spark, data_dir).bars, TRAINING_CUTOFF)
+    scored = forecasts.forecast_volatility(MarketTables(spark, data_dir).bars, TRAINING_CUTOFF)
+    return scored.dropna(subset="actual")
 
 
 def learn_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH series AS ($clean_series), signals AS ($signals),
 trades AS (
-    SELECT e.symbol, e.n AS entry_n, e.ts AS entry_ts, e.c AS entry_close, x.n AS exit_n, x.ts AS exit_ts, x.c AS exit_close
+    SELECT e.symbol, e.n AS entry_n, e.ts AS entry_ts, e.c AS entry_close,
+        x.n AS exit_n, x.ts AS exit_ts, x.c AS exit_close
     FROM (SELECT * FROM ($positions) WHERE buy_signal AND NOT is_held) e
     ASOF LEFT JOIN (SELECT * FROM signals WHERE sell_signal) x ON e.symbol = x.symbol AND e.n < x.n
 )

@@ -5,5 +5,6 @@ WITH days AS (
     GROUP BY 1, 2
 )
 SELECT *, round(first_close, 8) = round(last_close, 8) AS same_close
-FROM days ANTI JOIN (SELECT symbol FROM days GROUP BY 1 HAVING 2 * count(*) FILTER (bar_count >= 3) > count(*)) USING (symbol)
+FROM days
+ANTI JOIN (SELECT symbol FROM days GROUP BY 1 HAVING 2 * count(*) FILTER (bar_count >= 3) > count(*)) USING (symbol)
 WHERE bar_count >= 2

@@ -6,7 +6,8 @@ opened AS (
     SELECT *,
         list_transform(['t', 'o', 'h', 'l', 'c', 'v'], lambda name: json_extract(body, name)) AS arrays,
         coalesce(
-            json_extract_string(body, 's') = 'ok' AND json_extract(body, 't')::VARCHAR NOT IN ('null', '[]', '{}', '""'),
+            json_extract_string(body, 's') = 'ok'
+            AND json_extract(body, 't')::VARCHAR NOT IN ('null', '[]', '{}', '""'),
             false
         ) AS offers_bars
     FROM parsed

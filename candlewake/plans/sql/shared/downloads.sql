@@ -11,7 +11,8 @@ FROM (
         lambda name: len(names) + 1 - list_position(list_reverse(names), name)
     ) AS places
     FROM (
-        SELECT *, list_transform(headers, lambda levels: lower(list_filter(levels, lambda part: part <> '')[1])) AS names
+        SELECT *,
+            list_transform(headers, lambda levels: lower(list_filter(levels, lambda part: part <> '')[1])) AS names
         FROM history_frames
     )
 )

@@ -8,6 +8,7 @@ SELECT symbol, count(*) AS row_count, count(*) FILTER (ts IS NULL) AS no_time, c
     count(*) FILTER (o + h + l + v IS NULL) AS no_other,
     count(*) FILTER (o <= 0 OR h <= 0 OR l <= 0 OR c <= 0) AS non_positive,
     count(*) FILTER (h < l OR o > h OR c > h OR o < l OR c < l) AS bad_range,
-    count(*) FILTER (v < 0) AS negative_volume, count(*) FILTER (is_repeat) AS repeated, count(*) FILTER (is_late) AS late
+    count(*) FILTER (v < 0) AS negative_volume,
+    count(*) FILTER (is_repeat) AS repeated, count(*) FILTER (is_late) AS late
 FROM checked
 GROUP BY symbol

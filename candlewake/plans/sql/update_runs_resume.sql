@@ -4,7 +4,9 @@ WITH runs AS (
     GROUP BY ALL
 ),
 applied AS (SELECT * FROM ($candles) JOIN runs USING (batch_id, symbol) WHERE NOT failed),
-sent AS (SELECT r.batch_id, r.symbol, ts FROM runs r JOIN applied a ON a.symbol = r.symbol AND a.batch_id <= r.batch_id),
+sent AS (
+    SELECT r.batch_id, r.symbol, ts FROM runs r JOIN applied a ON a.symbol = r.symbol AND a.batch_id <= r.batch_id
+),
 rewritten AS (
     SELECT batch_id, symbol, count(*) AS times
     FROM (

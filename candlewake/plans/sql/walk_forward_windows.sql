@@ -19,4 +19,6 @@ trained AS (
 )
 SELECT * EXCLUDE (pair), max(test_growth) FILTER (pair = 3) OVER (PARTITION BY symbol, quarter_start) AS default_growth
 FROM trained
-QUALIFY row_number() OVER (PARTITION BY symbol, quarter_start ORDER BY printf('%.8e', train_growth)::DOUBLE DESC, pair) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, quarter_start ORDER BY printf('%.8e', train_growth)::DOUBLE DESC, pair
+) = 1

@@ -63,7 +63,8 @@ def project_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every usable history download in the columns of a bar, whatever its headers."""
-    return history.download_bars(history.resolve_headers(MarketTables(spark, data_dir).history_frames))
+    rows = history.download_rows(history.resolve_headers(MarketTables(spark, data_dir).history_frames))
+    return rows.where(F.col("problem").isNull()).drop("problem")
 
 
 def symbol_from_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from candlewake.schemas import BAR_COLUMNS, OHLCV
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.csv_store import write_csv_series
 from candlewake.sinks.documents import read_summaries, write_summaries
-from candlewake.sources.csv_files import CsvScan, read_series
+from candlewake.sources.csv_files import CsvScan, read_all_prices, read_series
 
 
 def scan_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def scan_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_series(spark, run.restore_csv_store(), run.tables.watchlist)
 
 
+def scan_all_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of all CSV files, read directly and without any catalog entry."""
+    return read_all_prices(spark, Workspace(spark, data_dir).restore_csv_store())
+
+
 def raw_prices_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV files as one catalog table, with unparsed times and each row's source file."""
     return spark.table(_define_raw_prices(Workspace(spark, data_dir))).select("file_path", "time_text", *OHLCV)

@@ -1,13 +1,10 @@
 """The streams, each fed its whole input in two deliveries with a stop and restart between them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlewake.files import SharedPath
 from candlewake.functions.symbols import asset_class
 from candlewake.plans.workspace import Workspace
 from candlewake.schemas import OHLCV_FIELDS
-from candlewake.sinks.documents import restore_files
 from candlewake.sinks.quarantine import Quarantine
 from candlewake.streaming.ingest import load_csv_prices, update_store
 from candlewake.streaming.micro_batches import drain
@@ -26,10 +23,9 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the CSV files have landed, first those of stocks and then those of coins."""
     run = Workspace(spark, data_dir)
-    SharedPath(spark, run.csv_folder).make_folder()
     for route in ("stock", "crypto"):
-        restore_files(run.tables.file_archive.where(asset_class(F.col("file_path")) == route), run.root)
-        drain(load_csv_prices(spark, run.csv_folder, run.path("prices")), run.path("checkpoint"))
+        folder = run.restore_csv_store(asset_class("file_path") == route)
+        drain(load_csv_prices(spark, folder, run.path("prices")), run.path("checkpoint"))
     return spark.read.schema(f"symbol string, ts timestamp_ntz, {OHLCV_FIELDS}").parquet(run.path("prices"))
 
 

@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlewake.files import SharedPath
 from candlewake.jobs.views import DEFAULT_PREFIX
 from candlewake.session import scratch_folder
 from candlewake.sinks.bar_store import BarStore
@@ -34,11 +35,15 @@ class Workspace:
 
     def load_store(self) -> BarStore:
         """A bar store at `path("store")` that starts as the stored bars."""
-        return BarStore.create(self.spark, self.path("store"), self.tables.bars)
-
-    def restore_csv_store(self) -> str:
-        """Unpack the archived CSV store, and return the folder of its series."""
-        restore_files(self.tables.file_archive, self.root)
+        store = BarStore(self.spark, self.path("store"))
+        store.adopt(self.tables.path("bars"))
+        return store
+
+    def restore_csv_store(self, delivery: Column | None = None) -> str:
+        """Unpack the archived CSV store, or one delivery of its files, and return the folder of its series."""
+        archive = self.tables.file_archive
+        SharedPath(self.spark, self.csv_folder).make_folder()
+        restore_files(archive if delivery is None else archive.where(delivery), self.root)
         return self.csv_folder
 
     def signal_table(self) -> SignalTable:

@@ -89,6 +89,13 @@ class VersionedTable:
         names = (self._root / "data").list_names() if snapshot.version else []
         return [self._data_path(name) for name in sorted(names) if name not in live and name < next_version]
 
+    def adopt(self, parquet_path: str) -> Snapshot:
+        """Start a new table from existing Parquet data without copying it.
+
+        The table never changes those files, and needs them to stay until it is next written whole.
+        """
+        return self._commit(Snapshot(), [str(SharedPath(self.spark, parquet_path))], [], None)
+
     def overwrite(self, base: Snapshot, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Make `rows` the whole table."""
         return self._commit(base, [self._write_new(base, rows, self._no_rows)], [], progress)
@@ -103,7 +110,7 @@ class VersionedTable:
     ) -> Snapshot:
         """Replace all stored rows of `keys` with `rows`, without rewriting any other key.
 
-        `keys` defaults to those of `rows`. It must include them, and may name more to empty them.
+        `keys` defaults to those of `rows`. It may leave out new ones, and name more to empty them.
         """
         if not base.row_folders:
             return self.overwrite(base, rows, progress)
@@ -150,7 +157,7 @@ class VersionedTable:
             return rows
         replacements = self._last_replacements(key_folders).withColumnRenamed("_version", "_live_from")
         joined = join_facts(rows, replacements, self.key, "left")
-        return joined.where(F.col("_version") >= F.zeroifnull("_live_from")).drop("_live_from")
+        return joined.where(F.zeroifnull("_version") >= F.zeroifnull("_live_from")).drop("_live_from")
 
     def _last_replacements(self, key_folders: Sequence[str]) -> DataFrame:
         keys = self._scan(key_folders, self._no_keys)
@@ -168,7 +175,8 @@ class VersionedTable:
         return name
 
     def _data_path(self, name: str) -> str:
-        return f"{self._root}/data/{name}"
+        """Own folders are listed by name, so that the table can be moved; adopted data by its full path."""
+        return name if "/" in name else f"{self._root}/data/{name}"
 
     def _manifest(self, version: int) -> SharedPath:
         return self._root / f"versions/{version:08d}/manifest.json"

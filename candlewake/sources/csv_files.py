@@ -38,11 +38,14 @@ POSITIONAL_OPTIONS = LISTING_OPTIONS | {"header": "true", "escape": '"'}
 _LINES_SCHEMA = "uri string, block bigint, line_id bigint, text string"
 
 
-def positional_bars(scan: DataFrame, folder: str) -> DataFrame:
-    """Typed bars from a batch or streaming scan of `folder` with `TEXT_SCHEMA`.
+def read_all_prices(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """Typed bars from every CSV file below `folder`, with cells bound by position.
 
     Lines without a plain date or date and time are dropped. `symbol` is null for files in subfolders.
     """
+    folder = str(SharedPath(spark, folder))
+    reader = spark.readStream if streaming else spark.read
+    scan = reader.schema(TEXT_SCHEMA).options(**POSITIONAL_OPTIONS).csv(folder)
     symbol = F.expr(symbol_from_path_sql(relative_path_sql(folder)))
     timed = with_column_once(scan.withColumn("symbol", symbol), "ts", parse_plain_time("time"))
     numbers = [parse_number(name).alias(name) for name in OHLCV]

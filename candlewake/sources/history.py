@@ -87,15 +87,17 @@ def resolve_headers(frames: DataFrame) -> DataFrame:
     return named.withColumns({"layout": F.struct(time.alias("ts"), *fields), "problem": problem}).drop("names")
 
 
-def download_bars(resolved: DataFrame) -> DataFrame:
-    """Every row of the usable downloads, typed, with `seq` its position in the download."""
+def download_rows(resolved: DataFrame) -> DataFrame:
+    """Every row of each download as a bar, with `seq` its position there.
+
+    An unusable download gives one row without values, which has its `problem`.
+    """
 
     def cell(field: str) -> Column:
         return F.get("row", F.col("layout")[field])
 
-    rows = resolved.where(F.col("problem").isNull()).select(
-        "frame_id", "symbol", "layout", F.posexplode("cells").alias("seq", "row")
-    )
+    usable_cells = F.when(F.col("problem").isNull(), F.col("cells"))
+    rows = resolved.select("*", F.posexplode_outer(usable_cells).alias("seq", "row"))
     numbers = [parse_number(cell(field)).alias(field) for field in DOWNLOAD_HEADERS]
     typed = with_column_once(rows, "bar", F.struct(parse_wall_clock(cell("ts")).alias("ts"), *numbers))
-    return typed.select("frame_id", "symbol", F.col("seq").cast("bigint"), "bar.*")
+    return typed.select("frame_id", "symbol", "problem", F.col("seq").cast("bigint"), "bar.*")

@@ -65,8 +65,11 @@ class MarketTables:
         """Single trades, redeliveries included."""
         return self._read("ticks", schemas.TICKS)
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _read_text(self, table: str, schema: str) -> DataFrame:
         """Read a table whose text costs far more to parse than to move.
@@ -74,6 +77,6 @@ class MarketTables:
         One that is no larger than a single split may be a single row group, which one core would
         parse alone, so it is spread first. Larger tables are read in parallel as they are.
         """
-        rows, size = self._read(table, schema), SharedPath(self.spark, f"{self.folder}/{table}.parquet").size()
+        rows, size = self._read(table, schema), SharedPath(self.spark, self.path(table)).size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
         return rows.repartition(tasks) if tasks > 1 and size <= _SPLIT_BYTES else rows

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlewake.files import SharedPath
 from candlewake.operators.incremental import upsert_bars, without_outdated
 from candlewake.operators.universe import restrict_to
 from candlewake.session import materialized
 from candlewake.sinks.bar_store import BarStore, as_stored_bars
 from candlewake.sinks.quarantine import Quarantine
 from candlewake.sinks.versioned_table import Progress, Snapshot
-from candlewake.sources.csv_files import POSITIONAL_OPTIONS, TEXT_SCHEMA, positional_bars
+from candlewake.sources.csv_files import read_all_prices
 from candlewake.sources.payloads import check_payloads, decode_candles
 from candlewake.streaming.micro_batches import once_per_batch
 
@@ -33,7 +32,5 @@ def update_store(payloads: DataFrame, store: BarStore, symbols: DataFrame, quara
 
 def load_csv_prices(spark: SparkSession, folder: str, table_folder: str) -> DataStreamWriter:
     """Append the typed lines of each series that lands in `folder` to a Parquet table, exactly once."""
-    folder = str(SharedPath(spark, folder))
-    scan = spark.readStream.schema(TEXT_SCHEMA).options(**POSITIONAL_OPTIONS).csv(folder)
-    bars = positional_bars(scan, folder).where(F.col("symbol").isNotNull())
+    bars = read_all_prices(spark, folder, streaming=True).where(F.col("symbol").isNotNull())
     return bars.writeStream.format("parquet").option("path", table_folder)

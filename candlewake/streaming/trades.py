@@ -1,14 +1,15 @@
 """Streams that summarize single trades."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake import schemas
-from candlewake.functions.times import period_start, to_epoch_seconds
+from candlewake.functions.times import period_start, time_literal, to_epoch_seconds
 from candlewake.operators.resample import as_partial_bars, merge_partial_bars, priced_ticks
+from candlewake.session import materialized
 from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
 from candlewake.streaming.micro_batches import append_once, once_per_batch
 
@@ -61,36 +62,48 @@ class LiveBars:
         is_late = F.col("received_at") > F.col("ts") + F.lit(self._max_delay)
         append_once(self._late, ticks.where(is_late), progress)
         arrived = as_partial_bars(ticks.where(~is_late), self._resolution)
-        begun = self._bars.read(base).join(arrived.select(*self._KEY).distinct(), self._KEY, "left_semi")
-        self._bars.replace(base, merge_partial_bars(begun.unionByName(arrived)), progress=progress)
+        begun = _stored_matches(self._bars.read(base), arrived, self._KEY)
+        self._bars.replace(base, merge_partial_bars(begun.unionByName(arrived)), begun, progress)
 
 
 class FeedSessions:
     """A table of each symbol's stretches of trading, which a pause of over `gap_minutes` breaks.
 
     Every trade counts, however late, and a late one can join two sessions. Without a limit on lateness
-    no id can be forgotten, so a long-running stream should use Spark's RocksDB state store.
+    no id can ever be forgotten, so the ids are kept in a table and not in the executors' memory.
     """
 
     _SCHEMA = "feed_symbol string, start_ts timestamp_ntz, end_ts timestamp_ntz, trades bigint"
 
     def __init__(self, spark: SparkSession, location: str, gap_minutes: int = 30) -> None:
         self._gap_minutes = gap_minutes
-        self._sessions = VersionedTable(spark, location, self._SCHEMA, ["feed_symbol"])
+        self._sessions = VersionedTable(spark, f"{location}/sessions", self._SCHEMA, ["feed_symbol"])
+        self._seen = VersionedTable(spark, f"{location}/seen", "tick_id bigint, ts timestamp_ntz", ["tick_id"])
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
-        first_deliveries = priced_ticks(ticks).dropDuplicates(["tick_id"])
-        return once_per_batch(first_deliveries.select("feed_symbol", "ts"), self._sessions, self._add_ticks)
+        return once_per_batch(priced_ticks(ticks).select("tick_id", "feed_symbol", "ts"), self._seen, self._add_ticks)
 
     def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: Progress) -> None:
-        # A slot as long as the gap cannot hold a break, which leaves a symbol a few dozen rows a day.
-        slots = ticks.groupBy("feed_symbol", period_start("ts", str(self._gap_minutes)).alias("slot"))
-        stretches = slots.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("trades"))
-        known = self._sessions.read(base).join(ticks.select("feed_symbol").distinct(), "feed_symbol", "left_semi")
-        self._sessions.replace(base, self._join_up(known.unionByName(stretches.drop("slot"))), progress=progress)
+        repeats = _stored_matches(self._seen.read(base), ticks, ["tick_id"])
+        with materialized(self._seen.spark, ticks.distinct().join(repeats, "tick_id", "left_anti")) as fresh:
+            sessions = self._sessions.snapshot()
+            if not sessions.has_applied(progress):
+                touched = fresh.select("feed_symbol").distinct()
+                known = self._sessions.read(sessions).join(touched, "feed_symbol", "left_semi")
+                stretches = known.unionByName(self._slots(fresh))
+                self._sessions.replace(sessions, self._join_up(stretches), touched, progress)
+            self._seen.append(base, fresh, progress)
+
+    def _slots(self, ticks: DataFrame) -> DataFrame:
+        """A slot as long as the gap cannot hold a break, and leaves a symbol a few dozen rows a day."""
+        return (
+            ticks.groupBy("feed_symbol", period_start("ts", str(self._gap_minutes)).alias("slot"))
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("trades"))
+            .drop("slot")
+        )
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("feed_symbol").orderBy("start_ts", "end_ts")
@@ -102,3 +115,10 @@ class FeedSessions:
             .groupBy("feed_symbol", "session")
             .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("trades").alias("trades"))
         )
+
+
+def _stored_matches(stored: DataFrame, arrived: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows with a key that has just arrived. The bound on time spares the scan all older files."""
+    earliest = arrived.select(F.min("ts")).first()[0] or datetime.max
+    recent = stored.where(F.col("ts") >= time_literal(earliest))
+    return recent.join(arrived.select(*key).distinct(), key, "left_semi")

@@ -42,7 +42,8 @@ def test_any_headers_give_the_same_bars(spark):
     cleaned, report = clean_history(watchlist(spark, *usable, *unusable, "absent"), frames, PERIOD)
     two_bars = [(day(2), None, 3.0, 1.0, 2.5, None), (day(3), 3.0, 4.0, 2.0, 3.5, 300.0)]
     assert rows_of(cleaned, *schemas.BAR_COLUMNS) == [(name, *bar) for name in sorted(usable) for bar in two_bars]
-    failures = {"no_volume": "missing_column", "no_headers": "missing_column", "no_rows": "no_data", "absent": "no_data"}
+    failures = {"no_volume": "missing_column", "no_headers": "missing_column"}
+    failures |= {"no_rows": "no_data", "absent": "no_data"}
     assert dict(rows_of(report)) == dict.fromkeys(usable, "written") | failures
 
 
@@ -65,10 +66,11 @@ def test_written_series_are_replaced_even_by_nothing(spark, tmp_path, mixed_down
 def test_csv_backfill_replaces_only_the_written_files(spark, tmp_path, mixed_downloads):
     for symbol in ("GOOD", "JUNK", "FAILS"):
         (tmp_path / f"{symbol}.csv").write_text("earlier")
+    two_lines = b"2024-01-02 00:00:00,,3.0,1.0,2.5,\n2024-01-03 00:00:00,3.0,4.0,2.0,3.5,300.0\n"
     for _ in range(2):
         backfill_csv_store(str(tmp_path), watchlist(spark, "GOOD", "JUNK", "FAILS"), mixed_downloads, PERIOD)
         assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {
-            "GOOD.csv": b"time,o,h,l,c,v\n2024-01-02 00:00:00,,3.0,1.0,2.5,\n2024-01-03 00:00:00,3.0,4.0,2.0,3.5,300.0\n",
+            "GOOD.csv": b"time,o,h,l,c,v\n" + two_lines,
             "JUNK.csv": b"time,o,h,l,c,v\n",
             "FAILS.csv": b"earlier",
         }

@@ -19,7 +19,8 @@ def test_a_deployment_goes_from_nothing_to_signals(spark, small_tables, tmp_path
 
     assert run("backfill", "--as-of", "2025-06-01")["ok"]
     assert run("update")["failed"] > 0
-    assert run("publish", "--warehouse", str(tmp_path), "--namespace", namespace, "--as-of", "2025-07-01")["failed"] == 0
+    published = run("publish", "--warehouse", str(tmp_path), "--namespace", namespace, "--as-of", "2025-07-01")
+    assert published["failed"] == 0
     expected = run_sql(expected_results()["backfill_update_publish"], small_tables).drop_columns("stored_bars")
     assert_same_rows(spark.table(f"{namespace}.signals").drop("ts_date").toArrow(), expected)
 

@@ -19,7 +19,8 @@ def assert_near_rank(estimate, quantile, values):
 
 def test_move_quantiles(spark, large_tables):
     statement = """
-        SELECT date_trunc('month', ts)::DATE, if(contains(coalesce(feed_symbol, symbol), ':'), 'crypto', 'stock'), list(ratio)
+        SELECT date_trunc('month', ts)::DATE,
+            if(contains(coalesce(feed_symbol, symbol), ':'), 'crypto', 'stock'), list(ratio)
         FROM (
             SELECT symbol, ts, arg_max(c, seq) / lag(arg_max(c, seq)) OVER (PARTITION BY symbol ORDER BY ts) AS ratio
             FROM bars WHERE ts IS NOT NULL AND isfinite(c) AND c > 0 GROUP BY symbol, ts

@@ -63,7 +63,8 @@ def test_signal_success_is_no_worse_than_the_base_rate(spark, large_tables, outc
     training, later = split(outcomes[outcomes["direction"] != "Hold"], "twentieth")
     assert_same_cases(scored, later, "direction", "succeeded")
     assert scored["probability"].between(0, 1).all() and scored["probability"].nunique() > 1
-    error, base_error = (((p - scored["succeeded"]) ** 2).mean() for p in (scored["probability"], training["succeeded"].mean()))
+    error = ((scored["probability"] - scored["succeeded"]) ** 2).mean()
+    base_error = ((training["succeeded"].mean() - scored["succeeded"]) ** 2).mean()
     assert error < 1.01 * base_error
 
 
@@ -80,7 +81,8 @@ def test_volatility_forecasts_beat_the_training_mean(spark, large_tables, outcom
 @pytest.mark.parametrize("forecast", FORECASTS)
 def test_forecasts_use_nothing_dated_after_their_case(spark, forecast):
     stored = series(spark, **{f"S{seed}": random_walk(seed, 500) for seed in range(12)})
-    other_future = stored.withColumn("c", F.when(F.to_date("ts") > day(400).date(), F.col("seq") % 17 + 1.0).otherwise(F.col("c")))
+    is_future = F.col("ts").cast("date") > day(400).date()
+    other_future = stored.withColumn("c", F.when(is_future, F.col("seq") % 17 + 1.0).otherwise(F.col("c")))
     first, second = (
         in_order(forecast(bars, day(300).date()).where(F.col("bar_date") <= day(400).date())).iloc[:, -1]
         for bars in (stored, other_future)
@@ -97,8 +99,10 @@ def test_cases_are_still_scored_without_any_to_train_on(spark, forecast):
 
 def test_clusters_are_compact(spark, large_tables, outcomes):
     clustered = models.cluster_symbols(spark, large_tables).toPandas().set_index("symbol").sort_index()
-    days = outcomes[outcomes["days"] >= 100].assign(up=lambda d: d["side"] > 0, cross=lambda d: d["direction"] != "Hold")
-    traits = days.groupby("symbol").agg(typical_move=("move", "median"), up_share=("up", "mean"), cross_rate=("cross", "mean"))
+    days = outcomes.assign(up=outcomes["side"] > 0, cross=outcomes["direction"] != "Hold").query("days >= 100")
+    traits = days.groupby("symbol").agg(
+        typical_move=("move", "median"), up_share=("up", "mean"), cross_rate=("cross", "mean")
+    )
     pd.testing.assert_frame_equal(clustered.drop(columns="cluster"), traits)
     scaled = (traits - traits.mean()) / traits.std(ddof=0)
     within = ((scaled - scaled.groupby(clustered["cluster"]).transform("mean")) ** 2).to_numpy().sum()

@@ -17,7 +17,8 @@ from tests.builders import bars, day, frame, minute, rows_of, series, ticks, wat
 
 @pytest.mark.parametrize("order", [["seq"], ["seq", "key"]])
 def test_kept_rows_are_never_mixed_from_several(spark, order):
-    rows = frame(spark, "key int, seq int, a double, b double", [(1, 2, None, 2.0), (1, 1, 1.0, None), (None, 3, 3.0, 3.0)])
+    versions = [(1, 2, None, 2.0), (1, 1, 1.0, None), (None, 3, 3.0, 3.0)]
+    rows = frame(spark, "key int, seq int, a double, b double", versions)
     assert rows_of(keep_first(rows, ["key"], order)) == [(None, 3, 3.0, 3.0), (1, 1, 1.0, None)]
     assert rows_of(keep_last(rows, ["key"], order)) == [(None, 3, 3.0, 3.0), (1, 2, None, 2.0)]
 

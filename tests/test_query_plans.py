@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewake.operators.segments import SEGMENT_ROWS_SETTING
+from candlewake.operators.universe import excluding, restrict_to
 from candlewake.plans import backtests, monitoring, publish, signals, steps, update
+from tests.builders import watchlist
 
 
 @pytest.fixture
@@ -25,7 +28,8 @@ def test_signals_take_one_shuffle_and_one_sort(explain, configure):
 
 
 def test_a_sweep_of_many_windows_shuffles_no_more_than_one_rule(explain):
-    assert explain(backtests.window_sweep).count("Exchange") == explain(backtests.strategy_performance).count("Exchange")
+    sweep, one_rule = explain(backtests.window_sweep), explain(backtests.strategy_performance)
+    assert sweep.count("Exchange") == one_rule.count("Exchange")
 
 
 @pytest.mark.parametrize("plan", [publish.recent_bars, steps.project_signal_record])
@@ -63,3 +67,17 @@ def test_joins_are_on_keys_and_rows_stay_in_the_jvm(explain, plan):
 def test_tables_that_grow_are_never_forced_into_a_broadcast(explain, configure, plan):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "Broadcast" not in explain(plan)
+
+
+def test_a_hot_symbol_stays_split_through_shuffle_joins(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    symbol = F.when(F.col("id") % 4 > 0, "HOT").otherwise((F.col("id") % 1000).cast("string"))
+    rows = spark.range(0, 200_000, 1, 8).select(symbol.alias("symbol"), "id")
+
+    kept = excluding(restrict_to(rows, rows), watchlist(spark, "0"))
+    totals = kept.groupBy("symbol").agg(F.sum("id"))
+    assert len(totals.collect()) == 250
+    totals.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin(skew=true)") == 2

@@ -48,7 +48,8 @@ def assert_exact(spark, closes_by_symbol, rule):
 
 @pytest.mark.parametrize("partial", [False, True])
 def test_worked_cases(spark, partial):
-    signals = crossover_signals(series(spark, **{name: case[0] for name, case in CASES.items()}), Crossover(2, 3, partial))
+    stored = series(spark, **{name: case[0] for name, case in CASES.items()})
+    signals = crossover_signals(stored, Crossover(2, 3, partial))
     crossings = rows_of(signals.where("direction <> 'Hold'"), "symbol", "ts", "direction")
     found = {name: ", ".join(f"{way} {ts.day}" for symbol, ts, way in crossings if symbol == name) for name in CASES}
     assert found == {name: case[1 + partial] for name, case in CASES.items()}
@@ -89,8 +90,9 @@ def test_latest_signal_equals_the_last_of_the_full_history(spark):
     stored = series(spark, A=random_walk(1, 500), B=[100.0] * 50 + [101.0], C=[5.0, math.inf])
     columns = ("symbol", "ts", "sma_s", "sma_l", "direction")
     last_rows = {row[0]: row for row in rows_of(crossover_signals(stored), *columns)}
-    assert rows_of(latest_signals(stored), *columns) == list(last_rows.values())
-    assert rows_of(latest_signals(stored), "symbol", "close", "direction")[1:] == [("B", 101.0, "Buy"), ("C", None, "Hold")]
+    latest = latest_signals(stored)
+    assert rows_of(latest, *columns) == list(last_rows.values())
+    assert rows_of(latest, "symbol", "close", "direction")[1:] == [("B", 101.0, "Buy"), ("C", None, "Hold")]
 
 
 def test_repeated_times_are_ordered_by_arrival_and_untimed_rows_are_dropped(spark):

@@ -68,11 +68,12 @@ def test_blocked_search_comes_close_to_the_true_peers(spark):
     vectors = draw.normal(size=(40, 100))[draw.integers(40, size=3000)] + 1.2 * draw.normal(size=(3000, 100))
     vectors[:1000] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows = frame(spark, "symbol string, vector array<double>", [(str(n), row) for n, row in enumerate(vectors.tolist())])
+    named = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    rows = frame(spark, "symbol string, vector array<double>", named)
 
     found = nearest_peers(rows, peers=5, tolerance=0.02, block_rows=64).toPandas()
     exact = vectors @ vectors.T
-    assert found["correlation"].to_numpy() == pytest.approx(exact[found["symbol"].astype(int), found["peer"].astype(int)])
+    assert np.allclose(found["correlation"], exact[found["symbol"].astype(int), found["peer"].astype(int)], rtol=1e-9)
     assert len(found.query("symbol != peer").drop_duplicates(["symbol", "peer"])) == 5 * 3000
     np.fill_diagonal(exact, -1)
     assert np.sort(exact)[:, -5:].mean() - found["correlation"].mean() < 0.03

@@ -80,11 +80,11 @@ def test_current_signals_take_in_late_and_revised_bars(spark, tmp_path, deliver)
 
 def test_provisional_signals_follow_the_latest_trade_of_each_day(spark, tmp_path, deliver):
     signals = ProvisionalSignals(spark, str(tmp_path / "signals"), RULE)
-    static = (watchlist(spark, "A"), frame(spark, schemas.ALIASES, [("A", "EX:A")]), series(spark, A=[10.0] * 3 + [1.0]))
+    aliases, stored = frame(spark, schemas.ALIASES, [("A", "EX:A")]), series(spark, A=[10.0, 10.0, 10.0, 1.0])
     fourth_day = 3 * 1440
 
     def follow(stream):
-        return signals.follow(stream, *static)
+        return signals.follow(stream, watchlist(spark, "A"), aliases, stored)
 
     deliver(ticks(spark, [(5, "EX:A", fourth_day + 9, 13.0, 0), (6, "EX:A", 0, 2.0, 0)]), follow)
     deliver(ticks(spark, [(7, "EX:A", fourth_day + 1, 7.0, 0), (8, "EX:A", 1, 3.0, 0)]), follow)

@@ -6,8 +6,8 @@ from candlewake import schemas
 from candlewake.jobs.backlog import UpdateBacklog
 from candlewake.jobs.maintenance import compact_store
 from candlewake.jobs.update import CONFLICT, prepare_update, run_update, update_from_ticks
-from candlewake.plans.update import update_concurrent_writers
 from candlewake.plans.sql import expected_results
+from candlewake.plans.update import update_concurrent_writers
 from candlewake.sinks.bar_store import BarStore
 from tests.builders import bars, candles, day, frame, payloads, rows_of, ticks, watchlist
 from tests.comparison import run_sql
@@ -124,7 +124,8 @@ def test_a_backlog_that_dies_before_its_commit_equals_the_runs_one_by_one(spark,
 
 
 def test_bars_from_ticks_are_added_once_under_each_configured_name(spark, new_store):
-    store, aliases = new_store([("COIN", 1, 1.0), ("COIN", 1, 1.0)]), frame(spark, schemas.ALIASES, [("COIN", "EX:COIN")])
+    store = new_store([("COIN", 1, 1.0), ("COIN", 1, 1.0)])
+    aliases = frame(spark, schemas.ALIASES, [("COIN", "EX:COIN")])
     trades = ticks(spark, [(number, "EX:COIN", (number - 1) * 1440 + 5, 10.0 * number, 9999) for number in (1, 2, 3)])
     inputs = (store, watchlist(spark, "COIN", "EX:COIN"), aliases, trades, day(3.5))
     assert update_from_ticks(*inputs).count() == 3

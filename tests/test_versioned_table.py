@@ -64,3 +64,25 @@ def test_exactly_one_of_several_racing_writers_wins(spark, table):
     with ThreadPoolExecutor(4) as pool:
         (winner,) = filter(None, pool.map(write, [11, 12, 13, 14]))
     assert rows_of(table.read()) == [("a", winner), ("b", 2), ("c", 3)]
+
+
+def test_adopted_files_are_read_in_place_and_never_called_obsolete(spark, tmp_path):
+    frame(spark, SCHEMA, [("a", 1), ("b", 2)]).write.parquet(str(tmp_path / "existing"))
+    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"])
+    replaced = table.replace(table.adopt(str(tmp_path / "existing")), frame(spark, SCHEMA, [("a", 9)]))
+    assert table.obsolete_folders() == []
+    table.overwrite(replaced, table.read())
+    assert rows_of(table.read()) == [("a", 9), ("b", 2)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "existing"))) == [("a", 1), ("b", 2)]
+    obsolete = {folder.rpartition("/")[2] for folder in table.obsolete_folders()}
+    assert obsolete == {replaced.row_folders[1], *replaced.key_folders}
+
+
+def test_small_commits_leave_a_large_folder_alone(spark, table):
+    large = spark.range(100_000).select(F.col("id").cast("string").alias("name"), F.lit(0).alias("value"))
+    (large_folder,) = table.overwrite(table.snapshot(), large).row_folders
+    for value in range(1, 6):
+        snapshot = table.replace(table.snapshot(), frame(spark, SCHEMA, [("0", value), (str(value), value)]))
+    assert snapshot.row_folders[0] == large_folder
+    assert table.read().count() == 100_000
+    assert rows_of(table.read().where("value > 0")) == [("0", 5), *[(str(value), value) for value in range(1, 6)]]
