@@ -33,7 +33,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder in which namespaces are created"},
     "--namespace": {"default": "market"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it has a zone; default now"},
-    "--years": {"type": int, "default": HistoryRange.years},
+    "--period": {"default": HistoryRange.period, "help": "how far back to load, such as 2y, 6mo or 30d"},
     "--short": {"type": int, "default": DEFAULT_RULE.short},
     "--long": {"type": int, "default": DEFAULT_RULE.long},
     "--lookback": {"type": int, "default": publish.DEFAULT_LOOKBACK},
@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **_OPTIONS[option])
 
     per_symbol = "--data --symbols --store --csv --report"
-    command(_backfill, f"{per_symbol} --as-of --years")
+    command(_backfill, f"{per_symbol} --as-of --period")
     command(_update, per_symbol)
     command(_publish, f"{per_symbol} --warehouse --namespace --as-of --short --long --lookback --skip-published")
     command(_views, "--store --prefix --warehouse --namespace --short --long")
@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the tracked symbols' series with their history downloads."""
     inputs = _symbols(spark, args), MarketTables(spark, args.data).history_frames
-    period = HistoryRange(as_of=_run_time(args), years=args.years)
+    period = HistoryRange(as_of=_run_time(args), period=args.period)
     if args.csv:
         report = backfill.backfill_csv_store(args.store, *inputs, period)
     else:

@@ -21,9 +21,9 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after the CSV files have landed, first those of stocks and then those of coins."""
+    """The price table after the CSV files have landed, first those of coins and then those of stocks."""
     run = Workspace(spark, data_dir)
-    for route in ("stock", "crypto"):
+    for route in ("crypto", "stock"):
         folder = run.restore_csv_store(asset_class("file_path") == route)
         drain(load_csv_prices(spark, folder, run.path("prices")), run.path("checkpoint"))
     return spark.read.schema(f"symbol string, ts timestamp_ntz, {OHLCV_FIELDS}").parquet(run.path("prices"))

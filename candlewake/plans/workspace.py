@@ -53,7 +53,9 @@ class Workspace:
         """Land `rows` in two deliveries by their `arrival` column. The stream stops and restarts between."""
         landing = scratch_folder(self.spark, "landing")
         writer = follow(read_landed(self.spark, landing, rows.schema.toDDL()))
-        halfway = rows.select(F.percentile_approx(arrival, 0.5, 100)).scalar()
+        # The estimate is fetched once, because a second one could differ and lose the rows in between.
+        estimate = rows.select(F.percentile_approx(arrival, 0.5, 100).cast("string")).first()[0]
+        halfway = F.lit(estimate).cast(rows.schema[arrival].dataType)
         for delivery in (F.col(arrival) <= halfway, F.col(arrival) > halfway):
             rows.where(delivery).write.mode("append").parquet(landing)
             drain(writer, self.path("checkpoint"))

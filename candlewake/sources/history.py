@@ -1,5 +1,6 @@
 """Daily history, either as a flat text export or as downloads that each bring their own headers."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,25 +17,34 @@ from candlewake.operators.selection import keep_first, with_column_once
 DOWNLOAD_HEADERS = {"o": "open", "h": "high", "l": "low", "c": "close", "v": "volume"}
 EXPORT_COLUMNS = {"o": "open_text", "h": "high_text", "l": "low_text", "c": "close_text", "v": "volume_text"}
 
+# A trailing period such as "2y", "6mo", "4wk" or "30d", and the interval field that each unit counts.
+_PERIOD = re.compile(r"(\d+)(y|mo|wk|d)")
+_PERIOD_UNITS = {"y": "years", "mo": "months", "wk": "weeks", "d": "days"}
+
 
 @dataclass(frozen=True)
 class HistoryRange:
-    """`start <= ts < end` if either bound is given, otherwise the `years` that end at `as_of`."""
+    """`start <= ts < end` if either bound is given, otherwise the trailing `period` that ends at `as_of`."""
 
     as_of: datetime | None = None
     start: datetime | None = None
     end: datetime | None = None
-    years: int = 2
+    period: str = "2y"
 
     def __post_init__(self) -> None:
         if not (self.as_of or self.start or self.end):
             raise ValueError("a history range needs a start, an end or an as_of time")
+        if not _PERIOD.fullmatch(self.period):
+            raise ValueError(f"a period is a number followed by y, mo, wk or d, not {self.period!r}")
 
     def contains(self, ts: Column) -> Column:
-        if not (self.start or self.end):
+        if self.start or self.end:
+            start, end = time_literal(self.start or datetime.min), time_literal(self.end or datetime.max)
+        else:
+            count, unit = _PERIOD.fullmatch(self.period).groups()
             end = time_literal(self.as_of)
-            return (ts >= end - F.make_ym_interval(F.lit(self.years))) & (ts < end)
-        return (ts >= time_literal(self.start or datetime.min)) & (ts < time_literal(self.end or datetime.max))
+            start = end - F.make_interval(**{_PERIOD_UNITS[unit]: F.lit(int(count))})
+        return (ts >= start) & (ts < end)
 
 
 def export_bars(history_rows: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:

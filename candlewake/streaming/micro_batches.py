@@ -31,11 +31,12 @@ def once_per_batch(stream: DataFrame, table: VersionedTable, handle: BatchHandle
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch ids count per checkpoint, and the query's id is the checkpoint's identity.
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = {f"stream {query_id}": batch_id}
         base = table.snapshot()
         # Even a batch that is skipped must be computed, or the stream's own state would miss it.
         with materialized(table.spark, batch) as rows:
-            if not base.has_applied({query_id: batch_id}) and not rows.isEmpty():
-                handle(rows, base, {query_id: batch_id})
+            if not base.has_applied(progress) and not rows.isEmpty():
+                handle(rows, base, progress)
 
     return stream.writeStream.foreachBatch(apply)
 

@@ -80,7 +80,8 @@ def test_csv_backfill_replaces_only_the_written_files(spark, tmp_path, mixed_dow
     ("period", "years"),
     [
         (HistoryRange(as_of=datetime(2024, 2, 29)), [2022, 2023, 2024]),
-        (HistoryRange(as_of=datetime(2024, 2, 28), years=1), [2023]),
+        (HistoryRange(as_of=datetime(2024, 2, 28), period="12mo"), [2023]),
+        (HistoryRange(as_of=datetime(2024, 3, 1), period="2d"), [2024]),
         (HistoryRange(as_of=datetime(2000, 1, 1), start=datetime(2024, 2, 28)), [2024, 2025]),
         (HistoryRange(end=datetime(2022, 2, 28)), [2021]),
     ],
