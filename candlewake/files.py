@@ -1,6 +1,7 @@
 """Small metadata operations on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,15 @@ class SharedPath:
         """The absolute path as a percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
+    def require_readable_names(self) -> None:
+        """Fail if this is a local folder with names that the JVM's locale makes it skip without a word."""
+        encoding = getattr(self._spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+        if encoding == "UTF-8" or self._path.toUri().getScheme() != "file":
+            return
+        for path in Path(self._path.toUri().getPath()).rglob("*"):
+            if not path.name.isascii():
+                raise RuntimeError(f"Spark must run in a UTF-8 locale to read {path}")
+
     def list_names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 

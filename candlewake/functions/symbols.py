@@ -17,15 +17,18 @@ def asset_class(feed_symbol: Column | str) -> Column:
     return F.when(as_column(feed_symbol).contains(":"), "crypto").otherwise("stock")
 
 
-def escape_name(name: Column | str) -> Column:
-    """A name that is safe as one path component: itself, or else "%" and its URL encoding."""
-    name = as_column(name)
-    return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit("%"), F.url_encode(name))).otherwise(name)
+def escape_name(name: Column | str, keep_unicode: bool = False) -> Column:
+    """A name that is safe as one path component: itself, or else "%" and its URL encoding.
+
+    Names beyond ASCII are escaped as well, since a JVM opens them only in a UTF-8 locale.
+    """
+    name, unsafe = as_column(name), _UNSAFE_NAME if keep_unicode else rf"{_UNSAFE_NAME}|\P{{ASCII}}"
+    return F.when(name.rlike(unsafe), F.concat(F.lit("%"), F.url_encode(name))).otherwise(name)
 
 
 def escape_path(path: Column | str) -> Column:
     """A relative path with each component escaped, so that it cannot leave its folder."""
-    return F.array_join(F.transform(F.split(path, "/"), escape_name), "/")
+    return F.array_join(F.transform(F.split(path, "/"), lambda name: escape_name(name)), "/")
 
 
 # The way back from a path is given as SQL text, because the catalog views need it as well.

@@ -37,6 +37,7 @@ def define_raw_prices(
     ensure_namespace(spark, warehouse, namespace)
     folder = SharedPath(spark, f"{store_root}/{prefix}")
     folder.make_folder()
+    folder.require_readable_names()
     options = ", ".join(f"{sql_string(name)} {sql_string(value)}" for name, value in POSITIONAL_OPTIONS.items())
     table = f"{namespace}.price_files"
     if spark.catalog.tableExists(table):

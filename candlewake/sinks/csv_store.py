@@ -2,7 +2,8 @@
 
 Spark's writer cannot name its files, so lines are formatted and sorted by Spark and streamed out by
 the tasks. A series is the file `SYMBOL.csv`. One that is too long for a single task is written by
-many and becomes a folder of that name with numbered parts. The file system must support rename.
+many and becomes a folder of that name with numbered parts. The file system must support rename, and
+a store takes one writer at a time.
 """
 
 import uuid
@@ -64,7 +65,7 @@ def finish_pending_swaps(store: SharedPath) -> None:
 
 
 def _stage_series(bars: DataFrame, symbols: DataFrame | None, staging_uri: str) -> DataFrame:
-    """Write each segment to a file of its own, and return `name, parts` for every series."""
+    """Write each segment to a file of its own, and return the names and `parts` of every series."""
     cells = [format_time("ts"), *[nan_to_null(name).cast("string") for name in OHLCV]]
     line = F.concat(F.concat_ws(",", *[F.coalesce(cell, F.lit("")) for cell in cells]), F.lit("\n"))
     lines = bars.select("symbol", F.col("ts").isNull().alias("untimed"), "ts", "seq", line.alias("line"))
@@ -76,8 +77,8 @@ def _stage_series(bars: DataFrame, symbols: DataFrame | None, staging_uri: str)
     schema = f"symbol string, {SEGMENT} int, path string"
     parts = map_segments(series, series.own_rows(series.rows), partial(_write_part, staging_uri), schema)
     in_order = F.sort_array(F.collect_list(F.struct(SEGMENT, "path")), asc=False)["path"]
-    name = F.concat(escape_name("symbol"), F.lit(".csv"))
-    return parts.groupBy(name.alias("name")).agg(in_order.alias("parts"))
+    names = escape_name("symbol").alias("name"), escape_name("symbol", keep_unicode=True).alias("plain_name")
+    return parts.groupBy("symbol").agg(in_order.alias("parts")).select(*names, "parts")
 
 
 def _write_part(staging_uri: str, batches: Iterable[pa.RecordBatch]) -> pa.Table:
@@ -94,7 +95,10 @@ def _publish_series(store_uri: str, staged: Iterator[dict]) -> None:
     """Rename staged series into place. A retried task skips what an earlier attempt has moved."""
     file_system, folder = arrow_fs.FileSystem.from_uri(store_uri)
     for series in staged:
-        name, parts = series["name"], series["parts"]
+        # A file that another program wrote keeps its name, even where a new one would be escaped.
+        name, parts = f"{series['plain_name']}.csv", series["parts"]
+        if _kind(file_system, f"{folder}/{name}") == arrow_fs.FileType.NotFound:
+            name = f"{series['name']}.csv"
         source, target = parts[0], f"{folder}/{name}"
         if len(parts) > 1:
             source = f"{parts[0]}.parts"

@@ -21,6 +21,7 @@ class SignalTable:
         if spark.catalog.tableExists(self.name):
             return
         has_files = location.exists()
+        location.make_folder()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({SIGNAL_RECORDS}, ts_date date) USING parquet "
             f"PARTITIONED BY (ts_date) LOCATION {sql_string(str(location))}"

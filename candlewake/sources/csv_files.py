@@ -43,10 +43,11 @@ def read_all_prices(spark: SparkSession, folder: str, streaming: bool = False) -
 
     Lines without a plain date or date and time are dropped. `symbol` is null for files in subfolders.
     """
-    folder = str(SharedPath(spark, folder))
+    store = SharedPath(spark, folder)
+    store.require_readable_names()
     reader = spark.readStream if streaming else spark.read
-    scan = reader.schema(TEXT_SCHEMA).options(**POSITIONAL_OPTIONS).csv(folder)
-    symbol = F.expr(symbol_from_path_sql(relative_path_sql(folder)))
+    scan = reader.schema(TEXT_SCHEMA).options(**POSITIONAL_OPTIONS).csv(str(store))
+    symbol = F.expr(symbol_from_path_sql(relative_path_sql(str(store))))
     timed = with_column_once(scan.withColumn("symbol", symbol), "ts", parse_plain_time("time"))
     numbers = [parse_number(name).alias(name) for name in OHLCV]
     return timed.where(F.col("ts").isNotNull()).select("symbol", "ts", *numbers)
@@ -69,6 +70,7 @@ class CsvScan:
     def __init__(self, spark: SparkSession, folder: str, symbols: DataFrame | None = None) -> None:
         self._spark = spark
         self._folder = SharedPath(spark, folder)
+        self._folder.require_readable_names()
         self._symbols = symbols
         self._lines = materialize(self._read_lines())
         self._blocks = materialize(self._describe_blocks())

@@ -116,6 +116,13 @@ def test_update_rewrites_only_the_files_that_get_bars(spark, tmp_path):
     assert contents(tmp_path) == before | {"007.csv": header + new_line, "EX:A.csv": header + kept_lines + new_line}
 
 
+def test_an_existing_file_with_a_name_beyond_ascii_is_updated_in_place(spark, tmp_path):
+    (tmp_path / "ÅLAND.csv").write_text("time,c\n2024-01-01,1\n")
+    update_csv_store(spark, str(tmp_path), watchlist(spark, "ÅLAND"), payloads(spark, [("ÅLAND", candles((2, 2.0)))]))
+    assert list(contents(tmp_path)) == ["ÅLAND.csv"]
+    assert rows_of(CsvScan(spark, str(tmp_path)).rows(), "symbol", "c") == [("ÅLAND", 1.0), ("ÅLAND", 2.0)]
+
+
 def test_update_finishes_a_swap_that_an_earlier_run_left_halfway(spark, tmp_path):
     waiting = tmp_path / "_pending/A.csv"
     waiting.mkdir(parents=True)

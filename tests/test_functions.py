@@ -84,7 +84,7 @@ def test_csv_lines_follow_the_quoting_rules(spark):
 
 def test_escaped_names_are_visible_single_components_and_convert_back(spark):
     names = evaluate(spark, symbols.escape_name, AWKWARD_SYMBOLS)
-    assert all(name and name[0] not in "._" and "/" not in name for name in names)
+    assert all(name.isascii() and name[0] not in "._" and "/" not in name for name in names)
     assert names[:3] == ["EX:PAIR", "BRK.B", "^IDX"]
     files = [f"{name}.csv" for name in names]
     assert evaluate(spark, lambda _: F.expr(symbols.symbol_from_path_sql("x")), files) == AWKWARD_SYMBOLS
