@@ -45,8 +45,8 @@ def clean_series(bars: DataFrame, columns: Sequence[str] = ("c",)) -> DataFrame:
 
 def daily_series(bars: DataFrame) -> DataFrame:
     """`symbol, bar_date, c`: the last priced close of each day."""
-    priced = priced_bars(bars).select("symbol", F.col("ts").cast("date").alias("bar_date"), "ts", "seq", "c")
-    return keep_last(priced, ["symbol", "bar_date"], ["ts", "seq"]).select("symbol", "bar_date", "c")
+    days = priced_bars(bars).groupBy("symbol", F.col("ts").cast("date").alias("bar_date"))
+    return days.agg(F.max_by("c", F.struct("ts", "seq")).alias("c"))
 
 
 def by_day() -> WindowSpec:

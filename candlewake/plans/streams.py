@@ -48,10 +48,8 @@ def stream_publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provisional_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tracked symbol's daily signal would be if a day's last trade were its next close."""
     run = Workspace(spark, data_dir)
-    tables, signals = run.tables, ProvisionalSignals(spark, run.path("signals"))
-    run.replay(
-        tables.ticks, "tick_id", lambda stream: signals.follow(stream, tables.watchlist, tables.aliases, tables.bars)
-    )
+    tables, store, signals = run.tables, run.load_store(), ProvisionalSignals(spark, run.path("signals"))
+    run.replay(tables.ticks, "tick_id", lambda stream: signals.follow(stream, tables.watchlist, tables.aliases, store))
     return signals.read()
 
 

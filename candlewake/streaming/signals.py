@@ -1,5 +1,7 @@
 """Streams that turn arriving bars and trades into signals."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +15,7 @@ from candlewake.operators.series import by_day, complete_bars, daily_series, tim
 from candlewake.operators.signals import DEFAULT_RULE, Crossover, crossover_signals, latest_signals, with_signals
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
 from candlewake.session import materialize, materialized
+from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
 from candlewake.streaming.micro_batches import append_once, once_per_batch
 
@@ -93,16 +96,16 @@ class ProvisionalSignals:
     def read(self) -> DataFrame:
         return self._signals.read().drop("ts", "tick_id")
 
-    def follow(self, ticks: DataFrame, symbols: DataFrame, aliases: DataFrame, bars: DataFrame) -> DataStreamWriter:
-        """`bars` is read once, here, and is never changed."""
+    def follow(self, ticks: DataFrame, symbols: DataFrame, aliases: DataFrame, store: BarStore) -> DataStreamWriter:
+        """The store is never changed. It is read again whenever another job has updated it."""
         names = resolve_aliases(distinct_symbols(symbols), aliases)
-        # A close counts for the days after its own, up to the one on which it leaves the look-back.
-        needed_until = F.lead("bar_date", self._rule.reach).over(by_day())
-        history = materialize(
-            daily_series(restrict_to(bars, symbols)).select(
-                "symbol", F.col("bar_date").alias("close_date"), "c", needed_until.alias("needed_until")
-            )
-        )
+
+        @lru_cache(maxsize=1)
+        def history_at(version: int) -> DataFrame:
+            # A close counts for the days after its own, up to the one on which it leaves the look-back.
+            needed_until = F.lead("bar_date", self._rule.reach).over(by_day())
+            closes = daily_series(restrict_to(store.read(), symbols)).withColumn("needed_until", needed_until)
+            return materialize(closes.withColumnRenamed("bar_date", "close_date"))
 
         def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             columns = [*self._KEY, "price", "ts", "tick_id"]
@@ -110,6 +113,7 @@ class ProvisionalSignals:
             newest = newest.join(names, "feed_symbol").select(*columns)
             shown = self._signals.read(base).join(newest, self._KEY, "left_semi").select(*columns)
             latest = keep_last(shown.unionByName(newest), self._KEY, ["ts", "tick_id"])
+            history = history_at(store.snapshot().version)
             with materialized(self._signals.spark, latest) as trades:
                 self._signals.replace(base, self._as_next_close(trades, history), progress=progress)
 

@@ -78,15 +78,17 @@ def test_current_signals_take_in_late_and_revised_bars(spark, tmp_path, deliver)
     assert rows_of(current.read(), "close", "sma_l", "direction") == [(2.0, None, "Hold"), (13.0, 11.0, "Buy")]
 
 
-def test_provisional_signals_follow_the_latest_trade_of_each_day(spark, tmp_path, deliver):
+def test_provisional_signals_follow_the_latest_trade_and_the_latest_store(spark, tmp_path, deliver):
     signals = ProvisionalSignals(spark, str(tmp_path / "signals"), RULE)
-    aliases, stored = frame(spark, schemas.ALIASES, [("A", "EX:A")]), series(spark, A=[10.0, 10.0, 10.0, 1.0])
+    aliases = frame(spark, schemas.ALIASES, [("A", "EX:A")])
+    store = BarStore.create(spark, str(tmp_path / "store"), series(spark, A=[10.0, 10.0]))
     fourth_day = 3 * 1440
 
     def follow(stream):
-        return signals.follow(stream, watchlist(spark, "A"), aliases, stored)
+        return signals.follow(stream, watchlist(spark, "A"), aliases, store)
 
     deliver(ticks(spark, [(5, "EX:A", fourth_day + 9, 13.0, 0), (6, "EX:A", 0, 2.0, 0)]), follow)
+    store.append(store.snapshot(), bars(spark, [("A", 3, 10.0), ("A", 4, 1.0)]))
     deliver(ticks(spark, [(7, "EX:A", fourth_day + 1, 7.0, 0), (8, "EX:A", 1, 3.0, 0)]), follow)
     assert rows_of(signals.read().drop("symbol")) == [
         (day(1).date(), 3.0, None, None, "Hold"),
