@@ -82,15 +82,15 @@ def nearest_crosses(bars: DataFrame, count: int = 50, rule: Crossover = DEFAULT_
     lengths = [*rule.lengths, rule.short - 1, rule.long - 1]
     last = with_trailing_sums(recent, Window.partitionBy("symbol").orderBy("ts"), lengths)
 
-    lead = TrailingSum(rule.short).lead_over(TrailingSum(rule.long))
+    lead = TrailingSum(rule.short).relative_lead(TrailingSum(rule.long))
     staying_short, staying_long = TrailingSum(rule.short - 1).total(), TrailingSum(rule.long - 1).total()
     trigger = (staying_long * rule.short - staying_short * rule.long) / (rule.long - rule.short)
-    candidates = last.where((F.col("recency") == 1) & (rule.side() != 0)).select(
+    candidates = last.where((F.col("recency") == 1) & (lead != 0)).select(
         "symbol",
         "ts",
         rule.mean(rule.short).alias("sma_s"),
         rule.mean(rule.long).alias("sma_l"),
-        (F.abs(lead) / rule.mean(rule.long)).alias("gap"),
+        F.abs(lead).alias("gap"),
         F.when(lead < 0, BUY).otherwise(SELL).alias("awaited"),
         trigger.alias("trigger_close"),
     )

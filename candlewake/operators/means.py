@@ -29,20 +29,22 @@ class TrailingSum:
     partial: bool = False
 
     def total(self) -> Column:
-        return self._part("units") + self._part("ticks") / TICKS_PER_UNIT
+        return self._total_ticks() / TICKS_PER_UNIT
 
     def mean(self) -> Column:
-        ticks = self._part("units") * TICKS_PER_UNIT + self._part("ticks")
-        return F.when(self._has_mean(), ticks / (self._closes() * TICKS_PER_UNIT))
+        return F.when(self._has_mean(), self._total_ticks() / (self._closes() * TICKS_PER_UNIT))
 
     def side_of(self, other: "TrailingSum") -> Column:
         """1, 0 or -1 as this mean is above, at or below the other."""
         return F.when(self._has_mean() & other._has_mean(), F.signum(self._scaled_lead(other)))
 
-    def lead_over(self, other: "TrailingSum") -> Column:
-        """This mean minus the other, without the cancellation of subtracting the two."""
-        scale = self._closes() * other._closes() * TICKS_PER_UNIT
-        return F.when(self._has_mean() & other._has_mean(), self._scaled_lead(other) / scale)
+    def relative_lead(self, other: "TrailingSum") -> Column:
+        """This mean minus the other, as a share of the other. It is rounded once, so equal shares tie."""
+        share = F.try_divide(self._scaled_lead(other), other._total_ticks() * self._closes())
+        return F.when(self._has_mean() & other._has_mean(), share)
+
+    def _total_ticks(self) -> Column:
+        return self._part("units") * TICKS_PER_UNIT + self._part("ticks")
 
     def _scaled_lead(self, other: "TrailingSum") -> Column:
         """The means cross-multiplied, part by part, so that the sign is exact and a tie gives 0."""
