@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlewake.files import SharedPath
 from candlewake.functions.times import from_epoch_seconds, time_literal, to_epoch_seconds
 from candlewake.operators.incremental import fetch_windows, row_counts, upsert_bars, within_windows
+from candlewake.operators.joins import join_facts
 from candlewake.operators.resample import bars_from_ticks
 from candlewake.operators.series import timed_bars
 from candlewake.operators.universe import distinct_symbols, excluding, resolve_aliases, restrict_to
@@ -135,7 +136,7 @@ def update_from_ticks(
     base = store.snapshot()
     names = resolve_aliases(distinct_symbols(symbols), aliases)
     finished_days = bars_from_ticks(ticks, "D").where(F.col("ts") < time_literal(now).cast("date"))
-    candidates = finished_days.join(names, "feed_symbol").select(
+    candidates = join_facts(finished_days, names, ["feed_symbol"]).select(
         "symbol", "feed_symbol", "ts", *OHLCV, F.col("last_tick.tick_id").alias("seq")
     )
     added = materialize(within_windows(candidates, fetch_windows(symbols, store.read(base), now)))

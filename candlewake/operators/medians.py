@@ -22,7 +22,7 @@ def exact_medians(
     """
     rows = rows.select(*key, F.col(value).alias("x"))
     x, low, high = F.col("x"), F.col("low"), F.col("high")
-    quantiles = [step / accuracy for step in range(accuracy + 1)]
+    quantiles = F.expr("array(" + ", ".join(f"{step / accuracy}D" for step in range(accuracy + 1)) + ")")
     sketches = rows.groupBy(*key).agg(
         F.count("*").alias("total"),
         F.lit(0).alias("skipped"),
@@ -64,5 +64,8 @@ def _pick_middle(ranged: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     ranked = candidates.count().withColumn("rank", F.sum("count").over(Window.partitionBy(*key).orderBy("x")))
     middle = (F.col("total") + 1) / 2
-    lower, upper = (F.min(F.when(F.col("rank") >= edge(middle), F.col("x"))) for edge in (F.floor, F.ceil))
-    return ranked.groupBy(*key).agg(((lower + upper) / 2).alias("median"))
+    rank = F.col("rank")
+    lower, upper = (F.min_by("x", F.when(rank >= edge(middle), rank)) for edge in (F.floor, F.ceil))
+    # The ranks are exact counts, so a sketch that broke its error bound cannot pass unnoticed.
+    median = F.coalesce((lower + upper) / 2, F.raise_error("the median lies outside its sketched range"))
+    return ranked.groupBy(*key).agg(median.alias("median"))

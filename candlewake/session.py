@@ -18,8 +18,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording a Python call site for every column expression doubles the time to build a plan.
+        # Recording a Python call site for every column expression slows the building of large plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The default holds 100 generated classes, so jobs that repeat their steps compile them again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Bars compress well and windows are heavy on CPU, so even a small shuffle is worth all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake import schemas
 from candlewake.operators.incremental import union_bars
+from candlewake.operators.joins import join_facts
 from candlewake.operators.resample import priced_ticks
 from candlewake.operators.segments import SplitSeries
 from candlewake.operators.selection import keep_last, latest_rows
@@ -110,7 +111,7 @@ class ProvisionalSignals:
         def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             columns = [*self._KEY, "price", "ts", "tick_id"]
             newest = keep_last(arrived, ["feed_symbol", "bar_date"], ["ts", "tick_id"])
-            newest = newest.join(names, "feed_symbol").select(*columns)
+            newest = join_facts(newest, names, ["feed_symbol"]).select(*columns)
             shown = self._signals.read(base).join(newest, self._KEY, "left_semi").select(*columns)
             latest = keep_last(shown.unionByName(newest), self._KEY, ["ts", "tick_id"])
             history = history_at(store.snapshot().version)
