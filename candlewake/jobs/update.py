@@ -3,7 +3,7 @@
 A symbol with any bad response is left exactly as it is stored and is reported; the others go on.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,14 @@ class PreparedUpdate:
     new_bars: DataFrame
     errors: DataFrame
 
+    def past_the_mark(self, now: datetime) -> "PreparedUpdate":
+        """Only the bars that a request for what follows each symbol's last stored time would have brought.
+
+        This suits a feed table that holds more than was asked for. Late and revised bars are left out.
+        """
+        windows = fetch_windows(self.symbols, self.store.read(self.base), now)
+        return replace(self, new_bars=materialize(within_windows(self.new_bars, windows)))
+
     def commit(self) -> DataFrame:
         """Rewrite the series that get new bars, and return the report.
 

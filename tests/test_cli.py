@@ -5,6 +5,8 @@ import pytest
 
 from candlewake.cli import main
 from candlewake.plans.sql import expected_results
+from candlewake.sinks.bar_store import BarStore
+from tests.builders import bars, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -26,3 +28,24 @@ def test_a_deployment_goes_from_nothing_to_signals(spark, small_tables, tmp_path
 
     with pytest.raises(SystemExit, match="holds a report"):
         run("update")
+
+
+def test_bars_survive_compaction_export_views_and_migration(spark, tmp_path, capsys):
+    first, second, folder = (str(tmp_path / name) for name in ("first", "second", "data/raw"))
+    BarStore.create(spark, first, bars(spark, [("EX:A", 1, 1.0), ("EX:A", 1, 2.0), ("007", 2, 3.0), ("007", 3, None)]))
+    namespace, expected = f"cli_{uuid.uuid4().hex}", [("007", 3.0), ("EX:A", 2.0)]
+
+    main(["compact", "--store", first], spark)
+    assert "/data/00000001-" in capsys.readouterr().out
+    main(["export", "--store", first, "--csv-folder", folder], spark)
+    main(["views", "--store", str(tmp_path), "--warehouse", str(tmp_path), "--namespace", namespace], spark)
+    assert rows_of(spark.table(f"{namespace}.prices"), "symbol", "c") == expected
+    outputs = ["--rejects", str(tmp_path / "rejects"), "--report", str(tmp_path / "report")]
+    main(["migrate", "--csv-folder", folder, "--store", second, *outputs], spark)
+    assert rows_of(BarStore(spark, second).bars(), "symbol", "c") == expected
+
+
+def test_a_plan_can_be_run_by_name(spark, small_tables, tmp_path):
+    main(["run", "price_jumps", "--data", small_tables, "--output", str(tmp_path / "jumps")], spark)
+    written = spark.read.parquet(str(tmp_path / "jumps")).toArrow()
+    assert_same_rows(written, run_sql(expected_results()["price_jumps"], small_tables))

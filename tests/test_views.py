@@ -49,3 +49,20 @@ def test_the_signals_view_of_an_export_equals_the_operator(spark, tmp_path, defi
     view = spark.table(f"{define_views()}.price_signals")
     expected = rows_of(crossover_signals(stored, Crossover(partial=True)), *view.columns)
     assert rows_of(view) == [about(row, rel=1e-12) for row in expected]
+
+
+def test_asking_for_one_symbols_prices_opens_one_file(spark, tmp_path, define_views, configure):
+    write_csv_series(bars(spark, [(f"EX:{number}", 1, 1.0) for number in range(20)]), str(tmp_path / "data/raw"))
+    configure("spark.sql.files.openCostInBytes", "128m")
+    closes = spark.table(f"{define_views()}.prices").select("symbol", "c")
+    assert closes.rdd.getNumPartitions() == 20
+    assert closes.where("symbol = 'EX:7'").rdd.getNumPartitions() == 1
+
+
+def test_a_table_that_owns_its_data_is_never_redefined(spark, define_views):
+    table = f"{define_views()}.price_files"
+    spark.sql(f"DROP TABLE {table}")
+    spark.range(3).write.saveAsTable(table)
+    with pytest.raises(ValueError, match="owns its data"):
+        define_views()
+    assert spark.table(table).count() == 3
