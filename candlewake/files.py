@@ -75,6 +75,7 @@ class OwnedFolder(SharedPath):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.operators.joins import join_facts
-from candlewake.session import materialize
+from candlewake.session import Scratch
 
 
 def connect(edges: DataFrame) -> DataFrame:
     """Rewire `child, parent` edges, where parent < child, until each parent is its component's least node."""
-    edges = materialize(edges.select("child", "parent").distinct())
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.table(edges.select("child", "parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        superseded, scratch = scratch, Scratch(edges.sparkSession)
+        edges = scratch.table(_small_star(_large_star(edges)))
+        superseded.free()
     return edges
 
 

@@ -1,6 +1,6 @@
 """The join that attaches facts about a key, such as a symbol, to the many rows that have it."""
 
-import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,14 +12,15 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str =
 
     A plain shuffle join shares its partitioning with any join, aggregate or window on the same key
     next to it. Adaptive execution then leaves a skewed partition whole, since splitting it would undo
-    that layout. This join also shuffles by a hash of the key that is its own, so nothing can share its
-    partitioning. Null matches null, as it does in `groupBy`.
+    that layout. This join also shuffles by a hash of the key, seeded by the columns it joins, so its
+    neighbours cannot share its partitioning and its plan is the same on every run. Null matches null,
+    as it does in `groupBy`.
 
     Materialize facts that are filtered down from something large. Spark then sees when they are small
     or empty, and broadcasts them without shuffling `rows` at all.
     """
     renamed = {name: f"_fact_{name}" for name in on}
-    seed = F.lit(uuid.uuid4().hex[:8])
+    seed = F.lit(zlib.crc32(repr((rows.columns, facts.columns, how)).encode()))
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     same_hash = F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())
     return rows.join(facts.withColumnsRenamed(renamed), [same_hash, *same_key], how).drop(*renamed.values())

@@ -5,9 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewake.files import OwnedFolder
 
+BROADCAST_ROWS_SETTING = "spark.candlewake.broadcastRows"
+_BROADCAST_ROWS = 500_000
+_BROADCAST_BYTES = 16 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The library also works in any session that the caller already has."""
@@ -59,11 +64,43 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for one block of code, so that a long-running stream leaves nothing behind."""
-    folder = OwnedFolder(spark, shared_folder(spark), "stage")
-    try:
-        yield _through_table(spark, rows, str(folder))
-    finally:
-        folder.remove()
+    with Scratch(spark) as scratch:
+        yield scratch.table(rows)
+
+
+class Scratch:
+    """The intermediate tables of one job. They go at the end of a `with` block, or else with the application."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = OwnedFolder(spark, shared_folder(spark), "stage")
+        self._folder.remove_at_exit()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free()
+
+    def free(self) -> None:
+        self._folder.remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """`materialize`, for as long as this scratch space lasts."""
+        return _through_table(self._spark, rows, str(self._new_folder()))
+
+    def join_side(self, rows: DataFrame) -> DataFrame:
+        """A table that joins will broadcast if its measured size allows, and shuffle otherwise.
+
+        The bound is above Spark's own, for joins whose other side is far more costly to move.
+        """
+        folder = self._new_folder()
+        table = _through_table(self._spark, rows, str(folder))
+        most_rows = int(self._spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+        return F.broadcast(table) if folder.size() <= _BROADCAST_BYTES and table.count() <= most_rows else table
+
+    def _new_folder(self) -> OwnedFolder:
+        return OwnedFolder(self._spark, str(self._folder), "table")
 
 
 def _through_table(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
