@@ -94,7 +94,9 @@ def signatures(bags: Bags, slots: int) -> np.ndarray:
     horizon = slots * (math.log(slots) + 2) / bags.totals
     while (unfinished := np.isinf(earliest).any(axis=1)).any():
         processes = _octaves(bags, np.flatnonzero(unfinished[bags.owners]))
-        while len((processes := processes.where(processes.point < horizon[bags.owners[processes.element]])).point):
+        while len(processes.point):
+            processes = processes.where(processes.point < horizon[bags.owners[processes.element]])
+            processes = processes.where(processes.low < bags.weights[processes.element])
             units = processes.where(processes.width == 1)
             cells = bags.owners[units.element] * slots + bucket_of(units.state * GAMMA, slots)
             np.minimum.at(earliest.reshape(-1), cells, units.point)
