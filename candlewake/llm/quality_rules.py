@@ -33,15 +33,15 @@ _MEASURES = (
 class QualityRules:
     """`min_log_ratio` is in nats for each n-gram. It lies below 0, around which a clean corpus scatters.
 
-    `prior_grams` is how many n-grams of the raw corpus are mixed into the trusted counts. Few trusted
-    documents then give ratios near 0, and so reject little.
+    `smoothing` is added to every bucket of both multinomials, at the scale of the raw counts. Without it, a
+    text's own rare n-grams would speak against it.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.12
     buckets: int = 1 << 16
-    prior_grams: int = 1 << 15
+    smoothing: float = 32
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -93,10 +93,9 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> np.
         totals = counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
 
     seen, raw, target = (column.to_numpy() for column in totals.columns)
-    in_raw = raw / max(raw.sum(), 1)
-    in_target = (target + rules.prior_grams * in_raw) / (target.sum() + rules.prior_grams)
     ratios = np.zeros(rules.buckets)
-    ratios[seen] = np.log(in_target / in_raw)
+    if target.any():
+        ratios[seen] = np.log((target * (raw.sum() / target.sum()) + rules.smoothing) / (raw + rules.smoothing))
     return ratios
 
 
