@@ -19,24 +19,30 @@ from candlewake.llm.recurrent import Adam, Weights, forward, initial_weights, si
 from candlewake.llm.words import GAMMA, Words, bounds_of, bucket_of, bytes_of, hash_strings, owners_of, ranks_of
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿…"
-_GRAM_BYTES = 6
+_GRAM_BYTES, _STEM_BYTES = 5, 8
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _COUNT_BUCKETS = 1 << 20
 _EMBEDDING_BUCKETS = 1 << 16
 _WINDOWS_PER_PASS = 512
 _FOLDS = 8
+# Added to the counts of both classes, so that a rare feature says little.
+_PSEUDO_COUNT = 2
+# The chance of a positive label on a text that gives no reason for it.
+_LABEL_NOISE = 0.05
+_EMBEDDING_RATE = 0.02
 
 
 @dataclass(frozen=True)
 class Architecture:
     """Windows of `window` words start every `stride` words."""
 
-    window: int = 48
-    stride: int = 40
+    window: int = 80
+    stride: int = 68
     embedding: int = 6
     hidden: int = 8
-    epochs: int = 6
-    steps_per_epoch: int = 50
-    batch: int = 96
+    epochs: int = 5
+    steps_per_epoch: int = 40
+    batch: int = 64
     seed: int = 0
 
 
@@ -88,15 +94,15 @@ class _Encoded:
 
 
 def _features(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Character n-grams are runs of bytes of the term between two spaces. Short terms are padded to one."""
+    """The term itself, its stem, and its n-grams. Those are runs of bytes, with spaces around the term."""
     padded = pc.ascii_rpad(pc.binary_join_element_wise("", terms, "", " "), _GRAM_BYTES)
     data, byte_bounds = bytes_of(padded)
-    data = np.append(data, np.zeros(8, np.uint8))
-    runs = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    bounds = bounds_of(np.diff(byte_bounds) - _GRAM_BYTES + 2)
-    grams = runs[np.repeat(byte_bounds[:-1] - 1, np.diff(bounds)) + ranks_of(bounds)]
-    hashes = (grams & np.uint64(256**_GRAM_BYTES - 1)) * GAMMA
+    starts, sizes = byte_bounds[:-1], np.diff(byte_bounds)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    bounds = bounds_of(sizes - _GRAM_BYTES + 3)
+    hashes = (eight_from[np.repeat(starts - 2, np.diff(bounds)) + ranks_of(bounds)] & _FIRST_BYTES[_GRAM_BYTES]) * GAMMA
     hashes[bounds[:-1]] = hash_strings(terms)
+    hashes[bounds[:-1] + 1] = (eight_from[starts] & _FIRST_BYTES[np.minimum(sizes, _STEM_BYTES)]) * ~GAMMA
     return bucket_of(hashes, _COUNT_BUCKETS).astype(np.int32), bounds
 
 
@@ -145,14 +151,16 @@ class WindowNetwork:
         features, bounds = encoded.features_of(terms)
         vectors = self._vectors(features, bounds, evidence[:, terms])
         logits, backward = forward(self.weights, vectors.take(local, axis=1).swapaxes(0, 1), present)
-        slopes, d_inputs = backward((sigmoid(logits) - labels) / len(labels))
+        chance = sigmoid(logits)
+        deserved = labels * chance / (chance + _LABEL_NOISE * (1 - chance))
+        slopes, d_inputs = backward((chance - deserved) / len(labels))
 
         rows, owners, width = features % _EMBEDDING_BUCKETS, owners_of(bounds), self.shape.embedding
         d_vectors = [np.bincount(numbers, d_inputs[:, axis][present], len(terms)) for axis in range(2 * width)]
         for axis, table in enumerate(self.embeddings):
             d_features = (d_vectors[width + axis] / np.sqrt(np.diff(bounds) - 1))[owners]
             d_features[bounds[:-1]] = d_vectors[axis]
-            np.subtract.at(table, rows, (0.1 * d_features).astype(np.float32))
+            np.subtract.at(table, rows, (_EMBEDDING_RATE * d_features).astype(np.float32))
         return slopes
 
 
@@ -197,4 +205,4 @@ def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """How much more often than expected each feature is in positive texts, as a log; 0 if it is not."""
     negative, positive = counts
     expected = negative * ((positive.sum() + 1) / (negative.sum() + 1))
-    return np.maximum(np.log((positive + 1) / (expected + 1)), 0)
+    return np.maximum(np.log((positive + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)), 0)
