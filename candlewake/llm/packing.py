@@ -9,6 +9,7 @@ emptiest bins, until they hold nothing.
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -74,48 +75,59 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[Bin]:
 
 
 def improve(bins: list[Bin], capacity: int, max_sweeps: int = 24) -> list[Bin]:
-    """Sweep until no exchange helps, or until the free space no longer adds up to a bin."""
-    for _ in range(max_sweeps):
-        underfull = sorted((held for held in bins if 0 < sum(held) < capacity), key=sum, reverse=True)
-        if sum(capacity - sum(held) for held in underfull) < capacity or not _sweep(underfull, capacity):
+    """Sweep until no exchange helps, or until the free space no longer adds up to a bin.
+
+    Bins of few large pieces are the hardest to fill, so they choose first, once. After that the fullest do.
+    """
+    for priority in [fmean, *[sum] * (max_sweeps - 1)]:
+        underfull = sorted((held for held in bins if 0 < sum(held) < capacity), key=priority, reverse=True)
+        if sum(capacity - sum(held) for held in underfull) < capacity:
+            break
+        if not _sweep(underfull, capacity) and priority is sum:
             break
     return [held for held in bins if held]
 
 
 def _sweep(underfull: list[Bin], capacity: int) -> bool:
-    """Let each bin, fullest first, fill up at the cost of those after it. Returns whether any did."""
+    """Let each bin in turn fill up at the cost of those after it. Returns whether any did.
+
+    Among equal deals, a bin takes one piece and gives two. That leaves small pieces for the others to fit.
+    """
     offers, changed = _Shelves(), False
-    for rank, held in enumerate(underfull):
-        for lot in _lots(held):
-            offers.put(sum(lot), (rank, lot))
+    lots = [(rank, lot) for rank, held in enumerate(underfull) for lot in _lots(held)]
+    for offer in sorted(lots, key=lambda offer: -len(offer[1])):
+        offers.put(sum(offer[1]), offer)
     for rank, taker in enumerate(underfull):
         while taker and (deal := _best_deal(taker, offers, capacity)):
             given, size = deal
-            giver_rank, taken = offers.pop(size)
+            giver_rank, taken = offer = offers.pop(size)
             giver = underfull[giver_rank]
-            still_held = giver_rank > rank and all(giver.count(length) >= taken.count(length) for length in taken)
+            if giver_rank <= rank or any(giver.count(length) < taken.count(length) for length in taken):
+                continue
             # The squared fills rise exactly if the taker ends up fuller than the giver was.
-            if still_held and sum(taker) + size - sum(given) > sum(giver):
-                _hand_over(given, taker, giver)
-                _hand_over(taken, giver, taker)
-                changed = True
+            if sum(taker) + size - sum(given) <= sum(giver):
+                offers.put(size, offer)
+                break
+            _hand_over(given, taker, giver)
+            _hand_over(taken, giver, taker)
+            changed = True
     return changed
 
 
 def _best_deal(taker: Bin, offers: "_Shelves", capacity: int) -> tuple[tuple[int, ...], int] | None:
     """What to give, possibly nothing, and the size of the offer to take for it, to gain the most."""
     room, gain, best = capacity - sum(taker), 0, None
-    for given in ((), *_lots(taker)) if room else ():
+    for given in (*_lots(taker), ()) if room else ():
         if size := offers.largest(sum(given) + gain, sum(given) + room):
             gain, best = size - sum(given), (given, size)
     return best
 
 
 def _lots(held: Bin) -> Iterator[tuple[int, ...]]:
-    """Each distinct way to pick one or two of a bin's pieces."""
+    """Each distinct way to pick two of a bin's pieces, and then one."""
     lengths = sorted(set(held))
-    yield from ((length,) for length in lengths)
     yield from ((a, b) for a, b in combinations_with_replacement(lengths, 2) if a != b or held.count(a) > 1)
+    yield from ((length,) for length in lengths)
 
 
 def _hand_over(lot: tuple[int, ...], source: Bin, target: Bin) -> None:
