@@ -3,7 +3,7 @@
 Each page is aligned with the wrapper by simple tree matching (Yang, 1991), and its unmatched nodes are added
 to it. Text that a slot shows on nearly all pages is template. The rest varies, and the article is the
 innermost slot that holds most of the varying prose. Menus, adverts and comments can vary as well, so text
-that is mostly links, or that its markup calls furniture, does not count as prose.
+that is mostly links, that forms a list of like records, or that its markup calls furniture is set aside.
 """
 
 from collections import Counter
@@ -19,7 +19,8 @@ _WITNESSES, _PROSE_WITNESSES = 2, 4
 _ARTICLE_SHARE = 0.7
 # Siblings further apart than this are not matched, which keeps very long lists from taking quadratic time.
 _REACH = 24
-_HEADINGS = ("h1", "h2")
+_RECORD_WEIGHT = 0.1
+_HEADINGS, _ARTICLE_TAGS = ("h1", "h2"), ("article", "main")
 
 
 @dataclass(eq=False)
@@ -134,22 +135,48 @@ def _is_constant(slot: Slot, block: Block, witnesses: int) -> bool:
 
 
 def _prose_below(varying: dict[Node, list[Block]]) -> Counter[Node]:
+    """The characters of varying prose at or below each node. Those in a list of records count for little."""
     prose = Counter()
     for node, blocks in reversed(varying.items()):
-        prose[node] = sum(len(block.text) for block in blocks if _is_prose(block)) + sum(map(prose.__getitem__, node.children))
+        shapes = Counter(_record_shape(child) for child in node.children)
+        for child in node.children:
+            if (shape := _record_shape(child)) and shapes[shape] > 1:
+                prose[child] *= _RECORD_WEIGHT
+            prose[node] += prose[child]
+        prose[node] += sum(len(block.text) for block in blocks if _is_prose(block))
     return prose
 
 
+def _record_shape(node: Node) -> tuple | None:
+    """The markup of a node that has several fields and no title, as a comment with its author has."""
+    if node.tag in PROSE or not node.children:
+        return None
+    fields = [(inner.tag, inner.names) for inner in node.walk() if inner.blocks]
+    return (node.tag, *fields) if len(fields) > 1 and not any(tag in _HEADINGS for tag, _ in fields) else None
+
+
 def _article(page: Node, slots: Alignment, varying: dict[Node, list[Block]], prose: Counter[Node]) -> str:
-    root = page
-    while root.tag != "article" and (inner := [child for child in root.children if child.tag not in PROSE and prose[child]]):
-        child = max(inner, key=lambda node: (node.tag in ("article", "main"), slots[node].prose))
-        if child.tag not in ("article", "main"):
-            rivals = slots[root].prose - sum(slot.prose for slot in slots[root].children)
-            rivals += sum(slots[node].prose for node in root.children)
-            titled = any(node.tag in _HEADINGS and prose[node] for node in root.children)
-            if titled or slots[child].prose < _ARTICLE_SHARE * rivals:
-                break
-        root = child
-    blocks = [block for node in root.walk() for block in varying.get(node, ()) if _is_prose(block) or node.tag in ("p", *_HEADINGS)]
+    """Narrow the page down to its article. A main heading that is left behind on the way is kept as its title."""
+    root, titles = page, []
+    while inner := _part_with_article(root, slots, prose):
+        before = root.children[: root.children.index(inner)]
+        titles = [node for sibling in before for node in sibling.walk() if node.tag == "h1" and prose[node]] or titles
+        root = inner
+    nodes = list(root.walk())
+    nodes += [] if any(node.tag == "h1" for node in nodes) else titles
+    blocks = [block for node in nodes for block in varying.get(node, ()) if _is_prose(block) or node.tag in _HEADINGS]
     return "\n".join(block.text for block in sorted(blocks))
+
+
+def _part_with_article(node: Node, slots: Alignment, prose: Counter[Node]) -> Node | None:
+    parts = [child for child in node.children if child.tag not in PROSE and prose[child]]
+    if node.tag == "article" or not parts:
+        return None
+    best = max(parts, key=lambda part: (part.tag in _ARTICLE_TAGS, slots[part].prose))
+    if best.tag in _ARTICLE_TAGS:
+        return best
+    if any(child.tag in _HEADINGS and prose[child] for child in node.children):
+        return None
+    # Slots that this page lacks belong to another layout of the site, and are no rivals.
+    absent = set(slots[node].children).difference(slots[child] for child in node.children)
+    return best if slots[best].prose >= _ARTICLE_SHARE * (slots[node].prose - sum(slot.prose for slot in absent)) else None
