@@ -15,6 +15,8 @@ Backward = Callable[[np.ndarray], tuple[Weights, np.ndarray]]
 
 
 def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
+    """The output starts out negative, so that a window with nothing in it scores low."""
+
     def drawn(*shape: int) -> np.ndarray:
         return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
 
@@ -25,7 +27,7 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
         "attention": drawn(hidden, 2 * hidden),
         "context": drawn(hidden),
         "output": drawn(2 * hidden),
-        "output_bias": np.zeros(1, np.float32),
+        "output_bias": np.full(1, -2, np.float32),
     }
 
 

@@ -4,8 +4,9 @@ Each word enters the recurrent network as an embedding of the word, an embedding
 sum over its hashed character n-grams), and the log-count ratios of both between the classes, which let a
 few dozen positive examples suffice (Wang and Manning, "Baselines and Bigrams", 2012).
 
-A text's logit is the largest among its windows, so one short passage is not diluted by a long text.
-Training follows suit: each epoch finds every example's top window and learns from that.
+A text's logit is the largest among its windows, so one short passage is not diluted by a long text, less a
+small allowance for their number. Training follows suit: each epoch finds every example's top window and
+learns from that.
 """
 
 from dataclasses import dataclass
@@ -51,7 +52,7 @@ class _Encoded:
     """Texts as windows of terms. A term is a word in lower case and without punctuation around it.
 
     `windows` has one column of term numbers for each window, padded with -1, and `bounds` says which windows
-    belong to which text. A term's features are its own bucket, first, and those of its character n-grams.
+    belong to which text. A term's features are its own bucket, first, and those of its characters.
     """
 
     windows: np.ndarray
@@ -80,6 +81,11 @@ class _Encoded:
             bounds_of(np.concatenate([np.diff(part.feature_bounds) for part in parts])),
         )
 
+    @property
+    def allowances(self) -> np.ndarray:
+        """How much each text's top logit owes to chance, since the largest of many tends to be large."""
+        return np.log(np.diff(self.bounds), dtype=np.float32) / 2
+
     def counts(self, labels: np.ndarray) -> np.ndarray:
         """For each class and feature, the texts that hold a term with that feature."""
         held = np.sort((owners_of(self.bounds) << 32 | self.windows)[self.windows >= 0])
@@ -125,7 +131,8 @@ class WindowNetwork:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         encoded = _Encoded.of(texts, self.shape)
         evidence = _evidence(self.ratios[encoded.features].astype(np.float32), encoded.feature_bounds)
-        return sigmoid(np.maximum.reduceat(self._logits(encoded, evidence), encoded.bounds[:-1]).astype(float))
+        tops = np.maximum.reduceat(self._logits(encoded, evidence), encoded.bounds[:-1])
+        return sigmoid((tops - encoded.allowances).astype(float))
 
     def _vectors(self, features: np.ndarray, bounds: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """One column for each term, and a last one of zeros for padding."""
@@ -142,8 +149,9 @@ class WindowNetwork:
             logits.append(forward(self.weights, vectors.take(windows, axis=1).swapaxes(0, 1), windows >= 0)[0])
         return np.concatenate(logits)
 
-    def _learn(self, encoded: _Encoded, evidence: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> Weights:
-        """Move the embeddings of the terms in `windows` down the loss, and return the slopes of the other weights."""
+    def _learn(self, encoded: _Encoded, evidence: np.ndarray, tops: np.ndarray, labels: np.ndarray) -> Weights:
+        """Move the embeddings in the windows `tops` down the loss, and return the slopes of the other weights."""
+        windows = encoded.windows[:, tops]
         present = windows >= 0
         terms, numbers = np.unique(windows[present], return_inverse=True)
         local = np.full_like(windows, -1)
@@ -151,7 +159,7 @@ class WindowNetwork:
         features, bounds = encoded.features_of(terms)
         vectors = self._vectors(features, bounds, evidence[:, terms])
         logits, backward = forward(self.weights, vectors.take(local, axis=1).swapaxes(0, 1), present)
-        chance = sigmoid(logits)
+        chance = sigmoid(logits - encoded.allowances[np.searchsorted(encoded.bounds, tops, "right") - 1])
         deserved = labels * chance / (chance + _LABEL_NOISE * (1 - chance))
         slopes, d_inputs = backward((chance - deserved) / len(labels))
 
@@ -180,7 +188,7 @@ def train(texts: pa.Array, labels: np.ndarray, shape: Architecture = Architectur
         tops = np.lexsort([salience, owners])[encoded.bounds[1:] - 1]
         for _ in range(shape.steps_per_epoch):
             batch = np.concatenate([random.choice(examples, shape.batch // 2) for examples in classes])
-            slopes = network._learn(encoded, evidence, encoded.windows[:, tops[batch]], labels[batch].astype(np.float32))
+            slopes = network._learn(encoded, evidence, tops[batch], labels[batch].astype(np.float32))
             optimiser.step(slopes, rate=0.02 * (1 - epoch / shape.epochs))
     return network
 
