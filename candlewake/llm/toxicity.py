@@ -16,7 +16,6 @@ from candlewake.llm.bag_minhash import Bags, signatures
 from candlewake.llm.documents import known_labels, whole_text
 from candlewake.llm.window_network import Architecture, WindowNetwork, train
 from candlewake.llm.words import in_chunks
-from candlewake.session import Scratch
 
 
 @dataclass(frozen=True)
@@ -62,15 +61,13 @@ def score_toxicity(docs: DataFrame, network: WindowNetwork | None) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    by_lot = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    chosen = known_labels(labels, "toxic").withColumn("place", F.row_number().over(by_lot))
-    with Scratch(docs.sparkSession) as scratch:
-        chosen = F.broadcast(scratch.table(chosen.where(F.col("place") <= bound.rows)))
-        texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-        texts = texts.where(F.octet_length("text") <= bound.text_bytes).groupBy("label", "place").agg(F.min("text").alias("text"))
-        taken = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("place"))
-        sample = texts.withColumn("taken", taken).where(F.col("taken") <= bound.text_bytes)
-        return sample.select("label", "place", "text").toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
+    known = known_labels(labels, "toxic").withColumn("lot", F.xxhash64("doc_id"))
+    clean, toxic = (known.where(F.col("label") == label).orderBy("lot").limit(bound.rows) for label in (0, 1))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
+    size = F.octet_length("text")
+    texts = texts.where(size <= bound.text_bytes).groupBy("label", "lot").agg(F.min("text").alias("text"))
+    counted = texts.withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("lot")))
+    return counted.where(F.col("so_far") <= bound.text_bytes).toArrow().sort_by("lot")
 
 
 def _without_near_copies(examples: pa.Table) -> pa.Table:
@@ -79,5 +76,5 @@ def _without_near_copies(examples: pa.Table) -> pa.Table:
     The rare words of a text with many copies would otherwise look typical of its class.
     """
     marks = [signatures(Bags.of(chunk["text"], 3), 1)[:, 0] for chunk in in_chunks(examples.to_batches())]
-    marks = np.concatenate([np.empty(0, np.uint64), *marks]) * np.uint64(2) + examples["label"].to_numpy().astype(np.uint64)
-    return examples.take(np.unique(marks.byteswap(), return_index=True)[1])
+    labelled = mix(np.concatenate([np.empty(0, np.uint64), *marks])) + examples["label"].to_numpy().astype(np.uint64)
+    return examples.take(np.unique(labelled, return_index=True)[1])
