@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import clip, finite_or_null, is_price
-from candlewake.operators.segments import SplitSeries, number_rows
+from candlewake.operators.ranking import rank_all
+from candlewake.operators.segments import SplitSeries
 from candlewake.operators.series import timed_bars
-from candlewake.session import materialize
+from candlewake.session import Scratch, materialize
 
 TRAITS = ("close_move", "open_gap", "range", "outside_range", "volume")
 
@@ -29,8 +30,8 @@ _MISSING_BIN = 2 * _BINS_EACH_SIDE + 1
 def rank_anomalies(bars: DataFrame) -> DataFrame:
     """Every timed bar with its `score`, its most surprising trait as `reason`, and `place`, worst first."""
     binned = materialize(bin_traits(bars))
-    scored = score_bars(binned, fit_histograms(binned)).withColumns({"all": F.lit(0), "calm": -F.col("score")})
-    return number_rows(scored, ["all"], ["calm", "seq"], "place").drop("all", "calm")
+    scored = score_bars(binned, fit_histograms(binned))
+    return rank_all(scored, [F.desc("score"), "seq"], "place", Scratch(bars.sparkSession))[0]
 
 
 def bin_traits(bars: DataFrame) -> DataFrame:

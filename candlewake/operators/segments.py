@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewake.operators.joins import join_facts
+from candlewake.operators.ranking import rank_all
+from candlewake.session import Scratch
 
 SEGMENT_ROWS_SETTING = "spark.candlewake.segmentRows"
 DEFAULT_SEGMENT_ROWS = 50_000
@@ -30,6 +32,8 @@ MAX_CUTS = 65_536
 SEGMENT = "_segment"
 
 _LANDMARKS_PER_SEGMENT = 500
+# One task ranks a series' landmarks only while they are fewer than the rows of this many segments.
+_SEGMENTS_OF_LANDMARKS = 20
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -124,21 +128,33 @@ class SplitSeries:
             total, longest = landmarks.groupBy(*self.key).count().agg(F.sum("count"), F.max("count")).first()
             if not total or longest <= per_segment:
                 return None, 0
-            spacing *= math.ceil(total / (per_segment * MAX_CUTS))
-            cuts = self._cuts_at(landmarks.where(F.col("hash") % spacing == 0), per_segment, reach)
-            # Fetched once, so that plans which use the segments twice do not look for landmarks twice.
-            fetched = cuts.toArrow()
+            thinning = math.ceil(total / (per_segment * MAX_CUTS))
+            chosen = landmarks.where(F.col("hash") % (spacing * thinning) == 0)
+            with Scratch(spark) as scratch:
+                ranked = self._rank(chosen, longest / thinning > _SEGMENTS_OF_LANDMARKS * size, scratch)
+                cuts = self._cuts_at(ranked, per_segment, reach)
+                # Fetched once, so that plans which use the segments twice do not look for landmarks twice.
+                fetched = cuts.toArrow()
         finally:
             landmarks.unpersist()
         return spark.createDataFrame(fetched, cuts.schema), max(map(len, fetched["_cuts"]), default=0)
 
+    def _rank(self, landmarks: DataFrame, are_many: bool, scratch: Scratch) -> DataFrame:
+        """Add `passed`, the number of earlier landmarks in the same series."""
+        if not are_many:
+            return landmarks.withColumn("passed", F.row_number().over(Window.partitionBy(*self.key).orderBy("at")) - 1)
+        ranked, _ = rank_all(landmarks, [*self.key, "at"], "_rank", scratch)
+        firsts = ranked.groupBy(*self.key).agg(F.min("_rank").alias("_first"))
+        return join_facts(ranked, firsts, self.key).withColumn("passed", F.col("_rank") - F.col("_first"))
+
     def _cuts_at(self, landmarks: DataFrame, per_segment: int, reach: int) -> DataFrame:
         """Every landmark is a row, so going back `reach` of them from a cut goes back at least as many rows."""
-        in_order = Window.partitionBy(*self.key).orderBy("at")
-        passed, copy_from = F.row_number().over(in_order) - 1, F.lag("at", reach).over(in_order)
+        is_cut, starts_copies = F.col("passed") % per_segment == 0, (F.col("passed") + reach) % per_segment == 0
+        copy_from = F.lag("at", min(reach, 1)).over(Window.partitionBy(*self.key).orderBy("at"))
         return (
-            landmarks.withColumns({"passed": passed, "copy_from": copy_from})
-            .where((F.col("passed") > 0) & (F.col("passed") % per_segment == 0))
+            landmarks.where(is_cut | starts_copies)
+            .withColumn("copy_from", copy_from)
+            .where(is_cut & (F.col("passed") > 0))
             .groupBy(*self.key)
             .agg(F.sort_array(F.collect_list(F.struct("at", "copy_from")), asc=False).alias("_cuts"))
         )

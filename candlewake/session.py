@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from candlewake.files import OwnedFolder
 
-BROADCAST_ROWS_SETTING = "spark.candlewake.broadcastRows"
-_BROADCAST_ROWS = 500_000
-_BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES_SETTING = "spark.candlewake.broadcastBytes"
+_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a row costs in a hash table, beside its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -96,8 +97,11 @@ class Scratch:
         """
         folder = self._new_folder()
         table = _through_table(self._spark, rows, str(folder))
-        most_rows = int(self._spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-        return F.broadcast(table) if folder.size() <= _BROADCAST_BYTES and table.count() <= most_rows else table
+        bound = int(self._spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+        # Parquet can shrink rows a hundredfold, so a table that looks small is measured again as text.
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+        is_small = folder.size() <= bound and table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= bound
+        return F.broadcast(table) if is_small else table
 
     def _new_folder(self) -> OwnedFolder:
         return OwnedFolder(self._spark, str(self._folder), "table")
