@@ -16,7 +16,8 @@ _ZONELESS_PATTERN = rf"^ *{_DATE}(?:[ T]{_CLOCK})? *\z"
 _ZONED_PATTERN = rf"^ *{_DATE}[ T]{_CLOCK}{_ZONE} *\z"
 
 _EPOCH = datetime(1970, 1, 1)
-_EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)  # the years 1 to 9999
+# Spark counts microseconds in 64 bits. A day is left for the offsets of time zones.
+MAX_EPOCH_SECONDS = 2**63 // 10**6 - 86_400
 _MINUTES_PER_DAY = 24 * 60
 
 
@@ -53,7 +54,7 @@ def format_time(ts: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The exact seconds from `start` to `end`, with fractions."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return (as_column(end) - as_column(start)).cast("decimal(19,6)")
 
 
 def to_epoch_seconds(ts: Column | str) -> Column:
@@ -62,9 +63,9 @@ def to_epoch_seconds(ts: Column | str) -> Column:
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
-    """The UTC time that many seconds after 1970; null if no calendar date is that far off."""
+    """The UTC time that many seconds after 1970; null if Spark cannot hold it, some 290,000 years off."""
     seconds = as_column(seconds)
-    return F.when(seconds.between(*_EPOCH_SECONDS_RANGE), _after_epoch(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), _after_epoch(seconds))
 
 
 def _after_epoch(seconds: Column) -> Column:

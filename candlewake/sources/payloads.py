@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewake.functions.times import from_epoch_seconds
+from candlewake.functions.times import MAX_EPOCH_SECONDS, from_epoch_seconds
 from candlewake.operators.selection import keep_last, with_column_once
 from candlewake.schemas import OHLCV
 
@@ -36,6 +36,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.arrays_zip(*arrays).isNull(), "missing_array")
         .when(F.least(*sizes) != F.greatest(*sizes), "ragged_arrays")
         .when(~F.col("body.is_well_typed"), "bad_value")
+        .when(F.greatest(F.array_max("body.t"), -F.array_min("body.t")) > MAX_EPOCH_SECONDS, "impossible_time")
     )
     candles = F.when(offers_bars & reason.isNull(), F.arrays_zip(*arrays))
     return parsed.select(*payloads.columns, reason.alias("reason"), candles.alias("candles"))

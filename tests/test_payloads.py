@@ -18,7 +18,9 @@ CASES = [
     (changed(), None, 2),
     (" \n" + json.dumps(dict(reversed(GOOD.items())) | {"note": {"t": "x"}}, indent=1) + "\r\n", None, 2),
     (changed(c=[2, None]), None, 1),
-    (changed(t=[None, 1e30]), None, 0),
+    (changed(t=[None, 1748736000000]), None, 1),
+    (changed(t=[None, 1e30]), "impossible_time", 0),
+    (changed(t=[1, -1e13]), "impossible_time", 0),
     (changed(C=["other case"]), None, 2),
     ('{"s": "stale", ' + changed()[1:], None, 2),
     (changed(s="OK"), None, 0),
