@@ -3,7 +3,8 @@
 Comparing all pairs is quadratic. Instead each pass sorts the symbols so that similar ones tend to lie
 together, and compares only within blocks of bounded size. The search checks itself: the true best
 peers of a fixed number of audited symbols are computed in one linear scan, and passes are added until
-the peers found for those symbols are nearly as good. Reported correlations are always exact.
+the peers found for those symbols are nearly as good. Blocks grow only when passes stop paying, and if the
+largest blocks stop paying too, the search fails. Reported correlations are always exact.
 """
 
 import math
@@ -20,17 +21,18 @@ from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import clip
 from candlewake.operators.series import daily_returns
-from candlewake.session import materialize
+from candlewake.session import Scratch, materialize
 
 _PAIRS_SCHEMA = "symbol string, peer string, correlation double"
 _AUDITED_SYMBOLS = 512
 _ANCHORS = 256
 _MAX_BLOCK_ROWS = 65_536
+_LEAST_GAIN = 0.1  # the share of the shortfall that a pass must make up
 _TILE_CELLS = 4_000_000
 
 
 def correlated_peers(
-    bars: DataFrame, first: date, last: date, peers: int = 5, tolerance: float = 0.02, block_rows: int = 1024
+    bars: DataFrame, first: date, last: date, peers: int = 5, tolerance: float = 0.02, block_rows: int = 128
 ) -> DataFrame:
     """`symbol, place, peer, correlation` over the days `first` to `last`.
 
@@ -68,26 +70,33 @@ def nearest_peers(vectors: DataFrame, peers: int, tolerance: float, block_rows:
     """The search behind `correlated_peers`, on any `symbol, vector` frame of unit vectors."""
     total = vectors.count()
     block_rows = max(block_rows, 4 * peers)
-    if total <= block_rows:
-        return _best(_pairs_within_blocks(vectors.repartition(1), block_rows, peers), peers)
+    if total < 2:
+        return _best(_pairs_within_blocks(vectors.limit(0), block_rows, peers), peers)
 
     audited = _pick(vectors, _AUDITED_SYMBOLS, seed=0)
     true_pairs = vectors.mapInArrow(partial(_compare_with_all, audited, peers), _PAIRS_SCHEMA)
-    target = _best(true_pairs, peers).agg(F.avg("correlation")).first()[0] - tolerance
-    audited_correlation = F.when(F.col("symbol").isin(audited["symbol"].to_pylist()), F.col("correlation"))
+    target = _best(true_pairs, peers).agg(F.avg("correlation")).first()[0]
+    is_audited = F.xxhash64("symbol", F.lit(0)) <= F.xxhash64(F.lit(audited["symbol"][-1].as_py()), F.lit(0))
 
-    found = None
+    found, shortfall, scratch = None, math.inf, Scratch(vectors.sparkSession)
     for seed in count(1):
         anchors = _matrix(_pick(vectors, _ANCHORS, seed))
         placed = vectors.mapInArrow(partial(_locate, anchors), "symbol string, vector array<double>, location bigint")
         order = ["location", F.xxhash64("symbol", F.lit(seed))]
         ordered = placed.repartitionByRange(math.ceil(total / block_rows / 2), *order).sortWithinPartitions(*order)
         pairs = _pairs_within_blocks(ordered, block_rows, peers)
-        found = materialize(_best(pairs if found is None else pairs.unionByName(found.drop("place")), peers))
-        rows, reached = found.agg(F.count("*"), F.avg(audited_correlation)).first()
-        if total <= block_rows or (rows == total * peers and reached >= target):
+        superseded, scratch = scratch, Scratch(vectors.sparkSession)
+        found = scratch.table(_best(pairs if found is None else pairs.unionByName(found.drop("place")), peers))
+        superseded.free()
+
+        rows, reached = found.agg(F.count("*"), F.avg(F.when(is_audited, F.col("correlation")))).first()
+        earlier_shortfall, shortfall = shortfall, target - reached
+        if rows == total * min(peers, total - 1) and shortfall <= tolerance:
             return found
-        block_rows = min(2 * block_rows, _MAX_BLOCK_ROWS)
+        if shortfall >= earlier_shortfall - _LEAST_GAIN * abs(earlier_shortfall):
+            if block_rows >= min(total, _MAX_BLOCK_ROWS):
+                raise RuntimeError(f"the search for peers has stopped improving, {shortfall:.3f} short of the best")
+            block_rows *= 2
 
 
 def _pick(vectors: DataFrame, rows: int, seed: int) -> pa.Table:

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from candlewake import schemas
-from candlewake.analytics import duplicates
-from candlewake.analytics.peers import correlated_peers, nearest_peers
+from candlewake.analytics import duplicates, peers
+from candlewake.analytics.peers import correlated_peers, nearest_peers, return_vectors
+from candlewake.session import materialize
+from candlewake.sources.tables import MarketTables
 from tests.builders import day, frame, random_walk, rows_of, series
 
 
@@ -63,6 +65,24 @@ def test_a_small_market_gets_its_exact_peers(spark):
     ]
 
 
+def test_the_given_market_meets_the_bound_without_ever_being_one_block(spark, large_tables, monkeypatch):
+    vectors = materialize(return_vectors(MarketTables(spark, large_tables).bars, date(2025, 1, 1), date(2025, 5, 31)))
+    block_sizes, compare = [], peers._pairs_within_blocks
+    monkeypatch.setattr(peers, "_pairs_within_blocks", lambda *args: block_sizes.append(args[1]) or compare(*args))
+    found = nearest_peers(vectors, peers=5, tolerance=0.02, block_rows=128).toPandas()
+
+    matrix = np.array(vectors.toArrow()["vector"].to_pylist())
+    exact = matrix @ matrix.T - 2 * np.eye(len(matrix))
+    assert 2 * max(block_sizes) < len(matrix) and len(found) == 5 * len(matrix)
+    assert np.sort(exact)[:, -5:].mean() - found["correlation"].mean() < 0.03
+
+
+def test_a_search_that_stops_improving_fails(spark):
+    rows = frame(spark, "symbol string, vector array<double>", [("A", [1.0, 0.0]), ("B", [0.0, 1.0])])
+    with pytest.raises(RuntimeError, match="stopped improving"):
+        nearest_peers(rows, peers=1, tolerance=-1, block_rows=4)
+
+
 def test_blocked_search_comes_close_to_the_true_peers(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(40, 100))[draw.integers(40, size=3000)] + 1.2 * draw.normal(size=(3000, 100))
