@@ -17,7 +17,6 @@ from candlewake.operators.series import (
     complete_bars,
     daily_returns,
     daily_series,
-    timed_bars,
 )
 from candlewake.operators.signals import DEFAULT_RULE, Crossover
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
@@ -36,22 +35,19 @@ def audit_store(bars: DataFrame) -> DataFrame:
         "bad_range": (F.greatest(open_, low, close) > high) | (F.least(open_, close) < low),
         "negative_volume": volume < 0,
     }
-    by_value = (
-        bars.withColumns({name: finite_or_null(name) for name in OHLCV})
-        .groupBy("symbol")
-        .agg(F.count("*").alias("row_count"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
-    )
-    times = bars.groupBy("symbol").agg(F.count_distinct("ts").alias("times"))
-
-    arrivals = SplitSeries(timed_bars(bars).select("symbol", "seq", "ts"), ["symbol"], ["seq"])
-    late = (
+    finite = bars.withColumns({name: finite_or_null(name) for name in OHLCV})
+    flagged = finite.select("symbol", "seq", "ts", *[fault.alias(name) for name, fault in faults.items()])
+    arrivals = SplitSeries(flagged, ["symbol"], ["seq"])
+    return (
         arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts"))
         .groupBy("symbol")
-        .agg(F.count_if(F.col("ts") < F.col("mark")).alias("late"))
+        .agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(name).alias(name) for name in faults],
+            (F.count("ts") - F.count_distinct("ts")).alias("repeated"),
+            F.count_if(F.col("ts") < F.col("mark")).alias("late"),
+        )
     )
-    repeated = F.col("row_count") - F.col("no_time") - F.col("times")
-    joined = by_value.join(times, "symbol").join(late, "symbol", "left")
-    return joined.select(*by_value.columns, repeated.alias("repeated"), F.zeroifnull("late").alias("late"))
 
 
 def watchlist_coverage(
