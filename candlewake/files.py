@@ -26,17 +26,23 @@ class SharedPath:
         """The absolute path as a percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
-    def require_readable_names(self) -> None:
-        """Fail if this is a local folder with names that the JVM's locale makes it skip without a word."""
+    def opens_unicode_names(self) -> bool:
+        """False for a local folder when the JVM's locale makes it skip names beyond ASCII without a word."""
         encoding = getattr(self._spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
-        if encoding == "UTF-8" or self._path.toUri().getScheme() != "file":
+        return encoding == "UTF-8" or self._path.toUri().getScheme() != "file"
+
+    def require_readable_names(self) -> None:
+        """Fail if this folder holds a name that the JVM would skip."""
+        if self.opens_unicode_names():
             return
         for path in Path(self._path.toUri().getPath()).rglob("*"):
             if not path.name.isascii():
                 raise RuntimeError(f"Spark must run in a UTF-8 locale to read {path}")
 
-    def list_names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+    def list_names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a glob pattern. The others never leave the JVM."""
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path, matching)]
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

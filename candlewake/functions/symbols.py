@@ -8,8 +8,8 @@ from candlewake.functions.numbers import as_column
 # Names that Spark would skip as hidden, that would split a path, or that look escaped already.
 _UNSAFE_NAME = r"^[._%]|^\z|[/\p{Cntrl}]"
 
-# A series is the file SYMBOL.csv or, if it was too long for one task, a folder of that name.
-SERIES_PATH_PATTERN = r"^([^/]+)\.csv(?:/part-\d+\.csv)?\z"
+# A series is the file SYMBOL.csv at the top of its store.
+SERIES_PATH_PATTERN = r"^([^/]+)\.csv\z"
 
 
 def asset_class(feed_symbol: Column | str) -> Column:
@@ -20,15 +20,15 @@ def asset_class(feed_symbol: Column | str) -> Column:
 def escape_name(name: Column | str, keep_unicode: bool = False) -> Column:
     """A name that is safe as one path component: itself, or else "%" and its URL encoding.
 
-    Names beyond ASCII are escaped as well, since a JVM opens them only in a UTF-8 locale.
+    Names beyond ASCII are escaped unless `keep_unicode`, since a JVM opens them only in a UTF-8 locale.
     """
     name, unsafe = as_column(name), _UNSAFE_NAME if keep_unicode else rf"{_UNSAFE_NAME}|\P{{ASCII}}"
     return F.when(name.rlike(unsafe), F.concat(F.lit("%"), F.url_encode(name))).otherwise(name)
 
 
-def escape_path(path: Column | str) -> Column:
+def escape_path(path: Column | str, keep_unicode: bool = False) -> Column:
     """A relative path with each component escaped, so that it cannot leave its folder."""
-    return F.array_join(F.transform(F.split(path, "/"), lambda name: escape_name(name)), "/")
+    return F.array_join(F.transform(F.split(path, "/"), lambda name: escape_name(name, keep_unicode)), "/")
 
 
 # The way back from a path is given as SQL text, because the catalog views need it as well.

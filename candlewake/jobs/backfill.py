@@ -49,7 +49,7 @@ def backfill_store(store: BarStore, symbols: DataFrame, frames: DataFrame, perio
     """
     bars, outcomes = clean_history(symbols, frames, period)
     before = store.snapshot()
-    after = store.replace(before, bars, outcomes.where(F.col("status") == WRITTEN))
+    after = store.replace_series(before, bars, outcomes.where(F.col("status") == WRITTEN))
 
     counts_before = store.read(before).groupBy("symbol").agg(F.count("*").alias("rows_before"))
     spans_after = (

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewake.jobs.update import check_tracked_payloads
-from candlewake.operators.incremental import upsert_bars
 from candlewake.operators.joins import join_facts
 from candlewake.operators.universe import restrict_to
 from candlewake.session import materialize
-from candlewake.sinks.bar_store import BarStore, as_stored_bars
+from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.versioned_table import VersionedTable
 from candlewake.sources.payloads import decode_candles
 
@@ -27,7 +26,7 @@ class UpdateBacklog:
 
     def __init__(self, store: BarStore, report_location: str) -> None:
         self._store = store
-        self._reports = VersionedTable(store.spark, report_location, _REPORT_SCHEMA, ["batch_id"])
+        self._reports = VersionedTable(store.spark, report_location, _REPORT_SCHEMA, ["batch_id"], F.col("batch_id"))
 
     def last_finished_run(self) -> int | None:
         return self._store.snapshot().progress.get(_JOB)
@@ -51,12 +50,11 @@ class UpdateBacklog:
         checked = check_tracked_payloads(symbols, payloads.where(F.col("batch_id") <= last_run))
         runs = checked.groupBy(*_RUN_KEY).agg(F.bool_or(F.col("reason").isNotNull()).alias("failed"))
         accepted = join_facts(checked, materialize(runs.where("failed")), _RUN_KEY, "left_anti")
-        new_bars = materialize(as_stored_bars(decode_candles(accepted)))
-        stored = self._store.read(base)
+        new_bars = materialize(decode_candles(accepted))
 
-        self._reports.replace(self._reports.snapshot(), _run_reports(runs, stored, new_bars))
-        merged = upsert_bars(stored, new_bars, order=("batch_id", "payload_id", "seq"))
-        self._store.replace(base, merged, new_bars, progress={_JOB: last_run})
+        reports = _run_reports(runs, self._store.read(base), new_bars)
+        self._reports.overwrite(self._reports.snapshot(), reports, partitions=self._reports.partitions_of(checked))
+        self._store.upsert(base, new_bars, order=("batch_id", "payload_id", "pos"), progress={_JOB: last_run})
 
 
 def _run_reports(runs: DataFrame, stored: DataFrame, new_bars: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def compact_store(store: BarStore) -> DataFrame:
     base = store.snapshot()
     complete = without_nan(complete_bars(store.read(base))).drop("versions")
     compacted = keep_last(complete, ["symbol", "ts"], ["seq"], F.count("*").alias("versions"))
-    return store.read(store.overwrite(base, compacted)).select(*BAR_COLUMNS, "seq", "versions")
+    after = store.overwrite(base, compacted.withColumn("sole", F.lit(True)))
+    return store.read(after).select(*BAR_COLUMNS, "seq", "versions")
 
 
 def migrate_csv_store(folder: str, store: BarStore, reject_location: str) -> DataFrame:
@@ -43,7 +44,7 @@ def migrate_csv_store(folder: str, store: BarStore, reject_location: str) -> Dat
 
     rejects = VersionedTable(store.spark, reject_location, REJECT_SCHEMA, ["symbol"])
     rejects.replace(rejects.snapshot(), lines.where(~is_loaded), files)
-    store.replace(store.snapshot(), lines.where(is_loaded).withColumnRenamed("line_no", "seq"), files)
+    store.replace_series(store.snapshot(), lines.where(is_loaded).withColumnRenamed("line_no", "seq"), files)
 
     counts = lines.groupBy("symbol").agg(
         F.count("*").alias("data_lines"),

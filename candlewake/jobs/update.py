@@ -9,17 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewake.files import SharedPath
 from candlewake.functions.times import from_epoch_seconds, time_literal, to_epoch_seconds
-from candlewake.operators.incremental import fetch_windows, row_counts, upsert_bars, within_windows
+from candlewake.operators.incremental import fetch_windows, upsert_bars, within_windows
 from candlewake.operators.joins import join_facts
 from candlewake.operators.resample import bars_from_ticks
 from candlewake.operators.series import timed_bars
 from candlewake.operators.universe import distinct_symbols, excluding, resolve_aliases, restrict_to
 from candlewake.schemas import BAR_COLUMNS, OHLCV
 from candlewake.session import materialize
-from candlewake.sinks.bar_store import BarStore, as_stored_bars
-from candlewake.sinks.csv_store import finish_pending_swaps, write_csv_series
+from candlewake.sinks.bar_store import BarStore
+from candlewake.sinks.csv_store import write_csv_series
 from candlewake.sinks.reports import deliver_report
 from candlewake.sinks.versioned_table import ConcurrentWriteError, Snapshot
 from candlewake.sources.csv_files import CsvScan
@@ -27,18 +26,25 @@ from candlewake.sources.payloads import check_payloads, decode_candles, payload_
 
 CONFLICT = "the series changed after it was read"
 NO_TIME_HEADER = "the stored file has no time header"
+UNWRITABLE_TIME = "a candle lies outside the years 1 to 9999, which a CSV series cannot hold"
 
 
 def run_update(
-    spark: SparkSession, store_location: str, symbols: DataFrame, payloads: DataFrame, report_folder: str
+    spark: SparkSession,
+    store_location: str,
+    symbols: DataFrame,
+    payloads: DataFrame,
+    report_folder: str,
+    past_the_mark_at: datetime | None = None,
 ) -> DataFrame:
     """Update a bar store once, and deliver `symbol, failed, added, kept, error` as JSON.
 
     `kept` is the symbol's row count afterwards and `added` the change. A replaced bar adds nothing,
-    and dropping stored repeats can make `added` negative.
+    and dropping stored repeats can make `added` negative. With `past_the_mark_at`, only bars between a
+    symbol's last stored time and that moment are taken.
     """
-    store = BarStore(spark, store_location)
-    report = prepare_update(store, symbols, payloads).commit()
+    prepared = prepare_update(BarStore(spark, store_location), symbols, payloads)
+    report = (prepared.past_the_mark(past_the_mark_at) if past_the_mark_at else prepared).commit()
     return deliver_report(report, report_folder, F.col("failed"))
 
 
@@ -70,12 +76,11 @@ class PreparedUpdate:
         while True:
             latest = self.store.snapshot()
             if latest.version != base.version:
-                refused = materialize(restrict_to(self.store.keys_changed(base, latest), new_bars))
+                refused = materialize(restrict_to(self.store.changed_symbols(base, latest), new_bars))
                 errors = errors.unionByName(refused.withColumn("error", F.lit(CONFLICT)))
                 new_bars, base = excluding(new_bars, refused), latest
             try:
-                merged = upsert_bars(self.store.read(base), new_bars)
-                return self._report(base, self.store.replace(base, merged, new_bars), errors)
+                return self._report(base, self.store.upsert(base, new_bars), errors)
             except ConcurrentWriteError:
                 continue
 
@@ -83,8 +88,7 @@ class PreparedUpdate:
         succeeded = F.col("error").isNull()
         return (
             distinct_symbols(self.symbols)
-            .join(row_counts(self.store.read(before), "before"), "symbol", "left")
-            .join(row_counts(self.store.read(after), "after"), "symbol", "left")
+            .join(self.store.row_counts(before, after), "symbol", "left")
             .join(errors, "symbol", "left")
             .select(
                 "symbol",
@@ -101,7 +105,7 @@ def prepare_update(store: BarStore, symbols: DataFrame, payloads: DataFrame) ->
     base = store.snapshot()
     checked = check_tracked_payloads(symbols, payloads)
     errors = materialize(payload_errors(checked))
-    return PreparedUpdate(store, base, symbols, _accepted_bars(checked, errors), errors)
+    return PreparedUpdate(store, base, symbols, decode_candles(excluding(checked, errors)), errors)
 
 
 def check_tracked_payloads(symbols: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -109,24 +113,26 @@ def check_tracked_payloads(symbols: DataFrame, payloads: DataFrame) -> DataFrame
     return materialize(check_payloads(restrict_to(payloads, symbols)).drop("payload"))
 
 
-def _accepted_bars(checked: DataFrame, errors: DataFrame) -> DataFrame:
-    return materialize(as_stored_bars(decode_candles(excluding(checked, errors))))
-
-
-def update_csv_store(spark: SparkSession, folder: str, symbols: DataFrame, payloads: DataFrame) -> DataFrame:
+def update_csv_store(
+    spark: SparkSession, folder: str, symbols: DataFrame, payloads: DataFrame, past_the_mark_at: datetime | None = None
+) -> DataFrame:
     """Update a CSV store in place, and return `symbol, written, error` for every tracked symbol.
 
     A rewritten series has one line per time, in whole seconds. Lines without a readable time are dropped.
+    With `past_the_mark_at`, only bars between a symbol's last stored time and that moment are taken.
     """
-    finish_pending_swaps(SharedPath(spark, folder))
     checked = check_tracked_payloads(symbols, payloads)
+    candles = decode_candles(checked).withColumn("ts", from_epoch_seconds(to_epoch_seconds("ts")))
     scan = CsvScan(spark, folder, symbols)
     unreadable = scan.lacking("time").withColumn("error", F.lit(NO_TIME_HEADER))
-    errors = payload_errors(checked).unionByName(unreadable)
+    unwritable = candles.where(~F.year("ts").between(1, 9999)).select("symbol", F.lit(UNWRITABLE_TIME).alias("error"))
+    errors = payload_errors(checked).unionByName(unreadable).unionByName(unwritable)
     errors = materialize(errors.groupBy("symbol").agg(F.min("error").alias("error")))
 
-    new_bars = _accepted_bars(checked, errors).withColumn("ts", from_epoch_seconds(to_epoch_seconds("ts")))
     stored = timed_bars(scan.rows()).select(F.col("line_no").alias("seq"), *BAR_COLUMNS)
+    if past_the_mark_at:
+        candles = within_windows(candles, fetch_windows(symbols, stored, past_the_mark_at))
+    new_bars = materialize(excluding(candles, errors))
     write_csv_series(materialize(upsert_bars(stored, new_bars)), folder)
 
     written = distinct_symbols(new_bars).withColumn("written", F.lit(True))
@@ -144,9 +150,8 @@ def update_from_ticks(
     base = store.snapshot()
     names = resolve_aliases(distinct_symbols(symbols), aliases)
     finished_days = bars_from_ticks(ticks, "D").where(F.col("ts") < time_literal(now).cast("date"))
-    candidates = join_facts(finished_days, names, ["feed_symbol"]).select(
-        "symbol", "feed_symbol", "ts", *OHLCV, F.col("last_tick.tick_id").alias("seq")
-    )
+    candidates = join_facts(finished_days, names, ["feed_symbol"]).select("symbol", "feed_symbol", "ts", *OHLCV)
     added = materialize(within_windows(candidates, fetch_windows(symbols, store.read(base), now)))
-    store.append(base, added)
-    return added.drop("seq")
+    with store.arriving(base, added, ["ts", "symbol"]) as (arrivals, numbering):
+        store.append(base, arrivals, numbering)
+    return added

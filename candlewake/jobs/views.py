@@ -1,13 +1,15 @@
 """SQL access to a CSV store.
 
-    price_files   external table of every *.csv below the folder, as text cells bound by position
-    raw_prices    the same with typed numbers, and with each row's source file
+    price_files   external table with one row for every *.csv below the folder
+    price_lines   external table with one row for every line of those files
+    raw_prices    the data lines, bound by position to a declared schema, with each row's source file
     prices        the rows with a readable time, and with their symbol
     price_signals every row of prices with its moving averages and crossover flags
 
-All four are definitions only. A session caches the list of files until `REFRESH TABLE price_files`.
+All five are definitions only. A session caches the list of files until both tables are refreshed.
 """
 
+from collections.abc import Collection
 from importlib.resources import files
 from string import Template
 
@@ -21,38 +23,45 @@ from candlewake.functions.times import PLAIN_TIME_PATTERN
 from candlewake.operators.segments import segment_rows
 from candlewake.operators.signals import Crossover
 from candlewake.schemas import OHLCV
-from candlewake.sources.csv_files import POSITIONAL_OPTIONS, TEXT_SCHEMA
+from candlewake.sources.csv_files import TEXT_SCHEMA
+from candlewake.sources.csv_lines import LINE_OPTIONS, LISTING_OPTIONS, require_visible_series, symbol_filter_sql
 
 # Where the series lie below the root of a CSV store.
 DEFAULT_PREFIX = "data/raw"
+# About the length of a line. It turns the rows of a segment into the size of a file that one task reads whole.
+_LINE_BYTES = 64
 
 
 def define_raw_prices(
-    spark: SparkSession, warehouse: str, namespace: str, store_root: str, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession,
+    warehouse: str,
+    namespace: str,
+    store_root: str,
+    prefix: str = DEFAULT_PREFIX,
+    symbols: Collection[str] | None = None,
 ) -> str:
-    """Define `price_files` and `raw_prices`, and return the name of the latter.
+    """Define both tables and `raw_prices`, and return the name of the latter.
 
-    The table is external, so defining it again replaces the definition and keeps the files.
+    The tables are external, so defining them again replaces the definition and keeps the files. A query's
+    own filter on `symbol` prunes small files only. Views that are defined for some `symbols` open no other file.
     """
     ensure_namespace(spark, warehouse, namespace)
     folder = SharedPath(spark, f"{store_root}/{prefix}")
     folder.make_folder()
-    folder.require_readable_names()
-    options = ", ".join(f"{sql_string(name)} {sql_string(value)}" for name, value in POSITIONAL_OPTIONS.items())
-    table = f"{namespace}.price_files"
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} owns its data, which replacing its definition would delete")
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} ({TEXT_SCHEMA}) USING csv OPTIONS ({options}) LOCATION {sql_string(str(folder))}")
+    require_visible_series(folder)
+    _define_text_table(spark, f"{namespace}.price_files", folder, LISTING_OPTIONS | {"wholetext": "true"})
+    _define_text_table(spark, f"{namespace}.price_lines", folder, LINE_OPTIONS)
+    unescaped = f"array_join(transform(split(file, '/'), name -> {unescape_name_sql('name')}), '/')"
     return _define_view(
         spark,
         namespace,
         "raw_prices",
-        prefix=sql_string(f"{prefix}/"),
         relative_path=relative_path_sql(str(folder)),
-        unescaped_name=unescape_name_sql("name"),
+        small_bytes=_LINE_BYTES * segment_rows(spark),
+        wanted=symbol_filter_sql(symbols),
+        file_path=f"{sql_string(f'{prefix}/')} || {unescaped}",
         symbol=symbol_from_path_sql("file"),
+        schema=sql_string(TEXT_SCHEMA),
         numbers=", ".join(f"{_number_sql(name)} AS {name}" for name in OHLCV),
     )
 
@@ -65,18 +74,31 @@ def define_prices(spark: SparkSession, namespace: str) -> str:
 def define_price_signals(spark: SparkSession, namespace: str, short: int = 20, long: int = 50) -> str:
     """Define `price_signals` over `prices`, and return its name. It averages partial windows."""
     rule = Crossover(short, long, partial=True)
-    return _define_view(
-        spark, namespace, "price_signals", short=short, long=long, reach=rule.reach, segment_rows=segment_rows(spark)
-    )
+    values = {"short": short, "long": long, "reach": rule.reach, "segment_rows": segment_rows(spark)}
+    # Spelled out at both its uses. As a common table expression it would stop filters from reaching the files.
+    placed = _statement("placed_prices", namespace=namespace, **values)
+    return _define_view(spark, namespace, "price_signals", placed_prices=placed, **values)
+
+
+def _define_text_table(spark: SparkSession, table: str, folder: SharedPath, options: dict[str, str]) -> None:
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} owns its data, which replacing its definition would delete")
+        spark.sql(f"DROP TABLE {table}")
+    listed = ", ".join(f"{sql_string(name)} {sql_string(value)}" for name, value in options.items())
+    spark.sql(f"CREATE TABLE {table} (value string) USING text OPTIONS ({listed}) LOCATION {sql_string(str(folder))}")
 
 
 def _define_view(spark: SparkSession, namespace: str, name: str, **values: object) -> str:
-    template = Template(files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8"))
     view = f"{namespace}.{name}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS\n{template.substitute(values, namespace=namespace)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS\n{_statement(name, namespace=namespace, **values)}")
     return view
 
 
+def _statement(name: str, **values: object) -> str:
+    return Template(files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")).substitute(values)
+
+
 def _number_sql(cell: str) -> str:
     value = f"try_cast({cell} AS double)"
     return f"if({cell} RLIKE {sql_string(NUMBER_PATTERN)} AND abs({value}) < double('inf'), {value}, NULL)"

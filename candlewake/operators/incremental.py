@@ -54,23 +54,24 @@ def union_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def upsert_bars(stored: DataFrame, incoming: DataFrame, order: Sequence[str] = ("payload_id", "seq")) -> DataFrame:
+def upsert_bars(stored: DataFrame, incoming: DataFrame, order: Sequence[str] = ("payload_id", "pos")) -> DataFrame:
     """The merged series of the symbols that have incoming bars: one whole row per time.
 
     An incoming bar beats a stored one. Among incoming bars the last by `order` wins, and among stored
     ones the highest `seq`. Stored rows without a time count as one time. Other symbols are not
     returned, as they need no rewrite.
     """
-    kept = keep_last(restrict_to(stored, incoming), _BAR, ["seq"])
-    newest = keep_last(incoming, _BAR, order)
-    return union_bars(kept.join(newest, _BAR, "left_anti"), newest).drop("incoming")
+    versions = union_bars(restrict_to(stored, incoming), incoming)
+    precedence = F.struct("incoming", F.when(F.col("incoming"), F.struct(*order)).alias("order"), "seq")
+    whole_row = F.struct(*(name for name in versions.columns if name != "incoming"))
+    return versions.groupBy(*_BAR).agg(F.max_by(whole_row, precedence).alias("bar")).select("bar.*")
 
 
 def without_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest version of each incoming bar, unless the store holds one from the same or a later payload."""
     from_feed = stored.where(F.col("payload_id").isNotNull()).select(*_BAR, F.col("payload_id").alias("stored_id"))
     is_outdated = F.col("payload_id") <= F.col("stored_id")
-    newest = keep_last(incoming, _BAR, ["payload_id", "seq"])
+    newest = keep_last(incoming, _BAR, ["payload_id", "pos"])
     return newest.join(from_feed, _BAR, "left").where(~is_outdated.eqNullSafe(True)).drop("stored_id")
 
 

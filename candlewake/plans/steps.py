@@ -13,7 +13,6 @@ from candlewake.operators.series import timed_bars, without_nan
 from candlewake.operators.signals import Crossover, crossover_signals, latest_signals, moving_means
 from candlewake.plans.run_times import UPDATE_TIME
 from candlewake.schemas import BAR_COLUMNS
-from candlewake.sinks.bar_store import as_stored_bars
 from candlewake.sources import history
 from candlewake.sources.payloads import check_payloads, decode_candles, payload_errors
 from candlewake.sources.tables import MarketTables
@@ -192,4 +191,4 @@ def project_signal_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_and_incoming(tables: MarketTables) -> tuple[DataFrame, DataFrame]:
-    return tables.bars, as_stored_bars(decode_candles(check_payloads(tables.payloads.distinct())))
+    return tables.bars, decode_candles(check_payloads(tables.payloads.distinct()))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewake.functions.symbols import asset_class
 from candlewake.plans.workspace import Workspace
-from candlewake.schemas import OHLCV_FIELDS
 from candlewake.sinks.quarantine import Quarantine
-from candlewake.streaming.ingest import load_csv_prices, update_store
+from candlewake.streaming.ingest import PriceLog, update_store
 from candlewake.streaming.micro_batches import drain
 from candlewake.streaming.signals import CurrentSignals, ProvisionalSignals, SignalLog
 from candlewake.streaming.trades import FeedSessions, LiveBars
@@ -23,10 +22,10 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the CSV files have landed, first those of coins and then those of stocks."""
     run = Workspace(spark, data_dir)
+    prices = PriceLog(spark, run.path("prices"))
     for route in ("crypto", "stock"):
-        folder = run.restore_csv_store(asset_class("file_path") == route)
-        drain(load_csv_prices(spark, folder, run.path("prices")), run.path("checkpoint"))
-    return spark.read.schema(f"symbol string, ts timestamp_ntz, {OHLCV_FIELDS}").parquet(run.path("prices"))
+        drain(prices.follow(run.restore_csv_store(asset_class("file_path") == route)), run.path("checkpoint"))
+    return prices.read()
 
 
 def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:

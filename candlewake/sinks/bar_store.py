@@ -1,23 +1,34 @@
 """The typed bar store."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewake import schemas
+from candlewake.operators.ranking import rank_all
+from candlewake.operators.selection import keep_last
 from candlewake.operators.series import without_nan
-from candlewake.sinks.versioned_table import Snapshot, VersionedTable
+from candlewake.operators.universe import excluding, restrict_to
+from candlewake.session import Scratch
+from candlewake.sinks.versioned_table import ANY, Progress, Snapshot, VersionedTable
+
+_SCHEMA = f"{schemas.BARS}, payload_id bigint, pos int, sole boolean, versions bigint"
+# Progress entries: a bound on the stored `seq`, and the version for which that holds.
+_LAST_SEQ, _LAST_SEQ_VERSION = "last seq", "last seq version"
 
 
 class BarStore(VersionedTable):
-    """All series in one table, replaced symbol by symbol.
+    """All series in one table, partitioned by month and sorted by symbol.
 
-    Beside its values a bar keeps its origin, which ranks it against other versions of the same bar.
-    A bar from the feed has its `payload_id`, and as `seq` its position in that payload. Any other
-    has no `payload_id`, and as `seq` its order of arrival. Compaction fills in `versions`.
+    `seq` is a bar's order of arrival; the jobs number new bars above all stored ones. A bar from the feed
+    also has its `payload_id` and its position `pos` there. `sole` marks a bar that is known to be the only
+    one of its symbol and time. Compaction fills in `versions`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, f"{schemas.BARS}, payload_id bigint, versions bigint", ["symbol"])
+        super().__init__(spark, location, _SCHEMA, ["symbol"], F.zeroifnull(F.year("ts") * 100 + F.month("ts")))
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, bars: DataFrame) -> "BarStore":
@@ -30,7 +41,72 @@ class BarStore(VersionedTable):
         """The current bars for consumers: without their origin, and with null for NaN."""
         return without_nan(self.read()).select(*schemas.BAR_COLUMNS)
 
+    @contextmanager
+    def arriving(self, base: Snapshot, bars: DataFrame, order: Sequence[str]) -> Iterator[tuple[DataFrame, Progress]]:
+        """`bars` numbered in `order` from above the stored `seq`, and the progress to commit with them.
+
+        They are marked `sole`, so the caller must store only one bar of each of their symbols and times.
+        """
+        if base.progress.get(_LAST_SEQ_VERSION) == base.version:
+            last = base.progress[_LAST_SEQ]
+        else:
+            last = self.read(base).agg(F.max("seq")).first()[0] or 0
+        with Scratch(self.spark) as scratch:
+            numbered, count = rank_all(bars, order, "seq", scratch, first=last + 1)
+            progress = {_LAST_SEQ: last + count, _LAST_SEQ_VERSION: base.version + 1}
+            yield numbered.withColumn("sole", F.lit(True)), progress
+
+    def upsert(
+        self,
+        base: Snapshot,
+        bars: DataFrame,
+        order: Sequence[str] = ("payload_id", "pos"),
+        progress: Progress | None = None,
+    ) -> Snapshot:
+        """Merge `bars`, which arrive in `order`, so that each of their symbols has one row per time.
+
+        Only the months that get a bar are rewritten, and those in which one of these symbols has repeats.
+        """
+        with self.arriving(base, bars, order) as (arrivals, numbering):
+            months = None
+            if ANY not in base.folders.values():
+                months = self.partitions_of(arrivals)
+                months |= self._months_with_repeats(base, arrivals, skipping=months)
+            stored = self.read(base, months)
+            versions = restrict_to(stored, arrivals).unionByName(arrivals, allowMissingColumns=True)
+            merged = keep_last(versions, ["symbol", "ts"], ["seq"]).withColumn("sole", F.lit(True))
+            rows = excluding(stored, arrivals).unionByName(merged, allowMissingColumns=True)
+            return self.overwrite(base, rows, {**numbering, **(progress or {})}, months)
+
+    def replace_series(self, base: Snapshot, bars: DataFrame, symbols: DataFrame) -> Snapshot:
+        """Make `bars`, which have one row per symbol and time and a `seq` within their series, all of `symbols`."""
+        with self.arriving(base, bars.select("seq", *schemas.BAR_COLUMNS), ["symbol", "seq"]) as (arrivals, numbering):
+            return self.replace(base, arrivals, symbols, numbering)
+
+    def row_counts(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
+        """`symbol, before, after`. What the two states have in common is read once."""
+        common = self._scan(set(earlier.folders) & set(later.folders)).withColumn("change", F.lit(0))
+        counts = F.count_if(F.col("change") <= 0).alias("before"), F.count_if(F.col("change") >= 0).alias("after")
+        return self._differences(earlier, later).unionByName(common).groupBy("symbol").agg(*counts)
+
+    def changed_symbols(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
+        """The symbols whose bars differ between two states. Being rewritten as they were is no change."""
+        bar_hash = F.xxhash64(F.to_json(F.struct(F.col("ts").cast("string"), *schemas.OHLCV))).cast("decimal(20, 0)")
+        balances = F.sum("change").alias("rows"), F.sum(bar_hash * F.col("change")).alias("hashes")
+        totals = without_nan(self._differences(earlier, later)).groupBy("symbol").agg(*balances)
+        return totals.where("rows <> 0 OR hashes <> 0").select("symbol")
+
+    def _differences(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
+        """The rows of the folders that went, with a `change` of -1, and of those that came, with 1."""
+        old, new = set(earlier.folders), set(later.folders)
+        gone = self._scan(old - new).withColumn("change", F.lit(-1))
+        return gone.unionByName(self._scan(new - old).withColumn("change", F.lit(1)))
 
-def as_stored_bars(candles: DataFrame) -> DataFrame:
-    """Decoded candles in the columns of the store, with the run that brought them."""
-    return candles.select(F.col("pos").cast("bigint").alias("seq"), *schemas.BAR_COLUMNS, "payload_id", "batch_id")
+    def _months_with_repeats(self, base: Snapshot, symbols: DataFrame, skipping: set[str]) -> set[str]:
+        """Times are compared only in months with bars that are not marked `sole`, which Parquet's statistics find."""
+        others = set(base.folders) - base.folders_of(skipping)
+        suspects = others and self.partitions_of(restrict_to(self._scan(others).where("sole IS NULL"), symbols))
+        if not suspects:
+            return set()
+        times = restrict_to(self.read(base, suspects), symbols).groupBy("symbol", "ts").count()
+        return self.partitions_of(times.where(F.col("count") > 1))

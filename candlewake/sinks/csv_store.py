@@ -1,11 +1,11 @@
-"""Writing one CSV series per symbol, under the symbol's own name.
+"""Writing one CSV series per symbol, as the file `SYMBOL.csv`.
 
-Spark's writer cannot name its files, so lines are formatted and sorted by Spark and streamed out by
-the tasks. A series is the file `SYMBOL.csv`. One that is too long for a single task is written by
-many and becomes a folder of that name with numbered parts. The file system must support rename, and
-a store takes one writer at a time.
+Spark's writer cannot name its files. So lines are formatted and sorted by Spark, and tasks stream them out
+as parts, many at once for a long series. The parts' bytes are then joined, and one rename puts the series
+in place. The file system must support rename, and a store takes one writer at a time.
 """
 
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -25,10 +25,7 @@ from candlewake.schemas import OHLCV
 from candlewake.session import materialized
 from candlewake.sinks.documents import run_for_effect
 from candlewake.sources.csv_files import HEADER
-
-# A folder cannot take another's place in one step. Its successor waits in _PENDING, from where a
-# later run can finish an interrupted swap, and the old series is kept in _REPLACED.
-_PENDING, _REPLACED = "_pending", "_replaced"
+from candlewake.sources.csv_lines import hidden_series
 
 
 def write_csv_series(bars: DataFrame, folder: str, symbols: DataFrame | None = None) -> None:
@@ -39,33 +36,22 @@ def write_csv_series(bars: DataFrame, folder: str, symbols: DataFrame | None = N
     """
     spark = bars.sparkSession
     store = SharedPath(spark, folder)
-    finish_pending_swaps(store)
     staging = OwnedFolder(spark, folder, "_staging")
     try:
+        # A file that another program wrote keeps its name, even where a new one would be escaped.
+        own_name = F.concat("symbol", F.lit(".csv"))
+        safe_name = F.concat(escape_name("symbol", store.opens_unicode_names()), F.lit(".csv"))
+        name = F.when(own_name.isin(hidden_series(store)), own_name).otherwise(safe_name).alias("name")
         # Every part is on disk before the first file is replaced, and no retry stages one afterwards.
-        with materialized(spark, _stage_series(bars, symbols, staging.uri())) as staged:
+        with materialized(spark, _stage_series(bars, symbols, staging.uri()).select(name, "parts")) as staged:
             spread = staged.repartition(spark.sparkContext.defaultParallelism)
             run_for_effect(spread, partial(_publish_series, store.uri()))
-        finish_pending_swaps(store)
     finally:
         staging.remove()
 
 
-def finish_pending_swaps(store: SharedPath) -> None:
-    """Move the complete series that are waiting into place. Only multi-part series ever wait."""
-    file_system, folder = arrow_fs.FileSystem.from_uri(store.uri())
-    waiting = file_system.get_file_info(arrow_fs.FileSelector(f"{folder}/{_PENDING}", allow_not_found=True))
-    keep_in = f"{folder}/{_REPLACED}/{uuid.uuid4().hex}"
-    for series in waiting:
-        target = f"{folder}/{series.base_name}"
-        if _kind(file_system, target) != arrow_fs.FileType.NotFound:
-            file_system.create_dir(keep_in)
-            file_system.move(target, f"{keep_in}/{series.base_name}")
-        file_system.move(series.path, target)
-
-
 def _stage_series(bars: DataFrame, symbols: DataFrame | None, staging_uri: str) -> DataFrame:
-    """Write each segment to a file of its own, and return the names and `parts` of every series."""
+    """Write each segment to a file of its own, and return the `parts` of every symbol, in order."""
     cells = [format_time("ts"), *[nan_to_null(name).cast("string") for name in OHLCV]]
     line = F.concat(F.concat_ws(",", *[F.coalesce(cell, F.lit("")) for cell in cells]), F.lit("\n"))
     lines = bars.select("symbol", F.col("ts").isNull().alias("untimed"), "ts", "seq", line.alias("line"))
@@ -77,43 +63,30 @@ def _stage_series(bars: DataFrame, symbols: DataFrame | None, staging_uri: str)
     schema = f"symbol string, {SEGMENT} int, path string"
     parts = map_segments(series, series.own_rows(series.rows), partial(_write_part, staging_uri), schema)
     in_order = F.sort_array(F.collect_list(F.struct(SEGMENT, "path")), asc=False)["path"]
-    names = escape_name("symbol").alias("name"), escape_name("symbol", keep_unicode=True).alias("plain_name")
-    return parts.groupBy("symbol").agg(in_order.alias("parts")).select(*names, "parts")
+    return parts.groupBy("symbol").agg(in_order.alias("parts"))
 
 
-def _write_part(staging_uri: str, batches: Iterable[pa.RecordBatch]) -> pa.Table:
+def _write_part(staging_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     file_system, staging = arrow_fs.FileSystem.from_uri(staging_uri)
     path = f"{staging}/{uuid.uuid4().hex}"
     with file_system.open_output_stream(path) as part:
-        part.write((",".join(HEADER) + "\n").encode())
         for batch in batches:
             part.write("".join(batch["line"].to_numpy(zero_copy_only=False)).encode())
-    return pa.table({"symbol": batch["symbol"].take([0]), SEGMENT: batch[SEGMENT].take([0]), "path": [path]})
+    yield pa.table({"symbol": batch["symbol"].take([0]), SEGMENT: batch[SEGMENT].take([0]), "path": [path]})
 
 
 def _publish_series(store_uri: str, staged: Iterator[dict]) -> None:
-    """Rename staged series into place. A retried task skips what an earlier attempt has moved."""
+    """The parts stay as they are, so a retried task just publishes the same bytes again."""
     file_system, folder = arrow_fs.FileSystem.from_uri(store_uri)
     for series in staged:
-        # A file that another program wrote keeps its name, even where a new one would be escaped.
-        name, parts = f"{series['plain_name']}.csv", series["parts"]
-        if _kind(file_system, f"{folder}/{name}") == arrow_fs.FileType.NotFound:
-            name = f"{series['name']}.csv"
-        source, target = parts[0], f"{folder}/{name}"
-        if len(parts) > 1:
-            source = f"{parts[0]}.parts"
-            for number, part in enumerate(parts):
-                _move_if_present(file_system, part, f"{source}/part-{number:06d}.csv")
-        if len(parts) > 1 or _kind(file_system, target) == arrow_fs.FileType.Directory:
-            target = f"{folder}/{_PENDING}/{name}"
-        _move_if_present(file_system, source, target)
-
-
-def _move_if_present(file_system: arrow_fs.FileSystem, source: str, target: str) -> None:
-    if _kind(file_system, source) != arrow_fs.FileType.NotFound:
-        file_system.create_dir(target.rpartition("/")[0])
-        file_system.move(source, target)
-
-
-def _kind(file_system: arrow_fs.FileSystem, path: str) -> arrow_fs.FileType:
-    return file_system.get_file_info(path).type
+        file_system.move(_join_parts(file_system, series["parts"]), f"{folder}/{series['name']}")
+
+
+def _join_parts(file_system: arrow_fs.FileSystem, parts: list[str]) -> str:
+    draft = f"{parts[0]}-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft) as whole:
+        whole.write((",".join(HEADER) + "\n").encode())
+        for path in parts:
+            with file_system.open_input_stream(path) as part:
+                shutil.copyfileobj(part, whole)
+    return draft

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from candlewake.files import SharedPath
 from candlewake.functions.symbols import escape_name, escape_path
-from candlewake.sources.csv_files import LISTING_OPTIONS
+from candlewake.sources.csv_lines import LISTING_OPTIONS
 
 SUMMARY_SUFFIX = "_summary.json"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -20,9 +20,10 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 
 def write_summaries(summaries: DataFrame, folder: str) -> None:
     """Replace `SYMBOL_summary.json` for each row of any frame with one row per symbol."""
-    name = F.concat(escape_name("symbol"), F.lit(SUMMARY_SUFFIX))
+    root = SharedPath(summaries.sparkSession, folder)
+    name = F.concat(escape_name("symbol", root.opens_unicode_names()), F.lit(SUMMARY_SUFFIX))
     document = F.to_json(F.struct(*summaries.columns), JSON_OPTIONS)
-    _write_files(summaries.select(name.alias("path"), document.alias("text")), folder)
+    _write_files(summaries.select(name.alias("path"), document.alias("text")), root)
 
 
 def read_summaries(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -33,7 +34,9 @@ def read_summaries(spark: SparkSession, folder: str, schema: StructType | str) -
 
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Unpack a `file_path, file_text` table below `folder`."""
-    _write_files(archive.select(escape_path("file_path").alias("path"), F.col("file_text").alias("text")), folder)
+    root = SharedPath(archive.sparkSession, folder)
+    path = escape_path("file_path", root.opens_unicode_names())
+    _write_files(archive.select(path.alias("path"), F.col("file_text").alias("text")), root)
 
 
 def run_for_effect(rows: DataFrame, action: Callable[[Iterator[dict]], None]) -> None:
@@ -46,9 +49,8 @@ def run_for_effect(rows: DataFrame, action: Callable[[Iterator[dict]], None]) ->
     rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
 
 
-def _write_files(files: DataFrame, folder: str) -> None:
+def _write_files(files: DataFrame, root: SharedPath) -> None:
     spark = files.sparkSession
-    root = SharedPath(spark, folder)
     root.make_folder()
     # The cost is per file and not per byte, so the rows are spread by count.
     run_for_effect(files.repartition(spark.sparkContext.defaultParallelism), partial(_replace_files, root.uri()))

@@ -1,17 +1,16 @@
-"""A Parquet table in which all rows of a key are replaced together or not at all.
+"""A partitioned Parquet table whose writes become visible in one step or not at all.
 
-Overwriting partitions cannot give that: it needs a folder for every symbol, and a stop between its
-delete and its rename loses data. Here each write goes to a new folder, and a numbered manifest that
-lists the live folders makes it visible. Nothing written is ever changed, so a job can go on reading
-the state that it is replacing, and a failed job leaves no trace in the table.
+Overwriting partitions in place cannot give that, since a stop between two of them leaves a mixture. Here
+Spark writes the changed partitions to a new folder, and one numbered pointer file says which folders make
+up the table. Nothing written is ever changed, so a job can go on reading the state that it is replacing.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewake.files import OwnedFolder, SharedPath
@@ -21,6 +20,9 @@ from candlewake.session import empty_frame
 # The last batch that each named job has finished.
 Progress = Mapping[str, int]
 
+# Stands for all partitions at once, in a folder that is not partitioned.
+ANY = "any"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed after the snapshot that this write was based on."""
@@ -28,155 +30,133 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One committed state of a table.
+    """One committed state: the table's folders, each with the partition that it holds.
 
-    A row in `row_folders` is live unless a later version lists its key in `key_folders`. `progress`
-    is committed with the rows, so a restarted job knows exactly what it has applied.
+    `progress` is committed with the rows, so a restarted job knows exactly what it has applied.
     """
 
     version: int = 0
-    row_folders: Sequence[str] = ()
-    key_folders: Sequence[str] = ()
+    folders: Mapping[str, str] = dataclasses.field(default_factory=dict)
     progress: Progress = dataclasses.field(default_factory=dict)
 
     def has_applied(self, progress: Progress) -> bool:
         return all(job in self.progress and batch <= self.progress[job] for job, batch in progress.items())
 
+    def folders_of(self, partitions: Collection[str] | None) -> set[str]:
+        return {name for name, held in self.folders.items() if partitions is None or held == ANY or held in partitions}
+
 
 class VersionedTable:
     """Every write names the snapshot it was computed from, and fails if that is no longer the latest.
 
-    Rows are written by column name. Columns outside `schema` are dropped, and absent ones are null.
+    `partition` gives each row an integer that is not null. Rows are written by column name: columns
+    outside `schema` are dropped, and absent ones are null.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], max_folders: int = 8
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], partition: Column | None = None
     ) -> None:
         if not location:
             raise ValueError("a store location is required")
         self.spark = spark
         self.key = list(key)
         self._root = SharedPath(spark, location)
-        self._no_rows = empty_frame(spark, f"{schema}, _version int")
-        self._no_keys = self._no_rows.select(*key, "_version")
-        self._max_folders = max_folders
+        self._no_rows = empty_frame(spark, schema)
+        self._partition = partition
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; version 0 if nothing has been written."""
         # Versions have no gaps, so the last is found by doubling and halving, without a listing.
         version, step = 0, 1
         while step:
-            if self._manifest(version + step).exists():
+            if self._pointer(version + step).exists():
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return Snapshot(**json.loads(self._manifest(version).read_text())) if version else Snapshot()
+        return Snapshot(**json.loads(self._pointer(version).read_text())) if version else Snapshot()
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of a snapshot, by default the latest. Later writes do not affect the frame."""
-        snapshot = snapshot or self.snapshot()
-        return self._live_rows(snapshot.row_folders, snapshot.key_folders).drop("_version")
+    def read(self, snapshot: Snapshot | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """All or some partitions of a snapshot, by default the latest. Later writes do not affect the frame."""
+        return self._scan((snapshot or self.snapshot()).folders_of(partitions))
 
-    def keys_changed(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
-        """The keys written between two snapshots, including any that were only rewritten as they were."""
-        folders = set(earlier.row_folders) ^ set(later.row_folders) | set(later.key_folders) - set(earlier.key_folders)
-        return self._scan(sorted(folders), self._no_keys).select(*self.key).distinct()
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        if self._partition is None:
+            return {ANY}
+        return set(rows.agg(F.collect_set(self._partition).cast("array<string>")).first()[0])
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier states and failed writes. They may be deleted once no job reads them."""
-        snapshot = self.snapshot()
-        live, next_version = {*snapshot.row_folders, *snapshot.key_folders}, f"{snapshot.version + 1:08d}"
-        names = (self._root / "data").list_names() if snapshot.version else []
-        return [self._data_path(name) for name in sorted(names) if name not in live and name < next_version]
+        snapshot, data = self.snapshot(), self._root / "data"
+        writes = [name for name in data.list_names() if name < f"{snapshot.version + 1:08d}"] if data.exists() else []
+        folders = {f"data/{write}/{name}" for write in writes for name in (data / write).list_names("part=*")}
+        return [f"{self._root}/{name}" for name in sorted(folders - set(snapshot.folders))]
 
     def adopt(self, parquet_path: str) -> Snapshot:
-        """Start a new table from existing Parquet data without copying it.
-
-        The table never changes those files, and needs them to stay until it is next written whole.
-        """
-        return self._commit(Snapshot(), [str(SharedPath(self.spark, parquet_path))], [], None)
-
-    def overwrite(self, base: Snapshot, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
-        """Make `rows` the whole table."""
-        return self._commit(base, [self._write_new(base, rows, self._no_rows)], [], progress)
+        """Start a new table from existing Parquet data, which is read in place until the first rewrite."""
+        return self._commit(Snapshot(), {str(SharedPath(self.spark, parquet_path)): ANY}, None)
 
     def append(self, base: Snapshot, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Add `rows` and leave the stored ones as they are."""
-        row_folder = self._write_new(base, rows, self._no_rows)
-        return self._commit(base, [*base.row_folders, row_folder], base.key_folders, progress)
+        return self._commit(base, {**base.folders, **self._write(base, rows)}, progress)
+
+    def overwrite(
+        self,
+        base: Snapshot,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> Snapshot:
+        """Put `rows` in the place of `read(base, partitions)`, which by default is the whole table."""
+        replaced = base.folders_of(partitions)
+        untouched = {name: held for name, held in base.folders.items() if name not in replaced}
+        return self._commit(base, untouched | self._write(base, rows), progress)
 
     def replace(
-        self, base: Snapshot, rows: DataFrame, keys: DataFrame | None = None, progress: Progress | None = None
+        self,
+        base: Snapshot,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        progress: Progress | None = None,
+        partitions: Collection[str] | None = None,
     ) -> Snapshot:
-        """Replace all stored rows of `keys` with `rows`, without rewriting any other key.
+        """Replace all stored rows of `keys` with `rows`, rewriting only the partitions that hold either.
 
-        `keys` defaults to those of `rows`. It may leave out new ones, and name more to empty them.
+        `keys` defaults to those of `rows`, and may name more to empty them. Pass the `partitions` if they are known.
         """
-        if not base.row_folders:
-            return self.overwrite(base, rows, progress)
-        row_folder = self._write_new(base, rows, self._no_rows)
-        if keys is None:
-            keys = self._scan([row_folder], self._no_keys)
-        key_folder = self._write_new(base, keys.select(*self.key).distinct(), self._no_keys)
-        return self._commit(base, [*base.row_folders, row_folder], [*base.key_folders, key_folder], progress)
-
-    def _commit(
-        self, base: Snapshot, row_folders: Sequence[str], key_folders: Sequence[str], progress: Progress | None
-    ) -> Snapshot:
+        keys = (rows if keys is None else keys).select(*self.key).distinct()
+        if partitions is None:
+            outgoing = join_facts(self.read(base), keys, self.key, "left_semi")
+            partitions = self.partitions_of(outgoing.unionByName(rows.to(self._no_rows.schema)))
+        others = join_facts(self.read(base, partitions), keys, self.key, "left_anti")
+        return self.overwrite(base, others.unionByName(rows.to(self._no_rows.schema)), progress, partitions)
+
+    def _commit(self, base: Snapshot, folders: Mapping[str, str], progress: Progress | None) -> Snapshot:
         """Claim the next version number by a folder rename, which only one writer can win."""
-        if len(row_folders) > self._max_folders:
-            row_folders, key_folders = self._merge_newest(base, row_folders, key_folders)
-        snapshot = Snapshot(base.version + 1, row_folders, key_folders, {**base.progress, **(progress or {})})
-        manifest = json.dumps(dataclasses.asdict(snapshot))
+        snapshot = Snapshot(base.version + 1, folders, {**base.progress, **(progress or {})})
+        text = json.dumps(dataclasses.asdict(snapshot))
         draft = OwnedFolder(self.spark, f"{self._root}/versions", "_draft")
-        (draft / "manifest.json").write_text(manifest)
+        (draft / "manifest.json").write_text(text)
         draft.rename(self._root / f"versions/{snapshot.version:08d}")
-        if self._manifest(snapshot.version).read_text() != manifest:
+        if self._pointer(snapshot.version).read_text() != text:
             raise ConcurrentWriteError(f"version {snapshot.version} of {self._root} was written by another job")
         return snapshot
 
-    def _merge_newest(
-        self, base: Snapshot, row_folders: Sequence[str], key_folders: Sequence[str]
-    ) -> tuple[list[str], list[str]]:
-        """Fewer folders with the same live rows.
-
-        An old folder that outweighs all after it stays, so small commits never rewrite a large table.
-        """
-        sizes = [SharedPath(self.spark, self._data_path(name)).size() for name in row_folders]
-        kept = 0
-        while kept < self._max_folders - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        merged_rows = [*row_folders[:kept], self._write(base, self._live_rows(row_folders[kept:], key_folders))]
-        if not (kept and key_folders):
-            return merged_rows, []
-        return merged_rows, [self._write(base, self._last_replacements(key_folders))]
-
-    def _live_rows(self, row_folders: Sequence[str], key_folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(row_folders, self._no_rows)
-        if not key_folders:
-            return rows
-        replacements = self._last_replacements(key_folders).withColumnRenamed("_version", "_live_from")
-        joined = join_facts(rows, replacements, self.key, "left")
-        return joined.where(F.zeroifnull("_version") >= F.zeroifnull("_live_from")).drop("_live_from")
-
-    def _last_replacements(self, key_folders: Sequence[str]) -> DataFrame:
-        keys = self._scan(key_folders, self._no_keys)
-        return keys if len(key_folders) == 1 else keys.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-
-    def _scan(self, folders: Sequence[str], like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(*map(self._data_path, folders)) if folders else like
-
-    def _write_new(self, base: Snapshot, rows: DataFrame, like: DataFrame) -> str:
-        return self._write(base, rows.withColumn("_version", F.lit(base.version + 1)).to(like.schema))
-
-    def _write(self, base: Snapshot, rows: DataFrame) -> str:
-        name = f"{base.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._data_path(name))
-        return name
-
-    def _data_path(self, name: str) -> str:
-        """Own folders are listed by name, so that the table can be moved; adopted data by its full path."""
-        return name if "/" in name else f"{self._root}/data/{name}"
-
-    def _manifest(self, version: int) -> SharedPath:
+    def _write(self, base: Snapshot, rows: DataFrame) -> dict[str, str]:
+        name, rows = f"data/{base.version + 1:08d}-{uuid.uuid4().hex}", rows.to(self._no_rows.schema)
+        if self._partition is None:
+            rows.write.parquet(f"{self._root}/{name}/part={ANY}")
+        else:
+            # Rebalancing splits a large partition over tasks. Sorting lets a filter on the key skip row groups.
+            arranged = rows.withColumn("part", self._partition).hint("rebalance", "part")
+            arranged.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(f"{self._root}/{name}")
+        parts = (self._root / name).list_names("part=*")
+        return {f"{name}/{folder}": folder.removeprefix("part=") for folder in parts}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """Own folders are listed relative to the root, so that the table can be moved."""
+        root = str(self._root)
+        paths = [f"{root}/{name}" if name.startswith("data/") else name for name in sorted(folders)]
+        return self.spark.read.schema(self._no_rows.schema).parquet(*paths) if paths else self._no_rows
+
+    def _pointer(self, version: int) -> SharedPath:
         return self._root / f"versions/{version:08d}/manifest.json"

@@ -6,103 +6,93 @@ own header. The SQL views and the file stream bind them by position, against one
 
 from collections.abc import Callable
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewake.files import SharedPath
 from candlewake.functions.cells import first_index, split_csv_line
 from candlewake.functions.numbers import parse_number
-from candlewake.functions.symbols import relative_path_sql, symbol_from_path_sql
+from candlewake.functions.symbols import symbol_from_path_sql
 from candlewake.functions.times import parse_plain_time, parse_utc_time
 from candlewake.operators.selection import with_column_once
-from candlewake.operators.universe import restrict_to
+from candlewake.operators.universe import distinct_symbols, restrict_to
 from candlewake.schemas import OHLCV
-from candlewake.session import empty_frame, materialize
+from candlewake.session import materialize
+from candlewake.sources.csv_lines import CsvFolder, in_file_order
 
 HEADER = ("time", *OHLCV)
 
 # Cells are declared as text and typed afterwards, so that one junk cell does not spoil its line.
 TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in HEADER)
 
-LISTING_OPTIONS = {
-    "pathGlobFilter": "*.csv",
-    "recursiveFileLookup": "true",
-    # Hadoop's checksummed local file system cannot open a name with a colon, such as a crypto pair's.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-POSITIONAL_OPTIONS = LISTING_OPTIONS | {"header": "true", "escape": '"'}
+# Up to so many requested symbols are named in the scan, which then opens no other file.
+_MOST_NAMED_SYMBOLS = 10_000
 
-_LINES_SCHEMA = "uri string, block bigint, line_id bigint, text string"
 
+def read_all_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """`positional_prices` of every CSV file below `folder`."""
+    return positional_prices(CsvFolder(spark, folder).lines())
 
-def read_all_prices(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Typed bars from every CSV file below `folder`, with cells bound by position.
+
+def positional_prices(lines: DataFrame) -> DataFrame:
+    """Typed bars from all lines but each file's first, whatever that says, with cells bound by position.
 
     Lines without a plain date or date and time are dropped. `symbol` is null for files in subfolders.
     """
-    store = SharedPath(spark, folder)
-    store.require_readable_names()
-    reader = spark.readStream if streaming else spark.read
-    scan = reader.schema(TEXT_SCHEMA).options(**POSITIONAL_OPTIONS).csv(str(store))
-    symbol = F.expr(symbol_from_path_sql(relative_path_sql(str(store))))
-    timed = with_column_once(scan.withColumn("symbol", symbol), "ts", parse_plain_time("time"))
-    numbers = [parse_number(name).alias(name) for name in OHLCV]
-    return timed.where(F.col("ts").isNotNull()).select("symbol", "ts", *numbers)
+    lines, in_block = in_file_order(lines)
+    data_lines = lines.withColumn("line", F.row_number().over(in_block)).where("block > 0 OR line > 1")
+    cells = with_column_once(data_lines, "cells", F.from_csv("text", TEXT_SCHEMA, {"escape": '"'}))
+    timed = with_column_once(cells, "ts", parse_plain_time("cells.time")).where(F.col("ts").isNotNull())
+    numbers = [parse_number(f"cells.{name}").alias(name) for name in OHLCV]
+    return timed.select(F.expr(symbol_from_path_sql("file")).alias("symbol"), "ts", *numbers)
 
 
 def read_series(spark: SparkSession, folder: str, symbols: DataFrame) -> DataFrame:
     """`symbol, row_no` and the bar of each line. A missing file, or one without a time header, has no rows."""
-    scan = CsvScan(spark, folder, symbols)
-    timed_files = scan.files().where(F.array_contains("header", "time"))
-    return restrict_to(scan.rows(), timed_files).select("symbol", "row_no", "ts", *OHLCV)
+    return CsvScan(spark, folder, symbols).rows(needing=["time"]).select("symbol", "row_no", "ts", *OHLCV)
 
 
 class CsvScan:
-    """The series of a CSV store at one moment, bound by header name, with times converted to UTC.
+    """The series of a CSV store, bound by header name, with times converted to UTC. A missing store is empty.
 
-    The lines are copied to scratch space once. That fixes their order however Spark splits the files,
-    and lets a job replace the files while it still reads what they held. A missing store is empty.
+    A first pass finds each file's header and counts the lines of each block that Spark reads. No line is
+    copied, so a job that replaces the files must have stored what it needs of them by then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, symbols: DataFrame | None = None) -> None:
-        self._spark = spark
-        self._folder = SharedPath(spark, folder)
-        self._folder.require_readable_names()
-        self._symbols = symbols
-        self._lines = materialize(self._read_lines())
+        self._folder, self._symbols = CsvFolder(spark, folder), symbols
+        self._lines, self._in_block = in_file_order(self._folder.lines(_few_names(symbols)))
         self._blocks = materialize(self._describe_blocks())
 
     def files(self) -> DataFrame:
         """`symbol, header` for every series; the header of an empty file has no cells."""
-        with_lines = self._blocks.where(F.col("lines_before") == 0).select("symbol", "header")
-        empty = self._requested(self._empty_files()).withColumn("header", F.array().cast("array<string>"))
-        return with_lines.unionByName(empty)
+        headers = self._blocks.where(F.col("lines_before") == 0).select("file", "header")
+        listed = self._requested(self._folder.files()).join(headers, "file", "left")
+        return listed.select("symbol", F.coalesce("header", F.array()).alias("header"))
 
     def lacking(self, *headers: str) -> DataFrame:
         """The symbols whose file is empty or lacks one of `headers`."""
-        return self.files().where(F.array_size(F.array_except(F.lit(list(headers)), "header")) > 0).select("symbol")
+        return self.files().where(~_has_headers(list(headers))).select("symbol")
 
-    def rows(self, number: Callable[[Column], Column] = parse_number) -> DataFrame:
+    def rows(self, number: Callable[[Column], Column] = parse_number, needing: list[str] | None = None) -> DataFrame:
         """Each non-blank line below a header as a bar, null where a cell is absent or junk.
 
-        `line_no` is the line's number in its series, `row_no` its number among these rows, and
-        `file` and `text` say where it came from. `number` turns a cell into a double.
+        `line_no` is the line's number in its series, `row_no` its number among these rows, and `file` and
+        `text` say where it came from. `number` turns a cell into a double. Files that lack one of the
+        headers in `needing` are left out.
         """
 
         def cell(name: str) -> Column:
             return F.get("cells", F.col("layout")[name])
 
         layout = F.struct(*[first_index(F.col("header"), name).alias(name) for name in HEADER])
-        blocks = self._blocks.withColumn("layout", layout).drop("header")
-        in_block = Window.partitionBy("first_line_id").orderBy("line_id")
+        blocks = self._blocks.where(_has_headers(needing)) if needing else self._blocks
+        is_row = _is_filled("text") & (F.col("line_no") > 1)
+        so_far = self._in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         lines = (
-            self._lines.join(blocks, ["uri", "block"])
-            .where(_is_filled("text") & ((F.col("block") > 0) | (F.col("line_id") > F.col("first_line_id"))))
-            .withColumn("row_no", F.col("rows_before") + F.row_number().over(in_block))
-            .withColumn("line_no", F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1)
+            self._lines.join(blocks.withColumn("layout", layout).drop("header"), ["file", "block"])
+            .withColumn("line_no", F.col("lines_before") + F.row_number().over(self._in_block))
+            .withColumn("row_no", F.col("rows_before") + F.count_if(is_row).over(so_far))
+            .where(is_row)
             .withColumn("cells", split_csv_line(F.col("text")))
         )
         numbers = [number(cell(name)).alias(name) for name in OHLCV]
@@ -110,54 +100,39 @@ class CsvScan:
         return typed.select("symbol", "file", "line_no", "row_no", "text", "bar.*")
 
     def _requested(self, rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("symbol").isNotNull())
+        """The rows whose `file` is the series of a requested `symbol`."""
+        rows = with_column_once(rows, "symbol", F.expr(symbol_from_path_sql("file"))).where(F.col("symbol").isNotNull())
         return rows if self._symbols is None else restrict_to(rows, self._symbols)
 
-    def _read_lines(self) -> DataFrame:
-        if not self._folder.exists():
-            return empty_frame(self._spark, _LINES_SCHEMA)
-        scan = self._spark.read.options(**LISTING_OPTIONS, lineSep="\n").text(str(self._folder))
-        line = F.col("value")
-        return scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
-        )
-
     def _describe_blocks(self) -> DataFrame:
         """For each block that a task read: its series, that series' header, and how much of it came before."""
-        blocks = (
-            self._lines.groupBy("uri", "block")
-            .agg(
-                F.min("line_id").alias("first_line_id"),
-                F.min_by("text", "line_id").alias("first_text"),
-                F.count("*").alias("lines"),
-                F.count_if(_is_filled("text")).alias("filled_lines"),
-            )
-            .withColumn("file", F.expr(relative_path_sql(str(self._folder), "uri")))
+        blocks = self._lines.groupBy("file", "block").agg(
+            F.min_by("text", "line_id").alias("first_text"),
+            F.count("*").alias("lines"),
+            F.count_if(_is_filled("text")).alias("filled_lines"),
         )
-        named = self._requested(with_column_once(blocks, "symbol", F.expr(symbol_from_path_sql("file"))))
-
-        in_order = Window.partitionBy("symbol").orderBy("file", "block")
+        in_order = Window.partitionBy("file").orderBy("block")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         header = split_csv_line(F.first("first_text").over(in_order))
         header_lines = ((F.col("block") == 0) & _is_filled("first_text")).cast("int")
-        return named.withColumns(
-            {
-                "header": F.transform(header, lambda name: F.trim(name)),
-                "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
-                "rows_before": F.zeroifnull(F.sum(F.col("filled_lines") - header_lines).over(earlier)),
-            }
-        ).drop("first_text", "lines", "filled_lines")
-
-    def _empty_files(self) -> DataFrame:
-        """The symbols whose file has no bytes. Only a listing shows them, since scans skip such files."""
-        file_system, folder = arrow_fs.FileSystem.from_uri(self._folder.uri())
-        listing = file_system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-        names = pa.array([entry.base_name for entry in listing if entry.size == 0], pa.string())
-        files = self._spark.createDataFrame(pa.table({"file": names}))
-        return files.select(F.expr(symbol_from_path_sql("file")).alias("symbol"))
+        described = {
+            "header": F.transform(header, lambda name: F.trim(name)),
+            "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
+            "rows_before": F.zeroifnull(F.sum(F.col("filled_lines") - header_lines).over(earlier)),
+        }
+        return self._requested(blocks).withColumns(described).drop("first_text", "lines", "filled_lines")
+
+
+def _few_names(symbols: DataFrame | None) -> list[str] | None:
+    """The requested symbols if they are few enough to name, and otherwise None."""
+    if symbols is None:
+        return None
+    names = distinct_symbols(symbols).dropna().limit(_MOST_NAMED_SYMBOLS + 1).collect()
+    return [name for (name,) in names] if len(names) <= _MOST_NAMED_SYMBOLS else None
+
+
+def _has_headers(headers: list[str]) -> Column:
+    return F.array_size(F.array_except(F.lit(headers), "header")) == 0
 
 
 def _is_filled(text: str) -> Column:

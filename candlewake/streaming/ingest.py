@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlewake.operators.incremental import upsert_bars, without_outdated
+from candlewake.files import SharedPath
+from candlewake.operators.incremental import without_outdated
 from candlewake.operators.universe import restrict_to
+from candlewake.schemas import OHLCV_FIELDS
 from candlewake.session import materialized
-from candlewake.sinks.bar_store import BarStore, as_stored_bars
+from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.quarantine import Quarantine
-from candlewake.sinks.versioned_table import Progress, Snapshot
-from candlewake.sources.csv_files import read_all_prices
+from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
+from candlewake.sources.csv_files import positional_prices
+from candlewake.sources.csv_lines import require_visible_series, stream_lines
 from candlewake.sources.payloads import check_payloads, decode_candles
 from candlewake.streaming.micro_batches import once_per_batch
 
@@ -23,14 +26,32 @@ def update_store(payloads: DataFrame, store: BarStore, symbols: DataFrame, quara
 
     def merge(checked: DataFrame, base: Snapshot, progress: Progress) -> None:
         quarantine.add(checked)
-        stored, arrived = store.read(base), as_stored_bars(decode_candles(restrict_to(checked, symbols)))
-        with materialized(store.spark, without_outdated(arrived, stored)) as new_bars:
-            store.replace(base, upsert_bars(stored, new_bars), new_bars, progress)
+        arrived = decode_candles(restrict_to(checked, symbols))
+        stored = store.read(base, store.partitions_of(arrived))
+        with materialized(store.spark, without_outdated(arrived, stored)) as fresh:
+            store.upsert(base, fresh, progress=progress)
 
     return once_per_batch(check_payloads(payloads), store, merge)
 
 
-def load_csv_prices(spark: SparkSession, folder: str, table_folder: str) -> DataStreamWriter:
-    """Append the typed lines of each series that lands in `folder` to a Parquet table, exactly once."""
-    bars = read_all_prices(spark, folder, streaming=True).where(F.col("symbol").isNotNull())
-    return bars.writeStream.format("parquet").option("path", table_folder)
+class PriceLog:
+    """An append-only table of the typed lines of every series that lands in a CSV folder, each exactly once."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._prices = VersionedTable(spark, location, f"symbol string, ts timestamp_ntz, {OHLCV_FIELDS}", ["symbol"])
+
+    def read(self) -> DataFrame:
+        return self._prices.read()
+
+    def follow(self, folder: str) -> DataStreamWriter:
+        store = SharedPath(self._prices.spark, folder)
+        require_visible_series(store)
+
+        def typed(lines: DataFrame) -> DataFrame:
+            require_visible_series(store)
+            return positional_prices(lines).where(F.col("symbol").isNotNull())
+
+        def append(bars: DataFrame, base: Snapshot, progress: Progress) -> None:
+            self._prices.append(base, bars, progress)
+
+        return once_per_batch(stream_lines(self._prices.spark, folder), self._prices, append, prepare=typed)

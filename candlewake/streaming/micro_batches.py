@@ -2,19 +2,24 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake.session import materialized
 from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
+from candlewake.sources.csv_lines import STREAM_OPTIONS
+
+# The usual number of state buckets. A table must keep the number that it started with.
+BUCKETS = 16
 
 # Called with a micro-batch, the table's state before it, and the progress to commit with the result.
 BatchHandler = Callable[[DataFrame, Snapshot, Progress], None]
 
 
 def read_landed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that land in a folder, oldest first and whatever their date."""
+    reader = spark.readStream.schema(schema).options(**STREAM_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -25,8 +30,16 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def once_per_batch(stream: DataFrame, table: VersionedTable, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that calls `handle` for each micro-batch that `table` has not committed yet."""
+def once_per_batch(
+    stream: DataFrame,
+    table: VersionedTable,
+    handle: BatchHandler,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """A writer that calls `handle` for each micro-batch that `table` has not committed yet.
+
+    `prepare` sees the batch as it is scanned, for steps that a stream cannot take, such as numbering lines.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch ids count per checkpoint, and the query's id is the checkpoint's identity.
@@ -34,13 +47,18 @@ def once_per_batch(stream: DataFrame, table: VersionedTable, handle: BatchHandle
         progress = {f"stream {query_id}": batch_id}
         base = table.snapshot()
         # Even a batch that is skipped must be computed, or the stream's own state would miss it.
-        with materialized(table.spark, batch) as rows:
+        with materialized(table.spark, prepare(batch)) as rows:
             if not base.has_applied(progress) and not rows.isEmpty():
                 handle(rows, base, progress)
 
     return stream.writeStream.foreachBatch(apply)
 
 
+def by_bucket(column: str, buckets: int) -> Column:
+    """Partitions state by a hash of its key, so that a batch reads and rewrites only the buckets that it touches."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
 def append_once(table: VersionedTable, rows: DataFrame, progress: Progress) -> None:
     """Append a micro-batch's rows to a side output, unless an interrupted attempt already did."""
     base = table.snapshot()

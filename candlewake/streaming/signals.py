@@ -1,7 +1,5 @@
 """Streams that turn arriving bars and trades into signals."""
 
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,10 +13,10 @@ from candlewake.operators.selection import keep_last, latest_rows
 from candlewake.operators.series import by_day, complete_bars, daily_series, timed_bars
 from candlewake.operators.signals import DEFAULT_RULE, Crossover, crossover_signals, latest_signals, with_signals
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
-from candlewake.session import materialize, materialized
+from candlewake.session import Scratch, materialized
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
-from candlewake.streaming.micro_batches import append_once, once_per_batch
+from candlewake.streaming.micro_batches import BUCKETS, append_once, by_bucket, once_per_batch
 
 _CLOSE_COLUMNS = ("symbol", "ts", "seq", "c")
 _CLOSES_SCHEMA = "symbol string, ts timestamp_ntz, seq bigint, c double"
@@ -31,9 +29,11 @@ class SignalLog:
     were accepted before it. Only the last `rule.reach` closes of each symbol are remembered.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rule: Crossover = DEFAULT_RULE) -> None:
-        self._rule = rule
-        self._recent = VersionedTable(spark, f"{location}/recent", _CLOSES_SCHEMA, ["symbol"])
+    def __init__(
+        self, spark: SparkSession, location: str, rule: Crossover = DEFAULT_RULE, buckets: int = BUCKETS
+    ) -> None:
+        self._rule, bucket = rule, by_bucket("symbol", buckets)
+        self._recent = VersionedTable(spark, f"{location}/recent", _CLOSES_SCHEMA, ["symbol"], bucket)
         self._log = VersionedTable(
             spark, f"{location}/signals", f"{_CLOSES_SCHEMA}, {schemas.SIGNAL_FIELDS}", ["symbol", "ts"]
         )
@@ -45,13 +45,19 @@ class SignalLog:
         return once_per_batch(complete_bars(bars).select(*_CLOSE_COLUMNS), self._recent, self._extend)
 
     def _extend(self, arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
-        remembered = restrict_to(self._recent.read(base), arrived)
-        arrivals = SplitSeries(union_bars(remembered, arrived), ["symbol"], ["incoming", "seq"])
-        marked = arrivals.finish(arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts")))
+        buckets = self._recent.partitions_of(arrived)
+        arrivals = SplitSeries(union_bars(self._recent.read(base, buckets), arrived), ["symbol"], ["incoming", "seq"])
+        marked = arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts"))
         accepted = marked.where(F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
-        with materialized(self._log.spark, accepted) as closes:
-            append_once(self._log, crossover_signals(closes, self._rule, ["ts"]).where("incoming"), progress)
-            self._recent.replace(base, latest_rows(closes, self._rule.reach), progress=progress)
+        # Accepted bars arrive in the order of their times, so an uncut series is sorted for its signals already.
+        if arrivals.is_cut:
+            signals = crossover_signals(arrivals.finish(accepted), self._rule, ["ts"])
+        else:
+            signals = with_signals(accepted, arrivals.window, self._rule)
+        columns = [*_CLOSE_COLUMNS, *schemas.SIGNAL_COLUMNS, "incoming"]
+        with materialized(self._log.spark, signals.select(*columns)) as closes:
+            append_once(self._log, closes.where("incoming"), progress)
+            self._recent.overwrite(base, latest_rows(closes, self._rule.reach), progress, buckets)
 
 
 class CurrentSignals:
@@ -61,10 +67,12 @@ class CurrentSignals:
     cannot affect the latest signal, so the order of arrival does not matter.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rule: Crossover = DEFAULT_RULE) -> None:
-        self._rule = rule
-        self._recent = VersionedTable(spark, f"{location}/recent", _CLOSES_SCHEMA, ["symbol"])
-        self._signals = VersionedTable(spark, f"{location}/signals", schemas.LATEST_SIGNALS, ["symbol"])
+    def __init__(
+        self, spark: SparkSession, location: str, rule: Crossover = DEFAULT_RULE, buckets: int = BUCKETS
+    ) -> None:
+        self._rule, bucket = rule, by_bucket("symbol", buckets)
+        self._recent = VersionedTable(spark, f"{location}/recent", _CLOSES_SCHEMA, ["symbol"], bucket)
+        self._signals = VersionedTable(spark, f"{location}/signals", schemas.LATEST_SIGNALS, ["symbol"], bucket)
 
     def read(self) -> DataFrame:
         return self._signals.read()
@@ -72,11 +80,13 @@ class CurrentSignals:
     def follow(self, bars: DataFrame, symbols: DataFrame) -> DataStreamWriter:
         def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             arrived = restrict_to(arrived, symbols)
-            versions = restrict_to(self._recent.read(base), arrived).unionByName(arrived)
+            buckets = self._recent.partitions_of(arrived)
+            versions = self._recent.read(base, buckets).unionByName(arrived)
             recent = latest_rows(keep_last(versions, ["symbol", "ts"], ["seq"]), self._rule.reach + 1)
             with materialized(self._signals.spark, recent.drop("recency")) as closes:
-                self._signals.replace(self._signals.snapshot(), latest_signals(closes, self._rule))
-                self._recent.replace(base, closes, progress=progress)
+                signals = latest_signals(closes, self._rule)
+                self._signals.overwrite(self._signals.snapshot(), signals, partitions=buckets)
+                self._recent.overwrite(base, closes, progress, buckets)
 
         return once_per_batch(timed_bars(bars).select(*_CLOSE_COLUMNS), self._recent, refresh)
 
@@ -92,7 +102,8 @@ class ProvisionalSignals:
 
     def __init__(self, spark: SparkSession, location: str, rule: Crossover = DEFAULT_RULE) -> None:
         self._rule = rule
-        self._signals = VersionedTable(spark, location, self._SCHEMA, self._KEY)
+        self._signals = VersionedTable(spark, location, self._SCHEMA, self._KEY, F.unix_date("bar_date"))
+        self._history: tuple[int, DataFrame, Scratch] | None = None
 
     def read(self) -> DataFrame:
         return self._signals.read().drop("ts", "tick_id")
@@ -101,26 +112,33 @@ class ProvisionalSignals:
         """The store is never changed. It is read again whenever another job has updated it."""
         names = resolve_aliases(distinct_symbols(symbols), aliases)
 
-        @lru_cache(maxsize=1)
-        def history_at(version: int) -> DataFrame:
-            # A close counts for the days after its own, up to the one on which it leaves the look-back.
-            needed_until = F.lead("bar_date", self._rule.reach).over(by_day())
-            closes = daily_series(restrict_to(store.read(), symbols)).withColumn("needed_until", needed_until)
-            return materialize(closes.withColumnRenamed("bar_date", "close_date"))
-
         def refresh(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
             columns = [*self._KEY, "price", "ts", "tick_id"]
             newest = keep_last(arrived, ["feed_symbol", "bar_date"], ["ts", "tick_id"])
             newest = join_facts(newest, names, ["feed_symbol"]).select(*columns)
-            shown = self._signals.read(base).join(newest, self._KEY, "left_semi").select(*columns)
+            days = self._signals.partitions_of(arrived)
+            shown = self._signals.read(base, days).join(newest, self._KEY, "left_semi").select(*columns)
             latest = keep_last(shown.unionByName(newest), self._KEY, ["ts", "tick_id"])
-            history = history_at(store.snapshot().version)
+            history = self._daily_closes(store, symbols)
             with materialized(self._signals.spark, latest) as trades:
-                self._signals.replace(base, self._as_next_close(trades, history), progress=progress)
+                self._signals.replace(base, self._as_next_close(trades, history), trades, progress, days)
 
         dated = priced_ticks(ticks).withColumn("bar_date", F.col("ts").cast("date"))
         return once_per_batch(dated.select("feed_symbol", "bar_date", "price", "ts", "tick_id"), self._signals, refresh)
 
+    def _daily_closes(self, store: BarStore, symbols: DataFrame) -> DataFrame:
+        """The history as of the store's latest version. That of an earlier version is freed."""
+        snapshot = store.snapshot()
+        if self._history is None or self._history[0] != snapshot.version:
+            if self._history:
+                self._history[2].free()
+            # A close counts for the days after its own, up to the one on which it leaves the look-back.
+            needed_until = F.lead("bar_date", self._rule.reach).over(by_day())
+            closes = daily_series(restrict_to(store.read(snapshot), symbols)).withColumn("needed_until", needed_until)
+            scratch = Scratch(store.spark)
+            self._history = snapshot.version, scratch.table(closes.withColumnRenamed("bar_date", "close_date")), scratch
+        return self._history[1]
+
     def _as_next_close(self, trades: DataFrame, history: DataFrame) -> DataFrame:
         """Each trade with the signal that it would give as the close after the stored days before it."""
         earliest_day = trades.agg(F.min("bar_date")).first()[0]

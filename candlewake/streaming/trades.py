@@ -1,21 +1,24 @@
 """Streams that summarize single trades."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewake import schemas
-from candlewake.functions.times import period_start, time_literal, to_epoch_seconds
+from candlewake.functions.times import period_start, to_epoch_seconds
 from candlewake.operators.resample import as_partial_bars, merge_partial_bars, priced_ticks
 from candlewake.session import materialized
 from candlewake.sinks.versioned_table import Progress, Snapshot, VersionedTable
-from candlewake.streaming.micro_batches import append_once, once_per_batch
+from candlewake.streaming.micro_batches import BUCKETS, append_once, by_bucket, once_per_batch
+
+_PARTITION_SECONDS = 6 * 60 * 60
 
 
 class LiveBars:
-    """A table of bars built from trades that are read in the order of `received_at`.
+    """A table of bars built from trades as they arrive.
 
     A bar is visible from its first trade on and is rewritten as more arrive, so the last bars need no
     later trade to flush them. Whether a trade is too late depends on its own two times only, and not
@@ -34,7 +37,8 @@ class LiveBars:
     ) -> None:
         self._resolution = resolution
         self._max_delay = max_delay
-        self._bars = VersionedTable(spark, f"{location}/bars", self._SCHEMA, self._KEY)
+        self._bars = VersionedTable(spark, f"{location}/bars", self._SCHEMA, self._KEY, _by_time())
+        self._seen = _SeenTicks(spark, f"{location}/seen")
         self._late = VersionedTable(spark, f"{location}/late_ticks", schemas.TICKS, ["tick_id"])
 
     def read(self) -> DataFrame:
@@ -44,58 +48,45 @@ class LiveBars:
         """The trades that were left out because they arrived more than `max_delay` after they happened."""
         return self._late.read()
 
-    def follow(self, ticks: DataFrame, disorder: str = "1 hour") -> DataStreamWriter:
-        """`disorder` is how far the stream may stray from the order of `received_at`.
-
-        Ids are remembered for that long. A redelivery keeps its first `received_at`, so one that comes
-        later still is behind the watermark and is dropped all the same.
-        """
-        first_deliveries = (
-            priced_ticks(ticks)
-            .withColumn("arrival", F.timestamp_seconds(to_epoch_seconds("received_at")))
-            .withWatermark("arrival", disorder)
-            .dropDuplicates(["tick_id", "arrival"])
-        )
-        return once_per_batch(first_deliveries.drop("arrival"), self._bars, self._add_ticks)
+    def follow(self, ticks: DataFrame) -> DataStreamWriter:
+        """Every valid trade reaches the bars or the late ones, however long after the others its file lands."""
+        return self._seen.first_deliveries(priced_ticks(ticks), self._add_ticks)
 
-    def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: Progress) -> None:
+    def _add_ticks(self, ticks: DataFrame, progress: Progress) -> None:
         is_late = F.col("received_at") > F.col("ts") + F.lit(self._max_delay)
         append_once(self._late, ticks.where(is_late), progress)
-        arrived = as_partial_bars(ticks.where(~is_late), self._resolution)
-        begun = _stored_matches(self._bars.read(base), arrived, self._KEY)
-        self._bars.replace(base, merge_partial_bars(begun.unionByName(arrived)), begun, progress)
+        if not (base := self._bars.snapshot()).has_applied(progress):
+            arrived = as_partial_bars(ticks.where(~is_late), self._resolution)
+            periods = self._bars.partitions_of(arrived)
+            merged = merge_partial_bars(self._bars.read(base, periods).unionByName(arrived))
+            self._bars.overwrite(base, merged, progress, periods)
 
 
 class FeedSessions:
     """A table of each symbol's stretches of trading, which a pause of over `gap_minutes` breaks.
 
-    Every trade counts, however late, and a late one can join two sessions. Without a limit on lateness
-    no id can ever be forgotten, so the ids are kept in a table and not in the executors' memory.
+    Every trade counts, however late, and a late one can join two sessions.
     """
 
     _SCHEMA = "feed_symbol string, start_ts timestamp_ntz, end_ts timestamp_ntz, trades bigint"
 
-    def __init__(self, spark: SparkSession, location: str, gap_minutes: int = 30) -> None:
+    def __init__(self, spark: SparkSession, location: str, gap_minutes: int = 30, buckets: int = BUCKETS) -> None:
         self._gap_minutes = gap_minutes
-        self._sessions = VersionedTable(spark, f"{location}/sessions", self._SCHEMA, ["feed_symbol"])
-        self._seen = VersionedTable(spark, f"{location}/seen", "tick_id bigint, ts timestamp_ntz", ["tick_id"])
+        bucket = by_bucket("feed_symbol", buckets)
+        self._sessions = VersionedTable(spark, f"{location}/sessions", self._SCHEMA, ["feed_symbol"], bucket)
+        self._seen = _SeenTicks(spark, f"{location}/seen")
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
-        return once_per_batch(priced_ticks(ticks).select("tick_id", "feed_symbol", "ts"), self._seen, self._add_ticks)
-
-    def _add_ticks(self, ticks: DataFrame, base: Snapshot, progress: Progress) -> None:
-        repeats = _stored_matches(self._seen.read(base), ticks, ["tick_id"])
-        with materialized(self._seen.spark, ticks.distinct().join(repeats, "tick_id", "left_anti")) as fresh:
-            sessions = self._sessions.snapshot()
-            if not sessions.has_applied(progress):
-                touched = fresh.select("feed_symbol").distinct()
-                known = self._sessions.read(sessions).join(touched, "feed_symbol", "left_semi")
-                stretches = known.unionByName(self._slots(fresh))
-                self._sessions.replace(sessions, self._join_up(stretches), touched, progress)
-            self._seen.append(base, fresh, progress)
+        return self._seen.first_deliveries(priced_ticks(ticks).select("tick_id", "feed_symbol", "ts"), self._add_ticks)
+
+    def _add_ticks(self, ticks: DataFrame, progress: Progress) -> None:
+        if not (base := self._sessions.snapshot()).has_applied(progress):
+            buckets = self._sessions.partitions_of(ticks)
+            stretches = self._sessions.read(base, buckets).unionByName(self._slots(ticks))
+            self._sessions.overwrite(base, self._join_up(stretches), progress, buckets)
 
     def _slots(self, ticks: DataFrame) -> DataFrame:
         """A slot as long as the gap cannot hold a break, and leaves a symbol a few dozen rows a day."""
@@ -117,8 +108,27 @@ class FeedSessions:
         )
 
 
-def _stored_matches(stored: DataFrame, arrived: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows with a key that has just arrived. The bound on time spares the scan all older files."""
-    earliest = arrived.select(F.min("ts")).first()[0] or datetime.max
-    recent = stored.where(F.col("ts") >= time_literal(earliest))
-    return recent.join(arrived.select(*key).distinct(), key, "left_semi")
+class _SeenTicks:
+    """The ids of all trades so far, partitioned by the time of the trade, which a redelivery repeats.
+
+    A watermark would drop whatever lands behind it. Without one no id can be forgotten, so the ids are
+    kept in a table, of which a batch reads only the periods that it has trades in.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._ids = VersionedTable(spark, location, "tick_id bigint, ts timestamp_ntz", ["tick_id"], _by_time())
+
+    def first_deliveries(self, ticks: DataFrame, handle: Callable[[DataFrame, Progress], None]) -> DataStreamWriter:
+        """A writer that calls `handle` with each batch's new trades. After a stop it may do so again."""
+
+        def apply(arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
+            known = self._ids.read(base, self._ids.partitions_of(arrived))
+            with materialized(self._ids.spark, arrived.distinct().join(known, "tick_id", "left_anti")) as fresh:
+                handle(fresh, progress)
+                self._ids.append(base, fresh, progress)
+
+        return once_per_batch(ticks, self._ids, apply)
+
+
+def _by_time() -> Column:
+    return F.floor(to_epoch_seconds("ts") / _PARTITION_SECONDS)

@@ -1,5 +1,6 @@
 import json
 import math
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from candlewake import schemas
 from candlewake.jobs.maintenance import REJECT_SCHEMA, migrate_csv_store, summarize_symbols
-from candlewake.jobs.update import NO_TIME_HEADER, update_csv_store
+from candlewake.jobs.update import NO_TIME_HEADER, UNWRITABLE_TIME, update_csv_store
+from candlewake.sinks import csv_store
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.csv_store import write_csv_series
 from candlewake.sinks.documents import read_summaries, restore_files, write_summaries
 from candlewake.sinks.versioned_table import VersionedTable
 from candlewake.sources.csv_files import CsvScan
+from candlewake.sources.csv_lines import CsvFolder
 from tests.builders import AWKWARD_SYMBOLS, bars, candles, day, frame, payloads, rows_of, series, watchlist
 
 # A deliberately dirty file, made up for the test.
@@ -66,10 +69,10 @@ def test_symbols_and_values_survive_an_export(spark, tmp_path):
     write_csv_series(frame(spark, schemas.BARS, rows), str(folder))
     read_back = rows_of(CsvScan(spark, str(folder)).rows(), *schemas.BAR_COLUMNS)
     assert read_back == [(symbol, day(1), *values[:4], None) for symbol in sorted(AWKWARD_SYMBOLS)]
-    assert (folder / "EX:PAIR.csv").is_file() and (folder / "0700.csv").is_file()
+    assert all((folder / f"{symbol}.csv").is_file() for symbol in ("EX:PAIR", "0700", "ÅLAND"))
 
 
-def test_a_long_series_is_written_in_parts_and_can_shrink_again(spark, tmp_path):
+def test_a_long_series_is_one_file_and_can_shrink_again(spark, tmp_path):
     def stored_closes():
         return [c for _, c in rows_of(CsvScan(spark, str(tmp_path), watchlist(spark, "A:B")).rows(), "row_no", "c")]
 
@@ -77,7 +80,7 @@ def test_a_long_series_is_written_in_parts_and_can_shrink_again(spark, tmp_path)
     other = (tmp_path / "OTHER.csv").stat()
     entries = [("A:B", None, -1.0), *[("A:B", n, float(n)) for n in range(700, 0, -1)]]
     write_csv_series(bars(spark, entries), str(tmp_path))
-    assert len(list((tmp_path / "A:B.csv").iterdir())) > 3
+    assert sorted(contents(tmp_path)) == ["A:B.csv", "OTHER.csv"]
     assert stored_closes() == [*map(float, range(1, 701)), -1.0]
 
     write_csv_series(bars(spark, [("A:B", 1, 7.0)]), str(tmp_path))
@@ -123,13 +126,45 @@ def test_an_existing_file_with_a_name_beyond_ascii_is_updated_in_place(spark, tm
     assert rows_of(CsvScan(spark, str(tmp_path)).rows(), "symbol", "c") == [("ÅLAND", 1.0), ("ÅLAND", 2.0)]
 
 
-def test_update_finishes_a_swap_that_an_earlier_run_left_halfway(spark, tmp_path):
-    waiting = tmp_path / "_pending/A.csv"
-    waiting.mkdir(parents=True)
-    for number in (1, 2):
-        (waiting / f"part-00000{number}.csv").write_text(f"time,c\n2024-01-0{number},{number}\n")
-    update_csv_store(spark, str(tmp_path), watchlist(spark, "A"), payloads(spark, [("A", candles((3, 3.0)))]))
-    assert rows_of(CsvScan(spark, str(tmp_path)).rows(), "c") == [(1.0,), (2.0,), (3.0,)]
+def test_a_stop_at_any_step_leaves_the_old_series_or_the_new(spark, tmp_path, monkeypatch):
+    write_csv_series(series(spark, A=[1.0] * 400), str(tmp_path))
+    old, seen, copy = contents(tmp_path)["A.csv"], [], shutil.copyfileobj
+
+    def publish_here_and_watch(staged, publish):
+        for _ in range(2):
+            publish(iter(staged.toArrow().to_pylist()))
+            seen.append((tmp_path / "A.csv").read_bytes())
+
+    monkeypatch.setattr(csv_store, "run_for_effect", publish_here_and_watch)
+    monkeypatch.setattr(
+        shutil, "copyfileobj", lambda *files: copy(*files) or seen.append((tmp_path / "A.csv").read_bytes())
+    )
+    write_csv_series(series(spark, A=[2.0] * 700), str(tmp_path))
+    new = contents(tmp_path)["A.csv"]
+    assert new.count(b"\n") == 701 and seen.count(old) > 3 and set(seen) == {old, new}
+
+
+def test_files_that_spark_hides_are_read_and_updated_in_place(spark, tmp_path):
+    for name in ("_H.csv", ".D.csv", "EX:A.csv"):
+        (tmp_path / name).write_text("time,c\r\n2024-01-01,1\r\n", newline="")
+    update_csv_store(spark, str(tmp_path), watchlist(spark, "_H"), payloads(spark, [("_H", candles((2, 2.0)))]))
+    assert sorted(contents(tmp_path)) == [".D.csv", "EX:A.csv", "_H.csv"]
+    read_back = rows_of(CsvScan(spark, str(tmp_path)).rows(), "symbol", "c")
+    assert read_back == [(".D", 1.0), ("EX:A", 1.0), ("_H", 1.0), ("_H", 2.0)]
+
+
+def test_one_symbols_lines_open_one_file(spark, tmp_path, configure):
+    write_csv_series(bars(spark, [(symbol, 1, 1.0) for symbol in AWKWARD_SYMBOLS]), str(tmp_path))
+    configure("spark.sql.files.openCostInBytes", "128m")
+    folder = CsvFolder(spark, str(tmp_path))
+    opened = [folder.lines(symbols).rdd.getNumPartitions() for symbols in (AWKWARD_SYMBOLS, ["Q'T"], ["ABSENT"])]
+    assert opened == [len(AWKWARD_SYMBOLS), 1, 0]
+
+
+def test_a_time_that_csv_cannot_hold_fails_its_symbol(spark, tmp_path):
+    in_milliseconds = candles((1, 1.0)).replace("1704067200", "1704067200000")
+    report = update_csv_store(spark, str(tmp_path), watchlist(spark, "A"), payloads(spark, [("A", in_milliseconds)]))
+    assert rows_of(report) == [("A", False, UNWRITABLE_TIME)]
 
 
 def test_migration_accounts_for_every_line_and_can_be_repeated(spark, tmp_path):

@@ -17,6 +17,11 @@ from tests.test_signals import exact_signals
 FAULTS = [("WALK", 5, 999.0), ("WALK", None, 1.0), ("WALK", 5.5, 0.0), ("WALK", 6.5, math.nan), ("NONE", 1, None)]
 
 
+@pytest.fixture(autouse=True)
+def several_batches_for_each_segment(configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+
+
 def with_faults(spark, closes):
     """The series, after a superseded bar and some unusable ones."""
     entries = [(symbol, number, c) for symbol, values in closes.items() for number, c in enumerate(values, 1)]

@@ -1,12 +1,14 @@
 """The streams under awkward deliveries, restarts and replayed batches."""
 
+import os
+
 import pytest
 
 from candlewake import schemas
 from candlewake.operators.signals import Crossover, crossover_signals
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.quarantine import Quarantine
-from candlewake.streaming.ingest import load_csv_prices, update_store
+from candlewake.streaming.ingest import PriceLog, update_store
 from candlewake.streaming.micro_batches import drain, read_landed
 from candlewake.streaming.signals import CurrentSignals, ProvisionalSignals, SignalLog
 from candlewake.streaming.trades import FeedSessions, LiveBars
@@ -46,13 +48,28 @@ def test_an_old_payload_that_arrives_late_does_not_undo_a_newer(spark, tmp_path,
     assert rows_of(quarantine.read(), "payload_id", "reason") == [(8, "not_json")]
 
 
-def test_each_csv_file_is_loaded_once(spark, tmp_path):
-    folder, table = tmp_path / "raw", str(tmp_path / "prices")
+def test_each_csv_file_is_loaded_once_however_old_it_looks(spark, tmp_path):
+    folder, log = tmp_path / "raw", PriceLog(spark, str(tmp_path / "prices"))
     (folder / "old").mkdir(parents=True)
-    for name in ("EX:A.csv", "old/B.csv", "007.csv"):
+    for name, modified in (("EX:A.csv", 2e9), ("old/B.csv", 2e9), ("007.csv", 1e9)):
         (folder / name).write_text("time,o\n2024-01-01,1\n2024-01-01,1\n2024-01-02T00:00:00,2\n")
-        drain(load_csv_prices(spark, str(folder), table), str(tmp_path / "checkpoint"))
-    assert rows_of(spark.read.parquet(table), "symbol", "o") == [("007", 1.0)] * 2 + [("EX:A", 1.0)] * 2
+        os.utime(folder / name, (modified, modified))
+        drain(log.follow(str(folder)), str(tmp_path / "checkpoint"))
+    assert rows_of(log.read(), "symbol", "o") == [("007", 1.0)] * 2 + [("EX:A", 1.0)] * 2
+
+
+def test_an_old_looking_file_is_read_and_touches_only_its_own_bucket(spark, tmp_path, deliver):
+    log, landing = SignalLog(spark, str(tmp_path / "log")), tmp_path / "landing"
+    deliver(series(spark, **{f"S{number}": [1.0] for number in range(60)}), log.follow)
+    earlier_files = set(landing.glob("*.parquet"))
+    bars(spark, [("S1", 2, 2.0)]).write.mode("append").parquet(str(landing))
+    for path in set(landing.glob("*.parquet")) - earlier_files:
+        os.utime(path, (1e9, 1e9))
+    drain(log.follow(read_landed(spark, str(landing), schemas.BARS)), str(tmp_path / "checkpoint"))
+
+    assert log.read().count() == 61
+    first, second = (len(list(write.glob("part=*"))) for write in sorted((tmp_path / "log/recent/data").iterdir()))
+    assert first > 10 and second == 1
 
 
 def test_logged_signals_equal_a_batch_over_the_accepted_bars(spark, tmp_path, deliver):
@@ -111,6 +128,13 @@ def test_live_bars_ignore_redeliveries_and_set_late_trades_aside(spark, tmp_path
     assert rows_of(live.late_ticks(), "tick_id") == [(4,)]
 
 
+def test_a_punctual_trade_counts_even_if_its_file_lands_days_later(spark, tmp_path, deliver):
+    live = LiveBars(spark, str(tmp_path / "live"))
+    for trade in [(1, "A", 9000, 1.0, 9000), (2, "A", 9001, 1.0, 9001), (3, "A", 5, 2.0, 5)]:
+        deliver(ticks(spark, [trade]), live.follow)
+    assert rows_of(live.read(), "ts") == [(minute(5),), (minute(9000),), (minute(9001),)]
+
+
 def test_a_late_trade_joins_two_sessions(spark, tmp_path, deliver):
     sessions = FeedSessions(spark, str(tmp_path / "sessions"))
     early = [(1, "A", 0, 1.0, 0), (2, "A", 60, 1.0, 60), (3, "A", 90.01, 1.0, 91), (4, "B", 5, 1.0, 5)]

@@ -3,12 +3,15 @@ import json
 import pytest
 
 from candlewake import schemas
+from candlewake.analytics.store_health import audit_store
+from candlewake.jobs.backfill import backfill_store
 from candlewake.jobs.backlog import UpdateBacklog
 from candlewake.jobs.maintenance import compact_store
 from candlewake.jobs.update import CONFLICT, prepare_update, run_update, update_from_ticks
 from candlewake.plans.sql import expected_results
 from candlewake.plans.update import update_concurrent_writers
 from candlewake.sinks.bar_store import BarStore
+from candlewake.sources.history import HistoryRange
 from tests.builders import bars, candles, day, frame, payloads, rows_of, ticks, watchlist
 from tests.comparison import run_sql
 
@@ -79,6 +82,51 @@ def test_an_overtaken_run_is_refused_only_the_series_that_changed(spark, new_sto
     assert closes(store) == [("A", 1, 1.0), ("A", 3, 3.0), ("B", 1, 1.0), ("B", 2, 2.0)]
 
 
+def test_many_commits_and_a_compaction_do_not_count_as_a_change(spark, new_store):
+    store, symbols = new_store([("A", 1, 1.0), ("B", 1, 1.0), ("C", 1, 1.0)]), watchlist(spark, "A", "B", "C")
+    slow = prepare_update(store, symbols, payloads(spark, [(symbol, candles((2, 2.0))) for symbol in "BC"]))
+    for number in range(2, 11):
+        store.append(store.snapshot(), bars(spark, [("A", number, 1.0)]))
+    prepare_update(store, symbols, payloads(spark, [("C", candles((1, 7.0)))])).commit()
+    compact_store(store)
+    assert rows_of(slow.commit(), "symbol", "kept", "error") == [("A", 10, None), ("B", 2, None), ("C", None, CONFLICT)]
+
+
+def test_daily_runs_leave_older_months_untouched_and_no_dead_rows(spark, new_store):
+    store = new_store([(symbol, number, 1.0) for number in range(1, 71) for symbol in "AB"] + [("B", 1, 2.0)])
+    older_files = set(store.read(partitions={"202401", "202402"}).inputFiles())
+    for number in range(71, 74):
+        prepare_update(store, watchlist(spark, "A"), payloads(spark, [("A", candles((number, 2.0)))], number)).commit()
+    files = store.read().inputFiles()
+    assert older_files and older_files < set(files)
+    assert spark.read.parquet(*files).count() == store.read().count() == 141 + 3
+
+
+def test_bars_that_come_in_order_are_never_late_and_keep_a_unique_seq(spark, tmp_path):
+    store, symbols = BarStore(spark, str(tmp_path)), watchlist(spark, "A", "B")
+    headers = [[name] for name in ("Date", "Open", "High", "Low", "Close", "Volume")]
+    cells = [[str(day(number).date()), *"11111"] for number in range(1, 40)]
+    downloads = frame(spark, schemas.HISTORY_FRAMES, [(1, "A", headers, cells), (2, "B", headers, cells)])
+    backfill_store(store, symbols, downloads, HistoryRange(as_of=day(40)))
+    landed = payloads(
+        spark, [(symbol, candles((number, 2.0), (number + 1, 2.0))) for number in (39, 41) for symbol in "AB"]
+    )
+    prepare_update(store, symbols, landed).commit()
+    update_from_ticks(
+        store, symbols, frame(spark, schemas.ALIASES, []), ticks(spark, [(1, "A", 50 * 1440, 3.0, 0)]), day(60)
+    )
+
+    assert rows_of(audit_store(store.read()), "symbol", "row_count", "late") == [("A", 43, 0), ("B", 42, 0)]
+    assert store.read().select("seq").distinct().count() == 85
+
+
+def test_past_the_mark_takes_neither_revisions_nor_the_future(spark, new_store):
+    store = new_store([("A", 1, 1.0), ("A", 3, 1.0)])
+    landed = payloads(spark, [("A", candles(*[(number, 9.0) for number in range(2, 7)]))])
+    prepare_update(store, watchlist(spark, "A"), landed).past_the_mark(day(5)).commit()
+    assert closes(store) == [("A", 1, 1.0), ("A", 3, 1.0), ("A", 4, 9.0), ("A", 5, 9.0)]
+
+
 def test_overlapping_runs_end_where_a_single_run_would(spark, small_tables):
     reports = update_concurrent_writers(spark, small_tables).toArrow().to_pylist()
     refused = {row["symbol"] for row in reports if row["error"] == CONFLICT}
@@ -111,7 +159,7 @@ def test_a_backlog_that_dies_before_its_commit_equals_the_runs_one_by_one(spark,
     backlog = UpdateBacklog(store, str(tmp_path / "reports"))
     backlog.catch_up(symbols, landed, max_runs=1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store, "replace", lambda *args, **kwargs: 1 / 0)
+        patch.setattr(store, "overwrite", lambda *args, **kwargs: 1 / 0)
         backlog.catch_up(symbols, landed, max_runs=1)
     assert rows_of(backlog.reports()) == expected[:2]
 

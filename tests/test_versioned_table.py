@@ -12,7 +12,7 @@ SCHEMA = "name string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "a table"), SCHEMA, ["name"], max_folders=3)
+    table = VersionedTable(spark, str(tmp_path / "a table"), SCHEMA, ["name"], partition=F.length("name"))
     table.overwrite(table.snapshot(), frame(spark, SCHEMA, [("a", 1), ("a", 1), ("b", 2), ("c", 3)]))
     return table
 
@@ -26,10 +26,9 @@ def test_an_absent_table_is_empty_and_typed(spark, tmp_path):
 def test_replacing_keys_leaves_other_files_and_earlier_readers_alone(spark, table, tmp_path):
     earlier, base = table.read(), table.snapshot()
     files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
-    later = table.replace(base, frame(spark, SCHEMA, [("a", 9)]), frame(spark, "name string", [("a",), ("b",)]))
+    table.replace(base, frame(spark, SCHEMA, [("a", 9)]), frame(spark, "name string", [("a",), ("b",)]))
     assert rows_of(table.read()) == [("a", 9), ("c", 3)]
     assert rows_of(earlier) == [("a", 1), ("a", 1), ("b", 2), ("c", 3)]
-    assert rows_of(table.keys_changed(base, later)) == [("a",), ("b",)]
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
@@ -37,7 +36,7 @@ def test_folders_do_not_pile_up(spark, table):
     for value in range(10, 14):
         table.replace(table.snapshot(), frame(spark, SCHEMA, [("b", value)]), progress={"job": value})
         snapshot = table.append(table.snapshot(), frame(spark, SCHEMA, [("b", -value)]))
-        assert len(snapshot.row_folders) <= 3
+        assert len(snapshot.folders) == 2
     assert rows_of(table.read()) == [("a", 1), ("a", 1), ("b", -13), ("b", 13), ("c", 3)]
     assert table.snapshot().has_applied({"job": 13})
     assert not table.snapshot().has_applied({"job": 14})
@@ -74,15 +73,14 @@ def test_adopted_files_are_read_in_place_and_never_called_obsolete(spark, tmp_pa
     table.overwrite(replaced, table.read())
     assert rows_of(table.read()) == [("a", 9), ("b", 2)]
     assert rows_of(spark.read.parquet(str(tmp_path / "existing"))) == [("a", 1), ("b", 2)]
-    obsolete = {folder.rpartition("/")[2] for folder in table.obsolete_folders()}
-    assert obsolete == {replaced.row_folders[1], *replaced.key_folders}
+    assert table.obsolete_folders() == [f"file:{tmp_path}/table/{folder}" for folder in replaced.folders]
 
 
-def test_small_commits_leave_a_large_folder_alone(spark, table):
+def test_small_commits_leave_a_large_partition_alone(spark, table):
     large = spark.range(100_000).select(F.col("id").cast("string").alias("name"), F.lit(0).alias("value"))
-    (large_folder,) = table.overwrite(table.snapshot(), large).row_folders
+    large_folders = table.overwrite(table.snapshot(), large).folders_of({"5"})
     for value in range(1, 6):
         snapshot = table.replace(table.snapshot(), frame(spark, SCHEMA, [("0", value), (str(value), value)]))
-    assert snapshot.row_folders[0] == large_folder
-    assert table.read().count() == 100_000
+    assert snapshot.folders_of({"5"}) == large_folders
+    assert table.read().count() == 100_000 and table.read(partitions={"1"}).count() == 10
     assert rows_of(table.read().where("value > 0")) == [("0", 5), *[(str(value), value) for value in range(1, 6)]]

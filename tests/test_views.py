@@ -5,6 +5,9 @@ import pytest
 from candlewake.jobs import views
 from candlewake.operators.signals import Crossover, crossover_signals
 from candlewake.sinks.csv_store import write_csv_series
+from candlewake.sources.csv_files import read_all_prices
+from candlewake.streaming.ingest import PriceLog
+from candlewake.streaming.micro_batches import drain
 from tests.builders import AWKWARD_SYMBOLS, about, bars, day, random_walk, rows_of
 
 
@@ -12,8 +15,8 @@ from tests.builders import AWKWARD_SYMBOLS, about, bars, day, random_walk, rows_
 def define_views(spark, tmp_path):
     namespace = f"views_{uuid.uuid4().hex}"
 
-    def define():
-        views.define_raw_prices(spark, str(tmp_path / "warehouse"), namespace, str(tmp_path))
+    def define(symbols=None):
+        views.define_raw_prices(spark, str(tmp_path / "warehouse"), namespace, str(tmp_path), symbols=symbols)
         views.define_prices(spark, namespace)
         views.define_price_signals(spark, namespace)
         return namespace
@@ -59,6 +62,59 @@ def test_asking_for_one_symbols_prices_opens_one_file(spark, tmp_path, define_vi
     assert closes.where("symbol = 'EX:7'").rdd.getNumPartitions() == 1
 
 
+def test_one_symbols_signals_open_no_other_file(spark, tmp_path, define_views):
+    long_series = [(symbol, number, 1.0) for symbol in ("LONG", "LONGER") for number in range(400)]
+    write_csv_series(bars(spark, [*long_series, ("A", 1, 1.0), ("B", 1, 1.0)]), str(tmp_path / "data/raw"))
+
+    def count_without(signals, *symbols):
+        # Spark has listed these files, so it would fail if it tried to open one.
+        for symbol in symbols:
+            (tmp_path / f"data/raw/{symbol}.csv").unlink()
+        return len(rows_of(signals))
+
+    assert count_without(spark.table(f"{define_views()}.price_signals").where("symbol = 'A'"), "B") == 1
+    assert count_without(spark.table(f"{define_views(['LONG'])}.price_signals"), "A", "LONGER") == 400
+
+
+@pytest.mark.parametrize("padding", [0, 20_000], ids=["small_files", "large_files"])
+def test_all_positional_readers_agree_on_what_a_line_is(spark, tmp_path, define_views, configure, padding):
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    folder = tmp_path / "data/raw"
+    (folder / "SUB.csv").mkdir(parents=True)
+    # Deliberately dirty files, made up for the test.
+    texts = {
+        "BLANK.csv": "\n2024-01-01,1\n",
+        "BARE.csv": "2024-01-01,9\r\n2024-01-01,2\r\n",
+        "RETURN.csv": "time\n2024-01-01,3,\r2024-01-02,9\n",
+        "SUB.csv/part-1.csv": "time\n2024-01-01,4\n",
+    }
+    for name, text in texts.items():
+        (folder / name).write_text(text + "\n" * padding, newline="")
+    expected = [(None, 4.0), ("BARE", 2.0), ("BLANK", 1.0), ("RETURN", 3.0)]
+
+    namespace, log = define_views(), PriceLog(spark, str(tmp_path / "log"))
+    for view in ("raw_prices", "prices", "price_signals"):
+        assert rows_of(spark.table(f"{namespace}.{view}"), "symbol", "o") == expected
+    assert rows_of(read_all_prices(spark, str(folder)), "symbol", "o") == expected
+    drain(log.follow(str(folder)), str(tmp_path / "checkpoint"))
+    assert rows_of(log.read(), "symbol", "o") == expected[1:]
+
+
+def test_absurd_closes_are_averaged_and_leave_no_trace(spark, tmp_path, define_views):
+    closes = [2e18, 4.0, 1e300, *[100.1] * 60]
+    write_csv_series(bars(spark, [("A", number, c) for number, c in enumerate(closes, 1)]), str(tmp_path / "data/raw"))
+    rows = rows_of(spark.table(f"{define_views()}.price_signals"), "ts", "sma_l", "buy_signal", "sell_signal")
+    assert [row[1] for row in rows[:3]] == pytest.approx([2e18, 1e18, 1e300 / 3])
+    assert [row[1:] for row in rows[-8:]] == [(pytest.approx(100.1), False, False)] * 8
+
+
+def test_views_refuse_a_store_with_a_series_that_they_cannot_see(tmp_path, define_views):
+    (tmp_path / "data/raw").mkdir(parents=True)
+    (tmp_path / "data/raw/_HID.csv").write_text("time\n2024-01-01\n")
+    with pytest.raises(RuntimeError, match="_HID.csv"):
+        define_views()
+
+
 def test_a_table_that_owns_its_data_is_never_redefined(spark, define_views):
     table = f"{define_views()}.price_files"
     spark.sql(f"DROP TABLE {table}")
