@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from candlewake.files import SharedPath
 from candlewake.jobs import backfill, maintenance, publish, update, views
+from candlewake.operators.incremental import plan_fetch_requests
 from candlewake.operators.signals import DEFAULT_RULE, Crossover
 from candlewake.plans.registry import all_plans
 from candlewake.session import build_session
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.csv_store import write_csv_series
+from candlewake.sinks.documents import write_summaries
 from candlewake.sinks.reports import deliver_report
 from candlewake.sinks.signal_table import SignalTable
+from candlewake.sources.csv_files import read_series
 from candlewake.sources.history import HistoryRange
 from candlewake.sources.tables import MarketTables
 
@@ -34,6 +37,12 @@ _OPTIONS = {
     "--namespace": {"default": "market"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it has a zone; default now"},
     "--period": {"default": HistoryRange.period, "help": "how far back to load, such as 2y, 6mo or 30d"},
+    "--start": {"type": datetime.fromisoformat, "help": "load from this time on, in place of a period"},
+    "--end": {"type": datetime.fromisoformat, "help": "load up to but not including this time, in place of a period"},
+    "--resolution": {"default": "D", "help": "of the bars to request: D, W, M or a number of minutes"},
+    "--past-the-mark": {"action": "store_true", "help": "take only bars after each symbol's last stored time"},
+    "--table": {"default": "signals", "help": "name of the signal table"},
+    "--folder": {"help": "folder for the SYMBOL_summary.json files; by default the store's own"},
     "--short": {"type": int, "default": DEFAULT_RULE.short},
     "--long": {"type": int, "default": DEFAULT_RULE.long},
     "--lookback": {"type": int, "default": publish.DEFAULT_LOOKBACK},
@@ -63,11 +72,14 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             sub.add_argument(option, **_OPTIONS[option])
 
-    per_symbol = "--data --symbols --store --csv --report"
-    command(_backfill, f"{per_symbol} --as-of --period")
-    command(_update, per_symbol)
-    command(_publish, f"{per_symbol} --warehouse --namespace --as-of --short --long --lookback --skip-published")
-    command(_views, "--store --prefix --warehouse --namespace --short --long")
+    tracked = "--data --symbols --store --csv"
+    command(_backfill, f"{tracked} --report --as-of --period --start --end")
+    command(_requests, f"{tracked} --as-of --resolution --output")
+    command(_update, f"{tracked} --report --past-the-mark --as-of")
+    rule = "--short --long"
+    command(_publish, f"{tracked} --report --warehouse --namespace --table --as-of {rule} --lookback --skip-published")
+    command(_summaries, f"{tracked} --folder")
+    command(_views, f"--store --prefix --symbols --warehouse --namespace {rule}")
     command(_migrate, "--csv-folder --store --rejects --report")
     command(_export, "--store --csv-folder")
     command(_compact, "--store")
@@ -78,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the tracked symbols' series with their history downloads."""
     inputs = _symbols(spark, args), MarketTables(spark, args.data).history_frames
-    period = HistoryRange(as_of=_run_time(args), period=args.period)
+    period = HistoryRange(_run_time(args), args.start, args.end, args.period)
     if args.csv:
         report = backfill.backfill_csv_store(args.store, *inputs, period)
     else:
@@ -86,18 +98,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     deliver_report(report, args.report, backfill.backfill_failed())
 
 
+def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Plan each tracked symbol's next feed request from what the store holds."""
+    inputs = _symbols(spark, args), MarketTables(spark, args.data).aliases, _stored_bars(spark, args)
+    _hand_over(plan_fetch_requests(*inputs, _run_time(args), args.resolution), args.output)
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the landed feed responses into the store."""
-    inputs = _symbols(spark, args), MarketTables(spark, args.data).payloads
+    inputs = spark, args.store, _symbols(spark, args), MarketTables(spark, args.data).payloads
+    mark_time = _run_time(args) if args.past_the_mark else None
     if args.csv:
-        deliver_report(update.update_csv_store(spark, args.store, *inputs), args.report, F.col("error").isNotNull())
+        deliver_report(update.update_csv_store(*inputs, mark_time), args.report, F.col("error").isNotNull())
     else:
-        update.run_update(spark, args.store, *inputs, args.report)
+        update.run_update(*inputs, args.report, mark_time)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append each tracked symbol's latest signal to the signal table."""
-    table, rule = SignalTable(spark, args.warehouse, args.namespace), Crossover(args.short, args.long)
+    table, rule = SignalTable(spark, args.warehouse, args.namespace, args.table), Crossover(args.short, args.long)
     publisher = publish.Publisher(table, _symbols(spark, args), rule, args.lookback, args.skip_published)
     if args.csv:
         report = publisher.publish_latest_from_csv(args.store, _run_time(args))
@@ -106,9 +125,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     deliver_report(report, args.report, publish.publish_failed())
 
 
+def _summaries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one JSON summary for each tracked symbol of the store."""
+    summaries = maintenance.summarize_symbols(_symbols(spark, args), _stored_bars(spark, args))
+    write_summaries(summaries, args.folder or args.store)
+
+
 def _views(spark: SparkSession, args: argparse.Namespace) -> None:
     """Define the SQL views over a CSV store in the session's catalog."""
-    views.define_raw_prices(spark, args.warehouse, args.namespace, args.store, args.prefix)
+    symbols = None if args.symbols is None else args.symbols.split(",")
+    views.define_raw_prices(spark, args.warehouse, args.namespace, args.store, args.prefix, symbols)
     views.define_prices(spark, args.namespace)
     views.define_price_signals(spark, args.namespace, args.short, args.long)
 
@@ -133,13 +159,22 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made plans on a folder of tables."""
-    result = all_plans()[args.plan](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _hand_over(all_plans()[args.plan](spark, args.data), args.output)
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
+def _stored_bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.csv:
+        return read_series(spark, args.store, _symbols(spark, args)).withColumnRenamed("row_no", "seq")
+    return BarStore(spark, args.store).read()
+
+
 def _symbols(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.symbols is None:
         return MarketTables(spark, args.data).watchlist

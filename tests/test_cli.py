@@ -3,10 +3,12 @@ import uuid
 
 import pytest
 
+from candlewake import schemas
 from candlewake.cli import main
 from candlewake.plans.sql import expected_results
 from candlewake.sinks.bar_store import BarStore
-from tests.builders import bars, rows_of
+from candlewake.sinks.csv_store import write_csv_series
+from tests.builders import bars, candles, day, frame, payloads, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -45,6 +47,42 @@ def test_bars_survive_compaction_export_views_and_migration(spark, tmp_path, cap
     assert rows_of(BarStore(spark, second).bars(), "symbol", "c") == expected
 
 
+@pytest.mark.parametrize("kind", [[], ["--csv"]], ids=["bar_store", "csv_store"])
+def test_requests_updates_and_summaries_start_from_a_real_store(spark, tmp_path, kind):
+    store, stored = str(tmp_path / "store"), bars(spark, [("COIN", 1, 1.0), ("COIN", 2, 2.0)])
+    if kind:
+        write_csv_series(stored, store)
+    else:
+        BarStore.create(spark, store, stored)
+    frame(spark, schemas.ALIASES, [("COIN", "EX:COIN")]).write.parquet(str(tmp_path / "symbol_aliases.parquet"))
+    landed = payloads(spark, [("COIN", candles((0, 9.0), (3, 3.0), (9, 9.0)))])
+    landed.write.parquet(str(tmp_path / "candle_payloads.parquet"))
+    shared, as_of = ["--data", str(tmp_path), "--store", store, "--symbols", "COIN", *kind], ["--as-of", "2024-01-05"]
+
+    main(["requests", *shared, *as_of, "--resolution", "60", "--output", str(tmp_path / "requests")], spark)
+    requests = spark.read.parquet(str(tmp_path / "requests"))
+    assert rows_of(requests) == [("COIN", "EX:COIN", "crypto", "60", day(2), 1704153601, 1704412800)]
+    main(["update", *shared, *as_of, "--past-the-mark", "--report", str(tmp_path / "report")], spark)
+    main(["summaries", *shared], spark)
+    summary = json.loads((tmp_path / "store/COIN_summary.json").read_text())
+    assert (summary["bar_count"], summary["last_close"]) == (3, 3.0)
+
+
+def test_an_explicit_range_is_backfilled_and_published_to_a_named_table(spark, small_tables, tmp_path):
+    shared, namespace = ["--data", small_tables, "--store", str(tmp_path / "store")], f"cli_{uuid.uuid4().hex}"
+    main(
+        ["backfill", *shared, "--start", "2024-01-02", "--end", "2024-01-04", "--report", str(tmp_path / "first")],
+        spark,
+    )
+    assert {ts.date() for (ts,) in rows_of(BarStore(spark, str(tmp_path / "store")).read(), "ts")} == {
+        day(2).date(),
+        day(3).date(),
+    }
+    table = ["--warehouse", str(tmp_path), "--namespace", namespace, "--table", "fast"]
+    main(["publish", *shared, *table, "--report", str(tmp_path / "second")], spark)
+    assert not spark.table(f"{namespace}.fast").isEmpty()
+
+
 def test_a_plan_can_be_run_by_name(spark, small_tables, tmp_path):
     main(["run", "price_jumps", "--data", small_tables, "--output", str(tmp_path / "jumps")], spark)
     written = spark.read.parquet(str(tmp_path / "jumps")).toArrow()
