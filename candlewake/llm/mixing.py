@@ -23,6 +23,8 @@ from candlewake.session import Scratch, materialize
 
 # A prime above any number of blocks. Multiplying by it therefore permutes them.
 _PRIME = 2**61 - 1
+# So many documents, next in a source's order, are tried for the gap that is left under its target.
+_GAP_FILLERS = 64
 
 # Takes one row for each `source`, with its `source_size`, and adds a `weight`.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -148,27 +150,47 @@ def _in_random_order(sizes: DataFrame, ranges: int, seed: int, scratch: Scratch)
 def _draws(documents: DataFrame, block_docs: int, scratch: Scratch) -> DataFrame:
     """One row for each time that a document is taken. `turn` numbers a source's draws without gaps.
 
-    After its whole epochs, a source gives the documents that still fit under its target. The one other
-    document that best closes the gap, if any does, comes last.
+    After its whole epochs, a source gives documents for as long as they fit under its target, and then a few
+    that close the gap.
     """
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.col("target") - epochs * F.col("source_size")
-    marked = documents.where("target > 0").withColumns({"epochs": epochs, "rest": rest, "fits": F.col("reached") <= rest})
+    fits = (F.col("reached") <= rest) & (rest > 0)
+    marked = documents.withColumns({"epochs": epochs, "rest": rest, "fits": fits})
+    marked = marked.join(scratch.join_side(_gap_fillers(marked, scratch)), "row", "left")
 
-    gap = F.max("rest") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))
-    gaps = scratch.join_side(marked.groupBy("source_id").agg(gap.alias("gap"), F.count_if("fits").alias("last_rank")))
-    miss = F.abs(F.col("gap") - F.col("size"))
-    helpful = join_facts(marked.where("NOT fits"), gaps, ["source_id"]).where(miss < F.col("gap"))
-    best = helpful.groupBy("source_id").agg(F.min_by(F.struct("row", "last_rank"), F.struct(miss, "rank")).alias("best"))
-    marked = marked.join(scratch.join_side(best.select("best.*")), "row", "left")
-
-    times = F.col("epochs") + ((F.col("fits") & (F.col("rest") > 0)) | F.isnotnull("last_rank")).cast("long")
+    times = F.col("epochs") + (F.col("fits") | F.isnotnull("last_rank")).cast("long")
     repeated = marked.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
     rank = F.coalesce(F.when(F.col("epoch") == F.col("epochs"), F.col("last_rank")), "rank")
     turns = repeated.withColumn("turn", F.col("epoch") * F.col("source_docs") + rank)
     return turns.select("row", "key", "size", "source_id", "epoch", "turn", F.expr(f"turn div {block_docs:d} AS block"))
 
 
+def _gap_fillers(marked: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `row` of each document that closes a gap, and its `last_rank`, which is that in the last epoch.
+
+    The next documents are taken, largest first, if they fit. So is the smallest that does not, if that comes closer.
+    """
+    gap = (F.max("rest") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))).alias("gap")
+    gaps = scratch.join_side(marked.groupBy("source_id").agg(gap, F.count_if("fits").alias("next")).where("gap > 0"))
+    is_next = F.col("rank").between(F.col("next"), F.col("next") + _GAP_FILLERS)
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "rank", "row")), asc=False).alias("pool")
+    pools = join_facts(marked, gaps, ["source_id"]).where(is_next).groupBy(*gaps.columns).agg(largest_first)
+
+    def consider(state: Column, document: Column) -> Column:
+        taken = state.withField("gap", state["gap"] - document["size"])
+        taken = taken.withField("rows", F.array_append(state["rows"], document["row"]))
+        return F.when(document["size"] <= state["gap"], taken).otherwise(state.withField("spare", document))
+
+    def finish(state: Column) -> Column:
+        with_spare = F.array_append(state["rows"], state["spare"]["row"])
+        return F.when(state["spare"]["size"] < 2 * state["gap"], with_spare).otherwise(state["rows"])
+
+    start = F.struct("gap", F.array().cast("array<bigint>").alias("rows"), F.get("pool", 0).alias("spare"))
+    fillers = pools.select("next", F.posexplode(F.aggregate("pool", start, consider, finish)).alias("place", "row"))
+    return fillers.select("row", (F.col("next") + F.col("place")).alias("last_rank"))
+
+
 def _permuted_block(seed: int) -> Column:
     """The slot of `block` under an affine permutation of the source's `blocks`."""
     scattered = F.col("block").cast("decimal(18, 0)") * _PRIME + F.xxhash64(F.lit(seed), "source_id")
