@@ -59,7 +59,9 @@ class _Processes(NamedTuple):
     state: np.ndarray
 
     @classmethod
-    def started(cls, bags: Bags, element: np.ndarray, low: np.ndarray, width: np.ndarray, at: np.ndarray) -> "_Processes":
+    def started(
+        cls, bags: Bags, element: np.ndarray, low: np.ndarray, width: np.ndarray, at: np.ndarray
+    ) -> "_Processes":
         """The random state depends on the shingle and the range alone, so all bags see the same points."""
         state = mix(bags.shingles[element] + (2 * low + width).view(np.uint64) * GAMMA)
         return cls(element, low, width, at + _exponential(state) / width, state)

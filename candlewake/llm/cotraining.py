@@ -188,8 +188,10 @@ def _calibrated(weights: np.ndarray, view: np.ndarray, labels: np.ndarray) -> np
     return np.append(slope * weights[:-1], slope * weights[-1] + shift)
 
 
-def _logistic(design: np.ndarray, labels: np.ndarray, ridge: float, centre: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression with a ridge around `centre`, by Newton steps from `weights` that are halved until they help."""
+def _logistic(
+    design: np.ndarray, labels: np.ndarray, ridge: float, centre: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Logistic regression with a ridge around `centre`, by damped Newton steps from `weights`."""
 
     def loss(trial: np.ndarray) -> float:
         return np.logaddexp(0, (1 - 2 * labels) * (design @ trial)).sum() + ridge / 2 * np.square(trial - centre).sum()

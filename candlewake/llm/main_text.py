@@ -40,13 +40,14 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     split = sizes.select("host", F.expr(f"count div {part_pages} AS parts")).where("parts > 1")
 
     lot = F.xxhash64("page_id", "url", "html")
-    parted = hosted.join(F.broadcast(split), "host", "left").withColumn("part", F.pmod(lot, F.coalesce("parts", F.lit(1))))
+    part = F.pmod(lot, F.coalesce("parts", F.lit(1)))
+    parted = hosted.join(F.broadcast(split), "host", "left").withColumn("part", part)
     ordered = parted.drop("parts").repartition("host", "part").sortWithinPartitions("host", "part", lot)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = []
-        for _, part in groupby(_rows(batches), itemgetter("host", "part")):
-            for cohort in _cohorts(part, cohort_pages):
+        for _, group in groupby(_rows(batches), itemgetter("host", "part")):
+            for cohort in _cohorts(group, cohort_pages):
                 texts = extract_articles([parse(page.pop("html") or "") for page in cohort])
                 done += [page | {"text": text} for page, text in zip(cohort, texts)]
                 if len(done) >= _PAGES_PER_BATCH:

@@ -29,8 +29,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_384) ->
     carried along, except that `sequence_id` and `offset` are replaced. Repeated rows are each placed,
     pieces of equal length are placed in the order they were read, and an empty table gives no rows.
     """
-    piece = F.struct("*").alias("piece")
-    numbered = materialize(pieces.drop("sequence_id", "offset").select(piece, F.monotonically_increasing_id().alias("row")))
+    piece, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
+    numbered = materialize(pieces.drop("sequence_id", "offset").select(piece, row))
     shards = max(1, -(-numbered.count() // shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:

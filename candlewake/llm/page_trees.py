@@ -131,7 +131,8 @@ def _with_runs_merged(siblings: list[Node]) -> list[Node]:
     merged = siblings[:1]
     for node in siblings[1:]:
         last = merged[-1]
-        if (node.tag, node.names, node.furniture) == (last.tag, last.names, last.furniture) and not (node.children or last.children):
+        alike = (node.tag, node.names, node.furniture) == (last.tag, last.names, last.furniture)
+        if alike and not (node.children or last.children):
             last.blocks += node.blocks
         else:
             merged.append(node)

@@ -58,8 +58,8 @@ class LineIndex:
     def runs(self) -> list[Run]:
         """The runs in use, oldest first. The folders of all others can be deleted."""
         names = [name for name in self._folder.list_names() if (self._folder / name / "_SUCCESS").exists()]
-        live: list[Run] = []
-        for run in sorted((Run(*map(int, re.findall(r"\d+", name))) for name in names), key=lambda r: (r.first, -r.last)):
+        complete, live = [Run(*map(int, re.findall(r"\d+", name))) for name in names], []
+        for run in sorted(complete, key=lambda run: (run.first, -run.last)):
             if not live or run.first > live[-1].last:
                 live.append(run)
         return live
@@ -74,7 +74,8 @@ class LineIndex:
                 known = self._spark.table(table_of(run)).toDF("known_hash", "known_holder", "known_place")
                 outranked = (F.col("known_place") == self._min_docs) & (F.col("known_holder") > F.col("holder"))
                 implied = outranked | (F.col("known_holder") == F.col("holder"))
-                fresh = fresh.join(known.hint("merge"), [F.col("line_hash") == F.col("known_hash"), implied], "left_anti")
+                same_line = F.col("line_hash") == F.col("known_hash")
+                fresh = fresh.join(known.hint("merge"), same_line & implied, "left_anti")
             self._write(fresh, table_of(Run(0, number, number, self._buckets)))
         self.compact()
 
@@ -89,8 +90,9 @@ class LineIndex:
 
     def shared_lines(self) -> DataFrame:
         """`line_hash` of each line that at least `min_docs` documents hold, and `keeper`, the largest of their ids."""
-        lines = self._read(self.runs()).groupBy("line_hash").agg(F.max("holder").alias("keeper"), F.count("*").alias("n"))
-        return lines.where(F.col("n") >= self._min_docs).drop("n")
+        figures = F.max("holder").alias("keeper"), F.count("*").alias("holders")
+        lines = self._read(self.runs()).groupBy("line_hash").agg(*figures)
+        return lines.where(F.col("holders") >= self._min_docs).drop("holders")
 
     def _leading(self, holders: DataFrame) -> DataFrame:
         """Spark applies this limit within each task as well, before the shuffle."""

@@ -59,18 +59,19 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
     def draw(state: Column, share: Column) -> Column:
         """Each source's count is hypergeometric, given the counts of the sources before it."""
-        blocks_left, wanted_left, counts = state["total"], state["wanted"], state["counts"]
         node_seed = F.xxhash64(F.lit(seed), "shard", "width", share["source_id"])
-        drawn = F.array(hypergeometric(share["blocks"], blocks_left, wanted_left, node_seed))
-        return F.transform(
-            drawn, lambda count: _state(blocks_left - share["blocks"], wanted_left - count, F.concat(counts, F.array(count)))
-        )[0]
+        drawn = hypergeometric(share["blocks"], state["total"], state["wanted"], node_seed)
+
+        def record(count: Column) -> Column:
+            counts = F.concat(state["counts"], F.array(count))
+            return _state(state["total"] - share["blocks"], state["wanted"] - count, counts)
+
+        # A lambda's argument is computed once, however often it is used.
+        return F.transform(F.array(drawn), record)[0]
 
     def halves(state: Column) -> Column:
-        left = F.zip_with("shares", state["counts"], lambda share, n: _share(share["source_id"], share["first"], n))
-        right = F.zip_with(
-            "shares", state["counts"], lambda share, n: _share(share["source_id"], share["first"] + n, share["blocks"] - n)
-        )
+        left = F.zip_with("shares", state["counts"], lambda s, n: _share(s.source_id, s.first, n))
+        right = F.zip_with("shares", state["counts"], lambda s, n: _share(s.source_id, s.first + n, s.blocks - n))
         shard, half = F.col("shard"), F.col("half")
         return F.array(_node(shard, half, left), _node(shard + half, F.col("width") - half, right))
 
@@ -83,7 +84,9 @@ def _state(total: Column, wanted: Column, counts: Column) -> Column:
 
 
 def _share(source_id: Column, first: Column, blocks: Column) -> Column:
-    return F.struct(source_id.alias("source_id"), first.cast("long").alias("first"), blocks.cast("long").alias("blocks"))
+    return F.struct(
+        source_id.alias("source_id"), first.cast("long").alias("first"), blocks.cast("long").alias("blocks")
+    )
 
 
 def _node(shard: Column, width: Column, shares: Column) -> Column:

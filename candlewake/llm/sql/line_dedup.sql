@@ -12,7 +12,8 @@ WITH texts AS MATERIALIZED (
     SELECT line_key, max(doc_id) AS keeper FROM keyed
     WHERE length(line_key) >= 20 GROUP BY line_key HAVING count(DISTINCT [doc_id]) >= 3
 ), judged AS (
-    SELECT *, keeper IS NOT NULL AND keeper IS DISTINCT FROM doc_id AS dropped FROM keyed LEFT JOIN shared USING (line_key)
+    SELECT *, keeper IS NOT NULL AND keeper IS DISTINCT FROM doc_id AS dropped
+    FROM keyed LEFT JOIN shared USING (line_key)
 )
 SELECT
     doc_id,

@@ -111,8 +111,8 @@ def _readable_nodes(node: Node) -> list[Node]:
     nodes = [node]
     for child in node.children:
         tags = {inner.tag for inner in child.walk()} if child.furniture else set()
-        frames_article = child.tag not in ("header", "footer", "nav", "aside") and ("main" in tags or {"h1", "p"} <= tags)
-        if not child.furniture or frames_article:
+        frames_article = "main" in tags or {"h1", "p"} <= tags
+        if not child.furniture or (frames_article and child.tag not in ("header", "footer", "nav", "aside")):
             nodes += _readable_nodes(child)
         elif child.tag == "header" and node.tag == "article":
             nodes += [heading for heading in child.children if heading.tag in _HEADINGS]
@@ -179,4 +179,5 @@ def _part_with_article(node: Node, slots: Alignment, prose: Counter[Node]) -> No
         return None
     # Slots that this page lacks belong to another layout of the site, and are no rivals.
     absent = set(slots[node].children).difference(slots[child] for child in node.children)
-    return best if slots[best].prose >= _ARTICLE_SHARE * (slots[node].prose - sum(slot.prose for slot in absent)) else None
+    contested = slots[node].prose - sum(slot.prose for slot in absent)
+    return best if slots[best].prose >= _ARTICLE_SHARE * contested else None
