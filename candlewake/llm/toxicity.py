@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlewake.llm.bag_minhash import Bags, signatures
 from candlewake.llm.documents import known_labels, whole_text
 from candlewake.llm.window_network import Architecture, WindowNetwork, train
-from candlewake.llm.words import in_chunks
+from candlewake.llm.words import in_chunks, mix
 
 
 @dataclass(frozen=True)
