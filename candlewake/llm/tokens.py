@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -13,9 +14,9 @@ from tokenizers import Tokenizer
 from candlewake.llm.documents import whole_text
 from candlewake.llm.words import Words, bounds_of, bytes_of, in_chunks, owners_of, ranks_of
 
-_ID = np.dtype("<u4")
+_ID_BYTES = 4
 _REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 256
+_LATIN = [chr(code) for code in range(0x21, 0x250)]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -33,8 +34,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in in_chunks(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ended = pc.binary_join_element_wise(encoder.encode(chunk["text"]), np.array(end_id, _ID).tobytes(), b"")
+            encoder = _Encoder(definition.value) if encoder is None else encoder
+            ended = pc.binary_join_element_wise(encoder.encode(chunk["text"]), _packed([end_id]), b"")
             yield _pieces(chunk["doc_id"], ended, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -43,48 +44,69 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_i
 
 def _pieces(doc_ids: pa.Array, encoded: pa.Array, max_length: int) -> pa.RecordBatch:
     data, byte_bounds = bytes_of(encoded)
-    sizes = np.diff(byte_bounds) // _ID.itemsize
+    sizes = np.diff(byte_bounds) // _ID_BYTES
     piece_bounds = bounds_of(-(-sizes // max_length))
     owners, numbers = owners_of(piece_bounds), ranks_of(piece_bounds)
     starts = numbers * max_length
     lengths = np.minimum(sizes[owners] - starts, max_length)
-    offsets = (bounds_of(lengths) * _ID.itemsize).astype(np.int32)
+    offsets = (bounds_of(lengths) * _ID_BYTES).astype(np.int32)
     ids = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     columns = [doc_ids.take(owners), numbers.astype(np.int32), starts, lengths, ids]
     return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
 
-class _Encoder:
+class _Encoder(dict[str, bytes]):
     """Texts to the bytes of their ids.
 
-    A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands. With
-    one of those, only words that this task has not met are encoded, which is about a tenth of them.
+    A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands. With one
+    of those, a task remembers the words that it has met, and encodes only about a tenth of all.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
         probe = " It's  a\tprobe,\r\n\v\fof 2 lines. "
         self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
+        self._spelling = self._letter_spellings() if self._by_word else {}
+        self._letters = frozenset(map(chr, self._spelling))
+        self._marks = {mark for mark in ".,;:!?" if self._whole(f"ab{mark}") == self._whole("ab") + self._whole(mark)}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
             return pa.array(map(self._whole, texts.to_pylist()), pa.binary())
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in vocabulary if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), b"")
+        ids = pa.array([self[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)], pa.binary())
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids.take(words.codes)), b"")
+
+    def __missing__(self, word: str) -> bytes:
+        """Normalising and splitting cost more than the model itself, and a run of plain letters needs neither."""
+        if self._letters.issuperset(word):
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        elif len(word) > 1 and word[-1] in self._marks and self._letters.issuperset(word[:-1]):
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, _ID).tobytes()
-        ends = (np.searchsorted(encoding.word_ids, np.arange(len(words)), "right") * _ID.itemsize).tolist()
-        self._known.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the tokenizer hands its model for each Latin letter at which it does not split a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(token.content.isalpha() for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        alone = {letter: "".join(pieces(letter)) for letter in _LATIN if letter.isalpha()}
+        return {ord(letter): spelled for letter, spelled in alone.items() if pieces(f"a{letter}a") == [f"a{spelled}a"]}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
