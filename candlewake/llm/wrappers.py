@@ -8,6 +8,7 @@ that is mostly links, that forms a list of like records, or that its markup call
 
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from candlewake.llm.page_trees import PROSE, Block, Node
 
@@ -33,6 +34,11 @@ class Slot:
     texts: Counter[str] = field(default_factory=Counter)
     prose: float = 0
 
+    @cached_property
+    def rotates(self) -> bool:
+        """Whether the slot mostly shows texts that it shows on other pages too, as one for notices does."""
+        return sum(count for count in self.texts.values() if count > 1) >= _CONSTANT_SHARE * self.texts.total()
+
 
 Alignment = dict[Node, Slot]
 
@@ -107,18 +113,24 @@ def _is_prose(block: Block) -> bool:
 
 
 def _readable_nodes(node: Node) -> list[Node]:
-    """The nodes outside furniture, parents first. An element around the main heading and its text is no furniture."""
+    """The nodes outside furniture, parents first, and the headings of headers, which may be a title."""
     nodes = [node]
     for child in node.children:
-        tags = {inner.tag for inner in child.walk()} if child.furniture else set()
-        frames_article = "main" in tags or {"h1", "p"} <= tags
-        if not child.furniture or (frames_article and child.tag not in ("header", "footer", "nav", "aside")):
+        if not child.furniture or _frames_article(child):
             nodes += _readable_nodes(child)
-        elif child.tag == "header" and node.tag == "article":
+        elif "header" in (child.tag, *child.names):
             nodes += [heading for heading in child.children if heading.tag in _HEADINGS]
     return nodes
 
 
+def _frames_article(node: Node) -> bool:
+    """Whether what looks like furniture holds the article, as a form around the page or an unclosed menu does."""
+    tags = {inner.tag for inner in node.walk()}
+    if "main" in tags or {"article", "h1"} <= tags or (node.tag == "article" and "h2" in tags):
+        return True
+    return {"h1", "p"} <= tags and node.tag in ("div", "section", "form", "table") and "header" not in node.names
+
+
 def _has_article_of_its_own(shown: set[tuple[Slot, str]]) -> bool:
     """Whether most text is new in the slot with the most new text. Copies of an article must not make it constant."""
     new, known = Counter(), Counter()
@@ -130,8 +142,10 @@ def _has_article_of_its_own(shown: set[tuple[Slot, str]]) -> bool:
 
 
 def _is_constant(slot: Slot, block: Block, witnesses: int) -> bool:
-    proof = _PROSE_WITNESSES if slot.tag in PROSE and not slot.names else _WITNESSES
-    return slot.texts[block.text] >= max(proof, _CONSTANT_SHARE * witnesses)
+    shown = slot.texts[block.text]
+    if slot.tag in PROSE and not slot.names:
+        return shown >= max(_PROSE_WITNESSES, _CONSTANT_SHARE * witnesses)
+    return shown >= _WITNESSES and (shown >= _CONSTANT_SHARE * witnesses or slot.rotates)
 
 
 def _prose_below(varying: dict[Node, list[Block]]) -> Counter[Node]:
@@ -156,28 +170,43 @@ def _record_shape(node: Node) -> tuple | None:
 
 
 def _article(page: Node, slots: Alignment, varying: dict[Node, list[Block]], prose: Counter[Node]) -> str:
-    """Narrow the page down to its article. A main heading that is left behind on the way is kept as its title."""
+    """Narrow the page down to its article. If that lacks a main heading, it gets the nearest one on the way."""
     root, titles = page, []
     while inner := _part_with_article(root, slots, prose):
-        before = root.children[: root.children.index(inner)]
+        before = [sibling for sibling in root.children[: root.children.index(inner)] if sibling in varying]
         titles = [node for sibling in before for node in sibling.walk() if node.tag == "h1" and prose[node]] or titles
         root = inner
-    nodes = list(root.walk())
-    nodes += [] if any(node.tag == "h1" for node in nodes) else titles
-    blocks = [block for node in nodes for block in varying.get(node, ()) if _is_prose(block) or node.tag in _HEADINGS]
+        headers = [child for child in root.children if child not in varying]
+        titles = [heading for header in headers for heading in header.children if prose[heading]] or titles
+
+    nodes = [root]
+    for node in nodes:
+        nodes += [child for child in node.children if child in varying]
+    if not any(node.tag == "h1" for node in nodes):
+        nodes += titles
+    blocks = [block for node in nodes for block in varying[node] if _belongs_to_article(node, block)]
     return "\n".join(block.text for block in sorted(blocks))
 
 
+def _belongs_to_article(node: Node, block: Block) -> bool:
+    """A heading may be a link, and a paragraph may be mostly one. Any other such block is navigation."""
+    return _is_prose(block) or node.tag in _HEADINGS or (node.tag == "p" and block.linked < 0.8 * len(block.text))
+
+
 def _part_with_article(node: Node, slots: Alignment, prose: Counter[Node]) -> Node | None:
-    parts = [child for child in node.children if child.tag not in PROSE and prose[child]]
+    """The child whose slot holds the site's articles. One that its markup identifies does so even if it is empty."""
+    parts = [child for child in node.children if child in prose and child.tag not in PROSE]
+    parts = [part for part in parts if prose[part] or part.names or part.tag in _ARTICLE_TAGS]
     if node.tag == "article" or not parts:
         return None
-    best = max(parts, key=lambda part: (part.tag in _ARTICLE_TAGS, slots[part].prose))
-    if best.tag in _ARTICLE_TAGS:
-        return best
+    parts.sort(key=lambda part: -slots[part].prose)
+    most = slots[parts[0]].prose
+    for part in (part for part in parts if part.tag in _ARTICLE_TAGS):
+        if 4 * slots[part].prose >= most or any(inner.tag in ("main", "h1") for inner in part.walk()):
+            return part
     if any(child.tag in _HEADINGS and prose[child] for child in node.children):
         return None
     # Slots that this page lacks belong to another layout of the site, and are no rivals.
     absent = set(slots[node].children).difference(slots[child] for child in node.children)
     contested = slots[node].prose - sum(slot.prose for slot in absent)
-    return best if slots[best].prose >= _ARTICLE_SHARE * contested else None
+    return parts[0] if most >= _ARTICLE_SHARE * contested else None

@@ -25,6 +25,10 @@ LAYOUTS = {
     "opaque_names": """<div class="x1">{links}</div><div class="q7"><div class="k2"><h2>{title}</h2>{body}
         <div class="z9">Share this story with a friend.</div></div><div class="m4"><h3>Readers say</h3>{comments}</div>
         </div><div class="t5">{terms}</div>""",
+    "titled_header": """<div id="header"><h1>The Daily Example</h1><p>{advert}</p></div><div id="c"><div
+        class="entry-header"><h1>{title}</h1><p>{advert}</p></div><div class="e">{body}{notice}</div></div>
+        <article><p>{advert}</p></article>""",
+    "unclosed_menu": """<NAV>{links}</li><ARTICLE CLASS="comments-open"><H1>{title}</H1>{body}</ARTICLE>""",
     "table": """<form><table><tr><td colspan=2>The Daily Example<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{terms}</table></form>""",
 }
@@ -42,6 +46,7 @@ def page(layout, number):
         comments="".join(
             f"<div><b>guest</b><p>{prose(8000 + 9 * number + n, 50)}</p></div>" for n in range(number % 6)
         ),
+        notice=["", '<p class="n">Now on sale.</p>', '<p class="n">Try our app.</p>'][number % 3],
         terms=prose(9999, 300),
     )
     return html, "\n".join([title, *paragraphs])
@@ -66,6 +71,12 @@ def test_copies_of_an_article_do_not_make_it_template(layout):
     assert extracted(*near_copies) == [f"{article} {number}" for number in range(6)]
 
 
+def test_a_page_whose_article_is_empty_gives_nothing_else_instead():
+    texts = [prose(number, 90) for number in range(10, 18)] + [""]
+    pages = [f'<div class="a">{text}</div><div class="b">{prose(n, 5)}</div>' for n, text in enumerate(texts)]
+    assert extracted(*pages) == texts
+
+
 def test_blocks_references_and_broken_markup():
     html = """<article><h1> A &amp;amp; B </h1><!-- <p>no</p> --><p><b>un</b>broken\n\t caf&eacute; &#x1F600;<br>
         <p title="a > b">1 < 2 <a href=x>link</a></i><span hidden>no</span></p>loose<ul><li>one<li>two</ul><style>p{}"""
