@@ -106,3 +106,17 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page."""
     articles = extract_main_text(read_table(spark, data_dir, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+QUERIES = (
+    html_extraction,
+    quality_rules,
+    quality_classifier,
+    toxicity,
+    secret_scan,
+    exact_dedup,
+    near_dedup,
+    line_dedup,
+    source_mixing,
+    sequence_packing,
+)

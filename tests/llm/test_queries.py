@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from candlewake.llm import queries
+from candlewake.llm.queries import QUERIES
 from candlewake.llm.sql import statement
 from candlewake.session import materialize
 from tests.builders import frame, rows_of
@@ -15,9 +15,6 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.llm.test_secret_ledger import base_spans_by_hand
 
-NAMES = """exact_dedup line_dedup quality_rules quality_classifier near_dedup secret_scan source_mixing toxicity
-    sequence_packing html_extraction""".split()
-
 
 @pytest.fixture(scope="module")
 def database(spark, small_tables):
@@ -25,9 +22,8 @@ def database(spark, small_tables):
     with duckdb.connect() as connection, ThreadPoolExecutor(4) as pool:
         for table in ("documents", "labels", "pages"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{small_tables}/{table}.parquet'")
-        results = pool.map(lambda name: getattr(queries, name)(spark, small_tables).toArrow(), NAMES)
-        for name, result in zip(NAMES, results):
-            connection.register(name, result)
+        for query, result in zip(QUERIES, pool.map(lambda query: query(spark, small_tables).toArrow(), QUERIES)):
+            connection.register(query.__name__, result)
         yield connection
 
 
