@@ -5,8 +5,8 @@
 3. `splitting_tree` shares the quotas among the shards, as disjoint ranges of slots.
 4. A permutation of each source's blocks fills the slots, and every shard shuffles its own documents.
 
-All of that moves sizes and keys only; texts move once, in `mixed_documents`. No step gathers a source in
-one task. Only the recipe, which has one row for each source, is handled in one place.
+All of that moves sizes and keys only; texts are fetched last, by `mixed_documents`. No step gathers a
+source in one task. Only the recipe, which has one row for each source, is handled in one place.
 """
 
 import math

@@ -37,6 +37,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""", re.IGNORECASE)
+# Numbers too large for a character. The standard library fails on those of thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -86,7 +88,7 @@ class _TreeBuilder:
         self._in_link = False
 
     def text(self, text: str) -> None:
-        self._parts.append(unescape(text))
+        self._parts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         self._linked += len(self._parts[-1].strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

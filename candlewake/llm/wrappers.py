@@ -6,9 +6,8 @@ innermost slot that holds most of the varying prose. Menus, adverts and comments
 that is mostly links, that forms a list of like records, or that its markup calls furniture is set aside.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from candlewake.llm.page_trees import PROSE, Block, Node
 
@@ -26,19 +25,14 @@ _HEADINGS, _ARTICLE_TAGS = ("h1", "h2"), ("article", "main")
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the wrapper, with the texts that pages show there and the varying prose at or below it."""
+    """A place in the wrapper, with its constant texts and the amount of varying prose at or below it."""
 
     tag: str
     names: frozenset[str]
     children: list["Slot"] = field(default_factory=list)
-    texts: Counter[str] = field(default_factory=Counter)
+    template: set[str] = field(default_factory=set)
     prose: float = 0
 
-    @cached_property
-    def rotates(self) -> bool:
-        """Whether the slot mostly shows texts that it shows on other pages too, as one for notices does."""
-        return sum(count for count in self.texts.values() if count > 1) >= _CONSTANT_SHARE * self.texts.total()
-
 
 Alignment = dict[Node, Slot]
 
@@ -48,17 +42,10 @@ def extract_articles(pages: list[Node]) -> list[str]:
     wrapper = Slot("body", frozenset())
     alignments = [_absorb(wrapper, page, dict(match_trees(wrapper, page)[1])) for page in pages]
     readable = [_readable_nodes(page) for page in pages]
-
-    witnesses = 0
-    for slots, nodes in zip(alignments, readable):
-        shown = {(slots[node], block.text) for node in nodes for block in node.blocks if _is_prose(block)}
-        if _has_article_of_its_own(shown):
-            witnesses += 1
-            for slot, text in shown:
-                slot.texts[text] += 1
+    _learn_template(alignments, readable)
 
     varying = [
-        {node: [block for block in node.blocks if not _is_constant(slots[node], block, witnesses)] for node in nodes}
+        {node: [block for block in node.blocks if block.text not in slots[node].template] for node in nodes}
         for slots, nodes in zip(alignments, readable)
     ]
     amounts = [_prose_below(blocks) for blocks in varying]
@@ -131,21 +118,36 @@ def _frames_article(node: Node) -> bool:
     return {"h1", "p"} <= tags and node.tag in ("div", "section", "form", "table") and "header" not in node.names
 
 
-def _has_article_of_its_own(shown: set[tuple[Slot, str]]) -> bool:
-    """Whether most text is new in the slot with the most new text. Copies of an article must not make it constant."""
+def _learn_template(alignments: list[Alignment], readable: list[list[Node]]) -> None:
+    """Count the texts of each slot over the pages with an article of their own, and mark the constant ones."""
+    counts, witnesses = defaultdict(Counter), 0
+    for slots, nodes in zip(alignments, readable):
+        shown = {(slots[node], block.text) for node in nodes for block in node.blocks if _is_prose(block)}
+        if _has_article_of_its_own(shown, counts):
+            witnesses += 1
+            for slot, text in shown:
+                counts[slot][text] += 1
+    for slot, texts in counts.items():
+        proof = _showings_that_prove(slot, texts, witnesses)
+        slot.template = {text for text, count in texts.items() if count >= proof}
+
+
+def _has_article_of_its_own(shown: set[tuple[Slot, str]], counts: dict[Slot, Counter[str]]) -> bool:
+    """Whether a page adds enough new text. Copies of an article must not make it constant."""
     new, known = Counter(), Counter()
     for slot, text in shown:
-        (known if text in slot.texts else new)[slot] += len(text)
-    in_paragraphs = [sum(size for slot, size in sizes.items() if slot.tag == "p") for sizes in (new, known)]
-    mostly_new = max(((size, size > known[slot]) for slot, size in new.items()), default=(0, False))[1]
-    return mostly_new and 4 * in_paragraphs[0] >= in_paragraphs[1]
+        (known if text in counts[slot] else new)[slot] += len(text)
+    _, mostly_new = max(((size, size > known[slot]) for slot, size in new.items()), default=(0, False))
+    new_paragraphs, known_paragraphs = (sum(sizes[slot] for slot in sizes if slot.tag == "p") for sizes in (new, known))
+    return mostly_new and 4 * new_paragraphs >= known_paragraphs
 
 
-def _is_constant(slot: Slot, block: Block, witnesses: int) -> bool:
-    shown = slot.texts[block.text]
+def _showings_that_prove(slot: Slot, texts: Counter[str], witnesses: int) -> float:
+    """On how many pages a text must be to be constant. Few suffice in a slot that rotates a stock of notices."""
     if slot.tag in PROSE and not slot.names:
-        return shown >= max(_PROSE_WITNESSES, _CONSTANT_SHARE * witnesses)
-    return shown >= _WITNESSES and (shown >= _CONSTANT_SHARE * witnesses or slot.rotates)
+        return max(_PROSE_WITNESSES, _CONSTANT_SHARE * witnesses)
+    rotates = sum(count for count in texts.values() if count > 1) >= _CONSTANT_SHARE * texts.total()
+    return _WITNESSES if rotates else max(_WITNESSES, _CONSTANT_SHARE * witnesses)
 
 
 def _prose_below(varying: dict[Node, list[Block]]) -> Counter[Node]:

@@ -81,6 +81,7 @@ def test_blocks_references_and_broken_markup():
     html = """<article><h1> A &amp;amp; B </h1><!-- <p>no</p> --><p><b>un</b>broken\n\t caf&eacute; &#x1F600;<br>
         <p title="a > b">1 < 2 <a href=x>link</a></i><span hidden>no</span></p>loose<ul><li>one<li>two</ul><style>p{}"""
     assert extracted(html) == ["A &amp; B\nunbroken café 😀\n1 < 2 link\nloose\none\ntwo"]
+    assert extracted("a&#" + "9" * 5000) == ["a\ufffd"]
 
 
 @settings(deadline=None)
