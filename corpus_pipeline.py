@@ -15,27 +15,42 @@ from candlewake.session import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the co-trained classifier accepts; all of them if there are no labels."""
+    """The rows that the co-trained classifier accepts, each judged on its own, with nulls read as empty.
+
+    Without labels, all rows stay.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each text, up to white space: that with the smallest id. Null and empty texts are equal."""
+    """Exactly one row for each text, up to white space: that with the smallest id, a null id last.
+
+    Null and empty texts are equal.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each class of near copies: that with the smallest id."""
+    """Exactly one row for each class of near copies: that with the smallest id, a null id last.
+
+    Texts without words, null ones included, are one class.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, up to three times, in shuffled shards. Repeats keep their id."""
+    """Each row as often as the mix takes it, up to three times, whole and with its own id, in shuffled shards.
+
+    A null source is a source of its own, and a null text has no words.
+    """
     return mixed_documents(docs, plan_mix(docs, cycling_weights(SOURCE_WEIGHTS))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row, repeats included, in sequences of 2,048 tokens."""
+    """The place of every piece of every row, repeats included, in sequences of 2,048 tokens.
+
+    Only longer texts are cut. A null or empty text is a single end token.
+    """
     return packing_layout(docs)
 
 
