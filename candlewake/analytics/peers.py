@@ -128,7 +128,8 @@ def _locate(anchors: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[
     directions = anchors - anchors.mean(axis=0)
     for batch in batches:
         nearest = np.argsort(-_matrix(batch) @ directions.T, axis=1)[:, :3]
-        yield batch.append_column("location", pa.array(nearest @ (len(anchors) ** np.array([2, 1, 0]))))
+        location = np.ravel_multi_index(nearest.T, [len(anchors)] * nearest.shape[1])
+        yield batch.append_column("location", pa.array(location))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
