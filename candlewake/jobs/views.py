@@ -24,7 +24,7 @@ from candlewake.operators.segments import segment_rows
 from candlewake.operators.signals import Crossover
 from candlewake.schemas import OHLCV
 from candlewake.sources.csv_files import TEXT_SCHEMA
-from candlewake.sources.csv_lines import LINE_OPTIONS, LISTING_OPTIONS, require_visible_series, symbol_filter_sql
+from candlewake.sources.csv_lines import LINE_OPTIONS, LISTING_OPTIONS, require_visible_series
 
 # Where the series lie below the root of a CSV store.
 DEFAULT_PREFIX = "data/raw"
@@ -51,6 +51,7 @@ def define_raw_prices(
     require_visible_series(folder)
     _define_text_table(spark, f"{namespace}.price_files", folder, LISTING_OPTIONS | {"wholetext": "true"})
     _define_text_table(spark, f"{namespace}.price_lines", folder, LINE_OPTIONS)
+    symbol = symbol_from_path_sql("file")
     unescaped = f"array_join(transform(split(file, '/'), name -> {unescape_name_sql('name')}), '/')"
     return _define_view(
         spark,
@@ -58,9 +59,9 @@ def define_raw_prices(
         "raw_prices",
         relative_path=relative_path_sql(str(folder)),
         small_bytes=_LINE_BYTES * segment_rows(spark),
-        wanted=symbol_filter_sql(symbols),
+        wanted="true" if symbols is None else f"{symbol} IN ({', '.join(map(sql_string, symbols)) or 'NULL'})",
         file_path=f"{sql_string(f'{prefix}/')} || {unescaped}",
-        symbol=symbol_from_path_sql("file"),
+        symbol=symbol,
         schema=sql_string(TEXT_SCHEMA),
         numbers=", ".join(f"{_number_sql(name)} AS {name}" for name in OHLCV),
     )

@@ -14,7 +14,7 @@ from candlewake.functions.numbers import parse_number
 from candlewake.functions.symbols import symbol_from_path_sql
 from candlewake.functions.times import parse_plain_time, parse_utc_time
 from candlewake.operators.selection import with_column_once
-from candlewake.operators.universe import distinct_symbols, restrict_to
+from candlewake.operators.universe import restrict_to
 from candlewake.schemas import OHLCV
 from candlewake.session import materialize
 from candlewake.sources.csv_lines import CsvFolder, in_file_order
@@ -24,9 +24,6 @@ HEADER = ("time", *OHLCV)
 # Cells are declared as text and typed afterwards, so that one junk cell does not spoil its line.
 TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in HEADER)
 
-# Up to so many requested symbols are named in the scan, which then opens no other file.
-_MOST_NAMED_SYMBOLS = 10_000
-
 
 def read_all_prices(spark: SparkSession, folder: str) -> DataFrame:
     """`positional_prices` of every CSV file below `folder`."""
@@ -60,7 +57,7 @@ class CsvScan:
 
     def __init__(self, spark: SparkSession, folder: str, symbols: DataFrame | None = None) -> None:
         self._folder, self._symbols = CsvFolder(spark, folder), symbols
-        self._lines, self._in_block = in_file_order(self._folder.lines(_few_names(symbols)))
+        self._lines, self._in_block = in_file_order(self._folder.lines(symbols).drop("file"))
         self._blocks = materialize(self._describe_blocks())
 
     def files(self) -> DataFrame:
@@ -89,7 +86,7 @@ class CsvScan:
         is_row = _is_filled("text") & (F.col("line_no") > 1)
         so_far = self._in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         lines = (
-            self._lines.join(blocks.withColumn("layout", layout).drop("header"), ["file", "block"])
+            self._lines.join(blocks.withColumn("layout", layout).drop("header"), ["uri", "block"])
             .withColumn("line_no", F.col("lines_before") + F.row_number().over(self._in_block))
             .withColumn("row_no", F.col("rows_before") + F.count_if(is_row).over(so_far))
             .where(is_row)
@@ -106,12 +103,12 @@ class CsvScan:
 
     def _describe_blocks(self) -> DataFrame:
         """For each block that a task read: its series, that series' header, and how much of it came before."""
-        blocks = self._lines.groupBy("file", "block").agg(
+        blocks = self._lines.groupBy("uri", "block").agg(
             F.min_by("text", "line_id").alias("first_text"),
             F.count("*").alias("lines"),
             F.count_if(_is_filled("text")).alias("filled_lines"),
         )
-        in_order = Window.partitionBy("file").orderBy("block")
+        in_order = Window.partitionBy("uri").orderBy("block")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         header = split_csv_line(F.first("first_text").over(in_order))
         header_lines = ((F.col("block") == 0) & _is_filled("first_text")).cast("int")
@@ -120,15 +117,8 @@ class CsvScan:
             "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
             "rows_before": F.zeroifnull(F.sum(F.col("filled_lines") - header_lines).over(earlier)),
         }
-        return self._requested(blocks).withColumns(described).drop("first_text", "lines", "filled_lines")
-
-
-def _few_names(symbols: DataFrame | None) -> list[str] | None:
-    """The requested symbols if they are few enough to name, and otherwise None."""
-    if symbols is None:
-        return None
-    names = distinct_symbols(symbols).dropna().limit(_MOST_NAMED_SYMBOLS + 1).collect()
-    return [name for (name,) in names] if len(names) <= _MOST_NAMED_SYMBOLS else None
+        named = self._requested(blocks.withColumn("file", self._folder.file_at("uri")))
+        return named.withColumns(described).drop("first_text", "lines", "filled_lines")
 
 
 def _has_headers(headers: list[str]) -> Column:

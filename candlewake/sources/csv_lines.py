@@ -1,8 +1,9 @@
 """The physical lines of the CSV files below a folder. A line ends in LF or CRLF, and in nothing else."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from io import BufferedReader
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from candlewake.catalog import sql_string
 from candlewake.files import SharedPath
-from candlewake.functions.symbols import relative_path_sql, symbol_from_path_sql
+from candlewake.functions.symbols import escape_name, relative_path_sql
+from candlewake.operators.universe import distinct_symbols
 from candlewake.session import empty_frame
 
 LISTING_OPTIONS = {
@@ -25,7 +27,10 @@ LINE_OPTIONS = LISTING_OPTIONS | {"lineSep": "\n"}
 # By default a stream skips files that are dated a week before its newest, as moved or restored files are.
 STREAM_OPTIONS = {"maxFileAge": "3650000d"}
 
+_LINES_SCHEMA = "uri string, file string, block bigint, text string"
 _BLOCK_BYTES = 16 * 1024 * 1024
+# Up to so many requested symbols are named in the scan, which then opens no other file.
+_MOST_NAMED_SYMBOLS = 10_000
 
 
 class CsvFolder:
@@ -39,26 +44,34 @@ class CsvFolder:
             self._scan = spark.read.options(**LINE_OPTIONS).text(str(self._folder))
             self._hidden = hidden_series(self._folder)
 
+    def file_at(self, uri: str) -> Column:
+        """The path below the folder of the file that a column names by its URI."""
+        return F.expr(relative_path_sql(str(self._folder), uri))
+
     def files(self) -> DataFrame:
-        """The `file` path of each, below the folder. Empty files are in Spark's listing, though in no scan."""
+        """The path of each `file`. Empty files are in Spark's listing, though in no scan."""
         if self._scan is None:
             return empty_frame(self._spark, "file string")
-        uris = _input_files(self._scan)
-        files = uris.selectExpr(f"{relative_path_sql(str(self._folder), 'value')} AS file")
-        return files.union(self._hidden_files()) if self._hidden else files
+        files = _input_files(self._scan).select(self.file_at("value").alias("file"))
+        return files.union(self._as_files(self._hidden)) if self._hidden else files
+
+    def lines(self, symbols: DataFrame | None = None) -> DataFrame:
+        """`uri, file, text` of each line, and as `block` the byte at which the task that read it began.
 
-    def lines(self, symbols: Collection[str] | None = None) -> DataFrame:
-        """`file, block, text`, with the byte at which a task began as `block`. Only files of `symbols` are opened."""
+        If `symbols` are few, only their files are opened.
+        """
         if self._scan is None:
-            return empty_frame(self._spark, "file string, block bigint, text string")
-        lines = _located(self._scan, self._folder).where(symbol_filter_sql(symbols))
-        if self._hidden:
-            wanted = self._hidden_files().where(symbol_filter_sql(symbols)).repartition("file")
-            lines = lines.union(wanted.mapInArrow(partial(_read_hidden, self._folder.uri()), lines.schema))
-        return lines
+            return empty_frame(self._spark, _LINES_SCHEMA)
+        scan, hidden = self._scan, self._hidden
+        if symbols is not None and (names := _file_names(symbols)) is not None:
+            listed = ", ".join(map(sql_string, sorted(names))) or "NULL"
+            scan = scan.where(f"url_decode(replace(_metadata.file_name, '+', '%2B')) IN ({listed})")
+            hidden = [name for name in hidden if name in names]
+        lines, read = _located(scan, self._folder), partial(_read_hidden, self._folder.uri())
+        return lines.union(self._as_files(hidden).mapInArrow(read, _LINES_SCHEMA)) if hidden else lines
 
-    def _hidden_files(self) -> DataFrame:
-        return self._spark.createDataFrame(pa.table({"file": self._hidden}))
+    def _as_files(self, names: list[str]) -> DataFrame:
+        return self._spark.createDataFrame(pa.table({"file": names}))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,14 +83,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def in_file_order(lines: DataFrame) -> tuple[DataFrame, WindowSpec]:
     """Lines straight from a scan, and the window that has each block's lines in their order."""
     numbered = lines.withColumns({"text": _without_return(F.col("text")), "line_id": F.monotonically_increasing_id()})
-    return numbered, Window.partitionBy("file", "block").orderBy("line_id")
-
-
-def symbol_filter_sql(symbols: Collection[str] | None) -> str:
-    """A condition on `file`, by which Spark prunes its listing."""
-    if symbols is None:
-        return "true"
-    return f"{symbol_from_path_sql('file')} IN ({', '.join(map(sql_string, symbols)) or 'NULL'})"
+    return numbered, Window.partitionBy("uri", "block").orderBy("line_id")
 
 
 def hidden_series(folder: SharedPath) -> list[str]:
@@ -92,6 +98,13 @@ def require_visible_series(folder: SharedPath) -> None:
         raise RuntimeError(f"Spark cannot list {', '.join(sorted(hidden))} in {folder}; put a % before each such name")
 
 
+def _file_names(symbols: DataFrame) -> set[str] | None:
+    """The names that the symbols' files may have, escaped or not; None if the symbols are too many to name."""
+    forms = distinct_symbols(symbols).dropna().select("symbol", escape_name("symbol"))
+    rows = forms.limit(_MOST_NAMED_SYMBOLS + 1).collect()
+    return {f"{name}.csv" for row in rows for name in row} if len(rows) <= _MOST_NAMED_SYMBOLS else None
+
+
 def _input_files(scan: DataFrame) -> DataFrame:
     """`scan.inputFiles()` as a frame with one `value` for each, without a detour through Python."""
     spark = scan.sparkSession
@@ -101,8 +114,8 @@ def _input_files(scan: DataFrame) -> DataFrame:
 
 
 def _located(scan: DataFrame, folder: SharedPath) -> DataFrame:
-    file = relative_path_sql(str(folder))
-    return scan.selectExpr(f"{file} AS file", "_metadata.file_block_start AS block", "value AS text")
+    file = f"{relative_path_sql(str(folder))} AS file"
+    return scan.selectExpr("_metadata.file_path AS uri", file, "_metadata.file_block_start AS block", "value AS text")
 
 
 def _without_return(line: Column) -> Column:
@@ -116,5 +129,6 @@ def _read_hidden(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator
             block = 0
             while lines := stream.readlines(_BLOCK_BYTES):
                 texts = [line.removesuffix(b"\n").decode("utf-8-sig", "replace") for line in lines]
-                yield pa.record_batch({"file": [name] * len(lines), "block": [block] * len(lines), "text": texts})
+                origin = {"uri": f"{folder_uri}/{quote(name)}", "file": name, "block": block}
+                yield pa.record_batch({key: [value] * len(texts) for key, value in origin.items()} | {"text": texts})
                 block += sum(map(len, lines))

@@ -157,7 +157,8 @@ def test_one_symbols_lines_open_one_file(spark, tmp_path, configure):
     write_csv_series(bars(spark, [(symbol, 1, 1.0) for symbol in AWKWARD_SYMBOLS]), str(tmp_path))
     configure("spark.sql.files.openCostInBytes", "128m")
     folder = CsvFolder(spark, str(tmp_path))
-    opened = [folder.lines(symbols).rdd.getNumPartitions() for symbols in (AWKWARD_SYMBOLS, ["Q'T"], ["ABSENT"])]
+    requests = AWKWARD_SYMBOLS, ["Q'T"], ["ABSENT"]
+    opened = [folder.lines(watchlist(spark, *symbols)).rdd.getNumPartitions() for symbols in requests]
     assert opened == [len(AWKWARD_SYMBOLS), 1, 0]
 
 
