@@ -19,6 +19,7 @@ _WITNESSES, _PROSE_WITNESSES = 2, 4
 _ARTICLE_SHARE = 0.7
 # Siblings further apart than this are not matched, which keeps very long lists from taking quadratic time.
 _REACH = 24
+# What the prose of a record counts for. Comments often hold more text than their article.
 _RECORD_WEIGHT = 0.1
 _HEADINGS, _ARTICLE_TAGS = ("h1", "h2"), ("article", "main")
 
@@ -133,13 +134,18 @@ def _learn_template(alignments: list[Alignment], readable: list[list[Node]]) ->
 
 
 def _has_article_of_its_own(shown: set[tuple[Slot, str]], counts: dict[Slot, Counter[str]]) -> bool:
-    """Whether a page adds enough new text. Copies of an article must not make it constant."""
+    """Whether a page is more than a copy of earlier ones, since copies must not make an article constant.
+
+    The slot with most of its new text must be mostly new. And the page needs a new heading, or else a fifth
+    of its paragraphs must be new.
+    """
     new, known = Counter(), Counter()
     for slot, text in shown:
         (known if text in counts[slot] else new)[slot] += len(text)
-    _, mostly_new = max(((size, size > known[slot]) for slot, size in new.items()), default=(0, False))
-    new_paragraphs, known_paragraphs = (sum(sizes[slot] for slot in sizes if slot.tag == "p") for sizes in (new, known))
-    return mostly_new and 4 * new_paragraphs >= known_paragraphs
+    bodies = [(size, size > known[slot]) for slot, size in new.items() if slot.tag not in _HEADINGS]
+    paragraphs = [slot for slot in new + known if slot.tag == "p"] or new + known
+    is_fresh = len(bodies) < len(new) or sum(4 * new[slot] - known[slot] for slot in paragraphs) >= 0
+    return is_fresh and max(bodies, default=(0, False))[1]
 
 
 def _showings_that_prove(slot: Slot, texts: Counter[str], witnesses: int) -> float:
@@ -206,9 +212,15 @@ def _part_with_article(node: Node, slots: Alignment, prose: Counter[Node]) -> No
     for part in (part for part in parts if part.tag in _ARTICLE_TAGS):
         if 4 * slots[part].prose >= most or any(inner.tag in ("main", "h1") for inner in part.walk()):
             return part
-    if any(child.tag in _HEADINGS and prose[child] for child in node.children):
+    titled = any(child.tag in _HEADINGS and prose[child] for child in node.children)
+    if titled or any(prose[part] and _continues(parts[0], part) for part in parts[1:]):
         return None
     # Slots that this page lacks belong to another layout of the site, and are no rivals.
     absent = set(slots[node].children).difference(slots[child] for child in node.children)
     contested = slots[node].prose - sum(slot.prose for slot in absent)
     return parts[0] if most >= _ARTICLE_SHARE * contested else None
+
+
+def _continues(part: Node, sibling: Node) -> bool:
+    """Whether markup shows two siblings to be stretches of one text."""
+    return (part.tag, part.names) == (sibling.tag, sibling.names) and (bool(part.names) or part.tag == "section")

@@ -28,6 +28,7 @@ LAYOUTS = {
     "titled_header": """<div id="header"><h1>The Daily Example</h1><p>{advert}</p></div><div id="c"><div
         class="entry-header"><h1>{title}</h1><p>{advert}</p></div><div class="e">{body}{notice}</div></div>
         <article><p>{advert}</p></article>""",
+    "long_terms": """<div class="u"><h1>{title}</h1>{body}</div><div class="v"><p>{terms} {terms} {terms}</div>""",
     "unclosed_menu": """<NAV>{links}</li><ARTICLE CLASS="comments-open"><H1>{title}</H1>{body}</ARTICLE>""",
     "table": """<form><table><tr><td colspan=2>The Daily Example<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{terms}</table></form>""",
@@ -71,6 +72,11 @@ def test_copies_of_an_article_do_not_make_it_template(layout):
     assert extracted(*near_copies) == [f"{article} {number}" for number in range(6)]
 
 
+def test_an_article_goes_on_after_an_advert():
+    html = f'<div class="text">{prose(1, 90)}</div><div class="ad">Buy</div><div class="text">The end.</div>'
+    assert extracted(html) == [f"{prose(1, 90)}\nThe end."]
+
+
 def test_a_page_whose_article_is_empty_gives_nothing_else_instead():
     texts = [prose(number, 90) for number in range(10, 18)] + [""]
     pages = [f'<div class="a">{text}</div><div class="b">{prose(n, 5)}</div>' for n, text in enumerate(texts)]
