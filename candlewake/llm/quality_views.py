@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlewake.llm.words import Words, bucket_of, bytes_of, hash_strings, mix, owners_of, sum_by
+from candlewake.llm.words import Words, bucket_of, bytes_of, hash_strings, mix, owners_of, ranks_of, sum_by
 
 _WORD_BUCKETS, _PAIR_BUCKETS = 128, 192
 _ORIGIN_BUCKETS = {"source": 32, "lang": 8}
@@ -31,7 +31,9 @@ def _content(texts: pa.Array, words: Words) -> np.ndarray:
         counts = np.bincount(owners * width + buckets, minlength=len(texts) * width).reshape(-1, width)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
-    word_buckets = bucket_of(hash_strings(words.vocabulary), _WORD_BUCKETS)[words.codes]
+    word_buckets = 1 + bucket_of(hash_strings(words.vocabulary), _WORD_BUCKETS - 1)[words.codes]
+    # A word that repeats the one before it has bucket 0, whichever word it is.
+    word_buckets[(words.codes == np.roll(words.codes, 1)) & (ranks_of(words.bounds) > 0)] = 0
     data, bounds = bytes_of(texts)
     following = np.roll(data, -1)
     following[bounds[bounds > 0] - 1] = ord(" ")
