@@ -35,9 +35,9 @@ def test_a_query_returns_what_its_sql_states(database, name):
 @pytest.mark.parametrize(("name", "least"), [("quality_rules", 0.95), ("quality_classifier", 0.99)])
 def test_quality_verdicts_agree_with_the_labels(database, name, least):
     agreement = f"SELECT avg((kept = quality)::int) FROM {name} JOIN labels USING (doc_id)"
-    assert database.sql(agreement).fetchone()[0] > least
+    assert database.sql(agreement).fetchall()[0][0] > least
     kept_of_the_rest = f"SELECT avg(kept::int) FROM {name} ANTI JOIN labels USING (doc_id)"
-    assert 0.78 < database.sql(kept_of_the_rest).fetchone()[0] < 0.92
+    assert 0.78 < database.sql(kept_of_the_rest).fetchall()[0][0] < 0.92
 
 
 def test_toxicity_holds_on_the_held_out_fifth(database):
@@ -49,7 +49,7 @@ def test_exact_copies_share_a_class_of_near_copies(database):
     split = """SELECT keep_id FROM near_dedup JOIN exact_dedup USING (doc_id)
         GROUP BY keep_id HAVING count(DISTINCT class_id) > 1"""
     assert database.sql(split).fetchall() == []
-    assert database.sql("SELECT bool_and(kept = (doc_id = class_id)) FROM near_dedup").fetchone() == (True,)
+    assert database.sql("SELECT bool_and(kept = (doc_id = class_id)) FROM near_dedup").fetchall() == [(True,)]
 
 
 def test_secret_digests_list_the_base_spans(database):
@@ -66,7 +66,7 @@ def test_sources_come_near_their_targets(database):
 
 def test_packing_is_within_one_sequence_of_the_bound(database):
     excess = "SELECT count(DISTINCT sequence_id) - ceil(sum(length) / 2048) FROM sequence_packing"
-    assert database.sql(excess).fetchone()[0] <= 1
+    assert database.sql(excess).fetchall()[0][0] <= 1
 
 
 def test_articles_are_the_text_of_the_article_element(database):
