@@ -17,17 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewake.llm.bag_minhash import Bags, signatures
 from candlewake.llm.documents import kept_rows, row_key, seniority, whole_text
-from candlewake.llm.words import bounds_of, in_chunks, mix, owners_of
+from candlewake.llm.words import bounds_of, bucket_of, in_chunks, mix, owners_of
 from candlewake.operators.components import connect
 from candlewake.operators.joins import join_facts
 from candlewake.session import Scratch, materialize
 
 _SHINGLES_PER_PRODUCT = 4096
+# Stands in for the holder of a shingle that several bags have.
+_SEVERAL = 0
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,12 @@ def find_near_copies(docs: DataFrame, search: NearCopySearch = NearCopySearch())
         texts = scratch.table(sketches.groupBy("node").agg(first).select("node", "first.*"))
         members = scratch.table(_sharing(texts.select("node", F.explode_outer("buckets").alias("bucket")), scratch))
 
-        placed = scratch.table(_in_blocks(texts.drop("buckets").join(_anchors(members, scratch), "node"), search, scratch))
+        anchored = scratch.table(texts.drop("buckets").join(_anchors(members, scratch), "node"))
+        placed = scratch.table(_in_blocks(anchored, search, scratch))
         bags = scratch.table(_bags(docs, scratch.join_side(placed), search))
         links = connect(_verified(_with_anchor_copies(bags), search))
 
-        classed = _with_class(placed.select("node", "anchor", "block"), links)
+        classed = _with_class(placed.select("node", "weight", "anchor", "block"), links)
         undecided = scratch.table(_open_buckets(join_facts(members, scratch.join_side(classed), ["node"]), scratch))
         if not undecided.isEmpty():
             links = connect(links.unionByName(_verified(_remaining_tiles(undecided, bags, search, scratch), search)))
@@ -92,7 +96,8 @@ def _sketches(docs: DataFrame, search: NearCopySearch) -> DataFrame:
             slots = signatures(bags, search.bands * search.band_slots).reshape(-1, search.band_slots)
             offsets = np.arange(len(chunk) + 1, dtype=np.int32) * search.bands
             buckets = pa.ListArray.from_arrays(offsets, mix(slots).sum(axis=1).view(np.int64))
-            yield chunk.drop_columns("text").append_column("weight", pa.array(bags.totals)).append_column("buckets", buckets)
+            weighed = chunk.drop_columns("text").append_column("weight", pa.array(bags.totals))
+            yield weighed.append_column("buckets", buckets)
 
     node = F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("node")
     texts = docs.select(seniority().alias("rank"), node, whole_text().alias("text"))
@@ -109,7 +114,8 @@ def _sharing(members: DataFrame, scratch: Scratch) -> DataFrame:
 def _anchors(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node's `anchor`: the one in the fullest buckets among itself and its bucket-mates."""
     crowds = scratch.join_side(members.groupBy("node").agg(F.sum("size").alias("crowd")))
-    leaders = join_facts(members, crowds, ["node"]).groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("leader"))
+    leader = F.max(F.struct("crowd", "node")).alias("leader")
+    leaders = join_facts(members, crowds, ["node"]).groupBy("bucket").agg(leader)
     led = join_facts(members, scratch.join_side(leaders), ["bucket"])
     return led.groupBy("node").agg(F.max("leader")["node"].alias("anchor"))
 
@@ -121,7 +127,6 @@ def _blocks_needed(search: NearCopySearch, among: Column) -> Column:
 
 def _in_blocks(anchored: DataFrame, search: NearCopySearch, scratch: Scratch) -> DataFrame:
     """Add each node's `block` within its anchor's cell, and the cell's number of `blocks`."""
-    anchored = scratch.table(anchored)
     cells = scratch.join_side(anchored.groupBy("anchor").agg(_blocks_needed(search, F.lit(True)).alias("blocks")))
     return join_facts(anchored, cells, ["anchor"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
@@ -136,7 +141,8 @@ def _bags(docs: DataFrame, nodes: DataFrame, search: NearCopySearch) -> DataFram
             if fresh:
                 seen.update(fresh)
                 chunk = chunk.take(list(fresh.values()))
-                yield chunk.drop_columns("text").append_column("bag", Bags.of(chunk["text"], search.shingle_words).as_sets())
+                bags = Bags.of(chunk["text"], search.shingle_words)
+                yield chunk.drop_columns("text").append_column("bag", bags.as_sets())
 
     texts = join_facts(docs.select(row_key().alias("key"), whole_text().alias("text")), nodes, ["key"]).drop("key")
     return texts.mapInArrow(shingle, texts.drop("text").withColumn("bag", F.lit(None).cast("array<long>")).schema)
@@ -146,7 +152,8 @@ def _with_anchor_copies(bags: DataFrame) -> DataFrame:
     """One `tile` for each block. The anchor is in all blocks of its cell, and so ties their classes together."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("node") == F.col("anchor"), everywhere).otherwise(F.array("block"))
-    return bags.withColumn("block", F.explode_outer(blocks)).select(F.xxhash64("anchor", "block").alias("tile"), "node", "bag")
+    copies = bags.withColumn("block", F.explode_outer(blocks))
+    return copies.select(F.xxhash64("anchor", "block").alias("tile"), "node", "bag")
 
 
 def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -163,11 +170,14 @@ def _open_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, bags: DataFrame, search: NearCopySearch, scratch: Scratch) -> DataFrame:
     """`tile, node, bag`, such that any two members of a bucket that could join two classes share a tile."""
-    bags = join_facts(bags, scratch.join_side(members.select("node").distinct()), ["node"], "left_semi")
-    hopeful = join_facts(members, scratch.join_side(_able_to_match(bags, search)), ["node"])
-    members = scratch.table(_open_buckets(hopeful, scratch))
-
-    largest = members.groupBy("bucket", "class").count().groupBy("bucket").agg(F.max(F.struct("count", "class")).alias("top"))
+    nodes = scratch.join_side(members.select("node", "weight").distinct())
+    bags = join_facts(bags, nodes, ["node"], "left_semi")
+    slices = nodes.agg(F.sum("weight")).first()[0] // search.block_shingles + 1
+    private = scratch.join_side(_private_weights(bags, slices))
+    members = scratch.table(_open_buckets(scratch.table(_able_to_match(members, private, search, scratch)), scratch))
+
+    sizes = members.groupBy("bucket", "class").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class")).alias("top"))
     members = join_facts(members, scratch.join_side(largest), ["bucket"])
     stray = F.col("class") != F.col("top.class")
     counts = _blocks_needed(search, stray).alias("stray_blocks"), _blocks_needed(search, ~stray).alias("top_blocks")
@@ -182,14 +192,47 @@ def _remaining_tiles(members: DataFrame, bags: DataFrame, search: NearCopySearch
     return join_facts(bags, visits, ["node"]).select("tile", "node", "bag")
 
 
-def _able_to_match(bags: DataFrame, search: NearCopySearch) -> DataFrame:
-    """`node, weight` of the bags in which the shingles that some other bag holds reach the threshold."""
-    holder = F.xxhash64("node").alias("holder")
-    held = bags.select(holder, F.explode_outer("bag").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("holder").alias("holder"), F.max("holder").alias("last"))
-    private = holders.where("holder = last").groupBy("holder").agg(F.count("*").alias("private"))
-    counted = bags.select("node", "weight", holder).distinct().join(private, "holder", "left").fillna(0, "private")
-    return counted.where((F.col("weight") - F.col("private")) / F.col("weight") >= search.threshold).select("node", "weight")
+def _able_to_match(members: DataFrame, private: DataFrame, search: NearCopySearch, scratch: Scratch) -> DataFrame:
+    """The members that would reach the threshold if the lightest bag of the bucket had all shingles they share."""
+    lightest = scratch.join_side(members.groupBy("bucket").agg(F.min("weight").alias("lightest")))
+    weighed = join_facts(members, lightest, ["bucket"]).withColumn("holder", F.xxhash64("node"))
+    shared = F.col("weight") - F.zeroifnull("private")
+    at_best = shared / (F.col("weight") + F.greatest("lightest", shared) - shared)
+    return join_facts(weighed, private, ["holder"], "left").where(at_best >= search.threshold).select(*members.columns)
+
+
+def _private_weights(bags: DataFrame, slices: int) -> DataFrame:
+    """For each `holder`, the hash of a node, the number of its shingles that are `private` to it.
+
+    Tasks merge their own shingles first, and send them on as one array for each slice of the hash range.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "bag"):
+            holders = np.repeat(chunk["holder"], chunk["bag"].value_lengths())
+            shingles, holders = _sole_holders(chunk["bag"].flatten().to_numpy().view(np.uint64), holders)
+            numbers, starts = np.unique(bucket_of(shingles, slices), return_index=True)
+            offsets = np.append(starts, len(shingles)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in (shingles.view(np.int64), holders)]
+            yield pa.record_batch([numbers, *lists], names=["slice", "shingles", "holders"])
+
+    def count(one_slice: pa.Table) -> pa.Table:
+        _, holders = _sole_holders(*(pc.list_flatten(one_slice[name]).to_numpy() for name in ("shingles", "holders")))
+        return pa.table(np.unique(holders[holders != _SEVERAL], return_counts=True), names=["holder", "private"])
+
+    dealt = bags.select(F.xxhash64("node").alias("holder"), "bag")
+    dealt = dealt.mapInArrow(deal, "slice long, shingles array<long>, holders array<long>")
+    counts = dealt.groupBy("slice").applyInArrow(count, "holder long, private long")
+    return counts.groupBy("holder").agg(F.sum("private").alias("private"))
+
+
+def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order, each with its only holder or else `_SEVERAL`."""
+    order = np.argsort(shingles)
+    shingles, holders = shingles[order], holders[order]
+    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    least, greatest = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
+    return shingles[starts], np.where(least == greatest, least, _SEVERAL)
 
 
 def _verified(tiles: DataFrame, search: NearCopySearch) -> DataFrame:

@@ -16,14 +16,15 @@ import pyarrow.compute as pc
 GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_CHUNK_BYTES = 1024 * 1024
+_CHUNK_SIZE = 1024 * 1024
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about a megabyte of `text`, which bounds working memory. No text is cut."""
+def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about a million bytes or items in `column`, which bounds working memory."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 64)
-        cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES, prepend=-1))
+        size_of = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        ends = np.cumsum(size_of(batch[column]).to_numpy() + 64)
+        cuts = np.flatnonzero(np.diff(ends // _CHUNK_SIZE, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
