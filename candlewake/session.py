@@ -30,6 +30,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Bars compress well and windows are heavy on CPU, so even a small shuffle is worth all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # A store has a folder for each month. Ten years of them are listed faster without a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
