@@ -85,21 +85,23 @@ class SecretLedger:
             unseen = scratch.join_side(self._unseen(paths))
             if not unseen.isEmpty():
                 due = join_facts(texts, unseen, ["key"])
-                findings = F.concat(*(_findings(rule) for rule in self._rules)).alias("findings")
-                due.select(_blob().alias("blob"), "rules", findings).write.mode("append").parquet(self._location)
+                rules = F.filter(self._versions(), lambda _, number: F.get("due", number)).alias("rules")
+                found = [_findings(rule, F.get("due", number)) for number, rule in enumerate(self._rules)]
+                entries = due.select(_blob().alias("blob"), rules, F.concat(*found).alias("findings"))
+                entries.write.mode("append").parquet(self._location)
 
-        found = join_facts(paths, Scratch(self._spark).join_side(self._secrets()), ["blob"], "left")
-        return found.select("key.path.*", F.coalesce("secrets", F.array()).alias("secrets"))
+        joined = join_facts(paths, Scratch(self._spark).join_side(self._secrets()), ["blob"], "left")
+        return joined.select("key.path.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
 
     def _unseen(self, paths: DataFrame) -> DataFrame:
-        """For each blob that lacks some `rules`, those and the `key` of one row that holds it."""
+        """For each blob that lacks some rule, the `key` of one row that holds it, and which rules are `due`."""
         blobs = paths.groupBy("blob").agg(F.min("key").alias("key"))
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        rules = F.array_except(self._versions(), F.coalesce("seen", F.array())).alias("rules")
-        return blobs.join(seen, "blob", "left").select("key", rules).where(F.size("rules") > 0)
+        due = F.transform(self._versions(), lambda version: ~F.array_contains("seen", version).eqNullSafe(True))
+        return blobs.join(seen, "blob", "left").select("key", due.alias("due")).where(F.array_contains("due", True))
 
     def _secrets(self) -> DataFrame:
         """The findings of the current rules, for the blobs that have any."""
@@ -118,8 +120,8 @@ def _blob() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
-def _findings(rule: Rule) -> Column:
-    """What `rule` finds in `text`, if it is among the row's `rules`.
+def _findings(rule: Rule, is_due: Column) -> Column:
+    """What `rule` finds in `text`, if it `is_due`.
 
     Spark returns matches without their places. Splitting at the same pattern gives the text between them,
     and the running total of both lengths is where each match ends.
@@ -136,7 +138,7 @@ def _findings(rule: Rule) -> Column:
         lambda end, secret: F.struct(F.lit(rule.version), end - F.length(secret), end),
     ).cast(_FINDINGS)
     long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
-    applies = F.array_contains("rules", rule.version) & text.contains(rule.keyword) & text.rlike(rule.pattern)
+    applies = is_due & text.contains(rule.keyword) & text.rlike(rule.pattern)
     return F.when(applies, long_enough).otherwise(F.array().cast(_FINDINGS))
 
 
