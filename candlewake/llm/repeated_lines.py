@@ -23,27 +23,31 @@ from candlewake.session import Scratch, empty_frame, scratch_folder
 
 # `place` is 1 for the largest id that holds the line, 2 for the next, and so on.
 _RUN_COLUMNS = "line_hash binary, holder bigint, place int"
+_RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)-buckets-(\d+)(?:-retry-(\d+))?")
 _NO_ID = -(2**63)
 
 
 class Run(NamedTuple):
-    """The run that holds the batches from `first` to `last`."""
+    """The run that holds the batches from `first` to `last`. `retry` counts the writes of it that failed."""
 
     level: int
     first: int
     last: int
     buckets: int
+    retry: int = 0
 
     @property
     def name(self) -> str:
-        return f"level-{self.level}-batches-{self.first}-{self.last}-buckets-{self.buckets}"
+        suffix = f"-retry-{self.retry}" if self.retry else ""
+        return f"level-{self.level}-batches-{self.first}-{self.last}-buckets-{self.buckets}{suffix}"
 
 
 class LineIndex:
     """For each line, the `min_docs` largest ids among the documents that hold it.
 
     Batches may come in any order, and adding one again changes nothing. A run counts once Spark has marked
-    its folder as complete, so a failed write is simply done again. The index takes one writer at a time.
+    its folder as complete, and a failed write is done again in a new folder. Nothing at `location` is ever
+    overwritten or deleted. The index takes one writer at a time.
     """
 
     def __init__(
@@ -56,14 +60,17 @@ class LineIndex:
         self._buckets = buckets or max(stored, default=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def runs(self) -> list[Run]:
-        """The runs in use, oldest first. The folders of all others can be deleted."""
-        names = [name for name in self._folder.list_names() if (self._folder / name / "_SUCCESS").exists()]
-        complete, live = [Run(*map(int, re.findall(r"\d+", name))) for name in names], []
+        """The runs in use, oldest first."""
+        complete, live = [run for run in self._written() if (self._folder / run.name / "_SUCCESS").exists()], []
         for run in sorted(complete, key=lambda run: (run.first, -run.last)):
             if not live or run.first > live[-1].last:
                 live.append(run)
         return live
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of merged runs and failed writes. They may be deleted while no job uses the index."""
+        return sorted(str(self._folder / run.name) for run in set(self._written()) - set(self.runs()))
+
     def add(self, sightings: DataFrame) -> None:
         """Take in one batch of `line_sightings`."""
         runs = self.runs()
@@ -76,7 +83,7 @@ class LineIndex:
                 implied = outranked | (F.col("known_holder") == F.col("holder"))
                 same_line = F.col("line_hash") == F.col("known_hash")
                 fresh = fresh.join(known.hint("merge"), same_line & implied, "left_anti")
-            self._write(fresh, table_of(Run(0, number, number, self._buckets)))
+            self._write(fresh, table_of(self._new_run(0, number, number)))
         self.compact()
 
     def compact(self) -> None:
@@ -85,7 +92,7 @@ class LineIndex:
             if runs[0].level != runs[-1].level:
                 return
             with self._tables() as table_of:
-                merged = Run(runs[0].level + 1, runs[0].first, runs[-1].last, self._buckets)
+                merged = self._new_run(runs[0].level + 1, runs[0].first, runs[-1].last)
                 self._write(self._leading(self._read(runs)), table_of(merged))
 
     def shared_lines(self) -> DataFrame:
@@ -94,6 +101,17 @@ class LineIndex:
         lines = self._read(self.runs()).groupBy("line_hash").agg(*figures)
         return lines.where(F.col("holders") >= self._min_docs).drop("holders")
 
+    def _written(self) -> list[Run]:
+        """Every run that has a folder, complete or not. Other files and folders are passed over."""
+        names = map(_RUN_NAME.fullmatch, self._folder.list_names())
+        return [Run(*map(int, name.groups("0"))) for name in names if name]
+
+    def _new_run(self, level: int, first: int, last: int) -> Run:
+        run = Run(level, first, last, self._buckets)
+        while (self._folder / run.name).exists():
+            run = run._replace(retry=run.retry + 1)
+        return run
+
     def _leading(self, holders: DataFrame) -> DataFrame:
         """Spark applies this limit within each task as well, before the shuffle."""
         place = F.row_number().over(Window.partitionBy("line_hash").orderBy(F.desc("holder")))
@@ -105,7 +123,7 @@ class LineIndex:
         return self._spark.read.schema(_RUN_COLUMNS).parquet(*(str(self._folder / run.name) for run in runs))
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        rows.repartition(self._buckets, "line_hash").write.insertInto(table, overwrite=True)
+        rows.repartition(self._buckets, "line_hash").write.insertInto(table)
 
     @contextmanager
     def _tables(self) -> Iterator[Callable[[Run], str]]:

@@ -68,5 +68,25 @@ def test_the_index_grows_in_any_order_survives_replays_and_stays_small(spark, tm
     assert spark.read.schema("holder long").parquet(str(location / "level-0-batches-4-4-buckets-2")).isEmpty()
 
 
+def test_the_index_leaves_other_files_alone_and_lists_what_it_has_outgrown(spark, tmp_path):
+    # What a write that died would leave behind, and another job's table.
+    failed, foreign = tmp_path / "level-0-batches-0-0-buckets-2/part-0.parquet", tmp_path / "report-2025/_SUCCESS"
+    for file in (failed, foreign):
+        file.parent.mkdir()
+        file.write_text("untouched")
+
+    index = LineIndex(spark, str(tmp_path), runs_per_level=2, buckets=2)
+    for doc_ids in ((1, 2), (3,)):
+        index.add(line_sightings(documents(spark, [(doc_id, NOTICE) for doc_id in doc_ids])))
+
+    assert rows_of(index.shared_lines(), "keeper") == [(3,)]
+    assert failed.read_text() == foreign.read_text() == "untouched"
+    assert [folder.rpartition("/")[2] for folder in index.obsolete_folders()] == [
+        "level-0-batches-0-0-buckets-2",
+        "level-0-batches-0-0-buckets-2-retry-1",
+        "level-0-batches-1-1-buckets-2",
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
