@@ -103,7 +103,8 @@ class Scratch:
         # Parquet can shrink rows a hundredfold, so a table that looks small is measured again as text.
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
         is_small = folder.size() <= bound and table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= bound
-        return F.broadcast(table) if is_small else table
+        # Left to itself, Spark would go by the size of the files and broadcast such a table after all.
+        return table.hint("broadcast" if is_small else "merge")
 
     def _new_folder(self) -> OwnedFolder:
         return OwnedFolder(self._spark, str(self._folder), "table")

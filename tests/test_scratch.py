@@ -13,9 +13,10 @@ def scratch_names(spark):
     return set(os.listdir(shared_folder(spark).removeprefix("file:")))
 
 
+@pytest.mark.parametrize("automatic", [-1, "10m"])
 @pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (100_000, False)])
-def test_a_join_side_is_broadcast_by_its_real_size(spark, configure, capsys, width, is_broadcast):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_join_side_is_broadcast_by_its_real_size(spark, configure, capsys, width, is_broadcast, automatic):
+    configure("spark.sql.autoBroadcastJoinThreshold", automatic)
     with Scratch(spark) as scratch:
         side = scratch.join_side(spark.range(1000).withColumn("padding", F.repeat(F.lit("x"), width)))
         spark.range(9).join(side, "id").explain()
