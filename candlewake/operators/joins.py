@@ -3,7 +3,7 @@
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,5 +22,14 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str =
     renamed = {name: f"_fact_{name}" for name in on}
     seed = F.lit(zlib.crc32(repr((rows.columns, facts.columns, how)).encode()))
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    same_hash = F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())
+    row_keys, fact_keys = zip(*(_in_one_type(rows, facts, name, other) for name, other in renamed.items()))
+    same_hash = F.xxhash64(seed, *row_keys) == F.xxhash64(seed, *fact_keys)
     return rows.join(facts.withColumnsRenamed(renamed), [same_hash, *same_key], how).drop(*renamed.values())
+
+
+def _in_one_type(rows: DataFrame, facts: DataFrame, name: str, fact_name: str) -> tuple[Column, Column]:
+    """Both sides' key in a type that holds either, since an int and an equal bigint hash differently."""
+    if dict(rows.dtypes).get(name) == dict(facts.dtypes).get(name):
+        return F.col(name), F.col(fact_name)
+    wider = rows.select(name).union(facts.select(name)).schema[0].dataType
+    return F.col(name).cast(wider), F.col(fact_name).cast(wider)
