@@ -35,7 +35,7 @@ def seniority() -> Column:
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """`doc_id, label` for each id whose labels in `column` agree on 0 or on 1. Other labels say nothing."""
-    given = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(column).cast("int").alias("label"))
+    given = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(column).try_cast("double").alias("label"))
     votes = given.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("share"))
     return votes.where(F.col("share").isin(0, 1)).select("doc_id", F.col("share").cast("int").alias("label"))
 
