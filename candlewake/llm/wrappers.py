@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 from candlewake.llm.page_trees import PROSE, Block, Node
+from candlewake.llm.tree_matching import match_trees
 
 # A text is constant if this share of the pages with an article of their own show it in one slot.
 _CONSTANT_SHARE = 0.8
@@ -17,8 +18,6 @@ _CONSTANT_SHARE = 0.8
 _WITNESSES, _PROSE_WITNESSES = 2, 4
 # The article lies within a slot that holds this share of the varying prose of its parent.
 _ARTICLE_SHARE = 0.7
-# Siblings further apart than this are not matched, which keeps very long lists from taking quadratic time.
-_REACH = 24
 # What the prose of a record counts for. Comments often hold more text than their article.
 _RECORD_WEIGHT = 0.1
 _HEADINGS, _ARTICLE_TAGS = ("h1", "h2"), ("article", "main")
@@ -56,34 +55,6 @@ def extract_articles(pages: list[Node]) -> list[str]:
     return list(map(_article, pages, alignments, varying, amounts))
 
 
-def match_trees(slot: Slot, node: Node) -> tuple[int, list[tuple[Node, Slot]]]:
-    """The best matching that keeps ancestry and the order of siblings: its score, and its pairs.
-
-    Elements match if they have the same tag and, where they have names, a name in common.
-    """
-    if slot.tag != node.tag or (slot.names != node.names and slot.names.isdisjoint(node.names)):
-        return 0, []
-    # best[j] is the score and the chain of matches of the slots so far against the first j children.
-    best: list[tuple[int, tuple | None]] = [(0, None)] * (len(node.children) + 1)
-    for place, child_slot in enumerate(slot.children[: len(node.children) + _REACH]):
-        first = max(place - _REACH, 0)
-        diagonal = best[first]
-        for column in range(first, min(place + _REACH, len(node.children))):
-            score, pairs = match_trees(child_slot, node.children[column])
-            options = best[column + 1], best[column], (diagonal[0] + score, (pairs, diagonal[1]))
-            diagonal, best[column + 1] = best[column + 1], max(options, key=_score)
-    score, chain = max(best, key=_score)
-    matched = [(node, slot)]
-    while chain:
-        pairs, chain = chain
-        matched += pairs
-    return score + 1 + (slot.names == node.names), matched
-
-
-def _score(option: tuple[int, tuple | None]) -> int:
-    return option[0]
-
-
 def _absorb(slot: Slot, node: Node, slots: Alignment) -> Alignment:
     """Give every unmatched node below `node` a new slot, right after the slot of the sibling before it."""
     place = 0

@@ -1,13 +1,15 @@
 """All sites, articles and reader comments in this file are made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlewake.llm.main_text import extract_main_text
-from candlewake.llm.page_trees import parse
-from candlewake.llm.wrappers import extract_articles
+from candlewake.llm.page_trees import Node, parse
+from candlewake.llm.wrappers import extract_articles, match_trees
 from tests.builders import frame, rows_of
 from tests.llm.corpora import in_order, prose
 
@@ -72,6 +74,49 @@ def test_copies_of_an_article_do_not_make_it_template(layout):
     assert extracted(*near_copies) == [f"{article} {number}" for number in range(6)]
 
 
+@pytest.mark.parametrize("subheadings", [13, 400])
+@pytest.mark.parametrize("long_page", [0, 5, 9])
+def test_boilerplate_after_one_long_article_stays_template(long_page, subheadings):
+    pages, articles = [], []
+    for number in range(10):
+        tags = ["h2", "p", *["h3", "p"] * (subheadings if number == long_page else 0)]
+        lines = [prose(1000 * number + place, 40 if tag == "p" else 5) for place, tag in enumerate(tags)]
+        body = "".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines))
+        pages.append(f"<div class=k2>{body}<div class=z9><p>Share this story</p></div></div>")
+        articles.append("\n".join(lines))
+    assert extracted(*pages) == articles
+
+
+def matched_by_hand(slot, node):
+    if slot.tag != node.tag or (slot.names != node.names and slot.names.isdisjoint(node.names)):
+        return 0, []
+    best = [(0, [])] * (len(node.children) + 1)
+    for child_slot in slot.children:
+        above, best = best, [(0, [])]
+        for column, child in enumerate(node.children):
+            score, pairs = matched_by_hand(child_slot, child)
+            paired = above[column][0] + score, above[column][1] + pairs
+            best.append(max(above[column + 1], best[-1], paired, key=lambda option: option[0]))
+    return best[-1][0] + 1 + (slot.names == node.names), [(node, slot), *best[-1][1]]
+
+
+def test_matching_equals_a_plain_search_over_all_siblings():
+    draw = random.Random(1)
+
+    def forest(most, *below):
+        names = [frozenset(draw.sample("abc", draw.randint(0, 2))) for _ in range(draw.randint(0, most))]
+        return [Node(draw.choice(["div", "p"]), own, children=forest(*below) if below else []) for own in names]
+
+    for widths in [(90, 3, 2), (3, 3, 3), (2, 70)] * 30:
+        slot, node = (Node("body", children=forest(*widths)) for _ in range(2))
+        shared = draw.getstate()
+        for tree in (slot, node):
+            draw.setstate(shared)
+            tree.children[:0] = forest(3, 2)
+        (score, pairs), (best, expected) = match_trees(slot, node), matched_by_hand(slot, node)
+        assert (score, dict(pairs)) == (best, dict(expected))
+
+
 def test_an_article_goes_on_after_an_advert():
     html = f'<div class="text">{prose(1, 90)}</div><div class="ad">Buy</div><div class="text">The end.</div>'
     assert extracted(html) == [f"{prose(1, 90)}\nThe end."]
