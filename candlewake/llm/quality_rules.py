@@ -4,7 +4,10 @@ Word unigrams and bigrams are hashed into buckets, which gives one multinomial f
 one for the whole corpus (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023).
 A text's score is its log-likelihood ratio between the two, divided by its number of n-grams.
 
-The corpus is read twice, to count and to score. A task shuffles one row for each bucket, whatever it read.
+Exact copies count as one text, so they change no score. Any other mass of untrusted text lifts the scores of
+all the rest, so the threshold rises with the scores of the trusted texts.
+
+To count, a task shuffles one row for each bucket, whatever it read.
 """
 
 from collections.abc import Iterator
@@ -13,16 +16,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewake.llm.documents import WHITE_SPACE, whole_text
+from candlewake.llm.documents import WHITE_SPACE, row_key, whole_text
+from candlewake.llm.exact_copies import find_exact_copies
 from candlewake.llm.words import Words, bucket_of, in_chunks, owners_of, sum_by
 from candlewake.operators.joins import join_facts
 from candlewake.session import Scratch
 
 _SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WINDOW = 8
+# Scores are tallied in steps, so that their quantile needs no sample and does not depend on partitioning.
+_STEPS_PER_NAT = 1000
 _MEASURES = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "log_ratio double"
@@ -31,7 +38,10 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """`min_log_ratio` is in nats for each n-gram. It lies below 0, around which a clean corpus scatters.
+    """`min_log_ratio` is in nats for each n-gram, measured from the `trusted_quantile` of the trusted texts' scores.
+
+    It is negative because trusted texts are their own target, and so score above other clean texts. A quantile
+    below 0 counts as 0, so that a few wrongly trusted texts cannot let junk in.
 
     `smoothing` is added to every bucket of both multinomials, at the scale of the raw counts. Without it, a
     text's own rare n-grams would speak against it.
@@ -42,6 +52,7 @@ class QualityRules:
     min_log_ratio: float = -0.12
     buckets: int = 1 << 16
     smoothing: float = 32
+    trusted_quantile: float = 0.005
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -55,11 +66,45 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qua
     - `kept`: not `base_failed`, and `log_ratio` reaches the threshold.
 
     A null or empty text has 0 for all measures and fails. Texts of any length are read whole. Repeated rows
-    and rows without an id are each counted and judged, and a ratio equal to the threshold passes. Without
-    trusted documents all ratios are 0. Other columns are ignored, and an empty table gives no rows.
+    and rows without an id are each judged, and a ratio equal to the threshold passes. A text is trusted if any
+    of its copies is. Without trusted documents all ratios are 0. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(docs, trusted, rules))
+    with Scratch(docs.sparkSession) as scratch:
+        texts = _distinct_texts(docs, trusted, scratch)
+        ratios = docs.sparkSession.sparkContext.broadcast(_log_ratios(texts, rules))
+        level = _trusted_level(_measured(texts.where("trusted"), ratios, rules), rules.trusted_quantile)
+
+    measured = _measured(docs, ratios, rules)
+    kept = ~F.col("base_failed") & (F.col("log_ratio") >= level + rules.min_log_ratio)
+    return measured.select(*measured.drop("log_ratio").columns, kept.alias("kept"), "log_ratio")
+
+
+def _distinct_texts(docs: DataFrame, trusted: DataFrame, scratch: Scratch) -> DataFrame:
+    """`doc_id, text, trusted`, once for each text up to white space. Only texts that have copies are grouped."""
+    ids = scratch.join_side(trusted.select("doc_id").dropna().distinct().withColumn("listed", F.lit(True)))
+    found = join_facts(find_exact_copies(docs), ids, ["doc_id"], "left")
+    facts = found.select("key", "listed", F.when(F.col("group_size") > 1, F.col("digest")).alias("copy_of"))
+    side = scratch.join_side(facts.where("listed OR copy_of IS NOT NULL").distinct())
 
+    keyed = docs.select("doc_id", row_key().alias("key"), whole_text().alias("text"))
+    marked = join_facts(keyed, side, ["key"], "left").withColumn("trusted", F.isnotnull("listed"))
+    columns = ["doc_id", "text", "trusted"]
+    copied = marked.where("copy_of IS NOT NULL").groupBy("copy_of").agg(*(F.max(name).alias(name) for name in columns))
+    return marked.where("copy_of IS NULL").select(columns).unionByName(scratch.table(copied.select(columns)))
+
+
+def _trusted_level(measured: DataFrame, quantile: float) -> float:
+    """The quantile of the scores of all texts that pass the base rules, rounded down to a step, and at least 0."""
+    step = F.floor(F.greatest("log_ratio", F.lit(0.0)) * _STEPS_PER_NAT).alias("step")
+    tally = sorted(measured.where("NOT base_failed").groupBy(step).count().collect())
+    if not tally:
+        return 0.0
+    steps, counts = zip(*tally)
+    return steps[np.searchsorted(np.cumsum(counts), quantile * sum(counts))] / _STEPS_PER_NAT
+
+
+def _measured(docs: DataFrame, ratios: Broadcast, rules: QualityRules) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             yield pa.record_batch({"doc_id": chunk["doc_id"], **_measures(chunk["text"], ratios.value)})
@@ -67,12 +112,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qua
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
-    measured = texts.mapInArrow(measure, _MEASURES)
-    return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
+    return texts.mapInArrow(measure, _MEASURES).withColumn("base_failed", failed)
 
 
-def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> np.ndarray:
+def _log_ratios(texts: DataFrame, rules: QualityRules) -> np.ndarray:
     """For each bucket, the log of its probability in trusted text over that in all text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +128,8 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> np.
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    with Scratch(docs.sparkSession) as scratch:
-        ids = scratch.join_side(trusted.select("doc_id").dropna().distinct().withColumn("listed", F.lit(True)))
-        marked = join_facts(docs.select("doc_id", "text"), ids, ["doc_id"], "left")
-        texts = marked.select(whole_text().alias("text"), F.isnotnull("listed").alias("trusted"))
-        counts = texts.mapInArrow(count, "bucket long, raw long, target long")
-        totals = counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
+    counts = texts.select("text", "trusted").mapInArrow(count, "bucket long, raw long, target long")
+    totals = counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
 
     seen, raw, target = (column.to_numpy() for column in totals.columns)
     ratios = np.zeros(rules.buckets)

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import pytest
+
 from candlewake.llm.quality_rules import judge_quality
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, words_of
@@ -49,5 +51,34 @@ def test_text_unlike_the_trusted_documents_is_rejected_at_any_length(spark):
     assert rows_of(judge_quality(docs, ids(spark, [])).select("log_ratio", "kept").distinct()) == [(0.0, True)]
 
 
+CLEAN = [(doc_id, prose(doc_id, 150)) for doc_id in range(300)]
+# Deliberately corrupted texts, made up for the tests.
+SPOILT = [(1000 + number, prose(1000 + number, 150).replace(" ", " | ", 25)) for number in range(20)]
+JUNK = prose(2000, 150).replace(" ", " # ")
+
+
+def verdicts(spark, more, also_trusted=()):
+    judged = judge_quality(documents(spark, CLEAN + SPOILT + more), ids(spark, [*range(0, 300, 2), *also_trusted]))
+    return rows_of(judged, "doc_id", "kept", "log_ratio")
+
+
+@pytest.mark.parametrize(("text", "kept"), [(JUNK, False), (prose(2000, 300), True)], ids=["junk", "clean"])
+def test_a_third_of_the_rows_as_exact_copies_change_no_verdict(spark, text, kept):
+    copies = [(2000 + number % 80, text.replace(" ", "  ", number % 40)) for number in range(160)]
+    alone, crowded = verdicts(spark, copies[:1]), verdicts(spark, copies)
+    assert [row[1] for row in crowded] == [True] * 300 + [False] * 20 + [kept] * 160
+    assert crowded[:321] == alone
+
+
+def test_the_threshold_rises_with_a_third_of_the_rows_as_near_copies(spark):
+    judged = verdicts(spark, [(2000 + number, f"{JUNK} {number}") for number in range(160)])
+    assert [doc_id for doc_id, kept, _ in judged if kept] == [*range(300)]
+
+
+def test_a_text_is_trusted_once_through_any_of_its_copies(spark):
+    copies = [(2000 + number, CLEAN[1][1]) for number in range(160)]
+    assert verdicts(spark, copies, range(2050, 2100))[:320] == verdicts(spark, [], [1])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, []), ids(spark, [1])).isEmpty()
