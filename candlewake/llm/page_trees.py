@@ -2,9 +2,12 @@
 
 Inline markup is flattened into blocks of text, and a run of like leaves, such as paragraphs, is one node.
 Pages of one site then have small and similar trees, however long their articles are.
+
+There is no limit on depth. Unclosed tags can nest thousands deep, so code that reads a tree must not recurse.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -25,7 +28,7 @@ _FURNITURE_NAMES = frozenset(
     pagination popup promo related replies reply share sharing side sidebar social sponsor sponsored subscribe
     toolbar topbar widget header""".split()
 )
-_MAX_DEPTH = 120
+_LANDMARKS = frozenset("main article h1 h2 p".split())
 
 _ATTRIBUTES = r"""(?:[^<>=]+|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
 _TOKEN = re.compile(
@@ -52,13 +55,19 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Node:
-    """`furniture` says that the element's own markup calls it something other than an article."""
+    """`furniture` says that the element's own markup calls it something other than an article.
+
+    Two fields sum up the node and all below it: `landmarks` has those of their tags that hint at an article
+    (main, article, h1, h2 and p), and `text_nodes` counts the ones with blocks.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
     furniture: bool = False
     blocks: list[Block] = field(default_factory=list)
     children: list["Node"] = field(default_factory=list)
+    landmarks: frozenset[str] = frozenset()
+    text_nodes: int = 0
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, parents before their children."""
@@ -84,6 +93,7 @@ def parse(html: str) -> Node:
 class _TreeBuilder:
     def __init__(self) -> None:
         self._open, self._parts = [Node("body")], []
+        self._open_tags = Counter()
         self._blocks = self._linked = 0
         self._in_link = False
 
@@ -100,28 +110,33 @@ class _TreeBuilder:
         elif tag in PROSE or tag in _CONTAINERS or (furniture and tag not in _VOID):
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _UNCLOSED.get(tag, ()):
-                self._open.pop()
-            if len(self._open) < _MAX_DEPTH:
-                self._open[-1].children.append(Node(tag, names, furniture or not names.isdisjoint(_FURNITURE_NAMES)))
-                self._open.append(self._open[-1].children[-1])
+                self._close()
+            self._open[-1].children.append(Node(tag, names, furniture or not names.isdisjoint(_FURNITURE_NAMES)))
+            self._open.append(self._open[-1].children[-1])
+            self._open_tags[tag] += 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a"
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self._end_block()
-                self._in_link = False
-                del self._open[depth:]
-                return
+        if self._open_tags[tag]:
+            self._end_block()
+            self._in_link = False
+            while self._open[-1].tag != tag:
+                self._close()
+            self._close()
 
     def finish(self) -> Node:
         self._end_block()
-        for node in self._open[0].walk():
+        for node in reversed(list(self._open[0].walk())):
             node.children = _with_runs_merged(node.children)
+            node.landmarks = (_LANDMARKS & {node.tag}).union(*(child.landmarks for child in node.children))
+            node.text_nodes = bool(node.blocks) + sum(child.text_nodes for child in node.children)
         return self._open[0]
 
+    def _close(self) -> None:
+        self._open_tags[self._open.pop().tag] -= 1
+
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self._open[-1].blocks.append(Block(self._blocks, text, self._linked))
@@ -136,6 +151,7 @@ def _with_runs_merged(siblings: list[Node]) -> list[Node]:
         alike = (node.tag, node.names, node.furniture) == (last.tag, last.names, last.furniture)
         if alike and not (node.children or last.children):
             last.blocks += node.blocks
+            last.text_nodes = max(last.text_nodes, node.text_nodes)
         else:
             merged.append(node)
     return merged

@@ -40,7 +40,7 @@ Alignment = dict[Node, Slot]
 def extract_articles(pages: list[Node]) -> list[str]:
     """The article of each of some pages of one site, as blocks joined by line breaks."""
     wrapper = Slot("body", frozenset())
-    alignments = [_absorb(wrapper, page, dict(match_trees(wrapper, page)[1])) for page in pages]
+    alignments = [_absorb(page, dict(match_trees(wrapper, page)[1])) for page in pages]
     readable = [_readable_nodes(page) for page in pages]
     _learn_template(alignments, readable)
 
@@ -55,15 +55,15 @@ def extract_articles(pages: list[Node]) -> list[str]:
     return list(map(_article, pages, alignments, varying, amounts))
 
 
-def _absorb(slot: Slot, node: Node, slots: Alignment) -> Alignment:
-    """Give every unmatched node below `node` a new slot, right after the slot of the sibling before it."""
-    place = 0
-    for child in node.children:
-        if child not in slots:
-            slots[child] = Slot(child.tag, child.names)
-            slot.children.insert(place, slots[child])
-        place = slot.children.index(slots[child], place) + 1
-        _absorb(slots[child], child, slots)
+def _absorb(page: Node, slots: Alignment) -> Alignment:
+    """Give every unmatched node of `page` a new slot, right after the slot of the sibling before it."""
+    for node in page.walk():
+        slot, place = slots[node], 0
+        for child in node.children:
+            if child not in slots:
+                slots[child] = Slot(child.tag, child.names)
+                slot.children.insert(place, slots[child])
+            place = slot.children.index(slots[child], place) + 1
     return slots
 
 
@@ -71,20 +71,22 @@ def _is_prose(block: Block) -> bool:
     return 2 * block.linked <= len(block.text)
 
 
-def _readable_nodes(node: Node) -> list[Node]:
+def _readable_nodes(page: Node) -> list[Node]:
     """The nodes outside furniture, parents first, and the headings of headers, which may be a title."""
-    nodes = [node]
-    for child in node.children:
-        if not child.furniture or _frames_article(child):
-            nodes += _readable_nodes(child)
-        elif "header" in (child.tag, *child.names):
-            nodes += [heading for heading in child.children if heading.tag in _HEADINGS]
+    nodes, pending = [], [page]
+    while pending:
+        nodes.append(node := pending.pop())
+        for child in node.children:
+            if not child.furniture or _frames_article(child):
+                pending.append(child)
+            elif "header" in (child.tag, *child.names):
+                nodes += [heading for heading in child.children if heading.tag in _HEADINGS]
     return nodes
 
 
 def _frames_article(node: Node) -> bool:
     """Whether what looks like furniture holds the article, as a form around the page or an unclosed menu does."""
-    tags = {inner.tag for inner in node.walk()}
+    tags = node.landmarks
     if "main" in tags or {"article", "h1"} <= tags or (node.tag == "article" and "h2" in tags):
         return True
     return {"h1", "p"} <= tags and node.tag in ("div", "section", "form", "table") and "header" not in node.names
@@ -131,15 +133,24 @@ def _prose_below(varying: dict[Node, list[Block]]) -> Counter[Node]:
     """The characters of varying prose at or below each node. Those in a list of records count for little."""
     prose = Counter()
     for node, blocks in reversed(varying.items()):
-        shapes = Counter(_record_shape(child) for child in node.children)
+        for record in _records(node.children):
+            prose[record] *= _RECORD_WEIGHT
         for child in node.children:
-            if (shape := _record_shape(child)) and shapes[shape] > 1:
-                prose[child] *= _RECORD_WEIGHT
             prose[node] += prose[child]
         prose[node] += sum(len(block.text) for block in blocks if _is_prose(block))
     return prose
 
 
+def _records(siblings: list[Node]) -> list[Node]:
+    """The siblings that share a record's markup. Only those of equal size are read, which keeps deep pages cheap."""
+    if len(siblings) < 2:
+        return []
+    sizes = Counter(node.text_nodes for node in siblings)
+    shapes = {node: _record_shape(node) for node in siblings if node.text_nodes > 1 and sizes[node.text_nodes] > 1}
+    times = Counter(shapes.values())
+    return [node for node, shape in shapes.items() if shape and times[shape] > 1]
+
+
 def _record_shape(node: Node) -> tuple | None:
     """The markup of a node that has several fields and no title, as a comment with its author has."""
     if node.tag in PROSE or not node.children:
@@ -181,7 +192,7 @@ def _part_with_article(node: Node, slots: Alignment, prose: Counter[Node]) -> No
     parts.sort(key=lambda part: -slots[part].prose)
     most = slots[parts[0]].prose
     for part in (part for part in parts if part.tag in _ARTICLE_TAGS):
-        if 4 * slots[part].prose >= most or any(inner.tag in ("main", "h1") for inner in part.walk()):
+        if 4 * slots[part].prose >= most or part.landmarks & {"main", "h1"}:
             return part
     titled = any(child.tag in _HEADINGS and prose[child] for child in node.children)
     if titled or any(prose[part] and _continues(parts[0], part) for part in parts[1:]):

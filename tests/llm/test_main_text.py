@@ -117,6 +117,17 @@ def test_matching_equals_a_plain_search_over_all_siblings():
         assert (score, dict(pairs)) == (best, dict(expected))
 
 
+@pytest.mark.parametrize("depth", [118, 120, 3000])
+def test_markup_counts_below_any_number_of_unclosed_elements(depth):
+    pages, articles = zip(*(page("semantic", number) for number in range(4)))
+    assert extracted(*("<div>" * depth + html for html in pages)) == list(articles)
+
+
+def test_a_deep_end_tag_closes_only_its_own_element():
+    nested = "<div>" * 200 + "</div>" * 200
+    assert extracted(f'<div class="menu">{nested}Home</div>{prose(1, 40)}') == [prose(1, 40)]
+
+
 def test_an_article_goes_on_after_an_advert():
     html = f'<div class="text">{prose(1, 90)}</div><div class="ad">Buy</div><div class="text">The end.</div>'
     assert extracted(html) == [f"{prose(1, 90)}\nThe end."]
