@@ -1,14 +1,18 @@
 """Packing pieces of documents into as few training sequences as possible, by swap-based local search.
 
-Pieces are dealt at random into shards of a fixed size, so every shard has the corpus's mix of lengths and
-costs at most about one sequence. A shard starts from best-fit decreasing. Then underfull bins move or
-exchange pieces whenever that raises the sum of squared fills. That pushes the free space into the
-emptiest bins, until they hold nothing.
+Pieces are dealt at random into shards of a fixed size, so every shard has the corpus's mix of lengths. A
+shard starts from best-fit decreasing. Then underfull bins move or exchange pieces whenever that raises the
+sum of squared fills. That pushes the free space into the emptiest bins, until they hold nothing.
+
+All bins that stay underfull are dealt again, whole, and the search goes on among them. It ends once they have
+met in one shard, or when a pass saves neither a sequence nor a shard, as happens if no bin can be filled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import chain, combinations_with_replacement, repeat
+from math import inf
 from statistics import fmean
 
 import numpy as np
@@ -31,26 +35,57 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_384) ->
     """
     piece, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
     numbered = materialize(pieces.drop("sequence_id", "offset").select(piece, row))
-    shards = max(1, -(-numbered.count() // shard_pieces))
+    waiting, settled = numbered.withColumn("sequence_id", F.lit(None).cast("long")), []
+    shards, sequences = -(-numbered.count() // shard_pieces), inf
+    while shards > 1:
+        packed = materialize(_pack_shards(waiting, shards, capacity))
+        settled.append(packed.where("NOT underfull"))
+        waiting = packed.where("underfull")
+        opens, underfull = F.col("offset") == 0, F.col("underfull")
+        used, left, left_pieces = packed.agg(*map(F.count_if, [opens, opens & underfull, underfull])).first()
+        needed = -(-left_pieces // shard_pieces)
+        if (needed, used) == (shards, sequences):
+            break
+        shards, sequences = needed, left
+    else:
+        waiting = _pack_shards(waiting, 1, capacity)
+    packed = reduce(lambda rows, more: rows.unionByName(more), settled, waiting)
+    return packed.select("piece.*", "sequence_id", "offset")
+
+
+def _pack_shards(pieces: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """Search within each shard, going on from the sequences that the pieces have, and mark the `underfull` ones."""
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "ascending"), ("row", "ascending")])
         lengths = shard["length"].to_pylist()
         if not all(length and 0 < length <= capacity for length in lengths):
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
-        bins = improve(best_fit_decreasing(lengths, capacity), capacity)
+        bins = improve(_starting_bins(lengths, shard["sequence_id"].to_pylist(), capacity), capacity)
         placed = np.concatenate(bins)
         first_of_bin = np.repeat(np.cumsum([0, *map(len, bins[:-1])]), list(map(len, bins)))
         before = np.cumsum(placed) - placed
         shard = shard.take(np.argsort(np.argsort(placed, kind="stable")))
         names = shard["row"].take(first_of_bin)
-        return pa.table({"piece": shard["piece"], "sequence_id": names, "offset": before - before[first_of_bin]})
-
-    dealt = numbered.withColumns({"length": F.col("piece.length"), "shard": F.pmod(F.xxhash64("row"), F.lit(shards))})
-    schema = numbered.select("piece", F.col("row").alias("sequence_id"), F.col("row").alias("offset")).schema
+        underfull = np.repeat([sum(held) < capacity for held in bins], list(map(len, bins)))
+        places = {"sequence_id": names, "offset": before - before[first_of_bin], "underfull": underfull}
+        return pa.table({"piece": shard["piece"], "row": shard["row"], **places})
+
+    shard = F.pmod(F.xxhash64(F.coalesce("sequence_id", "row")), F.lit(shards)).alias("shard")
+    dealt = pieces.select("piece", "row", "sequence_id", F.col("piece.length").alias("length"), shard)
+    added = F.col("row").alias("offset"), F.lit(False).alias("underfull")
+    schema = pieces.select("piece", "row", "sequence_id", *added).schema
     tasks = max(shards, pieces.sparkSession.sparkContext.defaultParallelism)
-    packed = dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    return dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+
+
+def _starting_bins(lengths: list[int], sequences: list[int | None], capacity: int) -> list[Bin]:
+    if None in sequences:
+        return best_fit_decreasing(lengths, capacity)
+    bins = defaultdict(list)
+    for sequence, length in zip(sequences, lengths):
+        bins[sequence].append(length)
+    return list(bins.values())
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -74,12 +109,12 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def improve(bins: list[Bin], capacity: int, max_sweeps: int = 24) -> list[Bin]:
+def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Sweep until no exchange helps, or until the free space no longer adds up to a bin.
 
     Bins of few large pieces are the hardest to fill, so they choose first, once. After that the fullest do.
     """
-    for priority in [fmean, *[sum] * (max_sweeps - 1)]:
+    for priority in chain([fmean], repeat(sum)):
         underfull = sorted((held for held in bins if 0 < sum(held) < capacity), key=priority, reverse=True)
         if sum(capacity - sum(held) for held in underfull) < capacity:
             break

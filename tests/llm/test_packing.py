@@ -50,6 +50,15 @@ def test_sequences_hold_every_piece_once_and_are_nearly_full(spark):
     assert len(sequences) < 1.02 * sum(len(ids) for ids, _, _ in sequences) / (4 * 128)
 
 
+@pytest.mark.parametrize(("length", "sequences"), [(1, 20), (6, 200)])
+def test_underfull_bins_of_different_shards_are_joined_where_they_fit(spark, length, sequences):
+    pieces = frame(spark, "doc_id long, length long", [(doc_id, length) for doc_id in range(200)])
+    placed = rows_of(pack(pieces, capacity=10, shard_pieces=25), "doc_id", "sequence_id", "offset")
+    sizes = Counter(sequence for _, sequence, _ in placed)
+    assert [row[0] for row in placed] == [*range(200)] and len(sizes) == sequences
+    assert {row[1:] for row in placed} == {(name, length * place) for name in sizes for place in range(10 // length)}
+
+
 def test_exchanges_empty_a_bin_that_best_fit_needs():
     bins = best_fit_decreasing([4, 4, 3, 3, 3, 3], 10)
     assert bins == [[4, 4], [3, 3, 3], [3]]
