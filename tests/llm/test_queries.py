@@ -55,7 +55,7 @@ def test_exact_copies_share_a_class_of_near_copies(database):
 def test_secret_digests_list_the_base_spans(database):
     rows = database.sql("SELECT text, n_assign + n_access + n_hex, base_sha256 FROM secret_scan NATURAL JOIN documents")
     for text, count, digest in rows.fetchall():
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in base_spans_by_hand(text)]
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in base_spans_by_hand(text, group=0)]
         assert (count, digest) == (len(spans), hashlib.sha256(",".join(spans).encode()).hexdigest())
 
 

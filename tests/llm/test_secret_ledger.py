@@ -4,6 +4,7 @@ import random
 import re
 from dataclasses import replace
 
+from candlewake.llm.queries import secret_scan
 from candlewake.llm.secret_ledger import BASE_RULES, SecretLedger
 from tests.builders import frame, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order
@@ -16,10 +17,10 @@ def spans_of(scanned):
     return in_order((*path, [(s["kind"], s["start"], s["end"]) for s in secrets]) for *path, secrets in rows)
 
 
-def base_spans_by_hand(text):
+def base_spans_by_hand(text, group=1):
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in (
             ("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)
         )
@@ -40,6 +41,16 @@ def test_spans_equal_those_of_a_plain_search(spark, tmp_path, without_broadcasts
     assert spans_of(scanned) == in_order((doc_id, base_spans_by_hand(text)) for doc_id, text, *_ in entries)
 
 
+def test_the_scan_of_a_corpus_lists_whole_matches_and_judges_their_values(spark, tmp_path):
+    entries = [(1, f'😀 Token = "{HEX}"'), (2, "password = 1234567"), (3, "apikey:12345678 AKIAMADEUPMADEUP")]
+    documents(spark, entries).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_scan(spark, str(tmp_path)), "doc_id", "n_assign", "n_access", "n_hex", "spans") == [
+        (1, 1, 0, 1, "assign:2:43,hex:11:43"),
+        (2, 0, 0, 0, ""),
+        (3, 1, 1, 0, "assign:0:15,access:16:32"),
+    ]
+
+
 def test_other_formats_add_spans(spark, tmp_path):
     secrets = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADEUP\n-----END RSA PRIVATE KEY-----",
