@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from candlewake.jobs.update import check_tracked_payloads
 from candlewake.operators.joins import join_facts
-from candlewake.operators.universe import restrict_to
-from candlewake.session import materialize
+from candlewake.operators.spreading import spread_in_ranges
+from candlewake.operators.universe import distinct_symbols, restrict_to
+from candlewake.session import Scratch, materialize
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.versioned_table import VersionedTable
 from candlewake.sources.payloads import decode_candles
@@ -52,19 +53,21 @@ class UpdateBacklog:
         accepted = join_facts(checked, materialize(runs.where("failed")), _RUN_KEY, "left_anti")
         new_bars = materialize(decode_candles(accepted))
 
-        reports = _run_reports(runs, self._store.read(base), new_bars)
-        self._reports.overwrite(self._reports.snapshot(), reports, partitions=self._reports.partitions_of(checked))
+        with Scratch(self._store.spark) as scratch:
+            reports = _run_reports(runs, self._store.read(base), new_bars, scratch)
+            self._reports.overwrite(self._reports.snapshot(), reports, partitions=self._reports.partitions_of(checked))
         self._store.upsert(base, new_bars, order=("batch_id", "payload_id", "pos"), progress={_JOB: last_run})
 
 
-def _run_reports(runs: DataFrame, stored: DataFrame, new_bars: DataFrame) -> DataFrame:
+def _run_reports(runs: DataFrame, stored: DataFrame, new_bars: DataFrame, scratch: Scratch) -> DataFrame:
     """Each run's row counts, worked out from the run in which each time first appears.
 
     A run adds the times that it is the first to bring. A symbol's first run with any bars also drops
     the repeats that were stored. `batch_id` is null for what the store held already.
     """
-    times = restrict_to(stored, runs).select("symbol", "ts")
+    times = restrict_to(stored, scratch.join_side(distinct_symbols(runs))).select("symbol", "ts")
     times = times.unionByName(new_bars.select("symbol", "ts", "batch_id"), allowMissingColumns=True)
+    times = spread_in_ranges(times, stored.count() + new_bars.count(), "symbol", "ts")
     appearances = times.groupBy("symbol", "ts").agg(
         F.count_if(F.col("batch_id").isNull()).alias("stored_copies"), F.min("batch_id").alias("first_sent")
     )
