@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewake.functions.numbers import finite_or_null, is_finite, same_price
 from candlewake.functions.times import time_literal, week_start
+from candlewake.operators.joins import join_facts
 from candlewake.operators.segments import SplitSeries
 from candlewake.operators.selection import latest_rows
 from candlewake.operators.series import (
@@ -17,8 +18,10 @@ from candlewake.operators.series import (
     complete_bars,
     daily_returns,
     daily_series,
+    timed_bars,
 )
 from candlewake.operators.signals import DEFAULT_RULE, Crossover
+from candlewake.operators.spreading import spread_in_ranges
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
 from candlewake.schemas import OHLCV
 from candlewake.sources.history import export_daily_closes
@@ -38,16 +41,19 @@ def audit_store(bars: DataFrame) -> DataFrame:
     finite = bars.withColumns({name: finite_or_null(name) for name in OHLCV})
     flagged = finite.select("symbol", "seq", "ts", *[fault.alias(name) for name, fault in faults.items()])
     arrivals = SplitSeries(flagged, ["symbol"], ["seq"])
-    return (
+    counts = (
         arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts"))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("row_count"),
             *[F.count_if(name).alias(name) for name in faults],
-            (F.count("ts") - F.count_distinct("ts")).alias("repeated"),
             F.count_if(F.col("ts") < F.col("mark")).alias("late"),
         )
     )
+    times = spread_in_ranges(timed_bars(bars).select("symbol", "ts"), arrivals.estimated_rows, "symbol", "ts")
+    repeats = times.groupBy("symbol").agg((F.count("ts") - F.count_distinct("ts")).alias("repeated"))
+    audit = join_facts(counts, repeats, ["symbol"], "left")
+    return audit.select("symbol", "row_count", *faults, F.zeroifnull("repeated").alias("repeated"), "late")
 
 
 def watchlist_coverage(
