@@ -21,7 +21,7 @@ from candlewake.operators.series import (
     timed_bars,
 )
 from candlewake.operators.signals import DEFAULT_RULE, Crossover
-from candlewake.operators.spreading import spread_in_ranges
+from candlewake.operators.spreading import spread, spread_in_ranges
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
 from candlewake.schemas import OHLCV
 from candlewake.sources.history import export_daily_closes
@@ -105,7 +105,9 @@ def double_stamped_days(bars: DataFrame) -> DataFrame:
 
     A symbol with three or more bars on most of its days is an intraday series and is left out.
     """
-    days = clean_series(bars).groupBy("symbol", F.col("ts").cast("date").alias("bar_date"))
+    row_count = bars.count()
+    dated = clean_series(bars).withColumn("bar_date", F.col("ts").cast("date"))
+    days = spread(dated, row_count, "symbol", "bar_date").groupBy("symbol", "bar_date")
     days = days.agg(
         F.count("*").alias("bar_count"),
         F.min("ts").alias("first_ts"),
@@ -115,7 +117,8 @@ def double_stamped_days(bars: DataFrame) -> DataFrame:
     )
     crowded_share = F.avg((F.col("bar_count") >= 3).cast("int")).over(Window.partitionBy("symbol"))
     return (
-        days.withColumn("intraday", crowded_share > 0.5)
+        spread(days, row_count, "symbol")
+        .withColumn("intraday", crowded_share > 0.5)
         .where(~F.col("intraday") & (F.col("bar_count") >= 2))
         .select(*days.columns, same_price("first_close", "last_close").alias("same_close"))
     )

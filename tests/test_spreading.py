@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from candlewake.analytics.store_health import audit_store
+from candlewake.analytics.store_health import audit_store, double_stamped_days
 from candlewake.operators.segments import SEGMENT_ROWS_SETTING
 from candlewake.operators.spreading import TASK_ROWS_SETTING
 from candlewake.plans.signals import crossover_signals
@@ -38,3 +38,11 @@ def test_spreading_adds_no_shuffle_to_a_window(spark, small_tables, configure, t
     configure(SEGMENT_ROWS_SETTING, segment_rows)
     (tasks,) = tasks_of(crossover_signals(spark, small_tables), "symbol")
     assert tasks >= 100
+
+
+def test_double_stamps_take_tasks_in_proportion_to_the_store(spark, tasks_of):
+    entries = [("INTRADAY", number / 4, 1.0) for number in range(1995)]
+    entries += [("DAILY", 1, 1.0), ("DAILY", 1, 2.0), ("DAILY", 1.5, 3.0), ("DAILY", 2, 4.0), ("DAILY", 2, 5.0)]
+    days = double_stamped_days(bars(spark, entries))
+    assert rows_of(days, "symbol", "bar_count", "first_close", "last_close") == [("DAILY", 2, 2.0, 3.0)]
+    assert min(tasks_of(days, "symbol")) >= 20
