@@ -10,7 +10,7 @@ from candlewake.operators.series import complete_bars, without_nan
 from candlewake.operators.universe import distinct_symbols, restrict_to
 from candlewake.schemas import BAR_COLUMNS
 from candlewake.session import materialize
-from candlewake.sinks.bar_store import BarStore
+from candlewake.sinks.bar_store import ARRANGED_KEY, BarStore
 from candlewake.sinks.versioned_table import VersionedTable
 from candlewake.sources.csv_files import CsvScan
 
@@ -25,9 +25,10 @@ def compact_store(store: BarStore) -> DataFrame:
     is committed, so a stop loses nothing.
     """
     base = store.snapshot()
-    complete = without_nan(complete_bars(store.read(base))).drop("versions")
-    compacted = keep_last(complete, ["symbol", "ts"], ["seq"], F.count("*").alias("versions"))
-    after = store.overwrite(base, compacted.withColumn("sole", F.lit(True)))
+    stored = store.read(base)
+    complete = store.arrange(without_nan(complete_bars(stored)).drop("versions"), stored.count())
+    compacted = keep_last(complete, ARRANGED_KEY, ["seq"], F.count("*").alias("versions"))
+    after = store.overwrite(base, compacted.withColumn("sole", F.lit(True)), arranged=True)
     return store.read(after).select(*BAR_COLUMNS, "seq", "versions")
 
 
