@@ -26,12 +26,14 @@ def update_store(payloads: DataFrame, store: BarStore, symbols: DataFrame, quara
 
     def merge(checked: DataFrame, base: Snapshot, progress: Progress) -> None:
         quarantine.add(checked)
-        arrived = decode_candles(restrict_to(checked, symbols))
+        arrived = decode_candles(restrict_to(checked, symbols)).drop("batch_id", "fetched_at")
         stored = store.read(base, store.partitions_of(arrived))
         with materialized(store.spark, without_outdated(arrived, stored)) as fresh:
             store.upsert(base, fresh, progress=progress)
 
-    return once_per_batch(check_payloads(payloads), store, merge)
+    # Each batch is written to scratch, and only the quarantine needs a payload's text once it is parsed.
+    bad_text = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return once_per_batch(check_payloads(payloads).withColumn("payload", bad_text), store, merge)
 
 
 class PriceLog:
