@@ -5,6 +5,7 @@ import random
 import pytest
 
 from candlewake import schemas
+from candlewake.jobs.update import CONFLICT, prepare_update
 from candlewake.sinks.bar_store import BarStore
 from candlewake.sinks.quarantine import Quarantine
 from candlewake.streaming.ingest import update_store
@@ -53,6 +54,16 @@ def test_a_later_micro_batch_moves_only_what_it_supersedes(spark, tmp_path, stor
     assert older_files < set(store.read().inputFiles())
 
 
+def test_overlapping_writers_shuffle_the_whole_store_once_between_them(spark, store, shuffled):
+    landed = payloads(spark, [("A", candles((71, 3.0))), ("B", candles((71, 4.0)))])
+    slow = prepare_update(store, watchlist(spark, "A", "B"), landed)
+    prepare_update(store, watchlist(spark, "A"), landed).commit()
+    assert rows_of(slow.commit()) == [("A", True, None, None, CONFLICT), ("B", False, 0, 71, None)]
+    assert rows_of(prepare_update(store, watchlist(spark, "A"), landed).commit()) == [("A", False, 0, 71, None)]
+    assert rows_of(store.bars().where("c > 1"), "symbol", "c") == [("A", 3.0), ("B", 2.0), ("B", 4.0)]
+    assert shuffled == [len(STORED) + 1, 3, 2]
+
+
 def test_a_month_that_only_gains_bars_keeps_few_folders(spark, store):
     for number in range(71, 77):
         snapshot = store.upsert(store.snapshot(), bars(spark, [("A", number, 3.0)]), order=["seq"])
