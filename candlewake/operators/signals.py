@@ -103,12 +103,20 @@ def moving_means(bars: DataFrame, rule: Crossover = DEFAULT_RULE) -> DataFrame:
 
 
 def crossover_signals(
-    bars: DataFrame, rule: Crossover = DEFAULT_RULE, order: Sequence[str] = ("ts", "seq")
+    bars: DataFrame,
+    rule: Crossover = DEFAULT_RULE,
+    order: Sequence[str] = ("ts", "seq"),
+    segments: SplitSeries | None = None,
 ) -> DataFrame:
-    """Every bar that has a time, with its means, flags and direction. Other columns pass through."""
-    series = SplitSeries(timed_bars(bars), ["symbol"], order, rule.reach)
-    signals = with_signals(series.rows, series.window, rule)
-    return series.finish(signals).select(*bars.columns, *SIGNAL_COLUMNS)
+    """Every bar that has a time, with its means, flags and direction. Other columns pass through.
+
+    Bars that lie in `segments` already, each with copies of the `rule.reach` bars before it, keep that
+    layout and its order. They are not cut or shuffled again.
+    """
+    series = segments or SplitSeries(timed_bars(bars), ["symbol"], order, rule.reach)
+    rows = timed_bars(bars) if segments else series.rows
+    signals = with_signals(rows, series.window, rule)
+    return series.finish(signals.select(*rows.columns, *SIGNAL_COLUMNS))
 
 
 def split_clean_signals(bars: DataFrame, rule: Crossover = DEFAULT_RULE) -> tuple[SplitSeries, DataFrame]:

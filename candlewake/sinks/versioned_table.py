@@ -79,6 +79,10 @@ class VersionedTable:
         """All or some partitions of a snapshot, by default the latest. Later writes do not affect the frame."""
         return self._scan((snapshot or self.snapshot()).folders_of(partitions))
 
+    def read_added(self, before: Snapshot, after: Snapshot) -> DataFrame:
+        """The rows that were appended between two snapshots."""
+        return self._scan(after.folders.keys() - before.folders.keys())
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         if self._partition is None:
             return {ANY}

@@ -59,8 +59,12 @@ def by_bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
-def append_once(table: VersionedTable, rows: DataFrame, progress: Progress) -> None:
-    """Append a micro-batch's rows to a side output, unless an interrupted attempt already did."""
+def append_once(table: VersionedTable, rows: DataFrame, progress: Progress) -> DataFrame:
+    """Append a micro-batch's rows to a side output, unless an interrupted attempt already did.
+
+    Returns the rows for further use. If they were written now they are read back, and not computed again.
+    """
     base = table.snapshot()
-    if not base.has_applied(progress):
-        table.append(base, rows, progress)
+    if base.has_applied(progress):
+        return rows
+    return table.read_added(base, table.append(base, rows, progress))

@@ -1,6 +1,6 @@
 """Streams that turn arriving bars and trades into signals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,10 +8,11 @@ from candlewake import schemas
 from candlewake.operators.incremental import union_bars
 from candlewake.operators.joins import join_facts
 from candlewake.operators.resample import priced_ticks
-from candlewake.operators.segments import SplitSeries
+from candlewake.operators.segments import SEGMENT, SplitSeries
 from candlewake.operators.selection import keep_last, latest_rows
 from candlewake.operators.series import by_day, complete_bars, daily_series, timed_bars
 from candlewake.operators.signals import DEFAULT_RULE, Crossover, crossover_signals, latest_signals, with_signals
+from candlewake.operators.spreading import spread
 from candlewake.operators.universe import distinct_symbols, resolve_aliases, restrict_to
 from candlewake.session import Scratch, materialized
 from candlewake.sinks.bar_store import BarStore
@@ -46,18 +47,57 @@ class SignalLog:
 
     def _extend(self, arrived: DataFrame, base: Snapshot, progress: Progress) -> None:
         buckets = self._recent.partitions_of(arrived)
-        arrivals = SplitSeries(union_bars(self._recent.read(base, buckets), arrived), ["symbol"], ["incoming", "seq"])
-        marked = arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts"))
-        accepted = marked.where(F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
-        # Accepted bars arrive in the order of their times, so an uncut series is sorted for its signals already.
-        if arrivals.is_cut:
-            signals = crossover_signals(arrivals.finish(accepted), self._rule, ["ts"])
-        else:
-            signals = with_signals(accepted, arrivals.window, self._rule)
-        columns = [*_CLOSE_COLUMNS, *schemas.SIGNAL_COLUMNS, "incoming"]
-        with materialized(self._log.spark, signals.select(*columns)) as closes:
-            append_once(self._log, closes.where("incoming"), progress)
-            self._recent.overwrite(base, latest_rows(closes, self._rule.reach), progress, buckets)
+        recent = self._recent.read(base, buckets)
+        arrivals = SplitSeries(union_bars(recent, arrived), ["symbol"], ["incoming", "seq"])
+        with Scratch(self._log.spark) as scratch:
+            logged = append_once(self._log, self._signals(arrivals, scratch).where("incoming"), progress)
+            closes = recent.unionByName(logged.select(*_CLOSE_COLUMNS))
+            self._recent.overwrite(base, self._remembered(closes), progress, buckets)
+
+    def _remembered(self, closes: DataFrame) -> DataFrame:
+        """The latest closes, but for any that the next batch would refuse because a later one has a lower `seq`."""
+        arrival, newest_first = F.struct("seq"), Window.partitionBy("symbol").orderBy(F.desc("ts"))
+        is_in_order = arrival == F.min(arrival).over(newest_first)
+        return latest_rows(closes, self._rule.reach).withColumn("in_order", is_in_order).where("in_order")
+
+    def _signals(self, arrivals: SplitSeries, scratch: Scratch) -> DataFrame:
+        """Accepted bars arrive in the order of their times, so the sort that accepts them also gives their signals."""
+        if not arrivals.is_cut:
+            accepted = _past_the_mark(arrivals.with_earlier_max(arrivals.rows, mark=F.col("ts")))
+            return with_signals(accepted, arrivals.window, self._rule)
+        # Both sides are spread alike, so their union is not shuffled again.
+        run_ups = spread(self._run_ups(arrivals, scratch), arrivals.estimated_rows, *arrivals.task_key)
+        accepted = _accepted_along(arrivals.rows.unionByName(run_ups), arrivals.window)
+        return crossover_signals(accepted, self._rule, segments=arrivals)
+
+    def _run_ups(self, arrivals: SplitSeries, scratch: Scratch) -> DataFrame:
+        """For each segment after a cut, copies of the last `rule.reach` bars that were accepted before it.
+
+        Of the bars that a segment would accept by itself, earlier segments refuse the first few, or all.
+        So the last ones of each segment are enough to work out what every later segment starts from.
+        """
+        reach = self._rule.reach
+        candidates = _accepted_along(arrivals.rows.where(F.col(SEGMENT) > 0), arrivals.window)
+        flagged = candidates.withColumn("in_tail", F.lead("ts", reach).over(arrivals.window).isNull())
+        tails = scratch.table(flagged.where("in_tail").drop("in_tail"))
+        # A bar is needed up to the segment in which it leaves the look-back, however few bars those between accept.
+        needed_until = F.lead(SEGMENT, reach, 0).over(Window.partitionBy("symbol").orderBy("ts"))
+        return (
+            _past_the_mark(arrivals.with_earlier_max(tails, mark=F.col("ts")))
+            .withColumns({"needed_until": needed_until, "_copy": F.lit(1)})
+            .withColumn(SEGMENT, F.explode(F.sequence("needed_until", F.col(SEGMENT) - 1)))
+            .drop("needed_until")
+        )
+
+
+def _accepted_along(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    """The bars that are later than all before them in `window`."""
+    mark = F.max("ts").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return _past_the_mark(bars.withColumn("mark", mark))
+
+
+def _past_the_mark(bars: DataFrame) -> DataFrame:
+    return bars.where(F.col("mark").isNull() | (F.col("ts") > F.col("mark"))).drop("mark")
 
 
 class CurrentSignals:

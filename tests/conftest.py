@@ -2,7 +2,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from candlewake.operators.segments import SEGMENT_ROWS_SETTING
 from candlewake.session import build_session
@@ -38,6 +38,20 @@ def configure(spark: SparkSession):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The physical plan of each Parquet table that the test writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
