export_symbol_csv: read short CSV series whole and once

Symptom: Exporting 3.2 million bars and reading them back read 12.9 million rows in 4,579 tasks.
Evidence: The CSV reader scanned every file twice, first for its header and line count and then for its rows. It also shuffled, joined and sorted every line just to number it. These were the three costliest stages.
Fix: A file of up to 4 MB is read whole and once, in tasks of about 32 files, and splitting it gives its header and line numbers. Only longer and hidden files still take the counting pass and the sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 983 s, shuffle 2.61 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.65 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 189 -> 185 MB; at 6 GB of input CPU 5220 -> 4057 s, shuffle 15.43 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 25.12 -> 15.99 GB, longest task 45 -> 55 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1214 -> 1002 s, shuffle 2.59 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.91 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 189 -> 218 MB.

@@ -15,10 +15,10 @@ from candlewake.functions.symbols import symbol_from_path_sql
 from candlewake.functions.times import parse_plain_time, parse_utc_time
 from candlewake.operators.selection import with_column_once
 from candlewake.operators.spreading import spread
-from candlewake.operators.universe import restrict_to
+from candlewake.operators.universe import distinct_symbols, restrict_to
 from candlewake.schemas import OHLCV
 from candlewake.session import materialize
-from candlewake.sources.csv_lines import CsvFolder, in_file_order
+from candlewake.sources.csv_lines import CsvFolder, first_line, in_file_order, split_lines
 
 HEADER = ("time", *OHLCV)
 
@@ -52,21 +52,25 @@ def read_series(spark: SparkSession, folder: str, symbols: DataFrame) -> DataFra
 class CsvScan:
     """The series of a CSV store, bound by header name, with times converted to UTC. A missing store is empty.
 
-    A first pass finds each file's header and counts the lines of each block that Spark reads. No line is
-    copied, so a job that replaces the files must have stored what it needs of them by then.
+    A short file is read whole, which gives its header and its line numbers at once. Long files are read in
+    parallel, so a first pass finds their headers and counts the lines of each block. No line is copied, so a
+    job that replaces the files must have stored what it needs of them by then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, symbols: DataFrame | None = None) -> None:
-        self._folder, self._symbols = CsvFolder(spark, folder), symbols
-        self._lines, self._in_block = in_file_order(self._folder.lines(symbols).drop("file"))
+        self._folder, self._symbols = CsvFolder(spark, folder).opening(symbols), symbols
+        short_files, self._short_line_count = self._folder.short_files()
+        self._short_files = short_files.withColumn("header", _header(first_line(F.col("content"))))
+        self._lines, self._in_block = in_file_order(self._folder.lines(skip_short_files=True).drop("file"))
         self._blocks = materialize(self._describe_blocks())
         self._line_count = self._blocks.agg(F.sum("lines")).first()[0] or 0
 
     def files(self) -> DataFrame:
-        """`symbol, header` for every series; the header of an empty file has no cells."""
-        headers = self._blocks.where(F.col("lines_before") == 0).select("file", "header")
+        """`symbol, header` for every series, read now; the header of an empty file has no cells."""
+        first_blocks = self._blocks.where(F.col("lines_before") == 0)
+        headers = self._short_files.select("file", "header").union(first_blocks.select("file", "header"))
         listed = self._requested(self._folder.files()).join(headers, "file", "left")
-        return listed.select("symbol", F.coalesce("header", F.array()).alias("header"))
+        return materialize(listed.select("symbol", F.coalesce("header", F.array()).alias("header")))
 
     def lacking(self, *headers: str) -> DataFrame:
         """The symbols whose file is empty or lacks one of `headers`."""
@@ -83,25 +87,44 @@ class CsvScan:
         def cell(name: str) -> Column:
             return F.get("cells", F.col("layout")[name])
 
-        layout = F.struct(*[first_index(F.col("header"), name).alias(name) for name in HEADER])
-        blocks = self._blocks.where(_has_headers(needing)) if needing else self._blocks
+        lines = self._rows_of_short_files(needing).unionByName(self._rows_of_blocks(needing))
+        lines = lines.withColumn("cells", split_csv_line(F.col("text")))
+        numbers = [number(cell(name)).alias(name) for name in OHLCV]
+        typed = with_column_once(lines, "bar", F.struct(parse_utc_time(cell("time")).alias("ts"), *numbers))
+        return typed.select("symbol", "file", "line_no", "row_no", "text", "bar.*")
+
+    def _rows_of_short_files(self, needing: list[str] | None) -> DataFrame:
+        files = spread(_with_symbol(self._short_files), self._short_line_count, "symbol")
+        if self._symbols is not None:
+            # A symbol has one row for each file, so none is hot, and a plain join can share the shuffle.
+            files = files.join(distinct_symbols(self._symbols), "symbol")
+
+        def numbered(text: Column, index: Column) -> Column:
+            return F.struct((index + 1).cast("bigint").alias("line_no"), text.alias("text"))
+
+        lines = F.transform(split_lines(F.col("content")), numbered)
+        rows = F.filter(lines, lambda line: _is_filled(line["text"]) & (line["line_no"] > 1))
+        return (
+            _with_layout(files, needing)
+            .select("symbol", "file", "layout", F.posexplode(rows).alias("index", "line"))
+            .select("symbol", "file", "layout", "line.*", (F.col("index") + 1).cast("bigint").alias("row_no"))
+        )
+
+    def _rows_of_blocks(self, needing: list[str] | None) -> DataFrame:
         is_row = _is_filled("text") & (F.col("line_no") > 1)
         so_far = self._in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        lines = (
+        return (
             spread(self._lines, self._line_count, "uri", "block")
-            .join(blocks.withColumn("layout", layout).drop("header"), ["uri", "block"])
+            .join(_with_layout(self._blocks, needing), ["uri", "block"])
             .withColumn("line_no", F.col("lines_before") + F.row_number().over(self._in_block))
             .withColumn("row_no", F.col("rows_before") + F.count_if(is_row).over(so_far))
             .where(is_row)
-            .withColumn("cells", split_csv_line(F.col("text")))
+            .select("symbol", "file", "layout", "line_no", "text", "row_no")
         )
-        numbers = [number(cell(name)).alias(name) for name in OHLCV]
-        typed = with_column_once(lines, "bar", F.struct(parse_utc_time(cell("time")).alias("ts"), *numbers))
-        return typed.select("symbol", "file", "line_no", "row_no", "text", "bar.*")
 
     def _requested(self, rows: DataFrame) -> DataFrame:
         """The rows whose `file` is the series of a requested `symbol`."""
-        rows = with_column_once(rows, "symbol", F.expr(symbol_from_path_sql("file"))).where(F.col("symbol").isNotNull())
+        rows = _with_symbol(rows)
         return rows if self._symbols is None else restrict_to(rows, self._symbols)
 
     def _describe_blocks(self) -> DataFrame:
@@ -115,10 +138,9 @@ class CsvScan:
         )
         in_order = Window.partitionBy("uri").orderBy("block")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        header = split_csv_line(F.first("first_text").over(in_order))
         header_lines = (F.col("is_first") & _is_filled("first_text")).cast("int")
         described = {
-            "header": F.transform(header, lambda name: F.trim(name)),
+            "header": _header(F.first("first_text").over(in_order)),
             "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
             "rows_before": F.zeroifnull(F.sum(F.col("filled_lines") - header_lines).over(earlier)),
         }
@@ -126,9 +148,24 @@ class CsvScan:
         return named.withColumns(described).drop("first_text", "filled_lines", "is_first")
 
 
+def _with_symbol(rows: DataFrame) -> DataFrame:
+    """The rows whose `file` is a series, with its `symbol`."""
+    return with_column_once(rows, "symbol", F.expr(symbol_from_path_sql("file"))).where(F.col("symbol").isNotNull())
+
+
+def _header(line: Column) -> Column:
+    return F.transform(split_csv_line(line), lambda name: F.trim(name))
+
+
+def _with_layout(files: DataFrame, needing: list[str] | None) -> DataFrame:
+    """The rows whose `header` has all of `needing`, with the position of each column as their `layout`."""
+    layout = F.struct(*[first_index(F.col("header"), name).alias(name) for name in HEADER])
+    return (files.where(_has_headers(needing)) if needing else files).withColumn("layout", layout)
+
+
 def _has_headers(headers: list[str]) -> Column:
     return F.array_size(F.array_except(F.lit(headers), "header")) == 0
 
 
-def _is_filled(text: str) -> Column:
+def _is_filled(text: Column | str) -> Column:
     return F.trim(text) != ""

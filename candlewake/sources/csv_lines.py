@@ -1,6 +1,8 @@
 """The physical lines of the CSV files below a folder. A line ends in LF or CRLF, and in nothing else."""
 
+import math
 from collections.abc import Iterable, Iterator
+from copy import copy
 from functools import partial
 from io import BufferedReader
 from urllib.parse import quote
@@ -33,6 +35,9 @@ _LINES_SCHEMA = "uri string, file string, block bigint, text string"
 _BLOCK_BYTES = 16 * 1024 * 1024
 # A split of a file above this size may hold millions of lines, so it is cut into blocks of so many.
 _LONG_FILE_BYTES, _BLOCK_LINES = 4 * 1024 * 1024, 50_000
+# The small files that Spark gives one task by default, and a low guess at a line's length. Both only size tasks.
+_TASK_FILES, _LINE_BYTES = 32, 32
+_BYTE_ORDER_MARK = "\ufeff"
 # Up to so many requested symbols are named in the scan, which then opens no other file.
 _MOST_NAMED_SYMBOLS = 10_000
 
@@ -42,7 +47,7 @@ class CsvFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, SharedPath(spark, folder)
-        self._scan, self._hidden = None, []
+        self._scan, self._hidden, self._names = None, [], None
         if self._folder.exists():
             self._folder.require_readable_names()
             self._scan = spark.read.options(**LINE_OPTIONS).text(str(self._folder))
@@ -59,7 +64,14 @@ class CsvFolder:
         files = _input_files(self._scan).select(self.file_at("value").alias("file"))
         return files.union(self._as_files(self._hidden)) if self._hidden else files
 
-    def lines(self, symbols: DataFrame | None = None) -> DataFrame:
+    def opening(self, symbols: DataFrame | None) -> "CsvFolder":
+        """The same folder. If `symbols` are few, its readers open only their files."""
+        narrowed = copy(self)
+        if symbols is not None and self._scan is not None:
+            narrowed._names = _file_names(symbols)
+        return narrowed
+
+    def lines(self, symbols: DataFrame | None = None, skip_short_files: bool = False) -> DataFrame:
         """`uri, file, text` of each line, and its `block`: a run of lines that one task read.
 
         A file's first block is 0, and later ones have higher numbers.
@@ -67,15 +79,30 @@ class CsvFolder:
         """
         if self._scan is None:
             return empty_frame(self._spark, _LINES_SCHEMA)
-        scan, hidden = self._scan, self._hidden
-        if symbols is not None and (names := _file_names(symbols)) is not None:
-            listed = ", ".join(map(sql_string, sorted(names))) or "NULL"
-            scan = scan.where(f"url_decode(replace(_metadata.file_name, '+', '%2B')) IN ({listed})")
-            hidden = [name for name in hidden if name in names]
-        is_long = F.col("_metadata.file_size") > _LONG_FILE_BYTES
-        short, long = (_located(scan.where(wanted), self._folder) for wanted in (~is_long, is_long))
-        lines, read = short.unionByName(self._in_short_blocks(long)), partial(_read_hidden, self._folder.uri())
-        return lines.union(self._as_files(hidden).mapInArrow(read, _LINES_SCHEMA)) if hidden else lines
+        names = self.opening(symbols)._names
+        scan, hidden = _named(self._scan, names), [name for name in self._hidden if names is None or name in names]
+        lines = self._in_short_blocks(_located(scan.where(_is_long()), self._folder))
+        if not skip_short_files:
+            lines = _located(scan.where(~_is_long()), self._folder).unionByName(lines)
+        read = partial(_read_hidden, self._folder.uri())
+        return lines.unionByName(self._as_files(hidden).mapInArrow(read, _LINES_SCHEMA)) if hidden else lines
+
+    def short_files(self) -> tuple[DataFrame, int]:
+        """`file, content` of the files that are short enough to be read whole, and an estimate of their lines.
+
+        Files without lines are left out, and so are those that Spark hides.
+        """
+        if self._scan is None:
+            return empty_frame(self._spark, "file string, content string"), 0
+        whole = self._spark.read.options(**LISTING_OPTIONS).text(str(self._folder), wholetext=True)
+        files = _located(_named(whole, self._names).where(~_is_long()), self._folder)
+        count = min(len(whole._jdf.inputFiles()), math.inf if self._names is None else len(self._names))
+        tasks = max(math.ceil(count / _TASK_FILES), self._spark.sparkContext.defaultParallelism)
+        # Spark drops the mark only when it reads by line.
+        text = F.col("text")
+        content = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+        contents = files.where(~text.isin("", _BYTE_ORDER_MARK)).select("file", content.alias("content"))
+        return contents.coalesce(tasks), min(self._folder.size(), count * _LONG_FILE_BYTES) // _LINE_BYTES
 
     def _in_short_blocks(self, lines: DataFrame) -> DataFrame:
         cut = lines.drop("file").mapInArrow(_cut_blocks, "uri string, block bigint, text string")
@@ -97,6 +124,18 @@ def in_file_order(lines: DataFrame) -> tuple[DataFrame, WindowSpec]:
     return numbered, Window.partitionBy("uri", "block").orderBy("line_id")
 
 
+def first_line(content: Column) -> Column:
+    return _without_return(F.substring_index(content, "\n", 1))
+
+
+def split_lines(content: Column) -> Column:
+    """The lines of a whole file. A final line end adds a blank one."""
+    # Splitting would replace bytes that are not UTF-8. Latin-1 has a character for every byte, and so keeps them.
+    as_latin = F.split(F.decode(content.cast("binary"), "ISO-8859-1"), "\n")
+    bytewise = F.transform(as_latin, lambda line: F.encode(line, "ISO-8859-1").cast("string"))
+    return F.transform(F.when(F.is_valid_utf8(content), F.split(content, "\n")).otherwise(bytewise), _without_return)
+
+
 def hidden_series(folder: SharedPath) -> list[str]:
     """The series whose names start with "_" or ".", which Spark's own readers skip without a word."""
     return folder.list_names("[_.]*.csv")
@@ -116,6 +155,17 @@ def _file_names(symbols: DataFrame) -> set[str] | None:
     return {f"{name}.csv" for row in rows for name in row} if len(rows) <= _MOST_NAMED_SYMBOLS else None
 
 
+def _named(scan: DataFrame, names: set[str] | None) -> DataFrame:
+    if names is None:
+        return scan
+    listed = ", ".join(map(sql_string, sorted(names))) or "NULL"
+    return scan.where(f"url_decode(replace(_metadata.file_name, '+', '%2B')) IN ({listed})")
+
+
+def _is_long() -> Column:
+    return F.col("_metadata.file_size") > _LONG_FILE_BYTES
+
+
 def _input_files(scan: DataFrame) -> DataFrame:
     """`scan.inputFiles()` as a frame with one `value` for each, without a detour through Python."""
     spark = scan.sparkSession
