@@ -125,17 +125,20 @@ def update_csv_store(
     candles = decode_candles(checked).withColumn("ts", from_epoch_seconds(to_epoch_seconds("ts")))
     scan = CsvScan(spark, folder, symbols)
     unreadable = scan.lacking("time").withColumn("error", F.lit(NO_TIME_HEADER))
-    unwritable = candles.where(~F.year("ts").between(1, 9999)).select("symbol", F.lit(UNWRITABLE_TIME).alias("error"))
-    errors = payload_errors(checked).unionByName(unreadable).unionByName(unwritable)
-    errors = materialize(errors.groupBy("symbol").agg(F.min("error").alias("error")))
+    is_unwritable = F.bool_or(~F.year("ts").between(1, 9999))
+    offered = candles.groupBy("symbol").agg(F.when(is_unwritable, UNWRITABLE_TIME).alias("error"))
+    # A symbol is listed if it has an error or candles, so those without an error are the ones that get new bars.
+    outcomes = payload_errors(checked).unionByName(unreadable).unionByName(offered)
+    outcomes = materialize(outcomes.groupBy("symbol").agg(F.min("error").alias("error")))
+    errors, changed = outcomes.where(F.col("error").isNotNull()), outcomes.where(F.col("error").isNull())
 
     stored = timed_bars(scan.rows()).select(F.col("line_no").alias("seq"), *BAR_COLUMNS)
+    new_bars = excluding(candles, errors)
     if past_the_mark_at:
-        candles = within_windows(candles, fetch_windows(symbols, stored, past_the_mark_at))
-    new_bars = materialize(excluding(candles, errors))
-    write_csv_series(materialize(upsert_bars(stored, new_bars)), folder)
+        new_bars = changed = materialize(within_windows(new_bars, fetch_windows(symbols, stored, past_the_mark_at)))
+    write_csv_series(materialize(upsert_bars(stored, new_bars, symbols=changed)), folder)
 
-    written = distinct_symbols(new_bars).withColumn("written", F.lit(True))
+    written = distinct_symbols(changed).withColumn("written", F.lit(True))
     report = distinct_symbols(symbols).join(written, "symbol", "left").join(errors, "symbol", "left")
     return report.fillna({"written": False})
 

@@ -54,14 +54,19 @@ def union_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def upsert_bars(stored: DataFrame, incoming: DataFrame, order: Sequence[str] = ("payload_id", "pos")) -> DataFrame:
+def upsert_bars(
+    stored: DataFrame,
+    incoming: DataFrame,
+    order: Sequence[str] = ("payload_id", "pos"),
+    symbols: DataFrame | None = None,
+) -> DataFrame:
     """The merged series of the symbols that have incoming bars: one whole row per time.
 
     An incoming bar beats a stored one. Among incoming bars the last by `order` wins, and among stored
     ones the highest `seq`. Stored rows without a time count as one time. Other symbols are not
-    returned, as they need no rewrite.
+    returned, as they need no rewrite. Pass the `symbols` of `incoming` if they are known, and it is read only once.
     """
-    versions = union_bars(restrict_to(stored, incoming), incoming)
+    versions = union_bars(restrict_to(stored, incoming if symbols is None else symbols), incoming)
     precedence = F.struct("incoming", F.when(F.col("incoming"), F.struct(*order)).alias("order"), "seq")
     whole_row = F.struct(*(name for name in versions.columns if name != "incoming"))
     return versions.groupBy(*_BAR).agg(F.max_by(whole_row, precedence).alias("bar")).select("bar.*")

@@ -1,5 +1,6 @@
 import json
 import math
+import re
 import shutil
 
 import pytest
@@ -119,6 +120,41 @@ def test_update_rewrites_only_the_files_that_get_bars(spark, tmp_path):
     assert contents(tmp_path) == before | {"007.csv": header + new_line, "EX:A.csv": header + kept_lines + new_line}
 
 
+def test_update_reads_the_new_bars_once_and_makes_no_copy_of_them(spark, tmp_path, written_plans):
+    (tmp_path / "A.csv").write_text("time,c\n2024-01-01,1\n")
+    report = update_csv_store(spark, str(tmp_path), watchlist(spark, "A"), payloads(spark, [("A", candles((2, 2.0)))]))
+    report.write.parquet(str(tmp_path / "report"))
+    scanned = re.findall(r"FileScan parquet \[(.*?)\]", "".join(written_plans))
+    assert sum("payload_id#" in columns and "candles#" in columns for columns in scanned) == 1
+    assert not any("pos#" in columns for columns in scanned)
+
+
+@pytest.mark.parametrize("mark_time", [None, day(9)])
+def test_update_with_repeated_and_empty_input_writes_only_series_that_get_a_bar(spark, tmp_path, mark_time):
+    for symbol in ("A", "LATE", "NO_CLOSE", "FAR"):
+        (tmp_path / f"{symbol}.csv").write_text("time,c\n2024-01-02,1\n2024-01-02,\n,\n")
+    (tmp_path / "EMPTY.csv").touch()
+    before = contents(tmp_path)
+    in_milliseconds = candles((1, 1.0), (3, 3.0)).replace("1704067200", "1704067200000")
+    texts = {"A": candles((3, 3.0)), "LATE": candles((1, 3.0)), "NO_CLOSE": candles((3, None))}
+    texts |= {"FAR": in_milliseconds, "NO_TEXT": None, "NO_TIMES": candles()}
+    sent, symbols = payloads(spark, texts.items()), watchlist(spark, *texts, "A", "EMPTY", None)
+
+    assert rows_of(update_csv_store(spark, str(tmp_path), symbols, sent.union(sent), mark_time)) == [
+        (None, False, None),
+        ("A", True, None),
+        ("EMPTY", False, NO_TIME_HEADER),
+        ("FAR", False, UNWRITABLE_TIME),
+        ("LATE", mark_time is None, None),
+        ("NO_CLOSE", False, None),
+        ("NO_TEXT", False, "payload 5: not_json"),
+        ("NO_TIMES", False, None),
+    ]
+    header, kept, values = b"time,o,h,l,c,v\n", b"2024-01-02 00:00:00,,,,,\n", b" 00:00:00,3.0,3.0,3.0,3.0,3.0\n"
+    late = {} if mark_time else {"LATE.csv": header + b"2024-01-01" + values + kept}
+    assert contents(tmp_path) == before | late | {"A.csv": header + kept + b"2024-01-03" + values}
+
+
 def test_an_existing_file_with_a_name_beyond_ascii_is_updated_in_place(spark, tmp_path):
     (tmp_path / "ÅLAND.csv").write_text("time,c\n2024-01-01,1\n")
     update_csv_store(spark, str(tmp_path), watchlist(spark, "ÅLAND"), payloads(spark, [("ÅLAND", candles((2, 2.0)))]))

@@ -33,8 +33,9 @@ def test_odd_files_give_the_same_rows_whole_and_in_blocks(spark, tmp_path, monke
         (tmp_path / f"{symbol}.csv").write_bytes(content)
     whole = read()
     assert [len(part) for part in whole] == [8, 16, 13]
-    monkeypatch.setattr(csv_lines, "_LONG_FILE_BYTES", 0)
-    assert read() == whole
+    for long_file_bytes in (0, 40):
+        monkeypatch.setattr(csv_lines, "_LONG_FILE_BYTES", long_file_bytes)
+        assert read() == whole
 
 
 def test_rows_open_short_files_once(spark, tmp_path, configure, written_plans):
@@ -44,6 +45,16 @@ def test_rows_open_short_files_once(spark, tmp_path, configure, written_plans):
     assert len(re.findall(r"FileScan text .*file_size\S* <=", "".join(written_plans))) == 1
 
 
+def test_requested_files_are_shuffled_only_by_the_tasks_that_parse_them(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 1000)
+    for symbol in "ABC":
+        (tmp_path / f"{symbol}.csv").write_text("time,c\n" + "2024-01-01,1\n" * 250_000)
+    CsvScan(spark, str(tmp_path), watchlist(spark, *"ABC")).rows().explain()
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert len(tasks) == 2 and "1000" not in tasks
+
+
 def test_an_export_keeps_repeated_and_empty_rows(spark, tmp_path):
     full, empty = (2, "A", day(1), *[1.0] * 5), (1, "A", *[None] * 6)
     write_csv_series(frame(spark, schemas.BARS, [empty, full, full, empty]), str(tmp_path))
